@@ -21,7 +21,7 @@ def route_name(route: str) -> Column:
     return F.expr(f"elt({route}, 'direct', 'nested', 'admin')")
 
 
-def by_route(admitted: dict[int | None, DataFrame]) -> DataFrame:
+def by_route(admitted: dict[int, DataFrame]) -> DataFrame:
     """All given rows, each with the ``route`` under which it is listed."""
     return union(rows.withColumn("route", F.lit(route)) for route, rows in admitted.items())
 
@@ -105,24 +105,49 @@ class Directory:
         )
 
 
-def admission_changes(before: Directory, after: Directory, settings: Settings) -> DataFrame:
-    """Who ``gained`` or ``lost`` admission to which group. A mere change of route is none."""
-    sides = [
-        before.admissions(settings).withColumnRenamed("route", "before"),
-        after.admissions(settings).withColumnRenamed("route", "after"),
+def admission_changes(before: Directory, members_after: DataFrame, settings: Settings) -> DataFrame:
+    """Who ``gained`` or ``lost`` admission to which group. A mere change of route is none.
+
+    Both states are followed at once. Each membership has a bit per state in which
+    it holds, and a route holds in the states that all its steps share.
+    """
+    earlier, later, both = 1, 2, 3
+    members = union(
+        rows.withColumn("states", F.lit(state))
+        for state, rows in ((earlier, before.members), (later, members_after))
+    )
+
+    def held(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.bit_or("states").alias("states"))
+
+    groups = group_entries(before.entries).select("group_id")
+    mailed = members.where("mail IS NOT NULL")
+    users = held(mailed.where("member_type = 'user'"), F.col("group_id").alias("member_id"), "mail")
+    admins = held(mailed.where(F.col("group_id") == settings.admin_group_id), "mail")
+    children = held(members.where("member_type = 'group'"), "group_id", "member_id")
+    steps = by_route(
+        {
+            DIRECT: groups.selectExpr("group_id", "group_id AS member_id", f"{both} AS states"),
+            NESTED: spread_join(children, groups, "group_id"),
+        }
+    ).withColumnRenamed("states", "step")
+    changed_admins = admins.where(f"states != {both}").withColumn("route", F.lit(ADMIN))
+    routes = [
+        spread_join(steps, users, "member_id").withColumn("states", F.expr("states & step")),
+        repeat_for_each(groups, changed_admins),
     ]
-    return (
-        union(sides)
+    changes = (
+        union(routes)
+        .where("states != 0")
         .groupBy("group_id", "mail")
-        .agg(F.min("before").alias("before"), F.min("after").alias("after"))
-        .where("before IS NULL OR after IS NULL")
-        .select(
-            "group_id",
-            "mail",
-            F.expr("IF(before IS NULL, 'gained', 'lost') AS direction"),
-            route_name("coalesce(before, after)").alias("via"),
+        .agg(
+            F.expr(f"decode(bit_or(states), {earlier}, 'lost', {later}, 'gained') AS direction"),
+            route_name("min(route)").alias("via"),
         )
+        .where("direction IS NOT NULL")
     )
+    lasting_admins = admins.where(f"states = {both}")
+    return spread_join(changes, lasting_admins, "mail", "left_anti").select(*changes.columns)
 
 
 def look_up_groups(sessions: DataFrame, entries: DataFrame, settings: Settings) -> DataFrame:

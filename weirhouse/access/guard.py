@@ -33,18 +33,22 @@ from weirhouse.access.directory import (
 from weirhouse.errors import AccessDenied
 from weirhouse.functions.json_text import job_type
 from weirhouse.functions.naming import in_test_environment
+from weirhouse.operators.frames import union
 from weirhouse.operators.joins import linked_through, spread_join
 from weirhouse.settings import Caller, Settings
+from weirhouse.workspace import staged
 
 REFUSALS = ("no_group", "admin_in_uat", "not_member")
+MANY_CHILDREN = 32
+_ADMITS = f"member_type = 'user' OR route = {ADMIN}"
 
 
 def _reason(settings: Settings) -> Column:
-    """The rule, over the fields of a ``Caller`` plus ``group_id`` and ``route``."""
+    """The rule, over the fields of a ``Caller`` plus ``group_found`` and ``route``."""
     as_admin = F.col("group_name") == settings.admin_group
     service_user = F.col("user_name").isin(list(settings.service_users))
     return (
-        F.when(F.col("group_id").isNull(), "no_group")
+        F.when(F.expr("group_found IS NOT TRUE"), "no_group")
         .when(F.col("pre_authorized"), "pre_authorized")
         .when(as_admin & in_test_environment(settings), "admin_in_uat")
         .when(F.col("route").isNotNull(), route_name("route"))
@@ -69,28 +73,49 @@ def check_sessions(sessions: DataFrame, directory: Directory, settings: Settings
         spread_join(requests, standings, "request", "left")
         .withColumn("reason", _reason(settings))
         .withColumn("allowed", ~F.col("reason").isin(*REFUSALS))
-        .drop("request", "job_type", "group_id", "route")
+        .drop("request", "job_type", "group_found", "route")
     )
 
 
 def _standings(requests: DataFrame, directory: Directory, settings: Settings) -> DataFrame:
-    """``(request, group_id, route)`` for requests of a known group; the route may be null."""
-    groups = managed_groups(directory.entries, settings).drop("match_count")
-    asked = spread_join(requests, groups, "group_name")
-    users = direct_users(directory.members)
-    child_users = users.withColumnRenamed("group_id", "child_id")
-    routes = {
-        DIRECT: asked.join(users, ["group_id", "mail"], "left_semi"),
-        NESTED: linked_through(asked, child_groups(directory.members), child_users),
-        ADMIN: spread_join(asked, directory.admin_mails(settings), "mail", "left_semi"),
-        None: asked,
-    }
+    """``(request, group_found, route)`` for requests of a known group; the route may be null.
+
+    No group's effective members are ever listed, as a large child of many groups
+    would multiply them. Each user is looked for in the few groups that would admit
+    them. Only for groups with very many children may the search start from the user.
+    """
+    places = staged(_admitting_groups(directory, settings), "admitting")
+    members = directory.members.select("group_id", "mail", "member_type")
+    sought = spread_join(requests, places.where("NOT one_of_many"), "group_name")
+    routes = [
+        sought.where(f"route = {DIRECT}").drop("route"),
+        spread_join(sought, members, ["group_id", "mail"]).where(_ADMITS),
+    ]
+    many = places.where("one_of_many").select("group_name", "group_id")
+    if not many.isEmpty():
+        many = staged(many, "children")
+        inside = spread_join(members, many.select("group_id").distinct(), "group_id", "left_semi")
+        nested = linked_through(requests, many, staged(direct_users(inside), "users"))
+        routes.append(nested.withColumn("route", F.lit(NESTED)))
     return (
-        by_route(routes)
-        .groupBy("group_name", "mail", "group_id")
+        union(routes)
+        .groupBy("group_name", "mail")
         .agg(F.min("route").alias("route"))
-        .selectExpr("struct(group_name, mail) AS request", "group_id", "route")
+        .selectExpr("struct(group_name, mail) AS request", "true AS group_found", "route")
+    )
+
+
+def _admitting_groups(directory: Directory, settings: Settings) -> DataFrame:
+    """Per ``group_name``, each ``group_id`` whose members it admits, and by which ``route``."""
+    groups = managed_groups(directory.entries, settings)
+    children = child_groups(directory.members)
+    crowded = children.groupBy("group_id").count().where(F.col("count") > MANY_CHILDREN)
+    nested = spread_join(children, groups.join(crowded, "group_id", "left"), "group_id").selectExpr(
+        "group_name", "child_id AS group_id", "count IS NOT NULL AS one_of_many"
     )
+    own = groups.selectExpr("group_name", "group_id", "false AS one_of_many")
+    admins = own.withColumn("group_id", F.lit(settings.admin_group_id))
+    return by_route({DIRECT: own, NESTED: nested, ADMIN: admins})
 
 
 def check_caller(caller: Caller, directory: Directory, settings: Settings) -> str:
@@ -110,7 +135,8 @@ def check_caller(caller: Caller, directory: Directory, settings: Settings) -> st
         .when(F.col("group_id") == settings.admin_group_id, ADMIN)
     )
     fields = {name: F.lit(value).cast("string") for name, value in vars(caller).items()}
-    fields |= {"group_id": group_id, "pre_authorized": F.lit(bool(caller.pre_authorized))}
+    fields["pre_authorized"] = F.lit(bool(caller.pre_authorized))
+    fields["group_found"] = group_id.isNotNull()
     (reason,) = (
         directory.members.where(F.col("mail") == caller.user_name)
         .join(children, F.expr("group_id = child_id"), "left")

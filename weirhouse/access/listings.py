@@ -75,12 +75,13 @@ def judge_listings(parsed: DataFrame) -> DataFrame:
         F.expr("bool_or(items IS NOT NULL AND NOT has_next) AND page_no >= 1 AS is_last"),
     )
     ends = pages.groupBy(*LISTING).agg(F.expr("min(page_no) FILTER (WHERE is_last) AS last_page"))
-    return (
+    judged = (
         spread_join(pages, ends, LISTING)
         .groupBy(*LISTING, "last_page")
         .agg(F.expr("count_if(readable AND (page_no > last_page) IS NOT TRUE) AS readable_pages"))
         .selectExpr("*", "readable_pages <=> last_page AS complete")
     )
+    return staged(judged, "listings")
 
 
 def refresh_members(members: StoredTable, listings: StoredTable, pages: DataFrame) -> DataFrame:
@@ -91,10 +92,10 @@ def refresh_members(members: StoredTable, listings: StoredTable, pages: DataFram
     changes in one step, so a stopped refresh can simply be run again.
     """
     parsed = parse_pages(pages)
-    judged = staged(judge_listings(parsed), "listings")
+    judged = judge_listings(parsed)
     _record(listings, judged)
     chosen = latest_complete(listings.read()).join(judged.where("complete"), LISTING, "left_semi")
-    members.reload(with_listings(members.read(), parsed, chosen))
+    members.reload(with_listings(members.read(), parsed, chosen).distinct())
     return judged.where("NOT complete").drop("complete")
 
 
@@ -113,11 +114,11 @@ def latest_complete(listings: DataFrame) -> DataFrame:
 
 
 def with_listings(members: DataFrame, parsed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Distinct memberships, where each group of a ``chosen`` listing has just that listing's."""
+    """The memberships, where each group of a ``chosen`` listing has just that listing's."""
     fresh = (
         listed_members(spread_join(parsed, chosen, LISTING, "left_semi"))
         .where("member_id IS NOT NULL AND member_type IS NOT NULL")
         .selectExpr("group_id", "member_id", "member_type", "mail", "fetched_at AS refreshed_at")
     )
     kept = spread_join(members, chosen, "group_id", "left_anti")
-    return fresh.unionByName(kept, allowMissingColumns=True).distinct()
+    return fresh.unionByName(kept, allowMissingColumns=True)

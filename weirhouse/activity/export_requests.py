@@ -15,6 +15,7 @@ from weirhouse.functions.naming import acting_group
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
 from weirhouse.settings import Settings
+from weirhouse.workspace import staged
 
 # Day numbers beyond every date. Rows without a date are kept on the earliest.
 _EARLIEST, _LATEST = -(1 << 40), 1 << 40
@@ -93,6 +94,7 @@ def export_sizes(validated: DataFrame, rows: DataFrame, date_columns: Sequence[s
     unbounded = "first_day IS NULL AND last_day IS NULL"
     before = f"coalesce(unix_date(first_day) - 1, {_EARLIEST} - int({unbounded}))"
     through = f"greatest({before}, coalesce(unix_date(last_day), {_LATEST}))"
+    validated = staged(validated.select("call_id", "status", *axis, "first_day", "last_day"))
     edges = validated.where("status = 'ok'").selectExpr(
         "call_id",
         "status",
@@ -105,14 +107,16 @@ def export_sizes(validated: DataFrame, rows: DataFrame, date_columns: Sequence[s
     dated = rows.selectExpr(
         "object_id", "amount", "1 AS one", f"stack({len(days)}, {', '.join(days)}) AS (date_var, day)"
     )
+    wanted = spread_join(dated, edges.select(*axis).distinct(), axis, "left_semi")
     daily = {"rows": F.count("one"), "amounts": F.count("amount"), "total": exact_total("amount")}
     # A window partition holds one row per calendar day, however large the table is.
     so_far = Window.partitionBy(*axis).orderBy("day")
     running = (
-        union([dated, edges.select(*axis, "day")])
+        union([wanted, edges.selectExpr(*axis, "day", "true AS is_edge")])
         .groupBy(*axis, "day")
-        .agg(*[measure.alias(name) for name, measure in daily.items()])
+        .agg(F.max("is_edge").alias("is_edge"), *[daily[name].alias(name) for name in daily])
         .withColumns({name: F.sum(name).over(so_far) for name in daily})
+        .where("is_edge")
     )
     sized = (
         spread_join(edges, running, [*axis, "day"])

@@ -1,0 +1,23 @@
+"""Putting a bounded number of rows back into a plan, as one constant of their own type."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql.types import StructType
+
+_MICROSECONDS = (
+    "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',"
+    " 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
+)
+
+
+def as_json(struct: str) -> str:
+    """SQL for a struct as the JSON text that ``rows_literal`` takes."""
+    return f"to_json({struct}, {_MICROSECONDS})"
+
+
+def rows_literal(texts: Iterable[str], schema: StructType) -> str:
+    """SQL for a constant array of structs. It is written in hexadecimal, so no value acts as SQL."""
+    encoded = f"[{','.join(texts)}]".encode().hex()
+    return f"from_json(string(X'{encoded}'), 'array<{schema.simpleString()}>', {_MICROSECONDS})"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TABLE_MENTION = r"(?i)(?<!\w)(?:from|join)(?=[ \t\r\n]++(\w++\.\w++))"
+# FROM or JOIN, unless it ends a longer word, and the schema.table after it.
+_TABLE_MENTION = r"(?i)(?:from|join)(?<!\w{5})(?=[ \t\r\n]++(\w++\.\w++))"
 
 
 def quoted(name: str) -> str:
@@ -25,6 +26,6 @@ def high_byte_count(raw: Column) -> Column:
 
 def mentioned_tables(query_text: Column) -> Column:
     """Every lower-cased ``schema.table`` that follows FROM or JOIN, once per mention."""
-    unbracketed = F.translate(query_text, "[]", "")
+    unbracketed = F.replace(F.replace(query_text, F.lit("[")), F.lit("]"))
     mentions = F.regexp_extract_all(unbracketed, F.lit(_TABLE_MENTION), 1)
     return F.transform(mentions, lambda mention: F.lower(mention))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -73,14 +73,11 @@ def _size_terms() -> list[str]:
     return terms
 
 
-def _assembling(terms: list[str], *vectors: str) -> list[Transformer]:
-    """Stages that gather SQL ``terms`` and existing ``vectors`` into the column ``features``."""
+def _term_stage(terms: list[str]) -> tuple[SQLTransformer, list[str]]:
+    """A stage that adds SQL ``terms`` as numeric columns, and the names of those."""
     names = [f"term_{no}" for no in range(len(terms))]
     columns = ", ".join(f"double({term}) AS {name}" for term, name in zip(terms, names))
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[*names, *vectors], outputCol="features"),
-    ]
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"), names
 
 
 def _with_prior(examples: DataFrame, *labels: float) -> DataFrame:
@@ -103,7 +100,9 @@ def fit_duration_model(writes: DataFrame, settings: Settings) -> PipelineModel:
     ]
     examples = writes.where("duration_ms > 0").withColumn("label", F.ln("duration_ms"))
     regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
-    return Pipeline(stages=[*_assembling(terms), regression]).fit(_with_prior(examples, 6.0, 10.0))
+    numbers, names = _term_stage(terms)
+    stages = [numbers, VectorAssembler(inputCols=names, outputCol="features"), regression]
+    return Pipeline(stages=stages).fit(_with_prior(examples, 6.0, 10.0))
 
 
 def predict_durations(model: PipelineModel, writes: DataFrame) -> DataFrame:
@@ -132,18 +131,18 @@ def fit_timeout_model(calls: DataFrame) -> PipelineModel:
     Table names are hashed into a fixed number of features, so the model can learn
     that some tables are slow without a vocabulary of all of them.
     """
+    numbers, names = _term_stage([f"nullif(double({term}), 0)" for term in _size_terms()])
     hasher = FeatureHasher(
-        inputCols=_CATEGORIES,
+        inputCols=[*_CATEGORIES, *names],
         categoricalCols=_CATEGORIES,
-        outputCol="categories",
+        outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )
     examples = calls.where("timed_out IS NOT NULL").withColumn("label", F.expr("double(timed_out)"))
     regression = LogisticRegression(
         regParam=1e-4, standardization=False, maxIter=30, weightCol="weight"
     )
-    stages = [hasher, *_assembling(_size_terms(), "categories"), regression]
-    return Pipeline(stages=stages).fit(_with_prior(examples, 0.0, 1.0))
+    return Pipeline(stages=[numbers, hasher, regression]).fit(_with_prior(examples, 0.0, 1.0))
 
 
 def predict_timeouts(model: PipelineModel, calls: DataFrame) -> DataFrame:

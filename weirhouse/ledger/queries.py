@@ -61,19 +61,18 @@ FROM by_article
 GROUP BY CUBE (site_no, move_kind)
 """
 
-# {range_no} numbers stretches of BALANCE_ORDER, as operators.ordered.Ranges does. Each stretch
-# is windowed alone and then takes over the count, the balance and the last two moves of those
-# before it, so a table with most of the ledger is still shared out between many tasks.
-BALANCE_ORDER = ("object_id", "booked_at", "move_id")
+# {ranges} is an operators.ordered.Ranges, which cuts the largest tables along BALANCE_ORDER.
+# Each range is windowed alone and then takes over the count, the balance and the last two moves
+# of those before it. That is one row per range, so the broadcast does not grow with the ledger.
+BALANCE_ORDER = ("booked_at", "move_id")
 RUNNING_BALANCE = """
 WITH moves AS (
-  SELECT *, {range_no} AS range_no
+  SELECT *, {ranges.number} AS range_no
   FROM (SELECT DISTINCT move_id, object_id, booked_at, coalesce(amount, 0) AS amount
         FROM stock_moves)
 ), inside AS (
   SELECT *, row_number() OVER stretch AS position, lead(move_id) OVER stretch IS NULL AS is_last,
-         sum(CAST(amount AS DECIMAL(28, 4))) OVER stretch AS subtotal,
-         lag(move_id) OVER stretch AS previous_id,
+         sum(amount) OVER stretch AS subtotal, lag(move_id) OVER stretch AS previous_id,
          lag(amount) OVER stretch AS one_back, lag(amount, 2) OVER stretch AS two_back
   FROM moves
   WINDOW stretch AS (PARTITION BY object_id, range_no ORDER BY booked_at, move_id)
@@ -84,17 +83,18 @@ WITH moves AS (
          lag(move_id) OVER ledger AS closing_id, lag(amount) OVER ledger AS closing_amount,
          coalesce(lag(one_back) OVER ledger, lag(amount, 2) OVER ledger) AS amount_before_closing
   FROM inside
-  WHERE is_last
+  WHERE is_last AND {ranges.is_cut}
   WINDOW ledger AS (PARTITION BY object_id ORDER BY range_no)
 )
-SELECT move_id, object_id, earlier_moves + position AS move_no,
+SELECT /*+ BROADCAST(carried) */
+       move_id, object_id, coalesce(earlier_moves, 0) + position AS move_no,
        coalesce(previous_id, closing_id) AS previous_move_id,
-       CAST(opening_balance + subtotal AS DECIMAL(38, 4)) AS balance,
+       CAST(coalesce(opening_balance, 0) + subtotal AS DECIMAL(38, 4)) AS balance,
        CAST(amount + coalesce(one_back, closing_amount, 0)
                    + coalesce(two_back, IF(position = 1, amount_before_closing, closing_amount), 0)
             AS DECIMAL(38, 4)) AS last_three
 FROM inside
-JOIN carried USING (object_id, range_no)
+LEFT JOIN carried USING (object_id, range_no)
 """
 
 # Spark keeps only five rows per site and task before it shuffles for the ranking.

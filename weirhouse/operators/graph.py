@@ -7,9 +7,10 @@ the shared folder, so a lost executor costs one pass at most.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.frames import union
@@ -89,8 +90,9 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 def components(edges: DataFrame) -> DataFrame:
     """``(node, first_node, node_count)`` of the sets that edges tie together in any direction."""
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    return _named_sets(_leaders(checkpointed(both_ways.distinct()), undirected=True))
+    nodes, numbered = _numbered(edges)
+    both_ways = numbered.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    return _named_sets(nodes.join(_leaders(both_ways, undirected=True), "id"))
 
 
 def loops(edges: DataFrame) -> DataFrame:
@@ -101,26 +103,40 @@ def loops(edges: DataFrame) -> DataFrame:
     the same, the node shares that leader's loop. An edge between nodes that
     disagree lies on no loop, so each pass leaves a much smaller graph.
     """
-    edges = checkpointed(edges.select("source", "target").distinct())
-    found = [edges.where("source = target").selectExpr("source AS node", "source AS alone")]
-    remaining = _without_dead_ends(edges.where("source != target"))
+    nodes, remaining = _numbered(_without_dead_ends(edges))
+    found = [remaining.selectExpr("source AS id", "source AS leader").limit(0)]
     while not remaining.isEmpty():
         marks = _leaders_both_ways(remaining)
-        found.append(marks.where("ahead = behind").selectExpr("node", "ahead AS leader"))
-        undecided = marks.where("ahead != behind")
-        marked = spread_join(remaining, undecided.withColumnRenamed("node", "source"), "source")
-        agreeing = spread_join(
-            marked, undecided.withColumnRenamed("node", "target"), ["target", "ahead", "behind"]
+        marked = spread_join(remaining, marks.withColumnRenamed("id", "source"), "source")
+        agreeing = staged(
+            spread_join(marked, marks.withColumnRenamed("id", "target"), ["target", "ahead", "behind"])
         )
-        remaining = _without_dead_ends(agreeing.select("source", "target"))
-    leader = F.coalesce(F.min("leader"), "node") if len(found) > 1 else F.min("node")
-    members = union(found).groupBy("node").agg(leader.alias("leader"), F.count("alone").alias("own"))
-    return _named_sets(members).where("node_count > 1 OR own > 0").drop("own")
+        found.append(agreeing.where("ahead = behind").selectExpr("source AS id", "ahead AS leader"))
+        remaining = _without_dead_ends(agreeing.where("ahead != behind"))
+    return _named_sets(nodes.join(union(found).distinct(), "id"))
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, id)`` for every node, and the edges between those ids.
+
+    Numbers make the passes cheap. These are unique, and their high bits are
+    scrambled, because leaders would travel slowly along a path that is in order.
+    """
+    edges = staged(edges.select("source", "target"))
+    nodes = staged(
+        edges.selectExpr("explode(array(source, target)) AS node")
+        .distinct()
+        .withColumn("serial", F.monotonically_increasing_id())
+        .selectExpr("node", "serial ^ shiftleft(bigint(hash(serial % 4294967296)), 32) AS id")
+    )
+    half = spread_join(edges, nodes.toDF("source", "source_id"), "source")
+    whole = spread_join(half, nodes.toDF("target", "target_id"), "target")
+    return nodes, staged(whole.selectExpr("source_id AS source", "target_id AS target"))
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop edges from nodes that nothing enters, and into nodes that nothing leaves."""
-    edges = checkpointed(edges)
+    edges = edges.select("source", "target")
     size = edges.count()
     while size:
         entered = edges.selectExpr("target AS source").distinct()
@@ -134,56 +150,52 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
 
 
 def _leaders_both_ways(edges: DataFrame) -> DataFrame:
-    """``(node, ahead, behind)``: the leaders along and against the edges, found in one go."""
-
-    def side(name: str, along: bool) -> Column:
-        return F.struct(F.col(name).alias("id"), F.lit(along).alias("along"))
-
-    doubled = union(
-        edges.select(side(start, along).alias("source"), side(end, along).alias("target"))
-        for start, end, along in (("source", "target", True), ("target", "source", False))
+    """``(id, ahead, behind)``: the leaders along and against the edges, found in one go."""
+    doubled = edges.selectExpr(
+        "stack(2, true, source, target, false, target, source) AS (along, source, target)"
     )
-    return checkpointed(
-        _leaders(doubled, identity="node.id")
-        .groupBy(F.col("node.id").alias("node"))
+    return (
+        _leaders(doubled, within=["along"])
+        .groupBy("id")
         .agg(
-            F.expr("min(leader) FILTER (WHERE node.along) AS ahead"),
-            F.expr("min(leader) FILTER (WHERE NOT node.along) AS behind"),
+            F.expr("min(leader) FILTER (WHERE along) AS ahead"),
+            F.expr("min(leader) FILTER (WHERE NOT along) AS behind"),
         )
     )
 
 
-def _leaders(edges: DataFrame, identity: str = "node", undirected: bool = False) -> DataFrame:
-    """``(node, leader)``: of all that a node reaches, itself included, the first in hash order.
+def _leaders(edges: DataFrame, within: Sequence[str] = (), undirected: bool = False) -> DataFrame:
+    """``(id, leader)``: the smallest id that each node reaches, per graph told apart by ``within``.
 
-    A node asks its neighbours and its present leader for theirs. Asking the leader
-    jumps along long paths, and hash order keeps sorted names from spoiling the jumps.
-    Without directions, a node also hands its new leader to its former one.
+    A node asks its neighbours and its present leader for theirs; asking the leader
+    jumps along long paths. Without directions, it also tells its former leader.
     """
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    rank = f"named_struct('draw', xxhash64({identity}), 'node', node)"
-    state = nodes.selectExpr("node", f"{rank} AS best", f"{rank} AS former")
+    state = (
+        edges.selectExpr(*within, "stack(2, source, target, target, target) AS (id, reached)")
+        .groupBy(*within, "id")
+        .agg(F.expr("least(id, min(reached)) AS leader"), F.col("id").alias("former"))
+    )
     while True:
-        links = edges.unionByName(state.selectExpr("node AS source", "best.node AS target"))
-        heard = spread_join(links, state.selectExpr("node AS target", "best"), "target")
+        links = edges.unionByName(state.selectExpr(*within, "id AS source", "leader AS target"))
+        heard = spread_join(links, state.withColumnRenamed("id", "target"), [*within, "target"])
         offers = [
-            state.selectExpr("node", "best", "best AS former"),
-            heard.selectExpr("source AS node", "best"),
+            state.selectExpr(*within, "id", "leader", "leader AS former"),
+            heard.selectExpr(*within, "source AS id", "leader"),
         ]
         if undirected:
-            offers.append(state.selectExpr("former.node AS node", "best"))
+            offers.append(state.selectExpr(*within, "former AS id", "leader"))
         state = staged(
             union(offers)
-            .groupBy("node")
-            .agg(F.min("best").alias("best"), F.min("former").alias("former"))
+            .groupBy(*within, "id")
+            .agg(F.min("leader").alias("leader"), F.min("former").alias("former"))
         )
-        if state.where("best != former").isEmpty():
-            return state.selectExpr("node", f"best.{identity} AS leader")
+        if state.where("leader != former").isEmpty():
+            return state.drop("former")
 
 
 def _named_sets(members: DataFrame) -> DataFrame:
-    """Replace each node's ``leader`` by the smallest node and the size of its set."""
+    """Each ``node`` with the smallest node and the size of the set that shares its ``leader``."""
     sets = members.groupBy("leader").agg(
         F.min("node").alias("first_node"), F.count("*").alias("node_count")
     )
-    return spread_join(members, sets, "leader").drop("leader")
+    return spread_join(members, sets, "leader").select("node", "first_node", "node_count")

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from weirhouse.functions.literals import as_json, rows_literal
 
 _DIGEST = "_key_digest"
 
@@ -19,8 +20,8 @@ def spread_join(
     Spark splits an oversized partition only if both sides come straight from
     the join's own shuffles and nothing later relies on their partitioning. That
     rules out the usual lookup, whose right side was just grouped by the key.
-    Joining on a digest of the key as well gives the join shuffles of its own.
-    A side that turns out small is still broadcast, by Spark's size check.
+    Joining on a digest of the key as well gives the join shuffles of its own, and
+    a number to sort by. A small side is still broadcast, behind Spark's size check.
 
     In an outer, semi or anti join only the left side can be split, so the right
     side should hold each key once.
@@ -32,7 +33,7 @@ def spread_join(
     digest = F.hash(*keys)
     return (
         left.withColumn(_DIGEST, digest)
-        .join(right.withColumn(_DIGEST, digest), [*keys, _DIGEST], how)
+        .join(right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how)
         .drop(_DIGEST)
     )
 
@@ -58,19 +59,18 @@ def linked_through(pairs: DataFrame, first: DataFrame, second: DataFrame) -> Dat
     )
 
 
-def repeat_for_each(rows: DataFrame, values: DataFrame, inline_limit: int = 1000) -> DataFrame:
-    """Every row once for each value of the one-column frame ``values``.
+def repeat_for_each(rows: DataFrame, extras: DataFrame, inline_limit: int = 1000) -> DataFrame:
+    """Every row once with each row of ``extras``, such as every group with each admin.
 
-    Up to ``inline_limit`` values travel inside the plan, which needs no shuffle.
+    Up to ``inline_limit`` extras travel inside the plan, which needs no shuffle.
     More are dealt into blocks of about that size and joined block by block.
     """
-    (field,) = values.schema
-    head = [value for (value,) in values.take(inline_limit + 1)]
+    head = [text for (text,) in extras.selectExpr(as_json("struct(*)")).take(inline_limit + 1)]
     if len(head) <= inline_limit:
-        return rows.withColumn(field.name, F.explode(F.lit(head).cast(ArrayType(field.dataType))))
-    blocks = values.count() // inline_limit
+        return rows.selectExpr("*", f"inline({rows_literal(head, extras.schema)})")
+    blocks = extras.count() // inline_limit
     return spread_join(
         rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-        values.withColumn("_block", F.pmod(F.hash(field.name), F.lit(blocks))),
+        extras.withColumn("_block", F.pmod(F.hash(*extras.columns), F.lit(blocks))),
         "_block",
     ).drop("_block")

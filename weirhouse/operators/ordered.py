@@ -1,9 +1,8 @@
-"""Running values per key, without sending a whole key through one task.
+"""Running values per key, without sending a very common key through one task.
 
-A window puts all rows of a key into one task. Here the rows are cut into
-ranges of the sort order first, by cut points sampled from the data. Each range
-is windowed alone, and only the keys that straddle a cut need something carried
-over from the range before.
+A window puts all rows of a key into one task. Here a sample first finds the keys
+that are too large for that, and points at which to cut them along the sort order.
+Each range is windowed alone, and then takes over what the ranges before it add up to.
 """
 
 from __future__ import annotations
@@ -14,64 +13,62 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weirhouse.functions.literals import as_json, rows_literal
 from weirhouse.workspace import checkpointed
 
+MIN_RANGE_ROWS_KEY = "spark.weirhouse.minRangeRows"
 MAX_CUTS = 20_000
-MIN_RANGE_ROWS = 5_000
-_CUTS_PER_PARTITION = 16
-_MICROSECONDS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+_POINTS_PER_PARTITION = 16
+# A key that draws this many sample points would fill about half a shuffle partition.
+_HOT_POINTS = 8
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """At most ``MAX_CUTS`` cut points along ``columns``, held as one SQL constant.
+    """SQL for whether a row's key is cut, and for the number of the row's range; 0 if it is not.
 
-    Any cut points give the same results; the sample only decides the balance.
-    Being constants, they also stay the same when a task is run again.
+    There are at most ``MAX_CUTS`` cut points. Any give the same results, and the
+    sample only decides the balance. As constants, they stay the same when a task reruns.
     """
 
-    columns: Sequence[str]
-    cut_count: int = 0
-    cuts_sql: str = "array()"
+    is_cut: str = "false"
+    number: str = "0"
 
     @classmethod
-    def sample(
-        cls, rows: DataFrame, columns: Sequence[str], min_rows: int = MIN_RANGE_ROWS
-    ) -> Ranges:
-        """Cut ``rows`` into several ranges per shuffle partition, of about ``min_rows`` or more."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ranges:
+        """Cut the hot keys of ``rows`` into ranges that are small against a shuffle partition."""
+        conf = rows.sparkSession.conf
         total = rows.count()
-        wanted = min(total // min_rows, _CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
-        if wanted == 0:
-            return cls(columns)
-        positions = rows.select(*columns)
-        points = positions.sample(wanted / total, seed=1).limit(MAX_CUTS)
-        count, encoded = points.selectExpr(
-            "count(*)", f"hex(to_json(collect_list(struct(*)), {_MICROSECONDS}))"
-        ).first()
-        layout = f"array<{positions.schema.simpleString()}>"
-        cuts = f"from_json(cast(X'{encoded}' AS string), '{layout}', {_MICROSECONDS})"
-        return cls(columns, count, f"sort_array({cuts})")
-
-    def number_sql(self) -> str:
-        """SQL for the number of a row's range, from 0: a binary search of the cut points."""
-        if not self.cut_count:
-            return "0"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(self.cut_count.bit_length())))
-        cut = f"get({self.cuts_sql}, _passed + _stride - 1)"
-        return (
-            f"aggregate(array({strides}), 0, (_passed, _stride) -> "
-            f"IF({cut} <= struct({', '.join(self.columns)}), _passed + _stride, _passed))"
+        wanted = min(
+            total // int(conf.get(MIN_RANGE_ROWS_KEY, "1000")),
+            _POINTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
+            MAX_CUTS // 2,
         )
-
-    def straddles(self, keys: Sequence[str], number: Column) -> Column:
-        """Whether a cut at either end of range ``number`` falls inside the row's key."""
-        cuts = F.expr(self.cuts_sql)
-        below, above = (
-            F.struct(*[cut[key].alias(key) for key in keys]) == F.struct(*keys)
-            for cut in (F.get(cuts, number - 1), F.get(cuts, number))
+        if wanted < _HOT_POINTS:
+            return cls()
+
+        key, position = f"struct({', '.join(keys)})", f"struct({', '.join([*keys, *order])})"
+        hot = (
+            rows.select(*keys, *order)
+            .sample(wanted / total, seed=1)
+            .limit(MAX_CUTS)
+            .groupBy(F.expr(f"xxhash64({key}) AS digest"))
+            .agg(F.expr(f"collect_list({as_json(position)}) AS points"))
+            .where(F.size("points") >= _HOT_POINTS)
+            .collect()
+        )
+        if not hot:
+            return cls()
+
+        points = [point for row in hot for point in row.points]
+        cuts = f"sort_array({rows_literal(points, rows.select(*keys, *order).schema)})"
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(points).bit_length())))
+        binary_search = (
+            f"aggregate(array({strides}), 0, (_passed, _stride) -> _passed"
+            f" + IF(get({cuts}, _passed + _stride - 1) <= {position}, _stride, 0))"
         )
-        return below | above
+        is_cut = f"xxhash64({key}) IN ({', '.join(str(row.digest) for row in hot)})"
+        return cls(is_cut, f"IF({is_cut}, {binary_search}, 0)")
 
 
 def with_preceding(
@@ -82,7 +79,6 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
     descending: bool = False,
-    min_range_rows: int = MIN_RANGE_ROWS,
 ) -> DataFrame:
     """Add columns about the rows that come before each row within its key.
 
@@ -101,15 +97,15 @@ def with_preceding(
         return totals | {name: F.last(values[name], True).over(window) for name in lasts}
 
     rows = checkpointed(rows)
-    ranges = Ranges.sample(rows, [*keys, *order], min_range_rows)
-    ranged = rows.withColumn("_range", F.expr(ranges.number_sql()))
+    ranges = Ranges.sample(rows, keys, order)
+    ranged = rows.withColumn("_range", F.expr(ranges.number))
     result = ranged.withColumns(running({**sums, **lasts}, before([*keys, "_range"], order)))
-    if not ranges.cut_count:
+    if ranges == Ranges():
         return result.drop("_range")
 
     nearest = F.min_by if descending else F.max_by
     summaries = (
-        ranged.where(ranges.straddles(keys, F.col("_range")))
+        ranged.where(ranges.is_cut)
         .groupBy(*keys, "_range")
         .agg(
             *[F.sum(value).alias(name) for name, value in sums.items()],
@@ -124,7 +120,7 @@ def with_preceding(
     carries = summaries.select(
         piece, F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carry")
     )
-    # Two summaries per cut at most, so the broadcast does not grow with the data.
+    # There is one row per range, so the broadcast does not grow with the data.
     result = result.select("*", piece).join(F.broadcast(carries), "_piece", "left")
     return result.withColumns(
         {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in sums}

@@ -65,12 +65,10 @@ def membership_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who would gain or lose admission to each group if the fresh listings were applied."""
     inputs = Inputs(spark, data_dir)
-    before = inputs.directory
     pages = listings.parse_pages(inputs["member_pages"])
     chosen = listings.latest_complete(listings.judge_listings(pages))
-    refreshed = staged(listings.with_listings(before.members, pages, chosen), "members")
-    after = directory.Directory(before.entries, refreshed)
-    return directory.admission_changes(before, after, inputs.settings)
+    refreshed = staged(listings.with_listings(inputs["group_members"], pages, chosen), "members")
+    return directory.admission_changes(inputs.directory, refreshed, inputs.settings)
 
 
 def dormant_members(spark: SparkSession, data_dir: str) -> DataFrame:

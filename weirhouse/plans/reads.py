@@ -110,8 +110,8 @@ def query_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ledger table's balance after every move."""
     connection = _ledger(spark, data_dir)
-    ranges = Ranges.sample(connection.read(queries.ALL_MOVES), queries.BALANCE_ORDER)
-    return connection.read(queries.RUNNING_BALANCE.format(range_no=ranges.number_sql()))
+    ranges = Ranges.sample(connection.read(queries.ALL_MOVES), ["object_id"], queries.BALANCE_ORDER)
+    return connection.read(queries.RUNNING_BALANCE.format(ranges=ranges))
 
 
 def query_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:

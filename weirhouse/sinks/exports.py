@@ -80,7 +80,7 @@ def export_increment(
     fresh = rows.where(stored_at < wall_clock(cut_off))
     if progress:
         since = datetime.fromisoformat(progress["cut_off"])
-        fresh = fresh.where(stored_at >= wall_clock(since))
+        fresh = fresh.where(stored_at >= wall_clock(since)) if since < cut_off else fresh.limit(0)
         cut_off = max(cut_off, since)
     export.append(
         fresh.select(F.lit(run_no).alias("run_no"), "*"),

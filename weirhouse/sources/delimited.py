@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -65,7 +66,7 @@ class Layout:
             for field, text in zip(self.fields, texts)
         ]
         # Exploding a list of one keeps later filters from splitting the line again per test.
-        split = F.explode(F.array(F.split("line_text", rf"\Q{self.separator}\E")))
+        split = F.explode(F.array(F.split("line_text", re.escape(self.separator))))
         return (
             lines.withColumn("_fields", split)
             .withColumn("status", F.explode(F.array(status.otherwise("ok"))))
