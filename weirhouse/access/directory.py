@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions import naming
+from weirhouse.functions.text import loosely
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import repeat_for_each, spread_join
 from weirhouse.settings import Settings
@@ -155,7 +156,7 @@ def look_up_groups(sessions: DataFrame, entries: DataFrame, settings: Settings)
 
     ``loose_count`` ignores case, outer spaces and the prefix, which exposes misspellings.
     """
-    loose_name = F.expr("lower(trim(group_name)) AS loose_name")
+    loose_name = loosely("group_name").alias("loose_name")
     loose = group_entries(entries).groupBy(loose_name).agg(F.count("*").alias("loose_count"))
     asked = sessions.where("group_name IS NOT NULL").groupBy("group_name").count()
     exact = asked.join(managed_groups(entries, settings), "group_name", "left")

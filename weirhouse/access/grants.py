@@ -13,12 +13,12 @@ from weirhouse.operators.joins import spread_join
 from weirhouse.settings import Settings
 
 # The catalog's permission classes: what kind of thing an entry's major_id identifies.
-DATABASE, OBJECT, SCHEMA = 0, 1, 3
+DATABASE, OBJECT, SCHEMA, PRINCIPAL = 0, 1, 3, 4
 
 # The permissions that let a principal read data, and the entries that open a schema for export.
-_READING = "permission_name IN ('SELECT', 'CONTROL')"
+READS_DATA = "permission_name IN ('SELECT', 'CONTROL')"
 _OPENS_SCHEMA = (
-    f"perm_class = {SCHEMA} AND class_desc = 'SCHEMA' AND state_desc = 'GRANT' AND {_READING}"
+    f"perm_class = {SCHEMA} AND class_desc = 'SCHEMA' AND state_desc = 'GRANT' AND {READS_DATA}"
 )
 
 
@@ -61,6 +61,40 @@ class Catalog:
             "grantee_name",
         )
 
+    def tables(self, objects: DataFrame) -> DataFrame:
+        """Each ``table_ref`` as queries name it, with its object, schema and the schema's owner.
+
+        A reference is a lower-cased ``schema.table``, and stands for the smallest id that fits.
+        """
+        return (
+            spread_join(objects, self.schemas, "schema_id")
+            .groupBy(F.lower(F.concat_ws(".", "schema_name", "object_name")).alias("table_ref"))
+            .agg(
+                F.min("object_id").alias("object_id"),
+                F.min_by("schema_id", "object_id").alias("schema_id"),
+                F.min_by("owner_id", "object_id").alias("owner_id"),
+            )
+        )
+
+    def orphans(self, objects: DataFrame) -> DataFrame:
+        """Each entry, once per ``missing`` ``grantee``, ``grantor`` or ``subject`` that it names.
+
+        Such entries outlived what they were about, and would apply to whatever reuses the id.
+        """
+        ids = {
+            OBJECT: objects.select("object_id"),
+            SCHEMA: self.schemas.select("schema_id"),
+            PRINCIPAL: self.principals.select("principal_id"),
+        }
+        known = union(rows.toDF("id").withColumn("kind", F.lit(kind)) for kind, rows in ids.items())
+        references = self.permissions.selectExpr(
+            "*",
+            f"""stack(3, 'grantee', {PRINCIPAL}, grantee_principal_id,
+                         'grantor', {PRINCIPAL}, grantor_principal_id,
+                         'subject', perm_class, major_id) AS (missing, kind, id)""",
+        ).where(F.col("kind").isin(*ids))
+        return spread_join(references, known, ["kind", "id"], "left_anti").drop("kind", "id")
+
     def opening_entries(self) -> DataFrame:
         """The entries that open a known schema to a known principal, with both ids and names."""
         entries = self.permissions.where(_OPENS_SCHEMA).selectExpr(
@@ -108,25 +142,25 @@ class Catalog:
         )
 
     def visible_rows(self, rows: DataFrame, objects: DataFrame, principal: str) -> DataFrame:
-        """The ``rows`` whose ``object_id`` lies in a schema open to the principal, with its names."""
+        """The ``rows`` whose ``object_id`` lies in a schema open to the principal, with names."""
         own = self.opening_entries().where(F.col("principal_name") == principal)
-        visible = spread_join(objects, own.select("schema_id", "schema_name").distinct(), "schema_id")
-        return spread_join(rows, visible.select("object_id", "schema_name", "object_name"), "object_id")
+        schemas = own.select("schema_id", "schema_name").distinct()
+        visible = spread_join(objects, schemas, "schema_id")
+        names = visible.select("object_id", "schema_name", "object_name")
+        return spread_join(rows, names, "object_id")
 
     def deny_conflicts(self, objects: DataFrame) -> DataFrame:
         """Schemas open to a principal for export, though it is denied them or objects in them."""
-        denials = self.permissions.where(f"state_desc = 'DENY' AND {_READING}").withColumnRenamed(
-            "grantee_principal_id", "principal_id"
-        )
-        on_schemas = denials.where(f"perm_class = {SCHEMA}").selectExpr(
-            "principal_id", "major_id AS schema_id"
-        )
-        on_objects = denials.where(f"perm_class = {OBJECT}").selectExpr(
-            "principal_id", "major_id AS object_id"
+        denials = (
+            self.permissions.where(f"state_desc = 'DENY' AND {READS_DATA}")
+            .selectExpr("grantee_principal_id AS principal_id", "perm_class", "major_id")
+            .distinct()
         )
-        placed = spread_join(
-            on_objects.distinct(), objects.select("object_id", "schema_id", "object_name"), "object_id"
+        on_schemas, on_objects = (
+            denials.where(F.col("perm_class") == kind).withColumnRenamed("major_id", key)
+            for kind, key in ((SCHEMA, "schema_id"), (OBJECT, "object_id"))
         )
+        placed = spread_join(on_objects, objects, "object_id")
         denied = (
             union([on_schemas, placed])
             .groupBy("principal_id", "schema_id")
@@ -155,7 +189,8 @@ class Catalog:
             "state_desc != 'GRANT' AS passes_on",
         )
         owner = self.principals.where(F.col("principal_name") == settings.database_owner)
-        starts = spread_join(grants, owner, "principal_id", "left_semi").selectExpr("source AS node")
+        first_links = spread_join(grants, owner, "principal_id", "left_semi")
+        starts = first_links.selectExpr("source AS node")
         entitled = hops_from(starts, grants.where("passes_on")).selectExpr("node AS source", "hops")
         links = grants.select("source", "target").distinct()
         return (

@@ -39,6 +39,8 @@ from weirhouse.settings import Caller, Settings
 from weirhouse.workspace import staged
 
 REFUSALS = ("no_group", "admin_in_uat", "not_member")
+AS_MEMBER = "reason IN ('direct', 'nested')"
+# Up to this many child groups, a user is simply looked for in each of them.
 MANY_CHILDREN = 32
 _ADMITS = f"member_type = 'user' OR route = {ADMIN}"
 

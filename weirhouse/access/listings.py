@@ -103,7 +103,8 @@ def _record(listings: StoredTable, judged: DataFrame) -> None:
     """Add listings to the record. One that was once complete stays so."""
     if listings.exists():
         known = listings.read()
-        judged = replace_by_key(replace_by_key(known, judged, LISTING), known.where("complete"), LISTING)
+        updated = replace_by_key(known, judged, LISTING)
+        judged = replace_by_key(updated, known.where("complete"), LISTING)
     listings.reload(judged)
 
 

@@ -11,6 +11,13 @@ WAREHOUSE_READS = ("direct_read", "bulk_read")
 WAREHOUSE_WRITES = ("direct_write", "bulk_write")
 CLOUD_CALLS = ("cloud_read", "cloud_write")
 WRITES = (*WAREHOUSE_WRITES, "cloud_write")
+TRANSFERS = (*WAREHOUSE_READS, *WAREHOUSE_WRITES, *CLOUD_CALLS, "export")
+
+
+def warehouse_of() -> Column:
+    """The ``warehouse`` that a transfer uses: ``first`` or ``second``."""
+    in_cloud = F.col("call_kind").isin(*CLOUD_CALLS)
+    return F.when(in_cloud, "second").otherwise("first").alias("warehouse")
 
 
 def of_kind(calls: DataFrame, *kinds: str) -> DataFrame:

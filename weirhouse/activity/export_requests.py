@@ -14,15 +14,13 @@ from weirhouse.functions.dates import iso_date
 from weirhouse.functions.naming import acting_group
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
+from weirhouse.operators.spans import HIGHEST, LOWEST, NOWHERE, span_totals
 from weirhouse.settings import Settings
 from weirhouse.workspace import staged
 
-# Day numbers beyond every date. Rows without a date are kept on the earliest.
-_EARLIEST, _LATEST = -(1 << 40), 1 << 40
-
 
 def export_requests(calls: DataFrame, settings: Settings) -> DataFrame:
-    """Each export call once, with its arguments as columns and the target environment filled in."""
+    """Each export call once, with its arguments as columns and its target environment filled."""
     requests = distinct_calls(
         of_kind(calls, "export"),
         "session_id",
@@ -54,13 +52,14 @@ def decide_exports(
     }
     verdict = """CASE WHEN NOT group_ok THEN 'denied_group' WHEN NOT schema_ok THEN 'denied_schema'
                       WHEN NOT environment_ok THEN 'denied_environment' ELSE 'allowed' END"""
-    return judged.withColumns(gates).withColumn("verdict", F.expr(verdict)).drop("allowed", "granted")
+    gated = judged.withColumns(gates).drop("allowed", "granted")
+    return gated.withColumn("verdict", F.expr(verdict))
 
 
 def validate_exports(
     requests: DataFrame, schemas: DataFrame, objects: DataFrame, date_columns: Sequence[str]
 ) -> DataFrame:
-    """Add the table's ``object_id``, the bounds as ``first_day`` and ``last_day``, and a ``status``.
+    """Add the table's ``object_id``, the window's ``first_day`` and ``last_day``, and a ``status``.
 
     The status is the first of ``unknown_table``, ``bad_date`` and ``bad_column``
     that applies, or else ``ok``.
@@ -86,47 +85,56 @@ def validate_exports(
 def export_sizes(validated: DataFrame, rows: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     """The ``row_count`` and ``amount_total`` that each valid request would select from ``rows``.
 
-    Requests are never joined to rows, which would multiply a busy table by its
-    requests. The rows are reduced to running totals per table and day, and a window
-    is the total at its last day less the total on the day before its first.
+    Rows without a date lie before every window that has a bound, and inside one that has none.
     """
     axis = ["object_id", "date_var"]
-    unbounded = "first_day IS NULL AND last_day IS NULL"
-    before = f"coalesce(unix_date(first_day) - 1, {_EARLIEST} - int({unbounded}))"
-    through = f"greatest({before}, coalesce(unix_date(last_day), {_LATEST}))"
-    validated = staged(validated.select("call_id", "status", *axis, "first_day", "last_day"))
-    edges = validated.where("status = 'ok'").selectExpr(
+    requests = staged(validated.select("call_id", "status", *axis, "first_day", "last_day"))
+    unbounded = F.expr("first_day IS NULL AND last_day IS NULL")
+    open_start = F.when(unbounded, NOWHERE).otherwise(LOWEST)
+    windows = requests.where("status = 'ok'").select(
         "call_id",
         "status",
         "object_id",
-        f"IF({unbounded}, '{date_columns[0]}', date_var) AS date_var",
-        f"stack(2, -1, {before}, 1, {through}) AS (sign, day)",
+        F.when(unbounded, date_columns[0]).otherwise(F.col("date_var")).alias("date_var"),
+        F.coalesce(F.unix_date("first_day"), open_start).alias("first"),
+        F.coalesce(F.unix_date("last_day"), F.lit(HIGHEST)).alias("last"),
     )
-
-    days = [f"'{name}', coalesce(unix_date(date({name})), {_EARLIEST})" for name in date_columns]
-    dated = rows.selectExpr(
-        "object_id", "amount", "1 AS one", f"stack({len(days)}, {', '.join(days)}) AS (date_var, day)"
+    days = [
+        F.coalesce(F.unix_date(F.col(name).cast("date")), F.lit(NOWHERE)).alias(name)
+        for name in date_columns
+    ]
+    dated = rows.select("object_id", "amount", F.lit(1).alias("one"), *days).unpivot(
+        ["object_id", "amount", "one"], list(date_columns), "date_var", "position"
     )
-    wanted = spread_join(dated, edges.select(*axis).distinct(), axis, "left_semi")
-    daily = {"rows": F.count("one"), "amounts": F.count("amount"), "total": exact_total("amount")}
-    # A window partition holds one row per calendar day, however large the table is.
-    so_far = Window.partitionBy(*axis).orderBy("day")
-    running = (
-        union([wanted, edges.selectExpr(*axis, "day", "true AS is_edge")])
-        .groupBy(*axis, "day")
-        .agg(F.max("is_edge").alias("is_edge"), *[daily[name].alias(name) for name in daily])
-        .withColumns({name: F.sum(name).over(so_far) for name in daily})
-        .where("is_edge")
+    totals = {"rows": F.count("one"), "amounts": F.count("amount"), "total": exact_total("amount")}
+    sized = span_totals(windows, dated, axis, totals).selectExpr(
+        "call_id", "status", "rows AS row_count", "IF(amounts > 0, total, NULL) AS amount_total"
     )
-    sized = (
-        spread_join(edges, running, [*axis, "day"])
-        .groupBy("call_id", "status")
+    return union([sized, requests.where("status != 'ok'").select("call_id", "status")])
+
+
+def contested_locations(decided: DataFrame) -> DataFrame:
+    """Lake locations to which allowed exports sent more than one table.
+
+    An export replaces what lies at its location, so only ``holding_table``, the one
+    exported last, is still there, and readers of the others get the wrong rows.
+    """
+    place = ["target_env", "location"]
+    names = F.array_remove(F.array_remove(F.split("target_path", "/"), ""), ".")
+    return (
+        decided.where("verdict = 'allowed'")
+        .dropna(subset=["target_path", "schema_name", "table_name"])
+        .withColumn("location", F.array_join(names, "/"))
+        .withColumn("table_ref", F.concat_ws(".", "schema_name", "table_name"))
+        .groupBy(*place)
         .agg(
-            F.expr("sum(sign * rows) AS row_count"),
-            F.expr("IF(sum(sign * amounts) > 0, sum(sign * total), NULL) AS amount_total"),
+            F.count_distinct("table_ref").alias("table_count"),
+            F.count("*").alias("export_count"),
+            F.max_by("table_ref", F.struct("called_at", "call_id")).alias("holding_table"),
+            F.max("called_at").alias("last_export_at"),
         )
+        .where("table_count > 1")
     )
-    return union([sized, validated.where("status != 'ok'").select("call_id", "status").distinct()])
 
 
 def coverage_gaps(calls: DataFrame, date_column: str) -> DataFrame:

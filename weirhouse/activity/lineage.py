@@ -45,18 +45,19 @@ def feeds(calls: DataFrame) -> DataFrame:
     fed = with_preceding(
         events, ["session_id"], ["called_at", "call_id"], lasts={"sources": F.col("tables")}
     )
-    return fed.where("target IS NOT NULL").selectExpr("explode(sources) source", "target").distinct()
+    written = fed.where("target IS NOT NULL")
+    return written.select(F.explode("sources").alias("source"), "target").distinct()
 
 
-def fed_from(feeds: DataFrame, table: str) -> DataFrame:
+def fed_from(edges: DataFrame, table: str) -> DataFrame:
     """Every table that ``table`` feeds, with the fewest ``hops`` and the table before it."""
-    start = one_row(feeds.sparkSession).select(F.lit(table.lower()).alias("node"))
-    reached = hops_from(start, feeds).where("hops > 0")
+    start = one_row(edges.sparkSession).select(F.lit(table.lower()).alias("node"))
+    reached = hops_from(start, edges).where("hops > 0")
     return reached.selectExpr("node AS table_ref", "hops", "previous AS fed_by")
 
 
-def families(feeds: DataFrame) -> DataFrame:
+def families(edges: DataFrame) -> DataFrame:
     """Every table with the family that feeds, in either direction, tie it to."""
-    return components(feeds).selectExpr(
+    return components(edges).selectExpr(
         "node AS table_ref", "first_node AS family_id", "node_count AS family_size"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.activity.calls import distinct_calls, of_kind
 from weirhouse.functions.dates import local_stamp
-from weirhouse.functions.naming import in_test_environment
+from weirhouse.functions.naming import environment, in_test_environment, translated
 from weirhouse.operators.joins import spread_join
 from weirhouse.operators.ordered import with_preceding
 from weirhouse.settings import Settings
@@ -19,7 +19,7 @@ from weirhouse.sources.lake import MOUNT_SUFFIX_LETTERS
 def _judged(calls: DataFrame, checked_sessions: DataFrame, settings: Settings) -> DataFrame:
     """Each call once, with its session's standing and the ``status`` that it has as a mount."""
     requests = distinct_calls(calls, "session_id", "called_at", "call_kind", "mount_args.*")
-    sessions = checked_sessions.select("session_id", "resource_group", "allowed")
+    sessions = checked_sessions.select("session_id", "user_name", "resource_group", "allowed")
     unmanaged = ~F.col("mount_path").startswith(settings.mount_prefix)
     status = (
         F.when(in_test_environment(settings) & unmanaged, "bad_path")
@@ -31,16 +31,15 @@ def _judged(calls: DataFrame, checked_sessions: DataFrame, settings: Settings) -
 
 
 def _mount_suffix(call_id: Column) -> Column:
-    """Letters that spell out the call's id, so they differ between calls but not between retries."""
+    """Letters that spell the call's id, so they differ between calls but not between retries."""
     digits = F.lpad(F.hex(call_id), MOUNT_SUFFIX_LETTERS, "0")
     return F.translate(digits, "0123456789ABCDEF", ascii_lowercase)
 
 
 def resolve_mounts(calls: DataFrame, checked_sessions: DataFrame, settings: Settings) -> DataFrame:
     """The ``status`` of each mount call and, if it is ``mounted``, its source and mount point."""
-    source_uri = F.format_string(
-        "abfss://%s@%s.%s/%s", "container", "storage_account", F.lit(settings.lake_host), "lake_path"
-    )
+    pieces = ["container", "storage_account", F.lit(settings.lake_host), "lake_path"]
+    source_uri = F.format_string("abfss://%s@%s.%s/%s", *pieces)
     stamp = local_stamp(F.col("called_at"), settings.mount_time_zone)
     stamped = F.concat(F.lit(settings.mount_prefix), stamp)
     chosen = F.concat(stamped, _mount_suffix(F.col("call_id")), F.lit("/"))
@@ -54,6 +53,29 @@ def resolve_mounts(calls: DataFrame, checked_sessions: DataFrame, settings: Sett
     )
 
 
+def foreign_mounts(calls: DataFrame, checked_sessions: DataFrame, settings: Settings) -> DataFrame:
+    """Who mounted the storage account of an environment other than their cluster's, and how often.
+
+    Exports have a gate for the target environment. Mounts have none, so they are a way round it.
+    """
+    owners = {settings.storage_account(name): name for name in settings.environments.values()}
+    places = {
+        "environment": environment(settings),
+        "mounted_environment": translated(F.col("storage_account"), owners),
+    }
+    return (
+        _judged(of_kind(calls, "mount"), checked_sessions, settings)
+        .withColumns(places)
+        .where("status = 'mounted' AND environment != mounted_environment")
+        .groupBy("user_name", *places)
+        .agg(
+            F.count("*").alias("mount_count"),
+            F.count_distinct("container", "lake_path").alias("folder_count"),
+            F.max("called_at").alias("last_mounted_at"),
+        )
+    )
+
+
 def named_mount_calls(calls: DataFrame) -> DataFrame:
     """The mounts and unmounts that name their mount point."""
     return of_kind(calls, "mount", "unmount").where("mount_args.mount_path IS NOT NULL")
@@ -66,7 +88,8 @@ def lifetimes(calls: DataFrame, checked_sessions: DataFrame, settings: Settings)
     """
     events = (
         _judged(named_mount_calls(calls), checked_sessions, settings)
-        .where("resource_group IS NOT NULL AND IF(call_kind = 'mount', status = 'mounted', allowed)")
+        .where("resource_group IS NOT NULL")
+        .where("IF(call_kind = 'mount', status = 'mounted', allowed)")
         .select("call_id", "resource_group", "mount_path", "called_at", "call_kind")
     )
     ended = with_preceding(

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.activity.calls import WRITES, distinct_calls, of_kind
+from weirhouse.activity.calls import WRITES, distinct_calls, of_kind, warehouse_of
 from weirhouse.functions.dates import month_start
 from weirhouse.functions.naming import environment
 from weirhouse.operators.joins import spread_join
@@ -20,14 +20,11 @@ from weirhouse.workspace import checkpointed
 
 
 def daily_report(
-    calls: DataFrame,
-    checked_sessions: DataFrame,
-    settings: Settings,
-    days: Collection[date] | None = None,
+    calls: DataFrame, checked_sessions: DataFrame, settings: Settings, days: Collection[date] = ()
 ) -> DataFrame:
     """Calls, refusals and users per day, environment and kind of call; of all days or of some."""
     dated = calls.withColumn("call_day", F.col("called_at").cast("date"))
-    if days is not None:
+    if days:
         dated = dated.where(F.col("call_day").isin(list(days)))
     sessions = checked_sessions.select(
         "session_id", "user_name", "allowed", environment(settings).alias("environment")
@@ -67,7 +64,7 @@ def expected_sizes(calls: DataFrame) -> DataFrame:
     )
     writes = distinct_calls(
         finished,
-        F.expr("IF(call_kind = 'cloud_write', 'second', 'first') AS warehouse"),
+        warehouse_of(),
         F.expr(f"coalesce(lower(save_mode), '{DEFAULT_MODE}') AS mode"),
         "schema_name",
         "table_name",
@@ -75,16 +72,18 @@ def expected_sizes(calls: DataFrame) -> DataFrame:
         "input_rows",
     ).where(f"mode IN {SAVE_MODES}")
 
-    call = "struct(called_at, call_id, input_rows, mode)"
-    only_if_absent = "NOT IN ('overwrite', 'append')"
+    call, mode = F.struct("called_at", "call_id", "mode"), F.col("mode")
+    first_call, last_overwrite = F.min(call), F.max(F.when(mode == "overwrite", call))
+    always_write = ["overwrite", "append"]
+    created_if_absent = (~first_call["mode"].isin(always_write)).cast("int")
     resets = writes.groupBy(*table).agg(
-        F.expr(f"coalesce(max({call}) FILTER (WHERE mode = 'overwrite'), min({call})) AS reset"),
-        F.expr(f"count_if(mode {only_if_absent}) - int(min({call}).mode {only_if_absent}) skipped"),
+        F.coalesce(last_overwrite, first_call).alias("reset"),
+        (F.count_if(~mode.isin(always_write)) - created_if_absent).alias("skipped"),
     )
-    counts = f"{call} = reset OR (mode = 'append' AND {call} > reset)"
+    reset = F.col("reset")
     return (
         spread_join(writes, resets, table)
-        .where(counts)
+        .where((call == reset) | ((mode == "append") & (call > reset)))
         .groupBy(*table)
         .agg(
             F.expr("IF(count(input_rows) = count(*), sum(input_rows), NULL) AS expected_rows"),

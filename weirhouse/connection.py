@@ -23,7 +23,7 @@ from weirhouse.warehouses.base import DEFAULT_MODE, SLICE_NO, Login, Warehouse,
 from weirhouse.warehouses.copy import copy_tables
 from weirhouse.warehouses.parquet import ParquetWarehouse
 from weirhouse.warehouses.slices import Bound, choose_slices
-from weirhouse.workspace import Folder, shared_folder, staged
+from weirhouse.workspace import Folder, scratch_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -177,7 +177,7 @@ class Connection:
         The warehouse is then busy for the load alone, and never waits for the computation.
         """
         warehouse, mode = self.warehouse(), save_mode(mode)
-        with Folder(self.spark, shared_folder(self.spark)).new_child("bulk", keep=False) as folder:
+        with Folder(self.spark, scratch_folder(self.spark)).new_child("bulk", keep=False) as folder:
             rows.write.parquet(folder)
             files = self.spark.read.schema(rows.schema).parquet(folder)
             return warehouse.write(files, table, mode, truncate=truncate)
@@ -185,7 +185,7 @@ class Connection:
     def cloud_read(
         self, schema: str = "", table: str | None = None, query: str | None = None, **login: str
     ) -> DataFrame:
-        """A table or the result of a query from the second warehouse; ``login`` as for ``cloud``."""
+        """A table or a query's result from the second warehouse; ``login`` as for ``cloud``."""
         cloud = self.cloud(schema, **login)
         if (table is None) == (query is None):
             raise ValueError("Give either a table or a query")
@@ -229,15 +229,15 @@ class Connection:
         if not (schema + table).replace("_", "").isalnum():
             raise ValueError(f"{schema!r} and {table!r} must be plain names")
 
-        rows = (window or DateWindow()).select(self.read(f"SELECT * FROM {schema}.{table}", **split))
+        name = f"{schema}.{table}"
+        rows = (window or DateWindow()).select(self.read(f"SELECT * FROM {name}", **split))
         _, account, container = self.storage(environment)
-        target = lake.address(account, container, location)
-        receipt = export_rows(rows, f"{schema}.{table}", environment, target)
+        receipt = export_rows(rows, name, environment, lake.address(account, container, location))
         log.info("%s", receipt)
         return receipt
 
     def read_granted(self, table: str, objects: DataFrame) -> DataFrame:
-        """The rows of ``table`` whose ``object_id`` lies in a schema granted to the acting group."""
+        """The rows of ``table`` whose ``object_id`` lies in a schema open to the acting group."""
         rows = self.warehouse().read_table(table)
         return self._grants().visible_rows(rows, objects, self.acting_group)
 

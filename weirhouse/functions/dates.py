@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def wall_clock(value: int | date | datetime) -> Column:
     return F.lit(value)
 
 
+def utc_clock(instant: Column) -> Column:
+    """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows."""
+    return wall_clock(datetime(1970, 1, 1)) + F.unix_micros(instant) * timedelta(microseconds=1)
+
+
 def local_stamp(utc_moment: Column, time_zone: str) -> Column:
     """A UTC ``timestamp_ntz`` as ``yyyyMMddHHmmss`` on the clocks of ``time_zone``."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_moment)

@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def loosely(name: Column | str) -> Column:
+    """A name without its case and outer spaces, the usual ways of misspelling one."""
+    return F.lower(F.trim(name))
+
+
 def latin1_text(raw: Column) -> Column:
     """Bytes as ISO-8859-1 text: each byte becomes the code point of the same number."""
     return F.decode(raw, "ISO-8859-1")

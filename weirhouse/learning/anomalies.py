@@ -80,9 +80,9 @@ def _habit_surprises(profiles: DataFrame, calls: DataFrame) -> DataFrame:
     bands = profiles.selectExpr(
         "session_id", "'hour' AS aspect", f"string(hour(opened_at) DIV {BAND_HOURS}) AS value"
     )
-    schemas = schema_uses(calls).selectExpr("session_id", "'schema' AS aspect", "schema_key AS value")
+    uses = schema_uses(calls).selectExpr("session_id", "'schema' AS aspect", "schema_key AS value")
     owners = profiles.select("session_id", "person", "team")
-    seen = staged(spread_join(bands.unionByName(schemas.distinct()), owners, "session_id"), "habits")
+    seen = staged(spread_join(bands.unionByName(uses.distinct()), owners, "session_id"), "habits")
 
     def counted(rows: DataFrame, source: DataFrame, keys: list[str], name: str) -> DataFrame:
         others = source.groupBy(*keys).agg((F.count("*") - 1).alias(name))
@@ -105,7 +105,8 @@ def _volume_surprises(profiles: DataFrame) -> DataFrame:
 
     Only sessions that wrote anything are compared by their rows.
     """
-    amounts = profiles.unpivot(["session_id", "person"], ["call_count", "rows_written"], "value", "n")
+    measures = ["call_count", "rows_written"]
+    amounts = profiles.unpivot(["session_id", "person"], measures, "value", "n")
     levels = amounts.where("n > 0").withColumn("level", F.ln("n"))
     overall = levels.groupBy("value").agg(
         F.avg("level").alias("usual"), F.var_pop("level").alias("spread")
@@ -117,7 +118,8 @@ def _volume_surprises(profiles: DataFrame) -> DataFrame:
     )
     weight = f"(sessions - 1 + {PRIOR_SESSIONS})"
     mean = f"(total - level + {PRIOR_SESSIONS} * usual) / {weight}"
-    mean_square = f"(squares - level * level + {PRIOR_SESSIONS} * (spread + usual * usual)) / {weight}"
+    usual_square = "(spread + usual * usual)"
+    mean_square = f"(squares - level * level + {PRIOR_SESSIONS} * {usual_square}) / {weight}"
     variance = f"greatest({mean_square} - pow({mean}, 2), 0.01)"
     return spread_join(spread_join(levels, own, ["person", "value"]), overall, "value").selectExpr(
         "session_id",

@@ -68,8 +68,9 @@ def split_at(features: DataFrame, cut_off: datetime) -> tuple[DataFrame, DataFra
 def _size_terms() -> list[str]:
     terms = []
     for kind in WRITES:
-        terms.append(f"call_kind = '{kind}' AND log_cells IS NULL")
-        terms += [f"IF(call_kind = '{kind}', greatest(log_cells - {bend}, 0), 0)" for bend in _BENDS]
+        on_path = f"call_kind = '{kind}'"
+        terms.append(f"{on_path} AND log_cells IS NULL")
+        terms += [f"IF({on_path}, greatest(log_cells - {bend}, 0), 0)" for bend in _BENDS]
     return terms
 
 
@@ -112,7 +113,7 @@ def predict_durations(model: PipelineModel, writes: DataFrame) -> DataFrame:
 
 
 def duration_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
-    """Mean absolute errors of the logarithm: the model's, and that of each kind's training median."""
+    """Mean absolute errors of the logarithm: the model's, and each kind's training median's."""
     medians = (
         training.where("duration_ms > 0")
         .groupBy("call_kind")

@@ -13,28 +13,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.access.guard import AS_MEMBER
 from weirhouse.activity.calls import schema_uses
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
 from weirhouse.workspace import staged
 
 
-def member_usage(calls: DataFrame, checked_sessions: DataFrame, schemas: DataFrame) -> DataFrame:
+def member_usage(calls: DataFrame, checked_sessions: DataFrame, grants: DataFrame) -> DataFrame:
     """``(user_name, group_name, schema_name, session_count)`` of work done through membership.
 
-    Jobs, admins and refused sessions say nothing about what a group needs.
+    Jobs, admins and refused sessions say nothing about what a group needs. Only schemas
+    that ``grants`` gives to the ``group_name`` count, so trying a schema never earns it.
     """
-    members = checked_sessions.where("reason IN ('direct', 'nested')")
-    known = schemas.groupBy(F.lower("schema_name").alias("schema_key")).agg(
-        F.min("schema_name").alias("schema_name")
-    )
+    members = checked_sessions.where(AS_MEMBER).select("session_id", "user_name", "group_name")
     uses = schema_uses(calls).select("session_id", "schema_key").distinct()
     counted = (
-        spread_join(uses, members.select("session_id", "user_name", "group_name"), "session_id")
+        spread_join(uses, members, "session_id")
         .groupBy("user_name", "group_name", "schema_key")
         .agg(F.count("*").alias("session_count"))
     )
-    return spread_join(counted, known, "schema_key").drop("schema_key")
+    granted = grants.select("group_name", "schema_name", F.lower("schema_name").alias("schema_key"))
+    return spread_join(counted, granted, ["group_name", "schema_key"]).drop("schema_key")
 
 
 @dataclass(frozen=True)
@@ -66,12 +66,14 @@ class RoleProposal:
         )
         return steps.select("role_name", "action", "user_name", "schema_name", "session_count")
 
-    def summary(self, usage: DataFrame, open_schemas: DataFrame) -> DataFrame:
-        """Per role: its size, the groups its members use today, and their mean access now and after.
+    def summary(self, usage: DataFrame, grants: DataFrame) -> DataFrame:
+        """Per role: its size, the groups its members work in, and their mean access now and after.
 
-        ``open_schemas`` has a row per ``user_name`` and schema that they can export today.
+        Access today is what ``grants`` gives to the groups in which a member works.
         """
         groups = usage.select("user_name", "group_name").distinct()
+        reach = spread_join(groups, grants, "group_name")
+        open_schemas = reach.select("user_name", "schema_name").distinct()
         today = (
             spread_join(union([groups, open_schemas]), self.members, "user_name")
             .groupBy("role_name")
@@ -119,7 +121,8 @@ def propose_roles(
     placed = spread_join(needs.drop("users", "weight"), members, "user_name")
     sizes = members.groupBy("role_name").agg(F.count("*").alias("size"))
     demand = spread_join(placed.groupBy("role_name", "schema_name").count(), sizes, "role_name")
-    sharing = demand.selectExpr("role_name", "schema_name", f"count >= {min_share} * size AS shared")
+    shared = (F.col("count") >= min_share * F.col("size")).alias("shared")
+    sharing = demand.select("role_name", "schema_name", shared)
     return RoleProposal(members, staged(spread_join(placed, sharing, ["role_name", "schema_name"])))
 
 

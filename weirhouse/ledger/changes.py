@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.amounts import exact_total
 from weirhouse.ledger.summaries import distinct_moves
-from weirhouse.operators.frames import union
+from weirhouse.operators.frames import constant_rows
 from weirhouse.operators.merge import latest_by_key
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
-from weirhouse.workspace import checkpointed, staged
+from weirhouse.workspace import staged
 
 VALUES = ["sku", "move_date", "quantity", "amount"]
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -72,30 +72,45 @@ def refresh_months(export: StoredTable, changes: DataFrame) -> DataFrame:
     """Bring an export divided ``BY_EXPORT_MONTH`` up to date, and report on each month.
 
     Only months whose rows really change are rewritten. A move whose date changes
-    leaves one month and enters another in the same step.
+    leaves one month and enters another in the same step. What was done is noted with
+    the new rows, so a run repeated with the same changes only gives the same report.
     """
-    before = export.read()
-    values = F.struct(*VALUES)
-    stored = before.select("move_id", values.alias("old"))
-    effective = checkpointed(
-        deciding_changes(changes)
-        .withColumn("new", F.when(~F.col("is_deleted"), values))
-        .join(stored, "move_id", "left")
+    deciding = staged(deciding_changes(changes), "changes")
+    (batch,) = deciding.selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()
+    if export.notes().get("batch") != batch:
+        _rewrite_changed_months(export, deciding, batch)
+
+    notes = export.notes()
+    before = constant_rows(
+        export.spark, "export_month string, rows_before bigint", notes["rows_before"].items()
+    )
+    return (
+        before.join(_monthly_totals(export.read()), "export_month", "full")
+        .fillna(0, ["rows_before", "row_count"])
+        .withColumnRenamed("row_count", "rows_after")
+        .withColumn("rewritten", F.col("export_month").isin(notes["rewritten"]))
+    )
+
+
+def _rewrite_changed_months(export: StoredTable, deciding: DataFrame, batch: int) -> None:
+    stored, values = export.read(), F.struct(*VALUES)
+    touched = stored.join(deciding, "move_id", "left_semi").select("move_id", values.alias("old"))
+    months = export.parts_of(
+        deciding.withColumn("new", F.when(~F.col("is_deleted"), values))
+        .join(touched, "move_id", "left")
         .where("NOT old <=> new")
+        .selectExpr("inline(array_compact(array(old, new)))")
+    )
+    sizes = _monthly_totals(stored).select("export_month", "row_count").collect()
+    export.rewrite(
+        months,
+        lambda moves: apply_changes(moves, deciding).where(BY_EXPORT_MONTH.label.isin(months)),
+        notes={"batch": batch, "rewritten": months, "rows_before": dict(map(tuple, sizes))},
     )
-    sides = effective.selectExpr("inline(array_compact(array(old, new)))")
-    months = export.parts_of(sides)
-    if months:
-        export.rewrite(months, lambda moves: apply_changes(moves, effective))
 
-    month = BY_EXPORT_MONTH.label.alias("export_month")
-    return (
-        union([before.select(month), export.read().select(month, "move_id", "amount")])
-        .groupBy("export_month")
-        .agg(
-            F.expr("count_if(move_id IS NULL) AS rows_before"),
-            F.count("move_id").alias("rows_after"),
-            exact_total("amount").alias("amount_total"),
-        )
-        .withColumn("rewritten", F.col("export_month").isin(months))
+
+def _monthly_totals(moves: DataFrame) -> DataFrame:
+    """One row per calendar month, however many moves there are."""
+    return moves.groupBy(BY_EXPORT_MONTH.label.alias("export_month")).agg(
+        F.count("*").alias("row_count"), exact_total("amount").alias("amount_total")
     )

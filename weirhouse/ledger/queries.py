@@ -1,5 +1,7 @@
 """Query texts on the ledger, as callers hand them to a connection; Spark SQL unless noted."""
 
+from weirhouse.operators.ordered import SEARCH_STRIDES
+
 ALL_MOVES = "SELECT * FROM stock_moves"
 
 MOVES_WITHOUT_TRANSFERS = """
@@ -61,13 +63,17 @@ FROM by_article
 GROUP BY CUBE (site_no, move_kind)
 """
 
-# {ranges} is an operators.ordered.Ranges, which cuts the largest tables along BALANCE_ORDER.
-# Each range is windowed alone and then takes over the count, the balance and the last two moves
-# of those before it. That is one row per range, so the broadcast does not grow with the ledger.
+# Both parameters: the ``sample_cuts`` of the ledger by table, along BALANCE_ORDER.
+# A binary search among them places each move in a range. Each range is windowed alone, and then
+# takes over the count, the balance and the last two moves of those before it. That is one row
+# per range, so the broadcast does not grow with the ledger.
 BALANCE_ORDER = ("booked_at", "move_id")
-RUNNING_BALANCE = """
+_CUTS = "from_json(?, 'array<struct<object_id bigint, booked_at timestamp_ntz, move_id bigint>>')"
+RUNNING_BALANCE = f"""
 WITH moves AS (
-  SELECT *, {ranges.number} AS range_no
+  SELECT *, aggregate(array{tuple(SEARCH_STRIDES)}, 0, (passed, stride) -> IF(
+              get({_CUTS}, passed + stride - 1) <= struct(object_id, booked_at, move_id),
+              passed + stride, passed)) AS range_no
   FROM (SELECT DISTINCT move_id, object_id, booked_at, coalesce(amount, 0) AS amount
         FROM stock_moves)
 ), inside AS (
@@ -83,7 +89,7 @@ WITH moves AS (
          lag(move_id) OVER ledger AS closing_id, lag(amount) OVER ledger AS closing_amount,
          coalesce(lag(one_back) OVER ledger, lag(amount, 2) OVER ledger) AS amount_before_closing
   FROM inside
-  WHERE is_last AND {ranges.is_cut}
+  WHERE is_last AND array_contains(array_distinct({_CUTS}.object_id), object_id)
   WINDOW ledger AS (PARTITION BY object_id ORDER BY range_no)
 )
 SELECT /*+ BROADCAST(carried) */

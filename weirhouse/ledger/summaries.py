@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.amounts import exact_total
@@ -55,6 +55,14 @@ def control_totals(moves: DataFrame) -> DataFrame:
     )
 
 
+def note_totals() -> list[Column]:
+    """Aggregates that would show a lost move or a note cut short."""
+    return [
+        F.count_distinct("move_id").alias("move_count"),
+        F.coalesce(F.sum(F.octet_length("note")), F.lit(0)).alias("note_bytes"),
+    ]
+
+
 def decoded_labels(moves: DataFrame) -> DataFrame:
     """Each move's Latin-1 label as text, and how many of its bytes lie beyond ASCII."""
     raw = F.col("label_bytes")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -17,11 +18,27 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of the given layout, in a form that the optimizer can prune away."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _parsed(schema)]
     return one_row(spark).select(*nulls).limit(0)
 
 
+def inlined(schema: StructType | str, rows: Iterable[Sequence[Any]]) -> Column:
+    """A generator of a few constant rows, which travel inside the plan."""
+    listed = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return F.inline(listed.cast(ArrayType(_parsed(schema).toNullable())))
+
+
+def constant_rows(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence[Any]]
+) -> DataFrame:
+    """A few rows as a frame. Unlike ``createDataFrame``, reading it starts no Python worker."""
+    return one_row(spark).select(inlined(schema, rows))
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

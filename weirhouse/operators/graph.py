@@ -19,8 +19,7 @@ from weirhouse.workspace import checkpointed, staged
 
 # Path lengths are doubled while that tries at most this many paths per known pair.
 _DOUBLING_BUDGET = 16
-# Dead ends are trimmed again while a pass leaves less than this share of the edges.
-_WORTH_TRIMMING = 0.75
+_HASH_SEEDS = 16
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -103,14 +102,14 @@ def loops(edges: DataFrame) -> DataFrame:
     the same, the node shares that leader's loop. An edge between nodes that
     disagree lies on no loop, so each pass leaves a much smaller graph.
     """
-    nodes, remaining = _numbered(_without_dead_ends(edges))
+    nodes, numbered = _numbered(edges)
+    remaining = _without_dead_ends(numbered)
     found = [remaining.selectExpr("source AS id", "source AS leader").limit(0)]
     while not remaining.isEmpty():
         marks = _leaders_both_ways(remaining)
         marked = spread_join(remaining, marks.withColumnRenamed("id", "source"), "source")
-        agreeing = staged(
-            spread_join(marked, marks.withColumnRenamed("id", "target"), ["target", "ahead", "behind"])
-        )
+        arrivals = marks.withColumnRenamed("id", "target")
+        agreeing = staged(spread_join(marked, arrivals, ["target", "ahead", "behind"]), "edges")
         found.append(agreeing.where("ahead = behind").selectExpr("source AS id", "ahead AS leader"))
         remaining = _without_dead_ends(agreeing.where("ahead != behind"))
     return _named_sets(nodes.join(union(found).distinct(), "id"))
@@ -119,34 +118,25 @@ def loops(edges: DataFrame) -> DataFrame:
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(node, id)`` for every node, and the edges between those ids.
 
-    Numbers make the passes cheap. These are unique, and their high bits are
-    scrambled, because leaders would travel slowly along a path that is in order.
+    Numbers make the passes cheap, and hashed ones lie in no order along a path, in
+    which leaders would travel slowly. Should two nodes share a hash, another is taken.
     """
-    edges = staged(edges.select("source", "target"))
-    nodes = staged(
-        edges.selectExpr("explode(array(source, target)) AS node")
-        .distinct()
-        .withColumn("serial", F.monotonically_increasing_id())
-        .selectExpr("node", "serial ^ shiftleft(bigint(hash(serial % 4294967296)), 32) AS id")
-    )
-    half = spread_join(edges, nodes.toDF("source", "source_id"), "source")
-    whole = spread_join(half, nodes.toDF("target", "target_id"), "target")
-    return nodes, staged(whole.selectExpr("source_id AS source", "target_id AS target"))
+    edges = staged(edges.select("source", "target"), "edges")
+    names = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    for seed in map(F.lit, range(_HASH_SEEDS)):
+        nodes = names.withColumn("id", F.xxhash64(seed, "node"))
+        if nodes.groupBy("id").count().where("count > 1").isEmpty():
+            return nodes, edges.select(*[F.xxhash64(seed, end).alias(end) for end in edges.columns])
+    raise ValueError("The nodes cannot be told apart by a hash; do they hold nulls?")
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop edges from nodes that nothing enters, and into nodes that nothing leaves."""
     edges = edges.select("source", "target")
-    size = edges.count()
-    while size:
-        entered = edges.selectExpr("target AS source").distinct()
-        left = edges.selectExpr("source AS target").distinct()
-        inner = spread_join(edges, entered, "source", "left_semi")
-        edges = checkpointed(spread_join(inner, left, "target", "left_semi"))
-        before, size = size, edges.count()
-        if size >= _WORTH_TRIMMING * before:
-            break
-    return edges
+    entered = edges.selectExpr("target AS source").distinct()
+    left = edges.selectExpr("source AS target").distinct()
+    inner = spread_join(edges, entered, "source", "left_semi")
+    return staged(spread_join(inner, left, "target", "left_semi"), "edges")
 
 
 def _leaders_both_ways(edges: DataFrame) -> DataFrame:
@@ -187,7 +177,8 @@ def _leaders(edges: DataFrame, within: Sequence[str] = (), undirected: bool = Fa
         state = staged(
             union(offers)
             .groupBy(*within, "id")
-            .agg(F.min("leader").alias("leader"), F.min("former").alias("former"))
+            .agg(F.min("leader").alias("leader"), F.min("former").alias("former")),
+            "leaders",
         )
         if state.where("leader != former").isEmpty():
             return state.drop("former")

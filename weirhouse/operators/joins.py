@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.literals import as_json, rows_literal
+from weirhouse.operators.frames import inlined
 
 _DIGEST = "_key_digest"
 
@@ -59,15 +59,15 @@ def linked_through(pairs: DataFrame, first: DataFrame, second: DataFrame) -> Dat
     )
 
 
-def repeat_for_each(rows: DataFrame, extras: DataFrame, inline_limit: int = 1000) -> DataFrame:
+def repeat_for_each(rows: DataFrame, extras: DataFrame, inline_limit: int = 200) -> DataFrame:
     """Every row once with each row of ``extras``, such as every group with each admin.
 
     Up to ``inline_limit`` extras travel inside the plan, which needs no shuffle.
     More are dealt into blocks of about that size and joined block by block.
     """
-    head = [text for (text,) in extras.selectExpr(as_json("struct(*)")).take(inline_limit + 1)]
+    head = extras.take(inline_limit + 1)
     if len(head) <= inline_limit:
-        return rows.selectExpr("*", f"inline({rows_literal(head, extras.schema)})")
+        return rows.select("*", inlined(extras.schema, head))
     blocks = extras.count() // inline_limit
     return spread_join(
         rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),

@@ -2,73 +2,61 @@
 
 A window puts all rows of a key into one task. Here a sample first finds the keys
 that are too large for that, and points at which to cut them along the sort order.
-Each range is windowed alone, and then takes over what the ranges before it add up to.
+Each range between two cuts is windowed alone, and then takes over what the ranges
+before it add up to. Any cuts give the same results; the sample only decides the balance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from weirhouse.functions.literals import as_json, rows_literal
-from weirhouse.workspace import checkpointed
+from weirhouse.workspace import staged
 
 MIN_RANGE_ROWS_KEY = "spark.weirhouse.minRangeRows"
-MAX_CUTS = 20_000
+NO_CUTS = "[]"
+
+# The steps of a binary search among the cuts, and how many cuts they can cover.
+SEARCH_STRIDES = [1 << bit for bit in reversed(range(15))]
+MAX_CUTS = sum(SEARCH_STRIDES)
+
 _POINTS_PER_PARTITION = 16
 # A key that draws this many sample points would fill about half a shuffle partition.
 _HOT_POINTS = 8
+_MICROSECONDS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
-@dataclass(frozen=True)
-class Ranges:
-    """SQL for whether a row's key is cut, and for the number of the row's range; 0 if it is not.
+def sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
+    """Where to cut the hot keys: a sorted JSON list of at most ``MAX_CUTS`` keys and positions.
 
-    There are at most ``MAX_CUTS`` cut points. Any give the same results, and the
-    sample only decides the balance. As constants, they stay the same when a task reruns.
+    As text, the cuts can be bound to a query, and stay the same when a task is run again.
     """
-
-    is_cut: str = "false"
-    number: str = "0"
-
-    @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ranges:
-        """Cut the hot keys of ``rows`` into ranges that are small against a shuffle partition."""
-        conf = rows.sparkSession.conf
-        total = rows.count()
-        wanted = min(
-            total // int(conf.get(MIN_RANGE_ROWS_KEY, "1000")),
-            _POINTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-            MAX_CUTS // 2,
-        )
-        if wanted < _HOT_POINTS:
-            return cls()
-
-        key, position = f"struct({', '.join(keys)})", f"struct({', '.join([*keys, *order])})"
-        hot = (
-            rows.select(*keys, *order)
-            .sample(wanted / total, seed=1)
-            .limit(MAX_CUTS)
-            .groupBy(F.expr(f"xxhash64({key}) AS digest"))
-            .agg(F.expr(f"collect_list({as_json(position)}) AS points"))
-            .where(F.size("points") >= _HOT_POINTS)
-            .collect()
-        )
-        if not hot:
-            return cls()
-
-        points = [point for row in hot for point in row.points]
-        cuts = f"sort_array({rows_literal(points, rows.select(*keys, *order).schema)})"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(points).bit_length())))
-        binary_search = (
-            f"aggregate(array({strides}), 0, (_passed, _stride) -> _passed"
-            f" + IF(get({cuts}, _passed + _stride - 1) <= {position}, _stride, 0))"
-        )
-        is_cut = f"xxhash64({key}) IN ({', '.join(str(row.digest) for row in hot)})"
-        return cls(is_cut, f"IF({is_cut}, {binary_search}, 0)")
+    conf = rows.sparkSession.conf
+    total = rows.count()
+    wanted = min(
+        total // int(conf.get(MIN_RANGE_ROWS_KEY, "1000")),
+        _POINTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
+        MAX_CUTS // 2,
+    )
+    if wanted < _HOT_POINTS:
+        return NO_CUTS
+    (cuts,) = (
+        rows.select(*keys, *order)
+        .sample(wanted / total, seed=1)
+        .limit(MAX_CUTS)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*keys, *order)).alias("points"))
+        .where(F.size("points") >= _HOT_POINTS)
+        .agg(F.to_json(F.sort_array(F.flatten(F.collect_list("points"))), _MICROSECONDS))
+        .first()
+    )
+    return cuts
 
 
 def with_preceding(
@@ -77,52 +65,81 @@ def with_preceding(
     order: Sequence[str],
     *,
     sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
     lasts: Mapping[str, Column] | None = None,
     descending: bool = False,
 ) -> DataFrame:
     """Add columns about the rows that come before each row within its key.
 
-    ``sums`` names totals over those rows, 0 if there are none. ``lasts`` names the
-    nearest value among them that is not null. ``order`` should have no ties.
+    ``sums`` names totals over those rows, 0 if there are none. ``maxima`` names their
+    largest values, and ``lasts`` the nearest that are not null. ``order`` should have no ties.
     """
-    sums, lasts = sums or {}, lasts or {}
-
-    def before(partition: Sequence[str], sequence: Sequence[str]) -> WindowSpec:
-        direction = F.desc if descending else F.asc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, sequence))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    def running(values: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-        totals = {name: F.coalesce(F.sum(values[name]).over(window), F.lit(0)) for name in sums}
-        return totals | {name: F.last(values[name], True).over(window) for name in lasts}
+    sums, maxima, lasts = sums or {}, maxima or {}, lasts or {}
+    values = {**sums, **maxima, **lasts}
+    direction, nearest = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
+
+    def running(
+        of: Mapping[str, Column], partition: Sequence[str], sequence: Sequence[str]
+    ) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(*map(direction, sequence))
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            {name: F.coalesce(F.sum(of[name]).over(before), F.lit(0)) for name in sums}
+            | {name: F.max(of[name]).over(before) for name in maxima}
+            | {name: F.last(of[name], ignorenulls=True).over(before) for name in lasts}
+        )
 
-    rows = checkpointed(rows)
-    ranges = Ranges.sample(rows, keys, order)
-    ranged = rows.withColumn("_range", F.expr(ranges.number))
-    result = ranged.withColumns(running({**sums, **lasts}, before([*keys, "_range"], order)))
-    if ranges == Ranges():
-        return result.drop("_range")
+    rows = staged(rows, "ordered")
+    cuts = sample_cuts(rows, keys, order)
+    if cuts == NO_CUTS:
+        return rows.withColumns(running(values, keys, order))
 
-    nearest = F.min_by if descending else F.max_by
+    ranged = _in_ranges(rows, keys, order, cuts)
     summaries = (
-        ranged.where(ranges.is_cut)
+        ranged.where("_is_cut")
         .groupBy(*keys, "_range")
         .agg(
             *[F.sum(value).alias(name) for name, value in sums.items()],
+            *[F.max(value).alias(name) for name, value in maxima.items()],
             *[
                 nearest(value, F.when(value.isNotNull(), F.struct(*order))).alias(name)
                 for name, value in lasts.items()
             ],
         )
     )
-    carried = running({name: F.col(name) for name in (*sums, *lasts)}, before(keys, ["_range"]))
     piece = F.struct(*keys, "_range").alias("_piece")
-    carries = summaries.select(
-        piece, F.struct(*[value.alias(name) for name, value in carried.items()]).alias("_carry")
+    carries = summaries.withColumns(
+        running({name: F.col(name) for name in values}, keys, ["_range"])
+    ).select(piece, F.struct(*values).alias("_carry"))
+
+    carry = F.col("_carry")
+    return (
+        ranged.drop("_is_cut")
+        .withColumns(running(values, [*keys, "_range"], order))
+        .select("*", piece)
+        # There are at most two carries per cut, so the broadcast does not grow with the data.
+        .join(F.broadcast(carries), "_piece", "left")
+        .withColumns(
+            {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums}
+            | {name: F.greatest(name, carry[name]) for name in maxima}
+            | {name: F.coalesce(name, carry[name]) for name in lasts}
+        )
+        .drop("_range", "_piece", "_carry")
     )
-    # There is one row per range, so the broadcast does not grow with the data.
-    result = result.select("*", piece).join(F.broadcast(carries), "_piece", "left")
-    return result.withColumns(
-        {name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in sums}
-        | {name: F.coalesce(name, f"_carry.{name}") for name in lasts}
-    ).drop("_range", "_piece", "_carry")
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: str) -> DataFrame:
+    """Add ``_range``, the number of cuts up to the row, and whether its key ``_is_cut``."""
+    points = F.sort_array(F.from_json(F.lit(cuts), ArrayType(rows.select(*keys, *order).schema)))
+    position = F.struct(*keys, *order)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(points, passed + stride - 1) <= position
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    def has_same_key(point: Column) -> Column:
+        return F.struct(*[point[key].alias(key) for key in keys]) == F.struct(*keys)
+
+    ranged = rows.withColumn("_range", F.aggregate(F.lit(SEARCH_STRIDES), F.lit(0), advance))
+    neighbours = F.slice(points, F.greatest("_range", F.lit(1)), 2)
+    return ranged.withColumn("_is_cut", F.exists(neighbours, has_same_key))

@@ -7,9 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.digests import set_digest
 from weirhouse.operators.joins import spread_join
 from weirhouse.operators.ordered import with_preceding
-from weirhouse.workspace import checkpointed
+from weirhouse.workspace import staged
 
 
 def similar_sets(items: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -26,12 +27,12 @@ def similar_sets(items: DataFrame, threshold: float, min_size: int = 1) -> DataF
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and not above 1")
     least = Fraction(str(threshold))
-    items = items.select("set_id", "item").distinct()
-    digest = "struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low)"
-    sets = checkpointed(
+    items = staged(items.select("set_id", "item").distinct(), "items")
+    sets = staged(
         items.groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.expr(digest).alias("shape"))
-        .where(F.col("size") >= min_size)
+        .agg(F.count("*").alias("size"), set_digest("item").alias("shape"))
+        .where(F.col("size") >= min_size),
+        "sets",
     )
     shapes = sets.groupBy("shape", "size").agg(F.min("set_id").alias("set_id"))
     ranked = _rarest_first(spread_join(items, shapes, "set_id").drop("set_id"))

@@ -1,7 +1,7 @@
 """Ready-made jobs. Each takes a session and a folder of tables, and returns a DataFrame.
 
-A job only wires the tables to the library. What it writes goes to a new folder
-below the cluster's shared folder, or to ``spark.weirhouse.runFolder`` if that is
-set; a job started again on the same folder resumes. Beside a module lies
+A job only wires the tables to the library; its keyword arguments are its options.
+One that writes has the option ``folder``. By default that is a new scratch folder,
+and a job started again on the same one resumes. Beside a module lies
 ``<module>_sql``, which states its results in plain DuckDB SQL for the tests.
 """

@@ -1,11 +1,13 @@
-"""Jobs on sessions, groups and members."""
+"""Sessions, groups and members."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.access import audits, directory, listings, nesting
+from weirhouse.access import audits, directory, listings, nesting, refusals
 from weirhouse.functions.json_text import context_tags
 from weirhouse.plans.inputs import LAST_QUARTER, Inputs
 from weirhouse.workspace import staged
@@ -23,6 +25,12 @@ def access_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).checked_sessions.select("session_id", "allowed", "reason")
 
 
+def refusal_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell a help desk why people were refused: a misspelt name, too deep nesting, or rightly."""
+    inputs = Inputs(spark, data_dir)
+    return refusals.explain_refusals(inputs.checked_sessions, inputs.directory, inputs.settings)
+
+
 def session_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the tags in each session's JSON context, whatever they are called."""
     tags = F.inline(context_tags(F.col("context_json"))).alias("tag_name", "tag_value")
@@ -42,22 +50,30 @@ def effective_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.directory.effective_members(inputs.settings)
 
 
-def member_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_pages_flatten(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Turn the directory's raw JSON pages into member rows, and quarantine unreadable pages."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, folder)
     pages = listings.parse_pages(inputs["member_pages"])
     inputs.output("unreadable_pages").overwrite(listings.unreadable_pages(pages))
     return listings.listed_members(pages).drop("fetched_at")
 
 
-def membership_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge fresh listings into the stored memberships; an incomplete one removes nobody."""
-    inputs = Inputs(spark, data_dir)
-    members = inputs.output("members")
+def membership_refresh(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Merge fresh listings into the stored memberships; an incomplete one removes nobody.
+
+    Returns the memberships. The listings to fetch again are kept in ``incomplete_listings``.
+    """
+    inputs = Inputs(spark, data_dir, folder)
+    members, seen = inputs.output("members"), inputs.output("listings")
     if not members.exists():
         never = F.lit(None).cast("timestamp_ntz")
-        members.overwrite(inputs["group_members"].withColumn("refreshed_at", never))
-    incomplete = listings.refresh_members(members, inputs.output("listings"), inputs["member_pages"])
+        unrefreshed = inputs["group_members"].withColumn("refreshed_at", never)
+        members.attach(inputs.path("group_members"), unrefreshed.schema)
+    incomplete = listings.refresh_members(members, seen, inputs["member_pages"])
     inputs.output("incomplete_listings").overwrite(incomplete)
     return members.read()
 
@@ -71,11 +87,13 @@ def access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.admission_changes(inputs.directory, refreshed, inputs.settings)
 
 
-def dormant_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_members(
+    spark: SparkSession, data_dir: str, *, since: datetime = LAST_QUARTER
+) -> DataFrame:
     """Find direct members who have not used their group lately, as candidates for removal."""
     inputs = Inputs(spark, data_dir)
     sessions = inputs["access_sessions"]
-    return audits.idle_members(inputs.directory, sessions, LAST_QUARTER, inputs.settings)
+    return audits.idle_members(inputs.directory, sessions, since, inputs.settings)
 
 
 def elevated_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +118,9 @@ def group_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return nesting.nesting_loops(Inputs(spark, data_dir)["group_members"])
 
 
-def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_groups(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, min_users: int = 5
+) -> DataFrame:
     """Find all pairs of groups with nearly the same users, as candidates for merging."""
-    return nesting.near_duplicate_groups(Inputs(spark, data_dir)["group_members"])
+    members = Inputs(spark, data_dir)["group_members"]
+    return nesting.near_duplicate_groups(members, threshold, min_users)

@@ -195,6 +195,33 @@ WITH RECURSIVE steps AS (
 SELECT * FROM reach
 """
 
+REFUSAL_CAUSES = f"""
+WITH refused AS (
+  SELECT user_name, group_name, reason, count(*) AS session_count, max(opened_at) AS last_refused_at
+  FROM ({CHECKED_SESSIONS}) WHERE NOT allowed
+  GROUP BY user_name, group_name, reason
+), listed AS (
+  SELECT below.group_id, lower(trim(mail, ' ')) AS loose_mail, min(depth) AS depth
+  FROM (SELECT * FROM ({NESTED_GROUP_CLOSURE})
+        UNION SELECT group_id, group_id, 0 FROM group_members) below
+  JOIN group_members users ON users.group_id = descendant_id AND member_type = 'user'
+  GROUP BY 1, 2
+)
+SELECT user_name, group_name,
+       CASE WHEN reason = 'no_group' AND lower(trim(group_name, ' ')) IN (
+                   SELECT lower(trim(group_name, ' ')) FROM ({MANAGED_GROUPS}))
+              THEN 'misspelt_group'
+            WHEN reason != 'not_member' THEN reason
+            WHEN user_name IS NULL THEN 'no_user'
+            WHEN user_name IN ('svc-runner', 'svc-batch@corp.example') THEN 'service_outside_job'
+            WHEN depth < 2 THEN 'misspelt_user'
+            WHEN depth >= 2 THEN 'nested_too_deep' ELSE 'not_member' END AS cause,
+       session_count, last_refused_at
+FROM refused
+LEFT JOIN ({MANAGED_GROUPS}) g USING (group_name)
+LEFT JOIN listed ON listed.group_id = g.group_id AND loose_mail = lower(trim(user_name, ' '))
+"""
+
 DEEP_MEMBERS = f"""
 SELECT below.group_id, mail, depth, descendant_id AS via_group
 FROM (SELECT * FROM ({NESTED_GROUP_CLOSURE})

@@ -1,21 +1,29 @@
-"""Jobs on the log of calls."""
+"""The log of calls."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.activity import arguments, lineage, mounts, usage
+from weirhouse.activity import arguments, concurrency, lineage, mounts, slicing, usage
 from weirhouse.plans.inputs import Inputs
 from weirhouse.sinks.stored_table import Partitioning
 
-MAIN_LEDGER = "core.stock_ledger"
-
 
 def call_argument_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find reads and writes whose arguments are invalid, conflict, or would silently read nothing."""
+    """Find reads and writes whose arguments are invalid, conflict, or would read nothing."""
     return arguments.argument_problems(Inputs(spark, data_dir)["access_calls"])
 
 
+def predicate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ledger rows that each read's hand-written site predicates lose or repeat."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.catalog.tables(inputs["db_objects"])
+    return slicing.slice_coverage(inputs["access_calls"], tables, inputs["stock_moves"], "site_no")
+
+
 def column_type_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the column definition of every typed overwrite, and flag lists that do not line up."""
     return arguments.type_specs(Inputs(spark, data_dir)["access_calls"])
@@ -34,17 +42,29 @@ def mount_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return mounts.resolve_mounts(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
 
 
+def cross_environment_mounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who mounted another environment's lake, which gets round the exports' last gate."""
+    inputs = Inputs(spark, data_dir)
+    return mounts.foreign_mounts(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
+
+
 def mount_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long each named mount lived, and how it ended."""
     inputs = Inputs(spark, data_dir)
     return mounts.lifetimes(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
 
 
-def daily_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish daily counts of calls, refusals and users per environment and kind of call."""
-    inputs = Inputs(spark, data_dir)
+def daily_access_report(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, days: Sequence[str] = ()
+) -> DataFrame:
+    """Publish daily counts of calls, refusals and users per environment and kind of call.
+
+    Given ``days``, it replaces only those in the stored report. Returns the whole report.
+    """
+    inputs = Inputs(spark, data_dir, folder)
     table = inputs.output("daily_access", Partitioning.by_month("call_day"))
-    report = usage.daily_report(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
+    calls, wanted = inputs["access_calls"], [date.fromisoformat(day) for day in days]
+    report = usage.daily_report(calls, inputs.checked_sessions, inputs.settings, wanted)
     usage.publish_days(table, report)
     return table.read()
 
@@ -54,6 +74,16 @@ def expected_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.expected_sizes(Inputs(spark, data_dir)["access_calls"])
 
 
+def overlapping_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find writes that began while another was loading the same table, which may mix their rows."""
+    return concurrency.colliding_writes(Inputs(spark, data_dir)["access_calls"])
+
+
+def peak_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each warehouse's daily peak of open connections, to size its limit and read slices."""
+    return concurrency.daily_peaks(Inputs(spark, data_dir)["access_calls"])
+
+
 def approx_schema_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users touch each schema, per month and overall."""
     inputs = Inputs(spark, data_dir)
@@ -70,9 +100,11 @@ def query_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.table_mentions(Inputs(spark, data_dir)["access_calls"])
 
 
-def downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every table that a change to the main ledger would reach."""
-    return lineage.fed_from(lineage.feeds(Inputs(spark, data_dir)["access_calls"]), MAIN_LEDGER)
+def downstream_tables(
+    spark: SparkSession, data_dir: str, *, table: str = "core.stock_ledger"
+) -> DataFrame:
+    """Find every table that a change to one table, by default the main ledger, would reach."""
+    return lineage.fed_from(lineage.feeds(Inputs(spark, data_dir)["access_calls"]), table)
 
 
 def table_families(spark: SparkSession, data_dir: str) -> DataFrame:

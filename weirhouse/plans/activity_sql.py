@@ -15,7 +15,8 @@ WITH tested AS (
          sliced AND (lower_bound IS NULL)::INT + (upper_bound IS NULL)::INT = 1 AS half_bounds,
          sliced AND lower_bound > upper_bound AS reversed_bounds,
          sliced AND coalesce(num_partitions, 1) < 1 AS bad_partitions,
-         (sliced OR call_kind = 'bulk_read') AND (query_text IS NULL OR query_text = '') AS no_query,
+         (sliced OR call_kind = 'bulk_read')
+           AND (query_text IS NULL OR query_text = '') AS no_query,
          {IS_WRITE} AND (table_name IS NULL OR table_name = '') AS no_table,
          {IS_WRITE} AND lower(save_mode) NOT IN {MODES} AS unknown_mode
   FROM (SELECT *, call_kind = 'direct_read' AS sliced FROM ({CALLS}))
@@ -75,6 +76,16 @@ SELECT call_id, status,
 FROM ({JUDGED_MOUNTS}) WHERE call_kind = 'mount'
 """
 
+CROSS_ENVIRONMENT_MOUNTS = f"""
+SELECT user_name, environment, upper(storage_account[5:]) AS mounted_environment,
+       count(*) AS mount_count, count(DISTINCT (container, lake_path)) AS folder_count,
+       max(called_at) AS last_mounted_at
+FROM ({JUDGED_MOUNTS})
+WHERE call_kind = 'mount' AND status = 'mounted' AND storage_account != 'lake' || lower(environment)
+  AND storage_account IN ('lakeuat', 'lakenft', 'lakepro')
+GROUP BY 1, 2, 3
+"""
+
 MOUNT_LIFETIMES = f"""
 SELECT call_id, resource_group, mount_path, called_at AS mounted_at,
        lead(called_at) OVER events AS ended_at,
@@ -119,6 +130,41 @@ FROM marked
 GROUP BY warehouse, schema_name, table_name
 """
 
+TIMED_CALLS = f"""
+SELECT *, if(call_kind IN ('cloud_read', 'cloud_write'), 'second', 'first') AS warehouse,
+       called_at + to_milliseconds(duration_ms) AS ended_at
+FROM ({CALLS}) WHERE duration_ms > 0
+"""
+
+OVERLAPPING_WRITES = f"""
+WITH writes AS (SELECT * FROM ({TIMED_CALLS}) WHERE {IS_WRITE})
+SELECT w.call_id, warehouse, schema_name, table_name, earlier.call_id AS running_call_id,
+       w.called_at AS overlap_start, least(w.ended_at, earlier.ended_at) AS overlap_end
+FROM writes w JOIN writes earlier USING (warehouse, schema_name, table_name)
+WHERE (earlier.called_at, earlier.call_id) < (w.called_at, w.call_id)
+  AND earlier.ended_at > w.called_at
+QUALIFY row_number() OVER (PARTITION BY w.call_id
+                           ORDER BY earlier.ended_at DESC, earlier.call_id DESC) = 1
+"""
+
+PEAK_CONNECTIONS = f"""
+WITH transfers AS (
+  SELECT *, if(call_kind = 'direct_read' AND len(predicates) > 1, len(predicates), 1) AS held
+  FROM ({TIMED_CALLS})
+  WHERE {IS_WRITE} OR call_kind IN ('direct_read', 'bulk_read', 'cloud_read', 'export')
+), starts AS (
+  SELECT warehouse, t.called_at, sum(running.held) AS level
+  FROM transfers t JOIN transfers running USING (warehouse)
+  WHERE running.called_at <= t.called_at AND running.ended_at > t.called_at
+  GROUP BY warehouse, t.call_id, t.called_at
+)
+SELECT warehouse, called_at::DATE AS call_day, count(*) AS call_count,
+       max(level)::BIGINT AS peak_connections,
+       first(called_at ORDER BY level DESC, called_at) AS peak_at
+FROM starts
+GROUP BY warehouse, call_day
+"""
+
 EXACT_SCHEMA_USERS = """
 SELECT schema_name, period, count(DISTINCT user_name) AS user_count
 FROM (SELECT schema_name, user_name, unnest([strftime(called_at, '%Y-%m'), 'all']) AS period
@@ -127,16 +173,60 @@ WHERE schema_name IS NOT NULL AND user_name IS NOT NULL
 GROUP BY schema_name, period
 """
 
-QUERY_TABLE_REFS = rf"""
+_MENTIONS = r"""regexp_extract_all(replace(replace(query_text, '[', ''), ']', ''),
+                                   '\b(?i:from|join)[ \t\r\n]+(\w+\.\w+)', 1)"""
+
+QUERY_TABLE_REFS = f"""
 SELECT call_id, lower(split_part(mention, '.', 1)) AS schema_name,
        lower(split_part(mention, '.', 2)) AS table_name, count(*) AS mention_count
-FROM (SELECT call_id,
-             unnest(regexp_extract_all(replace(replace(query_text, '[', ''), ']', ''),
-                                       '\b(?i:from|join)[ \t\r\n]+(\w+\.\w+)', 1)) AS mention
-      FROM ({CALLS}))
+FROM (SELECT call_id, unnest({_MENTIONS}) AS mention FROM ({CALLS}))
 GROUP BY 1, 2, 3
 """
 
+REFERENCED_TABLES = """
+SELECT lower(schema_name || '.' || object_name) AS table_ref, min(object_id) AS object_id,
+       first(schema_id ORDER BY object_id) AS schema_id,
+       first(owner_id ORDER BY object_id) AS owner_id
+FROM db_objects JOIN db_schemas USING (schema_id)
+GROUP BY 1
+"""
+
+PREDICATE_COVERAGE = rf"""
+WITH reads AS (
+  SELECT call_id, predicates, lower({_MENTIONS}[1]) AS table_ref FROM ({CALLS})
+  WHERE call_kind = 'direct_read' AND predicates IS NOT NULL
+), forms AS (
+  SELECT call_id, regexp_full_match(text, '(?i) *site_no +IS +NULL *') AS takes_nulls,
+         unnest(regexp_extract(
+           text, '(?i)^ *site_no *>(=?) *(-?\d+) +AND +site_no *<(=?) *(-?\d+) *$',
+           ['with_low', 'low_text', 'with_high', 'high_text']))
+  FROM (SELECT call_id, unnest(predicates) AS text FROM reads)
+), slices AS (
+  SELECT *, try_cast(low_text AS BIGINT) AS low, try_cast(high_text AS BIGINT) AS high FROM forms
+), judged AS (
+  SELECT call_id, object_id,
+         CASE WHEN call_id IN (SELECT call_id FROM slices
+                               WHERE takes_nulls IS NOT TRUE AND low IS NULL) THEN 'unrecognised'
+              WHEN object_id IS NULL THEN 'unknown_table' ELSE 'checked' END AS status
+  FROM reads LEFT JOIN ({REFERENCED_TABLES}) USING (table_ref)
+), sites AS (
+  SELECT call_id, status, coalesce(moves, 0) AS moves,
+         count(*) FILTER (takes_nulls AND site_no IS NULL
+                          OR (site_no > low OR site_no = low AND with_low = '=')
+                         AND (site_no < high OR site_no = high AND with_high = '=')) AS times
+  FROM judged
+  LEFT JOIN (SELECT object_id, site_no, count(*) AS moves FROM stock_moves GROUP BY 1, 2)
+    USING (object_id)
+  LEFT JOIN slices USING (call_id)
+  GROUP BY call_id, status, site_no, moves
+)
+SELECT call_id, status, sum(moves)::BIGINT AS table_rows,
+       sum(if(times = 0, moves, 0))::BIGINT AS lost_rows,
+       sum(greatest(times - 1, 0) * moves)::BIGINT AS surplus_rows
+FROM sites WHERE status = 'checked' GROUP BY call_id, status
+UNION ALL SELECT call_id, status, NULL, NULL, NULL FROM judged WHERE status != 'checked'
+"""
+
 FEEDS = f"""
 SELECT DISTINCT mention.schema_name || '.' || mention.table_name AS source,
        lower(w.schema_name || '.' || w.table_name) AS target

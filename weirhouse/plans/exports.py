@@ -1,12 +1,14 @@
-"""Jobs that decide, size and carry out exports to the lake."""
+"""Deciding, sizing and carrying out exports to the lake."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.activity.export_requests import (
+    contested_locations,
     coverage_gaps,
     decide_exports,
     export_requests,
@@ -17,6 +19,7 @@ from weirhouse.ledger import DATE_COLUMNS
 from weirhouse.ledger.changes import BY_EXPORT_MONTH, current_values, refresh_months
 from weirhouse.ledger.summaries import control_totals
 from weirhouse.plans.inputs import ANALYST, SCHEDULER, Inputs, empty_if_refused
+from weirhouse.settings import Caller
 from weirhouse.sinks.export_batch import ExportBatch
 from weirhouse.sinks.exports import DateWindow, export_increment
 from weirhouse.sinks.stored_table import StoredTable
@@ -51,20 +54,36 @@ def export_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_sizes(_validated(inputs, _requests(inputs)), inputs["stock_moves"], DATE_COLUMNS)
 
 
-def export_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find lake locations where the export of one table has replaced that of another."""
+    inputs = Inputs(spark, data_dir)
+    return contested_locations(_decided(inputs, _requests(inputs)))
+
+
+def export_coverage_gaps(
+    spark: SparkSession, data_dir: str, *, date_column: str = "move_date"
+) -> DataFrame:
     """Find the days between the windows exported from each table, so they can be backfilled."""
-    return coverage_gaps(Inputs(spark, data_dir)["access_calls"], "move_date")
+    return coverage_gaps(Inputs(spark, data_dir)["access_calls"], date_column)
 
 
 @empty_if_refused(
     """move_id bigint, object_id bigint, site_no int, sku string, move_kind string, move_date date,
     booked_at timestamp_ntz, quantity int, amount decimal(18,4), note string, label_hex string"""
 )
-def export_date_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export half a year of the ledger for an analyst, behind the gates, and read it back."""
-    inputs = Inputs(spark, data_dir)
-    connection = inputs.connect(ANALYST, "core.stock_moves", catalog=inputs.catalog)
-    receipt = connection.export("core", "stock_moves", "exports/half_year", window=FIRST_HALF_YEAR)
+def export_date_window(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    caller: Caller = ANALYST,
+    location: str = "exports/window",
+    window: DateWindow = FIRST_HALF_YEAR,
+) -> DataFrame:
+    """Export a date window of the ledger for an analyst, behind the gates, and read it back."""
+    inputs = Inputs(spark, data_dir, folder)
+    connection = inputs.connect(caller, "core.stock_moves", catalog=inputs.catalog)
+    receipt = connection.export("core", "stock_moves", location, window=window)
     exported = StoredTable(spark, receipt.location).read()
     return exported.selectExpr("* EXCEPT (label_bytes)", "hex(label_bytes) AS label_hex")
 
@@ -73,17 +92,24 @@ def export_date_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """object_id bigint, row_count bigint, undated_rows bigint, first_date date, last_date date,
     amount_total decimal(38,4), note_chars bigint, label_size bigint"""
 )
-def export_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_whole_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    caller: Caller = SCHEDULER,
+    location: str = "exports/ledger",
+) -> DataFrame:
     """Export the whole ledger in a scheduled job, and return control totals of what was written."""
-    inputs = Inputs(spark, data_dir)
-    connection = inputs.connect(SCHEDULER, "core.stock_moves", catalog=inputs.catalog)
-    receipt = connection.export("core", "stock_moves", "exports/ledger")
+    inputs = Inputs(spark, data_dir, folder)
+    connection = inputs.connect(caller, "core.stock_moves", catalog=inputs.catalog)
+    receipt = connection.export("core", "stock_moves", location)
     return control_totals(StoredTable(spark, receipt.location).read())
 
 
-def export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_batch(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Carry out the latest allowed and valid export request of every table, in one run."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, folder)
     batch = ExportBatch(spark, f"{inputs.folder}/export_batch")
     requests = _decided(inputs, _validated(inputs, _requests(inputs)))
     batch.run(requests, inputs["stock_moves"], DATE_COLUMNS)
@@ -92,18 +118,30 @@ def export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the growing ledger run by run, so that late rows arrive and none comes twice."""
-    inputs = Inputs(spark, data_dir)
+def export_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    cut_offs: Sequence[str] = CUT_OFFS,
+    first_run_no: int = 1,
+) -> DataFrame:
+    """Export the growing ledger run by run, so that late rows arrive and none comes twice.
+
+    There is one run per cut-off, and a run whose number has finished is not made again.
+    """
+    inputs = Inputs(spark, data_dir, folder)
     moves, export = inputs["stock_moves"], inputs.output("incremental_export")
-    for run_no, cut_off in enumerate(CUT_OFFS, 1):
+    for run_no, cut_off in enumerate(cut_offs, first_run_no):
         export_increment(moves, export, "booked_at", run_no, datetime.fromisoformat(cut_off))
     return export.read().select("run_no", "move_id", "move_date", "booked_at", "amount")
 
 
-def export_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_month_refresh(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Bring a monthly export up to date after late changes, rewriting only the months affected."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, folder)
     export = inputs.output("monthly_export", BY_EXPORT_MONTH)
     if not export.exists():
         export.overwrite(current_values(inputs["stock_moves"]))

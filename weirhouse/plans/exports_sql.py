@@ -17,7 +17,8 @@ FROM (SELECT DISTINCT call_id, session_id, called_at, schema_name, table_name, t
 EXPORT_DECISIONS = f"""
 SELECT call_id, acting_group, allowed IS TRUE AS group_ok,
        (acting_group = 'APP_ADMIN' OR grant_count > 0) IS TRUE AS schema_ok,
-       (acting_group = 'APP_ADMIN' OR coalesce(target_env, 'UAT') = 'UAT') IS TRUE AS environment_ok,
+       (acting_group = 'APP_ADMIN' OR coalesce(target_env, 'UAT') = 'UAT') IS TRUE
+         AS environment_ok,
        CASE WHEN NOT group_ok THEN 'denied_group' WHEN NOT schema_ok THEN 'denied_schema'
             WHEN NOT environment_ok THEN 'denied_environment' ELSE 'allowed' END AS verdict
 FROM ({EXPORT_CALLS}) c
@@ -25,6 +26,21 @@ LEFT JOIN ({CHECKED_SESSIONS}) USING (session_id)
 LEFT JOIN ({SCHEMA_GRANTS}) g ON principal_name = acting_group AND g.schema_name = c.schema_name
 """
 
+EXPORT_PATH_COLLISIONS = f"""
+SELECT coalesce(target_env, 'UAT') AS target_env,
+       coalesce(array_to_string(
+         [name FOR name IN string_split(target_path, '/') IF name NOT IN ('', '.')], '/'), '')
+         AS location,
+       count(DISTINCT table_ref) AS table_count, count(*) AS export_count,
+       last(table_ref ORDER BY called_at, call_id) AS holding_table,
+       max(called_at) AS last_export_at
+FROM (SELECT *, schema_name || '.' || table_name AS table_ref FROM ({EXPORT_CALLS}))
+JOIN ({EXPORT_DECISIONS}) USING (call_id)
+WHERE verdict = 'allowed' AND target_path IS NOT NULL AND table_ref IS NOT NULL
+GROUP BY 1, 2
+HAVING table_count > 1
+"""
+
 VALIDATED_EXPORTS = f"""
 SELECT *,
        CASE WHEN object_id IS NULL THEN 'unknown_table'

@@ -1,10 +1,12 @@
-"""Jobs on the first warehouse's permissions."""
+"""The first warehouse's permissions."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.access import audits
+from weirhouse.access import audits, entitlements
 from weirhouse.plans.inputs import LAST_QUARTER, Inputs
 
 
@@ -25,13 +27,27 @@ def granted_schema_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grant_deny_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find schemas that are open for export although the warehouse denies them, or part of them."""
+    """Find schemas that are open for export although the warehouse denies all or part of them."""
     inputs = Inputs(spark, data_dir)
     return inputs.catalog.deny_conflicts(inputs["db_objects"])
 
 
+def orphaned_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find permission entries whose grantee, grantor or subject was dropped, for clean-up."""
+    inputs = Inputs(spark, data_dir)
+    return inputs.catalog.orphans(inputs["db_objects"])
+
+
+def read_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the tables that each group queries against its rights, which the guard never checks."""
+    inputs = Inputs(spark, data_dir)
+    calls, sessions = inputs["access_calls"], inputs["access_sessions"]
+    queried = entitlements.queried_tables(calls, sessions, inputs.settings)
+    return entitlements.judge_reads(queried, inputs.catalog, inputs["db_objects"], inputs.settings)
+
+
 def grant_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each schema permission back to the database owner, to expose long and broken chains."""
+    """Trace each schema permission back to the database owner, to expose long or broken chains."""
     inputs = Inputs(spark, data_dir)
     return inputs.catalog.grant_chains(inputs.settings)
 
@@ -42,11 +58,13 @@ def user_schema_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.schemas_by_person(inputs.directory, inputs.catalog, inputs.settings)
 
 
-def unused_schema_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+def unused_schema_grants(
+    spark: SparkSession, data_dir: str, *, since: datetime = LAST_QUARTER
+) -> DataFrame:
     """Find schema grants that their group has not used lately, as candidates for revoking."""
     inputs = Inputs(spark, data_dir)
     calls, sessions = inputs["access_calls"], inputs["access_sessions"]
-    return audits.idle_grants(inputs.catalog, calls, sessions, LAST_QUARTER, inputs.settings)
+    return audits.idle_grants(inputs.catalog, calls, sessions, since, inputs.settings)
 
 
 def partial_name_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from weirhouse.plans.access_sql import (
     MANAGED_GROUPS,
     PLACED_SESSIONS,
 )
-from weirhouse.plans.activity_sql import QUERY_TABLE_REFS
+from weirhouse.plans.activity_sql import QUERY_TABLE_REFS, REFERENCED_TABLES
 
 GRANTS_RESOLVED = """
 SELECT perm_class, major_id, column_no, grantee_principal_id, grantor_principal_id,
@@ -56,6 +56,45 @@ WHERE state_desc = 'DENY' AND denial.permission_name IN ('SELECT', 'CONTROL')
 GROUP BY principal_name, schema_name
 """
 
+ORPHANED_PERMISSIONS = """
+SELECT *, 'grantee' AS missing FROM db_permissions
+WHERE grantee_principal_id NOT IN (SELECT principal_id FROM db_principals)
+UNION ALL SELECT *, 'grantor' FROM db_permissions
+WHERE grantor_principal_id NOT IN (SELECT principal_id FROM db_principals)
+UNION ALL SELECT *, 'subject' FROM db_permissions
+WHERE perm_class = 1 AND major_id NOT IN (SELECT object_id FROM db_objects)
+   OR perm_class = 3 AND major_id NOT IN (SELECT schema_id FROM db_schemas)
+   OR perm_class = 4 AND major_id NOT IN (SELECT principal_id FROM db_principals)
+"""
+
+READ_ENTITLEMENTS = f"""
+WITH queried AS (
+  SELECT acting_group, mention.schema_name || '.' || mention.table_name AS table_ref,
+         count(DISTINCT call_id) AS call_count, max(called_at) AS last_read_at
+  FROM access_calls
+  JOIN ({PLACED_SESSIONS}) USING (session_id)
+  JOIN ({QUERY_TABLE_REFS}) mention USING (call_id)
+  WHERE call_kind IN ('direct_read', 'bulk_read')
+  GROUP BY 1, 2
+)
+SELECT acting_group, table_ref, call_count, last_read_at,
+       CASE WHEN principal_id IS NULL THEN 'unknown_principal'
+            WHEN object_id IS NULL THEN 'unknown_table'
+            WHEN acting_group = 'dbo' OR principal_id = owner_id THEN 'owner'
+            WHEN bool_or(state_desc = 'DENY' AND column_no = 0) THEN 'denied'
+            WHEN bool_or(state_desc LIKE 'GRANT%' AND column_no = 0)
+             AND NOT bool_or(state_desc = 'DENY') THEN 'granted'
+            WHEN bool_or(state_desc LIKE 'GRANT%') THEN 'some_columns'
+            ELSE 'not_granted' END AS entitlement
+FROM queried
+LEFT JOIN db_principals ON principal_name = acting_group
+LEFT JOIN ({REFERENCED_TABLES}) USING (table_ref)
+LEFT JOIN db_permissions
+  ON grantee_principal_id = principal_id AND permission_name IN ('SELECT', 'CONTROL')
+ AND major_id = CASE perm_class WHEN 0 THEN 0 WHEN 1 THEN object_id WHEN 3 THEN schema_id END
+GROUP BY acting_group, table_ref, call_count, last_read_at, principal_id, object_id, owner_id
+"""
+
 GRANT_CHAINS = """
 WITH RECURSIVE links AS (
   SELECT major_id AS schema_id, permission_name, grantor_principal_id AS giver,

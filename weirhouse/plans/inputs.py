@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import cached_property, wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,25 +24,26 @@ from weirhouse.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
-Job = Callable[[SparkSession, str], DataFrame]
-RUN_FOLDER_KEY = "spark.weirhouse.runFolder"
+Job = Callable[..., DataFrame]
 
-# The callers as whom the jobs run.
+# The callers as whom the jobs run unless they are given another.
 ANALYST = Caller("zeli.gomru@corp.example", "APP_CORE", "rg-uat")
+LOAD_TESTER = Caller(ANALYST.user_name, "APP_CORE", "rg-nft")
 SCHEDULER = Caller("svc-runner", "APP_CORE", "rg-pro", job_type="WORKFLOW")
 TRUSTED = Caller("svc-runner", "APP_CORE", "rg-uat", pre_authorized=True)
 
-# Audits call use from this time on recent, and models are judged on the calls from it on.
+# By default, audits call use from this time on recent, and models are judged on the calls since.
 LAST_QUARTER = datetime(2024, 10, 1)
 
 
 class Inputs:
     """One run's view of the tables in ``data_dir``. A table is opened only when asked for."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = Settings.of(spark)
+        self._folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -50,6 +52,10 @@ class Inputs:
         """A table as a stream."""
         return stream_table(self.spark, self.data_dir, name)
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return table_path(self.data_dir, name)
+
     @cached_property
     def directory(self) -> Directory:
         """The groups and their members."""
@@ -67,20 +73,26 @@ class Inputs:
 
     @cached_property
     def folder(self) -> str:
-        """Where this run writes: a new folder, unless the session names one to resume in."""
-        return self.spark.conf.get(RUN_FOLDER_KEY, None) or run_folder(self.spark, "run")
+        """Where this run writes: the folder it was given, or else a new one."""
+        folder = self._folder or run_folder(self.spark, "run")
+        log.info("This run's folder is %s", folder)
+        return folder
 
     def output(self, name: str, partitioning: Partitioning | None = None) -> StoredTable:
         """A table in the run's folder."""
         return StoredTable(self.spark, f"{self.folder}/{name}", partitioning)
 
     def warehouse(self, *tables: str, database: str | None = None) -> ParquetWarehouse:
-        """A database of the run, by default the first warehouse, holding the given tables in place."""
+        """A database of the run, by default the first warehouse.
+
+        Those of ``tables`` that it does not hold yet are taken in where they lie.
+        """
         path = f"{self.folder}/{database or self.settings.database}"
         warehouse = ParquetWarehouse(self.spark, path)
         for table in tables:
-            name = table.rpartition(".")[2]
-            warehouse.table(table).attach(table_path(self.data_dir, name), self[name].schema)
+            name, stored = table.rpartition(".")[2], warehouse.table(table)
+            if not stored.exists():
+                stored.attach(self.path(name), self[name].schema)
         return warehouse
 
     def connect(self, caller: Caller, *tables: str, catalog: Catalog | None = None) -> Connection:
@@ -96,9 +108,9 @@ def empty_if_refused(columns: str) -> Callable[[Job], Job]:
 
     def decorate(job: Job) -> Job:
         @wraps(job)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+        def guarded(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
             try:
-                return job(spark, data_dir)
+                return job(spark, data_dir, **options)
             except AccessDenied as refusal:
                 log.warning("%s: %s", job.__name__, refusal)
                 return empty(spark, columns)

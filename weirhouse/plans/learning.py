@@ -1,15 +1,15 @@
-"""Jobs that learn from the log."""
+"""Learning from the log."""
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.access.audits import schemas_by_person
 from weirhouse.activity.calls import WRITES, of_kind
 from weirhouse.learning import anomalies, call_models, roles
 from weirhouse.operators.joins import spread_join
@@ -19,9 +19,9 @@ from weirhouse.workspace import staged
 log = logging.getLogger(__name__)
 
 
-def _earlier_and_later(inputs: Inputs, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _features(inputs: Inputs, calls: DataFrame) -> DataFrame:
     features = call_models.call_features(calls, inputs["access_sessions"], inputs.settings)
-    return call_models.split_at(staged(features, "features"), LAST_QUARTER)
+    return staged(features, "features")
 
 
 def _register(inputs: Inputs, name: str, model: PipelineModel, quality: DataFrame) -> None:
@@ -33,35 +33,59 @@ def _register(inputs: Inputs, name: str, model: PipelineModel, quality: DataFram
     log.info("%s model: %s", name, registry.read_last_load().first().asDict())
 
 
-def write_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how long a write takes from its path and size, and predict the recent writes."""
-    inputs = Inputs(spark, data_dir)
-    training, recent = _earlier_and_later(inputs, of_kind(inputs["access_calls"], *WRITES))
+def write_duration_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    cut_off: datetime = LAST_QUARTER,
+) -> DataFrame:
+    """Learn how long a write takes from its path and size, so that loads can be scheduled.
+
+    Trains on the writes before ``cut_off`` and predicts those from it on. The model is
+    saved, and listed in ``duration_models`` with its error and that of a baseline.
+    """
+    inputs = Inputs(spark, data_dir, folder)
+    writes = _features(inputs, of_kind(inputs["access_calls"], *WRITES))
+    training, recent = call_models.split_at(writes, cut_off)
     model = call_models.fit_duration_model(training, inputs.settings)
     predicted = call_models.predict_durations(model, recent)
     _register(inputs, "duration", model, call_models.duration_errors(predicted, training))
     return predicted.select("call_id", "call_kind", "predicted_ms")
 
 
-def call_timeout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which calls tend to time out, and give the risk of each recent call."""
-    inputs = Inputs(spark, data_dir)
-    training, recent = _earlier_and_later(inputs, inputs["access_calls"])
+def call_timeout_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    cut_off: datetime = LAST_QUARTER,
+) -> DataFrame:
+    """Learn which calls tend to time out, so that callers can be warned before they start.
+
+    Trains on the calls before ``cut_off`` and gives the risk of those from it on. The
+    model is saved, and listed in ``timeout_models`` with how well it ranks them.
+    """
+    inputs = Inputs(spark, data_dir, folder)
+    training, recent = call_models.split_at(_features(inputs, inputs["access_calls"]), cut_off)
     model = call_models.fit_timeout_model(training)
     predicted = call_models.predict_timeouts(model, recent)
     _register(inputs, "timeout", model, call_models.ranking_quality(predicted))
     return predicted.select("call_id", "call_kind", "risk")
 
 
-def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose fewer, tighter groups from real use: their members, grants and exceptions."""
+def role_mining(spark: SparkSession, data_dir: str, *, min_share: float = 0.5) -> DataFrame:
+    """Propose fewer, tighter groups from real use: their members, grants and exceptions.
+
+    Returns one row per step of setting the roles up, each with its role's size and its
+    members' mean number of schemas today and afterwards. Nobody loses a schema they use.
+    """
     inputs = Inputs(spark, data_dir)
-    calls, schemas = inputs["access_calls"], inputs["db_schemas"]
-    usage = staged(roles.member_usage(calls, inputs.checked_sessions, schemas), "usage")
-    proposal = roles.propose_roles(usage, f"{inputs.settings.group_prefix}_ROLE_")
-    today = schemas_by_person(inputs.directory, inputs.catalog, inputs.settings)
-    summary = proposal.summary(usage, today.selectExpr("mail AS user_name", "schema_name"))
-    return spread_join(proposal.steps(), summary, "role_name")
+    granted = inputs.catalog.schema_grants()
+    grants = staged(granted.selectExpr("principal_name AS group_name", "schema_name"), "grants")
+    usage = staged(roles.member_usage(inputs["access_calls"], inputs.checked_sessions, grants))
+    proposal = roles.propose_roles(usage, f"{inputs.settings.group_prefix}_ROLE_", min_share)
+    return spread_join(proposal.steps(), proposal.summary(usage, grants), "role_name")
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

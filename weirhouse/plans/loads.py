@@ -1,34 +1,54 @@
-"""Jobs that load, merge and copy tables, and that measure them before and after."""
+"""Loading, merging and copying tables, and measuring them beforehand."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.ledger import changes
 from weirhouse.ledger.counts import COUNT_FILE
 from weirhouse.operators import profiling
-from weirhouse.operators.frames import one_row
-from weirhouse.operators.merge import reconcile
+from weirhouse.operators.frames import constant_rows
 from weirhouse.plans.inputs import TRUSTED, Inputs
-from weirhouse.sources.delimited import load_lines
+from weirhouse.settings import Caller
+from weirhouse.sources import delimited
 from weirhouse.warehouses.slices import predicates_between
 from weirhouse.workspace import checkpointed
 
-CLOUD_COPIES = ("stock_moves", "move_changes", "db_objects")
-READ_SLICES = 32
+
+def _count_lines(inputs: Inputs, files: str | None) -> DataFrame:
+    return inputs["lake_lines"] if files is None else delimited.read_lines(inputs.spark, files)
 
 
-def lake_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lake's count files into a typed table, setting bad lines aside with a reason."""
-    inputs = Inputs(spark, data_dir)
+def lake_text_load(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Load the lake's count files into a typed table, setting bad lines aside with a reason.
+
+    The lines come from the table of landed lines, or from the text files below ``files``.
+    Returns every line with its status. A second run adds no rows.
+    """
+    inputs = Inputs(spark, data_dir, folder)
     table, quarantine = inputs.warehouse().table("stock_counts"), inputs.output("bad_count_lines")
-    return load_lines(inputs["lake_lines"], COUNT_FILE, table, quarantine)
+    return delimited.load_lines(_count_lines(inputs, files), COUNT_FILE, table, quarantine)
+
 
+def resent_count_files(
+    spark: SparkSession, data_dir: str, *, files: str | None = None
+) -> DataFrame:
+    """Find count files that were sent again under a new path, and so would be counted twice."""
+    return delimited.repeated_files(_count_lines(Inputs(spark, data_dir), files))
 
-def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage a batch of ledger changes, and merge its inserts, updates and deletes into a table."""
-    inputs = Inputs(spark, data_dir)
+
+def staged_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Stage a batch of ledger changes, and merge its inserts, updates and deletes into a table.
+
+    The first run fills the table from the ledger. Returns the table, in which
+    ``last_change_id`` is null for untouched moves. Unusable changes are quarantined.
+    """
+    inputs = Inputs(spark, data_dir, folder)
     table = inputs.warehouse().table("current_moves", changes.BY_MOVE_ID)
     if not table.exists():
         untouched = F.lit(None).cast("bigint").alias("last_change_id")
@@ -37,48 +57,67 @@ def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def overwrite_own_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_own_source(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, caller: Caller = TRUSTED
+) -> DataFrame:
     """Compact the table of changes to the latest per move, writing it back under its own name."""
-    connection = Inputs(spark, data_dir).connect(TRUSTED, "move_changes")
-    connection.write(changes.compacted(connection.read("SELECT * FROM move_changes")), "move_changes")
+    connection = Inputs(spark, data_dir, folder).connect(caller, "move_changes")
+    latest = changes.compacted(connection.read("SELECT * FROM move_changes"))
+    connection.write(latest, "move_changes")
     return connection.read(
         "SELECT move_id, change_id, change_kind, changed_at, quantity, amount FROM move_changes"
     )
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_copy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    caller: Caller = TRUSTED,
+    tables: Sequence[str] = ("stock_moves", "move_changes", "db_objects"),
+    schema: str = "LANDING",
+) -> DataFrame:
     """Copy tables to the second warehouse under upper-case names, with totals per column."""
-    inputs = Inputs(spark, data_dir)
-    connection = inputs.connect(TRUSTED, *CLOUD_COPIES)
-    return connection.copy_to_cloud(CLOUD_COPIES, "LANDING", f"{inputs.folder}/copy_progress")
-
-
-def copy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the year-end copy of the ledger with its changed source, naming what differs."""
-    inputs = Inputs(spark, data_dir)
-    copy = changes.current_values(inputs["stock_moves"])
-    source = changes.apply_changes(copy, changes.deciding_changes(inputs["move_changes"]))
-    return reconcile(source, copy, ["move_id"], changes.VALUES)
+    inputs = Inputs(spark, data_dir, folder)
+    connection = inputs.connect(caller, *tables)
+    return connection.copy_to_cloud(tables, schema, f"{inputs.folder}/copied_to_{schema}")
 
 
-def column_type_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_type_sizing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str] = ("sku", "note", "quantity", "amount"),
+) -> DataFrame:
     """Work out the narrowest column types under which each ledger table loses no value."""
-    moves = Inputs(spark, data_dir)["stock_moves"]
-    return profiling.narrowest_types(moves, ["object_id"], ["sku", "note", "quantity", "amount"])
+    return profiling.narrowest_types(Inputs(spark, data_dir)["stock_moves"], ["object_id"], columns)
 
 
-def hot_split_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_split_values(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str] = ("object_id", "site_no", "sku"),
+    one_in: int = 100,
+) -> DataFrame:
     """Find the values that would overload one slice if their column were used to split a read."""
-    moves = Inputs(spark, data_dir)["stock_moves"]
-    hot = profiling.hot_values(moves, ["object_id", "site_no", "sku"])
+    hot = profiling.hot_values(Inputs(spark, data_dir)["stock_moves"], columns, one_in)
     return hot.withColumnRenamed("row_count", "row_estimate")
 
 
-def balanced_read_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_read_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    split_on: str = "booked_at",
+    slice_count: int = 32,
+) -> DataFrame:
     """Choose cuts that split the ledger into equal slices, and store their read predicates."""
-    inputs = Inputs(spark, data_dir)
-    cuts = checkpointed(profiling.balanced_cuts(inputs["stock_moves"], "booked_at", READ_SLICES))
-    predicates = predicates_between("booked_at", [cut.cut_at for cut in cuts.take(READ_SLICES)])
-    numbered = F.posexplode(F.lit(predicates)).alias("slice_no", "predicate")
-    inputs.output("read_predicates").overwrite(one_row(spark).select(numbered))
+    inputs = Inputs(spark, data_dir, folder)
+    cuts = checkpointed(profiling.balanced_cuts(inputs["stock_moves"], split_on, slice_count))
+    predicates = predicates_between(split_on, [cut.cut_at for cut in cuts.take(slice_count)])
+    slices = constant_rows(spark, "slice_no int, predicate string", enumerate(predicates))
+    inputs.output("read_predicates").overwrite(slices)
     return cuts

@@ -22,6 +22,17 @@ SELECT file_path, line_no, status, good[1]::INT AS site_no, good[2] AS sku,
 FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS good FROM ({JUDGED_LINES}))
 """
 
+RESENT_COUNT_FILES = """
+SELECT file_path, landed_at, len(content) AS line_count,
+       first_value(file_path) OVER same AS original_path,
+       first_value(landed_at) OVER same AS original_landed_at
+FROM (SELECT file_path, min(landed_at) AS landed_at,
+             list({'no': line_no, 'text': line_text} ORDER BY line_no) AS content
+      FROM lake_lines GROUP BY file_path)
+WINDOW same AS (PARTITION BY content ORDER BY landed_at, file_path)
+QUALIFY file_path != original_path
+"""
+
 CURRENT_VALUES = "SELECT DISTINCT move_id, sku, move_date, quantity, amount FROM stock_moves"
 
 DECIDING_CHANGES = """
@@ -63,19 +74,6 @@ WAREHOUSE_COPY = " UNION ALL ".join(
     for no, column in enumerate(columns.split(), 1)
 )
 
-COPY_RECONCILIATION = f"""
-SELECT move_id,
-       CASE WHEN c.move_id IS NULL THEN 'missing_in_copy'
-            WHEN s.move_id IS NULL THEN 'extra_in_copy' ELSE 'changed' END AS difference,
-       CASE WHEN difference = 'changed' THEN concat_ws(',',
-         if(s.sku IS DISTINCT FROM c.sku, 'sku', NULL),
-         if(s.move_date IS DISTINCT FROM c.move_date, 'move_date', NULL),
-         if(s.quantity IS DISTINCT FROM c.quantity, 'quantity', NULL),
-         if(s.amount IS DISTINCT FROM c.amount, 'amount', NULL)) END AS changed_columns
-FROM ({STAGED_UPSERT}) s FULL JOIN ({CURRENT_VALUES}) c USING (move_id)
-WHERE changed_columns IS DISTINCT FROM ''
-"""
-
 COLUMN_TYPE_SIZING = """
 SELECT object_id,
        'VARCHAR(' || greatest(max(strlen(sku)), 1) || ')' AS sku_type,

@@ -1,8 +1,8 @@
-"""Jobs that read from the warehouses through a connection."""
+"""Reading from the warehouses through a connection."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from weirhouse.connection import Connection
 from weirhouse.ledger import queries
 from weirhouse.ledger.summaries import decoded_labels
 from weirhouse.operators.frames import union
-from weirhouse.operators.ordered import Ranges
-from weirhouse.plans.inputs import ANALYST, TRUSTED, Inputs, empty_if_refused
+from weirhouse.operators.ordered import sample_cuts
+from weirhouse.plans.inputs import ANALYST, LOAD_TESTER, TRUSTED, Inputs, empty_if_refused
+from weirhouse.settings import Caller
 
 PERIODS = (
     "move_date < DATE '2024-01-01'",
@@ -21,60 +22,84 @@ PERIODS = (
     "move_date >= DATE '2024-08-01'",
 )
 NOTE_SEARCHES = (
-    (None, date(2024, 3, 1), date(2024, 3, 31)),
+    (None, "2024-03-01", "2024-03-31"),
     ("driver's copy", None, None),
-    (None, None, date(2023, 3, 31)),
+    (None, None, "2023-03-31"),
     ("x' OR '1'='1", None, None),
 )
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> Connection:
-    return Inputs(spark, data_dir).connect(TRUSTED, "stock_moves")
+def _ledger(spark: SparkSession, data_dir: str, caller: Caller) -> Connection:
+    return Inputs(spark, data_dir).connect(caller, "stock_moves")
 
 
 @empty_if_refused(
     """schema_name string, month_start date, move_count bigint, site_count bigint,
     amount_total decimal(38,4)"""
 )
-def read_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_query(
+    spark: SparkSession, data_dir: str, *, caller: Caller = ANALYST, echo: bool = False
+) -> DataFrame:
     """Run an analyst's query text behind the guard: monthly ledger totals per schema."""
-    connection = Inputs(spark, data_dir).connect(ANALYST, "stock_moves", "db_objects", "db_schemas")
-    return connection.read(queries.MONTHLY_SCHEMA_TOTALS)
-
-
-def read_by_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ledger in one slice per period; rows repeat where the periods overlap."""
-    return _ledger(spark, data_dir).read(
+    connection = Inputs(spark, data_dir).connect(caller, "stock_moves", "db_objects", "db_schemas")
+    return connection.read(queries.MONTHLY_SCHEMA_TOTALS, echo=echo)
+
+
+def read_by_predicates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    caller: Caller = TRUSTED,
+    predicates: Sequence[str] = PERIODS,
+) -> DataFrame:
+    """Read the ledger in one slice per predicate; rows repeat where the predicates overlap."""
+    return _ledger(spark, data_dir, caller).read(
         "SELECT move_id, move_date, sku, amount FROM stock_moves",
-        predicates=PERIODS,
+        predicates=predicates,
         slice_column="slice_no",
     )
 
 
-def read_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ledger in slices of its sites, losing no row outside the bounds or without a site."""
-    return _ledger(spark, data_dir).read(
+def read_by_range(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    caller: Caller = TRUSTED,
+    split_on: str = "site_no",
+    lower_bound: int = 100,
+    upper_bound: int = 340,
+    slice_count: int = 8,
+) -> DataFrame:
+    """Read the ledger in slices of a column, losing no row that is null or outside the bounds."""
+    return _ledger(spark, data_dir, caller).read(
         "SELECT move_id, site_no, quantity, amount FROM stock_moves",
-        split_on="site_no",
-        lower_bound=100,
-        upper_bound=340,
-        slice_count=8,
+        split_on=split_on,
+        lower_bound=lower_bound,
+        upper_bound=upper_bound,
+        slice_count=slice_count,
         slice_column="slice_no",
     )
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-read a large result by unloading it to a staging folder and reading the files."""
-    return _ledger(spark, data_dir).read_staged(queries.MOVES_WITHOUT_TRANSFERS)
+def read_staged(spark: SparkSession, data_dir: str, *, caller: Caller = TRUSTED) -> DataFrame:
+    """Bulk-read all moves but transfers by unloading them to a staging folder and reading that."""
+    return _ledger(spark, data_dir, caller).read_staged(queries.MOVES_WITHOUT_TRANSFERS)
 
 
-def read_bound_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the ledger with one statement whose parameters are values and never act as SQL."""
-    connection = _ledger(spark, data_dir)
-    return union(
-        connection.read(queries.MOVES_BY_NOTE_AND_DAYS, search).select(F.lit(no).alias("run_no"), "*")
-        for no, search in enumerate(NOTE_SEARCHES, 1)
-    )
+def read_bound_parameters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    caller: Caller = TRUSTED,
+    searches: Sequence[Sequence[str | None]] = NOTE_SEARCHES,
+) -> DataFrame:
+    """Search the ledger with one statement whose parameters are values and never act as SQL.
+
+    A search is a note, a first day and a last day; a null among them sets no condition.
+    """
+    connection = _ledger(spark, data_dir, caller)
+    results = [connection.read(queries.MOVES_BY_NOTE_AND_DAYS, search) for search in searches]
+    return union(rows.select(F.lit(no).alias("run_no"), "*") for no, rows in enumerate(results, 1))
 
 
 def read_latin1_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,41 +110,46 @@ def read_latin1_text(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_if_refused(
     "schema_name string, object_name string, move_id bigint, move_date date, amount decimal(18,4)"
 )
-def guarded_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_read(spark: SparkSession, data_dir: str, *, caller: Caller = LOAD_TESTER) -> DataFrame:
     """Read across all ledger tables, but only in the schemas granted to the acting group."""
     inputs = Inputs(spark, data_dir)
-    load_tester = replace(ANALYST, resource_group="rg-nft")
-    connection = inputs.connect(load_tester, "stock_moves", catalog=inputs.catalog)
+    connection = inputs.connect(caller, "stock_moves", catalog=inputs.catalog)
     return connection.read_granted("stock_moves", inputs["db_objects"]).select(
         "schema_name", "object_name", "move_id", "move_date", "amount"
     )
 
 
-def cloud_read_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def cloud_read_query(spark: SparkSession, data_dir: str, *, caller: Caller = TRUSTED) -> DataFrame:
     """Query a schema of the second warehouse for moves far above their article's usual size."""
     inputs = Inputs(spark, data_dir)
     inputs.warehouse("core.stock_moves", database=inputs.settings.cloud_database)
-    return inputs.connect(TRUSTED).cloud_read("core", query=queries.OUTSIZED_MOVES)
+    return inputs.connect(caller).cloud_read("core", query=queries.OUTSIZED_MOVES)
 
 
-def query_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_rollup_totals(
+    spark: SparkSession, data_dir: str, *, caller: Caller = TRUSTED
+) -> DataFrame:
     """Total the ledger by site and kind of move, with subtotals at every level."""
-    return _ledger(spark, data_dir).read(queries.TOTALS_AT_EVERY_LEVEL)
+    return _ledger(spark, data_dir, caller).read(queries.TOTALS_AT_EVERY_LEVEL)
 
 
-def query_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_running_balance(
+    spark: SparkSession, data_dir: str, *, caller: Caller = TRUSTED
+) -> DataFrame:
     """Give each ledger table's balance after every move."""
-    connection = _ledger(spark, data_dir)
-    ranges = Ranges.sample(connection.read(queries.ALL_MOVES), ["object_id"], queries.BALANCE_ORDER)
-    return connection.read(queries.RUNNING_BALANCE.format(ranges=ranges))
+    connection = _ledger(spark, data_dir, caller)
+    cuts = sample_cuts(connection.read(queries.ALL_MOVES), ["object_id"], queries.BALANCE_ORDER)
+    return connection.read(queries.RUNNING_BALANCE, [cuts, cuts])
 
 
-def query_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_top_skus(spark: SparkSession, data_dir: str, *, caller: Caller = TRUSTED) -> DataFrame:
     """Rank the five most issued articles of every site."""
-    return _ledger(spark, data_dir).read(queries.MOST_ISSUED_ARTICLES)
+    return _ledger(spark, data_dir, caller).read(queries.MOST_ISSUED_ARTICLES)
 
 
-def query_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which articles each site kept, dropped or added from 2023 to 2024."""
-    new_years = [date(year, 1, 1) for year in (2023, 2024, 2025)]
-    return _ledger(spark, data_dir).read(queries.ASSORTMENT_CHANGES, new_years)
+def query_set_comparison(
+    spark: SparkSession, data_dir: str, *, caller: Caller = TRUSTED, year: int = 2024
+) -> DataFrame:
+    """Show which articles each site kept, dropped or added in a year, against the one before."""
+    new_years = [date(year + shift, 1, 1) for shift in (-1, 0, 1)]
+    return _ledger(spark, data_dir, caller).read(queries.ASSORTMENT_CHANGES, new_years)

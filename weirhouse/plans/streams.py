@@ -1,4 +1,8 @@
-"""The stream jobs, each run until it has caught up with its table."""
+"""Streams, each run until it has caught up with its table.
+
+Run again on the same ``folder``, a job takes only the files that are new. With
+``by_day`` its tables are divided by day instead of by month, as a busy log needs.
+"""
 
 from __future__ import annotations
 
@@ -6,55 +10,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.ledger.counts import COUNT_FILE
 from weirhouse.plans.inputs import Inputs
+from weirhouse.sinks.stored_table import Partitioning
 from weirhouse.streaming.access import CallDecisions, DenialBursts
 from weirhouse.streaming.activity import HourlyCalls, OpenMounts, StaleExports
+from weirhouse.streaming.job import Period
 from weirhouse.streaming.loads import LakeLoad, LedgerUpsert
 
 
-def stream_call_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _period(by_day: bool) -> Period:
+    return Partitioning.by_day if by_day else Partitioning.by_month
+
+
+def stream_call_decisions(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, by_day: bool = False
+) -> DataFrame:
     """Decide calls as they arrive, and append each decision to an audit table once."""
-    inputs = Inputs(spark, data_dir)
-    job = CallDecisions(spark, f"{inputs.folder}/call_decisions", inputs.checked_sessions)
+    inputs = Inputs(spark, data_dir, folder)
+    own = f"{inputs.folder}/call_decisions"
+    job = CallDecisions(spark, own, inputs.checked_sessions, _period(by_day))
     return job.catch_up(inputs.stream("access_calls"))
 
 
-def stream_denial_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on bursts of refused calls by one user."""
-    inputs = Inputs(spark, data_dir)
-    job = DenialBursts(spark, f"{inputs.folder}/denial_bursts", inputs.checked_sessions)
+def stream_denial_bursts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, by_day: bool = False
+) -> DataFrame:
+    """Alert on three or more refused calls by one user, each within half an hour of the last."""
+    inputs = Inputs(spark, data_dir, folder)
+    own = f"{inputs.folder}/denial_bursts"
+    job = DenialBursts(spark, own, inputs.checked_sessions, _period(by_day))
     return job.catch_up(inputs.stream("access_calls"))
 
 
-def stream_hourly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the hourly load on the warehouses and the lake."""
-    inputs = Inputs(spark, data_dir)
-    job = HourlyCalls(spark, f"{inputs.folder}/hourly_calls")
+def stream_hourly_calls(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, by_day: bool = False
+) -> DataFrame:
+    """Monitor the hourly load on the warehouses and the lake, correcting it for late calls."""
+    inputs = Inputs(spark, data_dir, folder)
+    job = HourlyCalls(spark, f"{inputs.folder}/hourly_calls", _period(by_day))
     return job.catch_up(inputs.stream("access_calls"))
 
 
-def stream_open_mounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_mounts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Keep a live list of the mounts that sessions never released, for clean-up."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, folder)
     job = OpenMounts(spark, f"{inputs.folder}/open_mounts")
     return job.catch_up(inputs.stream("access_calls"))
 
 
-def stream_stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_exports(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, by_day: bool = False
+) -> DataFrame:
     """Flag exports whose table was written again within the hour, so they can be repeated."""
-    inputs = Inputs(spark, data_dir)
-    job = StaleExports(spark, f"{inputs.folder}/stale_exports")
+    inputs = Inputs(spark, data_dir, folder)
+    job = StaleExports(spark, f"{inputs.folder}/stale_exports", _period(by_day))
     return job.catch_up(inputs.stream("access_calls"))
 
 
-def stream_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lake_load(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Load count files as they land, keeping a report per file."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, folder)
     job = LakeLoad(spark, f"{inputs.folder}/lake_load", COUNT_FILE, "quantity")
     return job.catch_up(inputs.stream("lake_lines"))
 
 
-def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Keep a table of moves current from changes that come late, twice and out of order."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, folder)
     job = LedgerUpsert(spark, f"{inputs.folder}/ledger_upsert")
     return job.catch_up(inputs.stream("move_changes"))

@@ -12,6 +12,9 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets hot keys be split in callers' own query texts too, at the price of an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs that go over a graph pass by pass would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -57,7 +57,7 @@ class ExportReceipt:
 
 
 def export_rows(rows: DataFrame, table: str, environment: str, location: str) -> ExportReceipt:
-    """Publish ``rows`` at ``location`` in place of any earlier export, and count what was written."""
+    """Publish ``rows`` at ``location`` in place of any earlier export, and count what is there."""
     export = StoredTable(rows.sparkSession, location)
     export.overwrite(rows)
     (folder,) = export.folders()

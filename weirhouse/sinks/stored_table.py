@@ -1,4 +1,4 @@
-"""A Parquet table that changes all at once or not at all.
+"""Publishing Parquet folders all at once or not at all.
 
 Spark writes every load to a new folder. A small numbered manifest then names the
 folders that make up the table. Until it appears, readers see the old rows; so a
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -26,10 +26,14 @@ from weirhouse.workspace import Folder
 
 Notes = Mapping[str, Any]
 _WHOLE = ""
+_LOAD = "load"
 
 
 class Partitioning(NamedTuple):
-    """Divides a table into folders ``name=label`` by a SQL expression; null is labelled ``none``."""
+    """Divides a table into folders ``name=label`` by a SQL expression; null is labelled ``none``.
+
+    The expression should have a bounded number of values, as those below have.
+    """
 
     name: str
     expression: str
@@ -57,6 +61,8 @@ class Partitioning(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One state of a table. Its own folders are named relative to it, so it can be moved."""
+
     definition: str
     partitioning: Partitioning | None = None
     version: int = 0
@@ -68,6 +74,14 @@ class _Manifest:
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self.definition))
 
+    def folders_of(self, parts: Collection[str] | None) -> list[str]:
+        labels = self.folders if parts is None else set(parts)
+        return [folder for label in sorted(labels) for folder in self.folders.get(label, [])]
+
+    def without(self, parts: Collection[str]) -> _Manifest:
+        kept = self.folders.keys() - set(parts)
+        return replace(self, folders={label: self.folders[label] for label in kept})
+
 
 class StoredTable:
     """The table at ``path``.
@@ -108,12 +122,12 @@ class StoredTable:
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table now, for use by other tools."""
-        return _folders_of(self._current(), parts)
+        return self._located(self._current().folders_of(parts))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all parts or of some. Later writes do not affect the result."""
         manifest = self._current()
-        return self._read(manifest, _folders_of(manifest, parts))
+        return self._read(manifest, manifest.folders_of(parts))
 
     def read_last_load(self) -> DataFrame:
         """Only the rows of the latest write."""
@@ -122,27 +136,27 @@ class StoredTable:
 
     def attach(self, parquet_path: str, schema: StructType) -> None:
         """Make existing Parquet data the table's rows, without copying or ever changing it."""
-        folders = {_WHOLE: [parquet_path]}
-        self._publish(_Manifest(schema.json(), version=self._version() + 1, folders=folders))
+        folders = {_WHOLE: [Folder(self.spark, parquet_path).qualified()]}
+        self._publish(_Manifest(schema.json(), version=self._version(), folders=folders))
 
     def overwrite(
         self, rows: DataFrame, definition: StructType | None = None, notes: Notes | None = None
     ) -> None:
         """Replace rows, definition and notes. The definition defaults to that of ``rows``."""
         base = _Manifest((definition or rows.schema).json(), self.partitioning, self._version())
-        self._load(base, rows, notes)
+        self._publish(self._loaded(base, rows), notes)
 
     def reload(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the rows and keep the definition."""
-        self._load(replace(self._current_or_new(rows), folders={}), rows, notes)
+        self._publish(self._loaded(replace(self._current_or_new(rows), folders={}), rows), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows, matching columns by name. An absent table is created."""
-        self._load(self._current_or_new(rows), rows, notes)
+        self._publish(self._loaded(self._current_or_new(rows), rows), notes)
 
-    def append_missing(self, rows: DataFrame, keys: list[str], notes: Notes | None = None) -> None:
+    def append_missing(self, rows: DataFrame, keys: list[str]) -> None:
         """Add the rows whose key the table does not hold yet, so that a second run adds none."""
-        self.append(rows.join(self.read(), keys, "left_anti") if self.exists() else rows, notes)
+        self.append(rows.join(self.read(), keys, "left_anti") if self.exists() else rows)
 
     def rewrite(
         self,
@@ -155,38 +169,31 @@ class StoredTable:
         A part that ends up without rows leaves the table.
         """
         base = self._current()
-        rows = change(self._read(base, _folders_of(base, parts)))
-        kept = {label: base.folders[label] for label in base.folders.keys() - set(parts)}
-        self._load(replace(base, folders=kept), rows, notes)
+        rows = change(self._read(base, base.folders_of(parts)))
+        self._publish(self._loaded(base.without(parts), rows), notes)
 
     def compact(self) -> None:
-        """Gather each part that many appends have scattered into one folder."""
-        scattered = [label for label, paths in self._current().folders.items() if len(paths) > 1]
-        if scattered:
-            self.rewrite(scattered, lambda rows: rows.hint("rebalance"))
+        """Gather each part that appends have scattered into one folder. No row changes."""
+        base = self._current()
+        if scattered := [label for label, paths in base.folders.items() if len(paths) > 1]:
+            rows = self._read(base, base.folders_of(scattered))
+            gathered = self._loaded(base.without(scattered), rows)
+            self._publish(replace(gathered, last_load=base.last_load))
 
     def superseded_loads(self) -> list[str]:
-        """Load folders that the table no longer uses, for the storage's retention job."""
-        in_use = {path for folder in self.folders() for path in (folder, folder.rpartition("/")[0])}
-        loads = [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("load-")]
-        return [load for load in loads if load not in in_use]
-
-    def _load(self, base: _Manifest, rows: DataFrame, notes: Notes | None) -> None:
-        """Write ``rows`` to a new folder, then publish them on top of ``base``."""
-        with self._folder.new_child("load", keep=True) as folder, reporting_misfits():
-            loaded = self._write(conform(rows, base.schema), folder, base.partitioning)
-        folders = dict(base.folders)
-        for label, path in loaded.items():
-            folders[label] = [*folders.get(label, []), path]
-        self._publish(
-            replace(
-                base,
-                version=base.version + 1,
-                folders=folders,
-                last_load=list(loaded.values()),
-                notes={**base.notes, **(notes or {})},
-            )
-        )
+        """Load folders that the table no longer uses. Ask only while nothing writes to it."""
+        manifest = self._current()
+        in_use = {name.partition("/")[0] for name in manifest.folders_of(None) + manifest.last_load}
+        loads = [name for name in self._folder.names() if name.startswith(f"{_LOAD}-")]
+        return self._located([name for name in loads if name not in in_use])
+
+    def _loaded(self, base: _Manifest, rows: DataFrame) -> _Manifest:
+        """Write ``rows`` to a new folder, and give the state in which they join ``base``."""
+        with self._folder.new_child(_LOAD, keep=True) as folder, reporting_misfits():
+            written = self._write(conform(rows, base.schema), folder, base.partitioning)
+        names = {label: path.removeprefix(f"{self.path}/") for label, path in written.items()}
+        added = {label: [*base.folders.get(label, []), name] for label, name in names.items()}
+        return replace(base, folders={**base.folders, **added}, last_load=list(names.values()))
 
     def _write(
         self, rows: DataFrame, folder: str, partitioning: Partitioning | None
@@ -206,16 +213,21 @@ class StoredTable:
             if entry.startswith(f"{name}=")
         }
 
-    def _publish(self, manifest: _Manifest) -> None:
-        text = json.dumps(asdict(manifest))
-        if not self._folder.publish_text(_manifest_name(manifest.version), text):
+    def _publish(self, state: _Manifest, notes: Notes | None = None) -> None:
+        """Make ``state`` the version after the one that it was derived from."""
+        state = replace(state, version=state.version + 1, notes={**state.notes, **(notes or {})})
+        if not self._folder.publish_text(_manifest_name(state.version), json.dumps(asdict(state))):
             raise WriteConflict(f"Another writer changed {self.path} during this load")
 
     def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         schema = without_limits(manifest.schema)
         if not folders:
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*self._located(folders))
+
+    def _located(self, folders: list[str]) -> list[str]:
+        own = f"{_LOAD}-"
+        return [f"{self.path}/{name}" if name.startswith(own) else name for name in folders]
 
     def _version(self) -> int:
         """Manifests are numbered without gaps, so the newest is found without a listing."""
@@ -244,8 +256,3 @@ class StoredTable:
 
 def _manifest_name(version: int) -> str:
     return f"_manifest-{version:010d}.json"
-
-
-def _folders_of(manifest: _Manifest, parts: Iterable[str] | None) -> list[str]:
-    labels = manifest.folders if parts is None else set(parts)
-    return [folder for label in sorted(labels) for folder in manifest.folders.get(label, [])]

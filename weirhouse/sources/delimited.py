@@ -6,10 +6,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.dates import utc_clock
+from weirhouse.functions.digests import set_digest
 from weirhouse.operators.frames import union
+from weirhouse.operators.joins import spread_join
+from weirhouse.operators.ordered import with_preceding
 from weirhouse.sinks.stored_table import StoredTable
 
 LINE_KEY = ["file_path", "line_no"]
@@ -74,6 +78,45 @@ class Layout:
         )
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, line_no, landed_at, line_text)`` of the text files below ``folder``.
+
+    A large file is read in blocks by many tasks, and its lines are numbered across them.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+        utc_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("line_text"),
+    )
+    in_file = ["file_block_start", "serial"]
+    numbered = with_preceding(lines, ["file_path"], in_file, sums={"above": F.lit(1)})
+    return numbered.selectExpr("file_path", "int(above + 1) AS line_no", "landed_at", "line_text")
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files whose lines all equal those of an ``original_path`` that landed before them.
+
+    Files are compared by a digest, so none is ever gathered in one place.
+    """
+    files = lines.groupBy("file_path").agg(
+        set_digest("line_no", "line_text").alias("content"),
+        F.count("*").alias("line_count"),
+        F.min("landed_at").alias("landed_at"),
+    )
+    originals = files.groupBy("content").agg(
+        F.min_by("file_path", F.struct("landed_at", "file_path")).alias("original_path"),
+        F.min("landed_at").alias("original_landed_at"),
+        F.max("line_count").alias("line_count"),
+    )
+    return (
+        spread_join(files, originals, ["content", "line_count"])
+        .where("file_path != original_path")
+        .select("file_path", "landed_at", "line_count", "original_path", "original_landed_at")
+    )
+
+
 def loaded_lines(judged: DataFrame) -> DataFrame:
     """The typed rows, each with the file and line it came from."""
     return judged.where(IS_LOADED).drop("line_text", "status")

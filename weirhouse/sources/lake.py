@@ -27,7 +27,9 @@ class Lake:
     mounting nor unmounting touches a file.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, settings: Settings | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, settings: Settings | None = None
+    ):
         self.spark = spark
         self.root = root
         self.settings = settings or Settings.of(spark)
@@ -75,9 +77,9 @@ class Lake:
         address = self.address(account, container, lake_path)
         if schema is not None and not Folder(self.spark, address).exists():
             return empty(self.spark, schema).select(F.lit("").alias("folder"), "*")
-        files = self.spark.read.load(address, file_format, schema, recursiveFileLookup=True, **options)
-        depth = Folder(self.spark, self.address(account, container)).depth()
-        return files.select(_folder_below(depth).alias("folder"), "*")
+        reader = self.spark.read.options(recursiveFileLookup=True, **options)
+        top = Folder(self.spark, self.address(account, container)).uri()
+        return reader.load(address, file_format, schema).select(_folder_below(top), "*")
 
     def _locate(self, path: str) -> tuple[str, str, str]:
         names = _segments(path)
@@ -100,8 +102,10 @@ def _segments(path: str) -> tuple[str, ...]:
     return names
 
 
-def _folder_below(depth: int) -> Column:
-    """The folder of a row's file, without the file system and the first ``depth`` names."""
-    inner = rf"^[^/]*(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/?(.*)/[^/]*$"
-    escaped = F.regexp_extract("_metadata.file_path", inner, 1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _folder_below(top: str) -> Column:
+    """The ``folder`` of a row's file, relative to the address ``top``."""
+    path = F.col("_metadata.file_path")
+    inner_length = F.length(path) - len(top) - F.length("_metadata.file_name") - 2
+    escaped = F.substring(path, len(top) + 2, inner_length)
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped.contains("%"), decoded).otherwise(escaped).alias("folder")

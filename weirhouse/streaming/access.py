@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse.operators.joins import spread_join
 from weirhouse.sinks.stored_table import Partitioning
-from weirhouse.streaming.job import Period, StreamJob, day_span
-from weirhouse.workspace import staged
+from weirhouse.streaming.job import Period, SessionLookup, StreamJob, days_of
 
 
 class CallDecisions(StreamJob):
@@ -29,13 +27,13 @@ class CallDecisions(StreamJob):
         super().__init__(spark, folder, period)
         self.audit = self.call_log("audit")
         decisions = checked_sessions.select("session_id", "user_name", "allowed", "reason")
-        self._decisions = staged(decisions, "decisions")
+        self._decisions = SessionLookup(decisions)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select("call_id", "session_id", "called_at", "call_kind")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decided = spread_join(batch, self._decisions, "session_id", "left")
+        decided = self._decisions.join(batch, "left")
         self.audit.add(decided.fillna({"allowed": False, "reason": "no_session"}), batch_id)
 
     def result(self) -> DataFrame:
@@ -65,13 +63,13 @@ class DenialBursts(StreamJob):
         self.refused_calls = self.call_log("refused_calls")
         self.bursts = self.table("bursts", period("last_at"))
         refused = checked_sessions.where("NOT allowed AND user_name IS NOT NULL")
-        self._refused_sessions = staged(refused.select("session_id", "user_name"), "refusals")
+        self._refused_sessions = SessionLookup(refused.select("session_id", "user_name"))
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select("call_id", "session_id", "called_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        refused = spread_join(batch, self._refused_sessions, "session_id")
+        refused = self._refused_sessions.join(batch)
         # Calls in one slot no wider than the gap share a burst. Reducing them to slots
         # bounds a user's rows by the time that has passed, not by how busy they are.
         slot = f"(hour(called_at) * 60 + minute(called_at)) DIV {self.gap // timedelta(minutes=1)}"
@@ -107,7 +105,5 @@ class DenialBursts(StreamJob):
 
     def _within_reach(self, pieces: DataFrame) -> list[str]:
         """The parts with bursts that end late enough for one of ``pieces`` to join them."""
-        days = day_span(pieces, "first_at")
-        if days is None:
-            return []
-        return self.bursts.parts_between(days[0] - timedelta(days=self.gap.days + 1), date.max)
+        days = days_of(pieces, "first_at")
+        return self.bursts.parts_from(days[0] - timedelta(days=self.gap.days + 1)) if days else []

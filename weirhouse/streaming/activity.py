@@ -14,7 +14,7 @@ from weirhouse.operators.joins import spread_join
 from weirhouse.operators.merge import latest_by_key
 from weirhouse.operators.ordered import with_preceding
 from weirhouse.sinks.stored_table import Partitioning
-from weirhouse.streaming.job import Period, StreamJob, day_span
+from weirhouse.streaming.job import Period, StreamJob, days_of
 
 _TABLE = ["schema_name", "table_name"]
 
@@ -121,9 +121,15 @@ class StaleExports(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         calls = self.calls.add(batch, batch_id)
-        if self.flagged.exists() and (days := day_span(calls, "called_at")):
-            margin = timedelta(days=self.within.days + 1)
-            nearby = self.calls.between(days[0] - margin, days[1] + margin)
+        if self.flagged.exists():
+            reach = self.within.days + 1
+            nearby = self.calls.on_days(
+                {
+                    day + timedelta(days=shift)
+                    for day in days_of(calls, "called_at")
+                    for shift in range(-reach, reach + 1)
+                }
+            )
             calls = spread_join(nearby, calls.select(*_TABLE).distinct(), _TABLE, "left_semi")
         self.flagged.merge_batch(overtaken_exports(calls, self.within), batch_id, self._fullest)
 

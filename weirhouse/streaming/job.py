@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.frames import empty
+from weirhouse.operators.joins import spread_join
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
+from weirhouse.workspace import run_folder
 
 Period = Callable[[str], Partitioning]
 
@@ -103,35 +105,55 @@ class BatchTable(StoredTable):
             finally:
                 rows.unpersist()
 
-    def parts_between(self, first_day: date, last_day: date) -> list[str]:
-        """The parts of a table divided by day or month that overlap the given days."""
-        first, last = first_day.isoformat(), last_day.isoformat()
-        return [label for label in self.parts() if first[: len(label)] <= label <= last]
+    def parts_on(self, days: Collection[date]) -> list[str]:
+        """The parts of a table divided by day or month that hold any of ``days``."""
+        labels = {label for day in map(date.isoformat, days) for label in (day, day[:7])}
+        return [label for label in self.parts() if label in labels]
+
+    def parts_from(self, day: date) -> list[str]:
+        """The parts of a table divided by day or month that hold ``day`` or later ones."""
+        return [label for label in self.parts() if label >= day.isoformat()[: len(label)]]
 
 
 class CallLog(BatchTable):
     """Calls, each stored once, however far apart its copies arrive.
 
-    Copies share their day, so a batch is compared with the days that it spans and
-    not with the whole history.
+    Copies share their day, so a batch is compared with the days that occur in it
+    and not with the whole history.
     """
 
     def add(self, calls: DataFrame, batch_id: int) -> DataFrame:
         """Store the calls that are new, and return them; the same ones if the batch comes again."""
         if not self.has_batch(batch_id):
-            calls = calls.distinct().withColumn("call_day", F.col("called_at").cast("date"))
-            if self.exists() and (days := day_span(calls, "called_at")):
-                calls = calls.join(self.between(*days), "call_id", "left_anti")
-            self.append_batch(calls, batch_id)
+            fresh = calls.distinct().withColumn("call_day", F.col("called_at").cast("date"))
+            if self.exists():
+                known = self.on_days(days_of(calls, "called_at"))
+                fresh = fresh.join(known, "call_id", "left_anti")
+            self.append_batch(fresh, batch_id)
         return self.read_last_load()
 
-    def between(self, first_day: date, last_day: date) -> DataFrame:
+    def on_days(self, days: Collection[date]) -> DataFrame:
         """The stored calls of the given days."""
-        calls = self.read(self.parts_between(first_day, last_day))
-        return calls.where(F.col("call_day").between(first_day, last_day))
+        return self.read(self.parts_on(days)).where(F.col("call_day").isin(list(days)))
+
+
+class SessionLookup:
+    """Facts about sessions for a stream to join, computed once and stored by blocks of ids.
+
+    A batch's calls belong to few blocks, so it is not joined to every session there is.
+    """
+
+    def __init__(self, sessions: DataFrame):
+        spark = sessions.sparkSession
+        by_id = Partitioning.by_id_block("session_id")
+        self._table = StoredTable(spark, run_folder(spark, "sessions"), by_id)
+        self._table.overwrite(sessions)
+
+    def join(self, calls: DataFrame, how: str = "inner") -> DataFrame:
+        """The calls with the facts of their session."""
+        return spread_join(calls, self._table.read(self._table.parts_of(calls)), "session_id", how)
 
 
-def day_span(rows: DataFrame, moment: str) -> tuple[date, date] | None:
-    """The first and the last day in a column; None without rows."""
-    first, last = rows.selectExpr(f"date(min({moment}))", f"date(max({moment}))").first()
-    return None if first is None else (first, last)
+def days_of(rows: DataFrame, moment: str) -> list[date]:
+    """The calendar days that occur in a column, in order."""
+    return sorted(day for (day,) in rows.select(F.col(moment).cast("date")).distinct().collect())

@@ -19,7 +19,7 @@ from weirhouse.sources.delimited import (
 from weirhouse.streaming.job import StreamJob
 
 # Files that land together tend to share a folder, and so a part of the report.
-_BY_LAKE_FOLDER = Partitioning("bucket", "pmod(hash(regexp_replace(file_path, '[^/]*$', '')), 1024)")
+_BY_FOLDER = Partitioning("bucket", "pmod(hash(regexp_extract(file_path, '^.*/', 0)), 1024)")
 
 
 class LakeLoad(StreamJob):
@@ -34,7 +34,7 @@ class LakeLoad(StreamJob):
         self.control_field = control_field
         self.loaded = self.table("loaded")
         self.quarantine = self.table("quarantine")
-        self.report = self.table("report", _BY_LAKE_FOLDER)
+        self.report = self.table("report", _BY_FOLDER)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return self.layout.judge(stream)

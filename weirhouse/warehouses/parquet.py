@@ -17,10 +17,11 @@ from weirhouse.workspace import Folder
 DEFAULT_SCHEMA = "dbo"
 
 # Names and parameter markers of a query. Quoted text and comments match first, to be passed over.
+_NAME = r"(?:\w+|`\w+`|\[\w+\])"
 _WORDS = re.compile(
-    r"""
+    rf"""
     '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | --[^\n]* | /\*.*?\*/
-    | (?P<name>(?:\w+|`\w+`)(?:\.(?:\w+|`\w+`))?) | `[^`]*` | (?P<marker>\?)
+    | (?P<name>{_NAME}(?:\.{_NAME})?) | `[^`]*` | (?P<marker>\?)
     """,
     re.VERBOSE | re.DOTALL,
 )
@@ -65,14 +66,15 @@ class ParquetWarehouse(AtomicWarehouse):
         """The query under a WITH clause for the tables it names, and the frames to fill that in.
 
         The names hold for this query only, so warehouses that share a session
-        never see each other's tables.
+        never see each other's tables. ``schema.table`` may be written in square
+        brackets, and needs an alias if columns are to be qualified by it.
         """
         schemas = self._entries(self.root)
         own = self._entries(f"{self.root}/{schemas.get(self.schema.lower(), self.schema)}")
         named: dict[str, str] = {}
 
         def note(word: re.Match[str]) -> str:
-            name = (word["name"] or "").replace("`", "").lower()
+            name = re.sub(r"[`\[\]]", "", word["name"] or "").lower()
             schema = name.rpartition(".")[0]
             if not ((schema in schemas or name in own) and self.table(name).exists()):
                 return word[0]

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
@@ -29,9 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which may expire once it has ended."""
+    return f"{shared_folder(spark)}/weirhouse-{spark.sparkContext.applicationId}"
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """A path in the scratch folder that no other run uses."""
+    return f"{scratch_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -51,22 +57,31 @@ def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, by its full name."""
+    return getattr(spark._jvm, name)
+
+
 class Folder:
     """A folder on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
+        self._hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, is there."""
         return self._files.exists(self._at(name))
 
-    def depth(self) -> int:
-        """How many names lie between the root of the file system and this folder."""
-        return self._files.makeQualified(self._at()).depth()
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._at()).toString()
+
+    def uri(self) -> str:
+        """The escaped address, as it starts the ``_metadata.file_path`` of the files below."""
+        return self._hadoop_path(self.qualified()).toUri().toString().rstrip("/")
 
     def names(self) -> list[str]:
         """The entries directly in the folder."""
@@ -78,7 +93,7 @@ class Folder:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
-            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return java_class(self.spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -107,8 +122,5 @@ class Folder:
             if not kept:
                 self._files.delete(self._at(name), True)
 
-    def _at(self, name: str = ""):
+    def _at(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
