@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables, write_tables
+from weirhouse import Connection
+from weirhouse.plans.inputs import TRUSTED, Inputs
 from weirhouse.session import build_session
 
 
@@ -18,6 +20,11 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests are many short queries, for which the JVM's quick compiler is enough.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                " -Dderby.stream.error.method=java.io.Writer.nullWriter"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -38,6 +45,11 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
@@ -52,3 +64,15 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the usual, the awkward and the empty tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def odd_inputs(spark, odd_dir, tmp_path) -> Inputs:
+    """The awkward tables, with a run folder of the test's own."""
+    return Inputs(spark, odd_dir, str(tmp_path / "run"))
+
+
+@pytest.fixture
+def connection(odd_inputs) -> Connection:
+    """A pre-authorised caller's connection to a warehouse that holds the awkward ledger."""
+    return odd_inputs.connect(TRUSTED, "stock_moves")

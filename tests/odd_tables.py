@@ -77,6 +77,16 @@ QUERIES = [
     "",
     None,
 ]
+PREDICATES = [
+    None,
+    [],
+    [None],
+    ["site_no >= 0 AND site_no < 130", "a < 1"],
+    ["site_no >= 0 AND site_no <= 100", "site_no >= 100 AND site_no < 400"],
+    ["site_no IS NULL", " SITE_NO>-5 and site_no<=400 ", "site_no is null"],
+    [f"site_no >= {low} AND site_no < {high}" for low, high in ((0, 310), (99, 100), (129, 401))],
+    ["site_no >= 310 AND site_no < 100", "site_no >= 129 AND site_no <= 129"],
+]
 LINES = [
     ["1", " 12 ", "000000001", "1234567890", "-1", "١", "site_no", "Site_no", ""],
     ["A", " b c ", "\t", "", "A", "A"],
@@ -88,13 +98,18 @@ LINES = [
 
 def write_tables(folder: Path, tables: dict[str, Rows]) -> str:
     """Write every table under its declared layout; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, layout in LAYOUTS.items():
-        schema = to_arrow_schema(StructType.fromDDL(layout))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in LAYOUTS:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_rows(file: Path, name: str, rows: Rows) -> None:
+    """Write one file under the declared layout of table ``name``."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(LAYOUTS[name]))
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
+
+
 def odd_tables(seed: int = 0) -> dict[str, Rows]:
     """All tables. Ids that the jobs may take for unique are so, apart from whole copies."""
     random = Random(seed)
@@ -124,7 +139,8 @@ def _moments(*starts: datetime) -> list[datetime]:
 
 def _directory(random: Random) -> dict[str, Rows]:
     entries = [
-        {"entry_id": key, "entry_type": "group", "display_name": name} for key, name in GROUPS.items()
+        {"entry_id": key, "entry_type": "group", "display_name": name}
+        for key, name in GROUPS.items()
     ]
     applications = ["app_sp_core", "app_sp_core", "app_sp_admin", "app_sp_", "app_sp__diseño_"]
     entries += [
@@ -141,14 +157,15 @@ def _directory(random: Random) -> dict[str, Rows]:
         (ADMIN_ID, "u2", "orgContact", PEOPLE[2]),
         (ADMIN_ID, "g03", "group", None),
         ("g01", "u3", "user", ANALYST.user_name),
-        *[(f"twin{size}", f"t{no}", "user", None) for size in (4, 5, 6, 8, 10) for no in range(size)],
+        *[(f"twin{n}", f"t{no}", "user", None) for n in (4, 5, 6, 8, 10) for no in range(n)],
         *[("twin5b", f"t{no}", "user", None) for no in range(5)],
     ]
     members += [dict(zip(("group_id", "member_id", "member_type", "mail"), row)) for row in fixed]
 
     def body() -> str | None:
         kinds = ["#directory.user", "#a.b.user", "user", "#directory.group", "dot.", None]
-        items = _draw(random, random.randrange(4), id=[*ids, None], mail=MAILS, **{"@odata.type": kinds})
+        pools = {"id": [*ids, None], "mail": MAILS, "@odata.type": kinds}
+        items = _draw(random, random.randrange(4), **pools)
         page = {"value": items + random.choice([[], [], [{}], [None, 7]])}
         page |= random.choice([{}, {"@odata.nextLink": None}, {"@odata.nextLink": "more"}])
         text = json.dumps(page, indent=random.choice([None, 2]))
@@ -195,7 +212,10 @@ def _catalog(random: Random) -> dict[str, Rows]:
             {"principal_id": no, "principal_name": name, "type_desc": "SQL_USER"}
             for no, name in enumerate(PRINCIPALS, 1)
         ],
-        "db_schemas": [{"schema_id": no, "schema_name": name} for no, name in enumerate(SCHEMAS, 1)],
+        "db_schemas": [
+            {"schema_id": no, "schema_name": name, "owner_id": no if no % 2 == 0 else None}
+            for no, name in enumerate(SCHEMAS, 1)
+        ],
         "db_objects": [
             {"object_id": no, "schema_id": schema_id, "object_name": name}
             | {"type_desc": "VIEW", "created_at": datetime(2020, 1, 1)}
@@ -220,11 +240,11 @@ def _log(random: Random) -> dict[str, Rows]:
         context_json=CONTEXTS,
     )
     starts = [date(2024, 1, 1) + timedelta(days=random.randrange(40)) for _ in range(40)]
-    bounds = [*[day and day.isoformat() for day in DAYS], None, None, None, "2024-02-30", "2024-1-1", ""]
+    bounds = [day and day.isoformat() for day in DAYS]
+    bounds += [None, None, None, "2024-02-30", "2024-1-1", ""]
     exports = _draw(
         random,
         60,
-        target_path=["out/a", None],
         target_env=["UAT", "UAT", None, None, "PRO", "uat"],
         date_var=["booked_at", "booked_at", "load_day", None],
         date_ini=bounds,
@@ -237,6 +257,8 @@ def _log(random: Random) -> dict[str, Rows]:
         | {"date_end": str(start + timedelta(days=random.randrange(-1, 9)))}
         for start in starts
     ]
+    paths = ["out/a", "/out/./a/", "", None]
+    exports = [export | {"target_path": random.choice(paths)} for export in exports]
     mounts = _draw(
         random,
         30,
@@ -256,7 +278,7 @@ def _log(random: Random) -> dict[str, Rows]:
         schema_name=[*SCHEMAS[:5], "core", "cor", "a_", "%", "", None],
         table_name=[*TABLES, "", None],
         query_text=QUERIES + [None] * 4,
-        predicates=[None, None, [], ["a < 1"], [None]],
+        predicates=[None, *PREDICATES],
         lower_bound=[None, 1, 5],
         upper_bound=[None, 1, 5],
         num_partitions=[None, 0, -1, 4],
@@ -267,9 +289,13 @@ def _log(random: Random) -> dict[str, Rows]:
         role_name=[None, "", "READER"],
         export_args=[*exports, None],
         mount_args=[*mounts, None],
-        duration_ms=[None, 0, -5, 10, 200, 3000],
+        duration_ms=[None, 0, -5, 10, 200, 3000, 600_000, 4_000_000],
         timed_out=[False, False, False, True, None],
     )
+    analyst = {"user_name": ANALYST.user_name, "group_name": "APP_CORE", "resource_group": "rg-uat"}
+    sessions[0] |= analyst
+    for call in calls[::8]:
+        call["session_id"] = sessions[0]["session_id"]
     delays = [timedelta(0), timedelta(minutes=10), timedelta(minutes=10, microseconds=1)]
     calls = [call | {"logged_at": call["called_at"] + random.choice(delays)} for call in calls]
     return {"access_sessions": sessions, "access_calls": _with_copies(random, calls)}
@@ -313,8 +339,12 @@ def _ledger(random: Random) -> dict[str, Rows]:
         return random.choice([*[whole] * 15, whole + ";", whole[:4], "", "  ", ";;;;", None])
 
     lines = _draw(random, 400, "line_no", file_path=["a/1.csv", "a/2.csv", "b/1.csv", "3.csv"])
+    lines = [row | {"landed_at": datetime(2024, 5, 1), "line_text": line()} for row in lines]
+    sent = [row for row in lines if row["file_path"] == "a/2.csv"]
+    lines += [row | {"file_path": "a/0.csv", "landed_at": datetime(2024, 5, 2)} for row in sent]
+    lines += [row | {"file_path": "a/3.csv"} for row in sent[1:]]
     return {
         "stock_moves": _with_copies(random, moves),
         "move_changes": _with_copies(random, changes),
-        "lake_lines": [row | {"landed_at": datetime(2024, 5, 1), "line_text": line()} for row in lines],
+        "lake_lines": lines,
     }

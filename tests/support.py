@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weirhouse.sources.tables import LAYOUTS, table_path
+from weirhouse.workspace import Folder
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
 
 
 def frame(spark: SparkSession, layout: str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -84,3 +91,38 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_below(folder: str | Path) -> dict[Path, int]:
+    """Every Parquet file below a folder, with the time at which it was last changed."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
+def run_despite_stops(
+    job: Callable[[], DataFrame], folder: str, stops: Iterable[str] = ("before", "after")
+) -> DataFrame:
+    """Run a job again and again until it finishes, stopping it at each table that it writes.
+
+    ``stops`` says, for the successive times that something is published in one
+    place below ``folder``, whether the job is stopped just ``before`` or ``after``.
+    """
+    publish, pending = Folder.publish_text, {}
+
+    def publish_or_stop(place: Folder, name: str, text: str) -> bool:
+        watched = place.path.startswith(folder)
+        stop = next(pending.setdefault(place.path, iter(stops)), None) if watched else None
+        published = stop != "before" and publish(place, name, text)
+        if stop:
+            raise Stopped(f"Stopped {stop} publishing {place.path}/{name}")
+        return published
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        while True:
+            try:
+                result = job()
+            except (Stopped, StreamingQueryException) as error:
+                if "Stopped" not in str(error):
+                    raise
+            else:
+                assert pending, "the job was never stopped"
+                return result

@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 import pytest
 
-from tests.support import assert_matches_sql
-
-MODULES = ("access", "activity", "exports", "grants", "loads", "reads", "streams")
-
-
-def stated_jobs() -> list:
-    """Each job with the constant of the same name in the SQL module beside it."""
-    cases = []
-    for module in MODULES:
-        jobs = vars(import_module(f"weirhouse.plans.{module}"))
-        statements = vars(import_module(f"weirhouse.plans.{module}_sql"))
-        cases += [
-            pytest.param(job, statements[name.upper()], id=name)
-            for name, job in jobs.items()
-            if getattr(job, "__module__", None) == f"weirhouse.plans.{module}"
-            and name.upper() in statements
-        ]
-    return cases
-
-
-@pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+from tests.support import assert_matches_sql, database
+from weirhouse.plans import (
+    access_sql,
+    activity_sql,
+    exports_sql,
+    grants_sql,
+    loads_sql,
+    reads_sql,
+    streams_sql,
+)
+from weirhouse.plans.registry import all_jobs
+
+JOBS = all_jobs()
+MODULES = (access_sql, activity_sql, exports_sql, grants_sql, loads_sql, reads_sql, streams_sql)
+STATEMENTS = {
+    name.lower(): statement
+    for module in MODULES
+    for name, statement in vars(module).items()
+    if name.lower() in JOBS
+}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+def test_the_awkward_tables_give_every_job_rows_to_compare(odd_dir):
+    tables = database(odd_dir)
+    assert [name for name, sql in STATEMENTS.items() if not tables.sql(sql).fetchall()] == []
+
+
+def test_only_estimates_models_and_generated_names_go_without_sql():
+    assert JOBS.keys() - STATEMENTS.keys() == {
+        "approx_schema_users",
+        "balanced_read_bounds",
+        "call_duration_percentiles",
+        "call_timeout_model",
+        "mount_requests",
+        "role_mining",
+        "unusual_sessions",
+        "write_duration_model",
+    }

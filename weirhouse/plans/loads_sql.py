@@ -1,7 +1,7 @@
 """The results of the jobs that load, merge, copy and measure tables, in DuckDB SQL."""
 
 JUDGED_LINES = r"""
-SELECT file_path, line_no, f,
+SELECT file_path, line_no, line_text, f,
        CASE WHEN coalesce(trim(line_text, ' '), '') = '' THEN 'blank'
             WHEN f[1] = 'site_no' THEN 'header'
             WHEN len(f) != 5 THEN 'bad_width'
@@ -22,6 +22,10 @@ SELECT file_path, line_no, status, good[1]::INT AS site_no, good[2] AS sku,
 FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS good FROM ({JUDGED_LINES}))
 """
 
+REJECTED_LINES = f"""
+SELECT file_path, line_no, line_text, status FROM ({JUDGED_LINES}) WHERE status LIKE 'bad%'
+"""
+
 RESENT_COUNT_FILES = """
 SELECT file_path, landed_at, len(content) AS line_count,
        first_value(file_path) OVER same AS original_path,
@@ -35,6 +39,11 @@ QUALIFY file_path != original_path
 
 CURRENT_VALUES = "SELECT DISTINCT move_id, sku, move_date, quantity, amount FROM stock_moves"
 
+UNUSABLE_CHANGES = """
+SELECT DISTINCT *, if(move_id IS NULL, 'no_move', 'unknown_kind') AS problem FROM move_changes
+WHERE move_id IS NULL OR change_kind IS NULL OR change_kind NOT IN ('I', 'U', 'D')
+"""
+
 DECIDING_CHANGES = """
 SELECT * FROM move_changes
 WHERE move_id IS NOT NULL AND change_kind IN ('I', 'U', 'D')

@@ -33,6 +33,7 @@ from weirhouse.functions.text import quoted
 
 ColumnTypes = Sequence[str] | Mapping[str, str]
 _LIMITED = (VarcharType, CharType)
+_LIMIT_NOTE = "__CHAR_VARCHAR_TYPE_STRING"
 _MISFIT = "A value does not fit column"
 
 
@@ -67,6 +68,18 @@ def without_limits(definition: StructType) -> StructType:
     return StructType([StructField(field.name, _unlimited(field.dataType)) for field in definition])
 
 
+def with_limits(schema: StructType) -> StructType:
+    """The definition of a table that Spark has read, which notes text limits as metadata."""
+    limited = [field for field in schema if _LIMIT_NOTE in field.metadata]
+    return define(schema, {field.name: field.metadata[_LIMIT_NOTE] for field in limited})
+
+
+def declared_limits(definition: StructType) -> str:
+    """The limited text columns, as a list of SQL column definitions."""
+    limited = [field for field in definition if isinstance(field.dataType, _LIMITED)]
+    return ",".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in limited)
+
+
 def _unlimited(kind: DataType) -> DataType:
     return StringType() if isinstance(kind, _LIMITED) else kind
 

@@ -49,7 +49,7 @@ class Partitioning(NamedTuple):
         return cls(name, f"date({column})")
 
     @classmethod
-    def by_id_block(cls, column: str, block: int = 1 << 24, parts: int = 4096) -> Partitioning:
+    def by_id_block(cls, column: str, block: int = 1 << 18, parts: int = 4096) -> Partitioning:
         """Keeps neighbouring ids together, so that changes to recent rows touch few parts."""
         return cls("block", f"pmod({column} DIV {block}, {parts})")
 

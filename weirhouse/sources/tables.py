@@ -46,6 +46,8 @@ LAYOUTS = {
 }
 
 BATCH_BYTES = 64 << 30
+# Spark would skip a file dated a week before the newest, as one copied in late may be.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,5 +66,5 @@ def stream_table(
     """A table as a stream of its files, in batches of about ``batch_bytes``."""
     # A stream takes no single file, but it takes a pattern, which fits a file or a folder.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(LAYOUTS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.schema(LAYOUTS[name]).parquet(pattern)
