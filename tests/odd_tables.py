@@ -40,6 +40,9 @@ PEOPLE = [f"user{no}@corp.example" for no in range(14)]
 MAILS = [*PEOPLE, "User1@corp.example", "ñé@corp.example", "", None]
 PRINCIPALS = ["dbo", "APP_CORE", "APP_WEB_BI", "APP_ADMIN_NFT", "APP_ADMIN_PRO", "appspcore", "APP"]
 SCHEMAS = ["core", "core_hist", "Core", "a_b", "a%b", "é", "\U0001f4e6", "～", "unused"]
+# Only the ids of the catalog are sure to be unique.
+PRINCIPALS.append("APP_WEB_BI")
+SCHEMAS.append("core_hist")
 TABLES = ["stock_ledger", "moves", "Moves", "from"]
 DAYS = [date(2023, 3, 31), date(2023, 10, 1), date(2023, 12, 31), date(2024, 1, 1)]
 DAYS += [date(2024, 3, 1), date(2024, 3, 31), date(2024, 6, 30), date(2024, 7, 1)]
@@ -188,15 +191,15 @@ def _directory(random: Random) -> dict[str, Rows]:
 
 
 def _catalog(random: Random) -> dict[str, Rows]:
-    placed = [(schema_id, name) for schema_id in (1, 2, 3, 4, 99) for name in TABLES]
+    placed = [(schema_id, name) for schema_id in (1, 2, 3, 4, 99, 10) for name in TABLES]
     permissions = _draw(
         random,
         400,
         perm_class=[0, 1, 3, 3, 3, 3, 4],
         class_desc=["SCHEMA"] * 5 + ["OBJECT_OR_COLUMN"],
-        major_id=[*range(9), 99],
+        major_id=[*range(9), 10, 99],
         column_no=[0, 0, 2],
-        grantee_principal_id=[*range(1, 8), 99],
+        grantee_principal_id=[*range(1, 9), 99],
         grantor_principal_id=[*range(1, 8), 99],
         permission_name=["SELECT", "SELECT", "SELECT", "CONTROL", "select"],
         state_desc=["GRANT", "GRANT_WITH_GRANT_OPTION", "GRANT_WITH_GRANT_OPTION", "DENY"],
@@ -308,7 +311,7 @@ def _ledger(random: Random) -> dict[str, Rows]:
         random,
         500,
         "move_id",
-        object_id=[*[1] * 12, *range(2, 22), *range(100, 130)],
+        object_id=[*[1] * 12, *range(2, 26), *range(100, 130)],
         site_no=[None, -5, 99, 100, 129, 130, 309, 310, 400],
         move_kind=["ISSUE", "ISSUE", "issue", "TRANSFER", "TRANSFER ", None],
         booked_at=_moments(*[datetime(*edge) for edge in edges]),

@@ -122,7 +122,7 @@ def test_proposed_roles_are_fewer_and_tighter_than_the_groups_in_use(spark, medi
     ((role_count, group_count, proposed, today, repeats),) = tables.sql(
         """SELECT count(DISTINCT role_name),
                   (SELECT count(DISTINCT group_name) FROM access_sessions),
-                  avg(schemas_proposed), avg(schemas_today), count(*) - count(DISTINCT user_name)
+                  avg(grants_proposed), avg(grants_today), count(*) - count(DISTINCT user_name)
            FROM steps WHERE action = 'add_member'"""
     ).fetchall()
     assert 1 < role_count < group_count / 2 and proposed < today and repeats == 0

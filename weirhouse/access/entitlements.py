@@ -44,7 +44,8 @@ def judge_reads(
     """Add the first ``entitlement`` that applies to each acting group and table.
 
     It is ``unknown_principal``, ``unknown_table``, ``owner`` (of the database or the
-    schema), ``denied``, ``granted``, ``some_columns`` or ``not_granted``.
+    schema), ``denied``, ``granted``, ``some_columns`` or ``not_granted``. A name that
+    several principals bear stands for the smallest id.
     """
     scope = ["principal_id", "perm_class", "major_id"]
     rights = (
@@ -53,7 +54,9 @@ def judge_reads(
         .groupBy(*scope)
         .agg(*[F.bool_or(F.expr(test)).alias(name) for name, test in _FINDINGS.items()])
     )
-    principals = catalog.principals.selectExpr("principal_name AS acting_group", "principal_id")
+    principals = catalog.principals.groupBy(F.col("principal_name").alias("acting_group")).agg(
+        F.min("principal_id").alias("principal_id")
+    )
     known = spread_join(queried, principals, "acting_group", "left")
     known = spread_join(known, catalog.tables(objects), "table_ref", "left")
     owns = (F.col("acting_group") == settings.database_owner) | F.expr("principal_id = owner_id")

@@ -126,16 +126,18 @@ class Catalog:
         A name appears once per entry. Entries are counted first, so the task that
         joins a list receives one row per schema, however many grantors there are.
         """
-        repeated = "repeat(',' || schema_name, int(grant_count))"
+        repeated = "repeat(',' || schema_name, int(count))"
         lists = (
-            self.schema_grants()
-            .groupBy("principal_name")
+            self.opening_entries()
+            .groupBy("principal_id", "schema_name")
+            .count()
+            .groupBy("principal_id")
             .agg(
                 F.expr(f"listagg({repeated}) WITHIN GROUP (ORDER BY schema_name) AS listed"),
-                F.sum("grant_count").alias("entries"),
+                F.sum("count").alias("entries"),
             )
         )
-        return self.principals.join(lists, "principal_name", "left").selectExpr(
+        return self.principals.join(lists, "principal_id", "left").selectExpr(
             "principal_name",
             "substr(listed, 2) AS schema_list",
             "coalesce(entries, 0) AS entry_count",
@@ -160,18 +162,17 @@ class Catalog:
             denials.where(F.col("perm_class") == kind).withColumnRenamed("major_id", key)
             for kind, key in ((SCHEMA, "schema_id"), (OBJECT, "object_id"))
         )
-        placed = spread_join(on_objects, objects, "object_id")
-        denied = (
-            union([on_schemas, placed])
-            .groupBy("principal_id", "schema_id")
+        denied = union([on_schemas, spread_join(on_objects, objects, "object_id")])
+        granted = self.opening_entries().drop("permission_name").distinct()
+        return (
+            spread_join(denied, granted, ["principal_id", "schema_id"])
+            .groupBy("principal_name", "schema_name")
             .agg(
                 F.expr("bool_or(object_id IS NULL) AS schema_denied"),
-                F.count("object_id").alias("denied_objects"),
+                F.count_distinct("object_id").alias("denied_objects"),
                 F.min("object_name").alias("first_object"),
             )
         )
-        granted = self.opening_entries().drop("permission_name").distinct()
-        return granted.join(denied, ["principal_id", "schema_id"]).drop("principal_id", "schema_id")
 
     def grant_chains(self, settings: Settings) -> DataFrame:
         """Per schema permission held: the shortest chain of grants from the database owner.

@@ -110,7 +110,7 @@ def export_sizes(validated: DataFrame, rows: DataFrame, date_columns: Sequence[s
     sized = span_totals(windows, dated, axis, totals).selectExpr(
         "call_id", "status", "rows AS row_count", "IF(amounts > 0, total, NULL) AS amount_total"
     )
-    return union([sized, requests.where("status != 'ok'").select("call_id", "status")])
+    return union([sized, requests.where("status != 'ok'").select("call_id", "status").distinct()])
 
 
 def contested_locations(decided: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.activity.calls import WRITES, distinct_calls
 from weirhouse.functions.text import mentioned_tables
-from weirhouse.operators.frames import one_row
+from weirhouse.operators.frames import constant_rows
 from weirhouse.operators.graph import components, hops_from
 from weirhouse.operators.ordered import with_preceding
 
@@ -51,7 +51,7 @@ def feeds(calls: DataFrame) -> DataFrame:
 
 def fed_from(edges: DataFrame, table: str) -> DataFrame:
     """Every table that ``table`` feeds, with the fewest ``hops`` and the table before it."""
-    start = one_row(edges.sparkSession).select(F.lit(table.lower()).alias("node"))
+    start = constant_rows(edges.sparkSession, "node string", [(table.lower(),)])
     reached = hops_from(start, edges).where("hops > 0")
     return reached.selectExpr("node AS table_ref", "hops", "previous AS fed_by")
 

@@ -67,20 +67,19 @@ class RoleProposal:
         return steps.select("role_name", "action", "user_name", "schema_name", "session_count")
 
     def summary(self, usage: DataFrame, grants: DataFrame) -> DataFrame:
-        """Per role: its size, the groups its members work in, and their mean access now and after.
+        """Per role: its size, the groups its members work in, and their mean grants now and after.
 
-        Access today is what ``grants`` gives to the groups in which a member works.
+        A member's grants today are those of all the groups in which they work.
         """
+        breadth = grants.groupBy("group_name").agg(F.count("*").alias("held"))
         groups = usage.select("user_name", "group_name").distinct()
-        reach = spread_join(groups, grants, "group_name")
-        open_schemas = reach.select("user_name", "schema_name").distinct()
         today = (
-            spread_join(union([groups, open_schemas]), self.members, "user_name")
+            spread_join(spread_join(groups, breadth, "group_name"), self.members, "user_name")
             .groupBy("role_name")
             .agg(
                 F.count_distinct("user_name").alias("member_count"),
                 F.count_distinct("group_name").alias("groups_today"),
-                F.count("schema_name").alias("open"),
+                F.sum("held").alias("held"),
             )
         )
         proposed = self.needs.groupBy("role_name").agg(
@@ -91,8 +90,8 @@ class RoleProposal:
             "role_name",
             "member_count",
             "groups_today",
-            "open / member_count AS schemas_today",
-            "shared + personal / member_count AS schemas_proposed",
+            "held / member_count AS grants_today",
+            "shared + personal / member_count AS grants_proposed",
         )
 
 

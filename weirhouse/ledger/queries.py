@@ -71,10 +71,11 @@ BALANCE_ORDER = ("booked_at", "move_id")
 _CUTS = "from_json(?, 'array<struct<object_id bigint, booked_at timestamp_ntz, move_id bigint>>')"
 RUNNING_BALANCE = f"""
 WITH moves AS (
-  SELECT *, aggregate(array{tuple(SEARCH_STRIDES)}, 0, (passed, stride) -> IF(
+  SELECT *, IF(is_cut, aggregate(array{tuple(SEARCH_STRIDES)}, 0, (passed, stride) -> IF(
               get({_CUTS}, passed + stride - 1) <= struct(object_id, booked_at, move_id),
-              passed + stride, passed)) AS range_no
-  FROM (SELECT DISTINCT move_id, object_id, booked_at, coalesce(amount, 0) AS amount
+              passed + stride, passed)), 0) AS range_no
+  FROM (SELECT DISTINCT move_id, object_id, booked_at, coalesce(amount, 0) AS amount,
+               array_contains(array_distinct({_CUTS}.object_id), object_id) AS is_cut
         FROM stock_moves)
 ), inside AS (
   SELECT *, row_number() OVER stretch AS position, lead(move_id) OVER stretch IS NULL AS is_last,
@@ -89,7 +90,7 @@ WITH moves AS (
          lag(move_id) OVER ledger AS closing_id, lag(amount) OVER ledger AS closing_amount,
          coalesce(lag(one_back) OVER ledger, lag(amount, 2) OVER ledger) AS amount_before_closing
   FROM inside
-  WHERE is_last AND array_contains(array_distinct({_CUTS}.object_id), object_id)
+  WHERE is_last AND is_cut
   WINDOW ledger AS (PARTITION BY object_id ORDER BY range_no)
 )
 SELECT /*+ BROADCAST(carried) */

@@ -8,6 +8,7 @@ before it add up to. Any cuts give the same results; the sample only decides the
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,7 +97,7 @@ def with_preceding(
 
     ranged = _in_ranges(rows, keys, order, cuts)
     summaries = (
-        ranged.where("_is_cut")
+        ranged.where("_position IS NOT NULL")
         .groupBy(*keys, "_range")
         .agg(
             *[F.sum(value).alias(name) for name, value in sums.items()],
@@ -114,7 +115,7 @@ def with_preceding(
 
     carry = F.col("_carry")
     return (
-        ranged.drop("_is_cut")
+        ranged.drop("_position")
         .withColumns(running(values, [*keys, "_range"], order))
         .select("*", piece)
         # There are at most two carries per cut, so the broadcast does not grow with the data.
@@ -129,17 +130,18 @@ def with_preceding(
 
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: str) -> DataFrame:
-    """Add ``_range``, the number of cuts up to the row, and whether its key ``_is_cut``."""
-    points = F.sort_array(F.from_json(F.lit(cuts), ArrayType(rows.select(*keys, *order).schema)))
-    position = F.struct(*keys, *order)
+    """Add a row's ``_position`` if its key is cut, and as ``_range`` how many cuts it passes."""
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(points, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
+    def parsed(*columns: str) -> Column:
+        return F.from_json(F.lit(cuts), ArrayType(rows.select(*columns).schema))
 
-    def has_same_key(point: Column) -> Column:
-        return F.struct(*[point[key].alias(key) for key in keys]) == F.struct(*keys)
+    is_cut = F.array_contains(F.array_distinct(parsed(*keys)), F.struct(*keys))
+    position = F.when(is_cut, F.struct(*keys, *order))
+    ranged = rows.withColumns({"_position": position, "_range": F.lit(0)})
 
-    ranged = rows.withColumn("_range", F.aggregate(F.lit(SEARCH_STRIDES), F.lit(0), advance))
-    neighbours = F.slice(points, F.greatest("_range", F.lit(1)), 2)
-    return ranged.withColumn("_is_cut", F.exists(neighbours, has_same_key))
+    # A binary search with one projection per step, which stays in generated code.
+    points, passed = F.sort_array(parsed(*keys, *order)), F.col("_range")
+    for stride in SEARCH_STRIDES[-len(json.loads(cuts)).bit_length() :]:
+        reached = F.get(points, passed + stride - 1) <= F.col("_position")
+        ranged = ranged.withColumn("_range", passed + F.when(reached, stride).otherwise(0))
+    return ranged

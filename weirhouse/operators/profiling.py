@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
 from weirhouse.functions.text import quoted
-from weirhouse.operators.frames import one_row
+from weirhouse.operators.frames import constant_rows
+
+# One task merges the sketches of all others, so their number must not grow with the table.
+_MAX_SKETCHES = 4096
 
 
 def column_totals(rows: DataFrame) -> DataFrame:
@@ -37,11 +40,8 @@ def column_totals(rows: DataFrame) -> DataFrame:
             F.expr("count_if(NOT missing) AS distinct_count"),
         )
     )
-    columns = (
-        one_row(rows.sparkSession)
-        .select(F.posexplode(F.lit(rows.columns)))
-        .selectExpr("col AS column_name", "pos + 1 AS column_no")
-    )
+    positions = [(name, position) for position, name in enumerate(rows.columns, 1)]
+    columns = constant_rows(rows.sparkSession, "column_name string, column_no int", positions)
     totals = ["row_count", "null_count", "distinct_count"]
     return columns.join(counts, "column_no", "left").select(*columns.columns, *totals).fillna(0)
 
@@ -94,5 +94,6 @@ def balanced_cuts(rows: DataFrame, column: str, slices: int, accuracy: int = 10_
     if slices < 2:
         raise ValueError("At least two slices are needed for a cut")
     shares = [cut / slices for cut in range(1, slices)]
-    cuts = rows.agg(F.percentile_approx(quoted(column), shares, accuracy).alias("cuts"))
+    quantiles = F.percentile_approx(quoted(column), shares, accuracy).alias("cuts")
+    cuts = rows.coalesce(_MAX_SKETCHES).agg(quantiles)
     return cuts.select(F.posexplode("cuts")).selectExpr("pos + 1 AS cut_no", "col AS cut_at")

@@ -87,7 +87,8 @@ SELECT acting_group, table_ref, call_count, last_read_at,
             WHEN bool_or(state_desc LIKE 'GRANT%') THEN 'some_columns'
             ELSE 'not_granted' END AS entitlement
 FROM queried
-LEFT JOIN db_principals ON principal_name = acting_group
+LEFT JOIN (SELECT principal_name, min(principal_id) AS principal_id FROM db_principals GROUP BY 1)
+  ON principal_name = acting_group
 LEFT JOIN ({REFERENCED_TABLES}) USING (table_ref)
 LEFT JOIN db_permissions
   ON grantee_principal_id = principal_id AND permission_name IN ('SELECT', 'CONTROL')

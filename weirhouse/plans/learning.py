@@ -78,7 +78,7 @@ def role_mining(spark: SparkSession, data_dir: str, *, min_share: float = 0.5) -
     """Propose fewer, tighter groups from real use: their members, grants and exceptions.
 
     Returns one row per step of setting the roles up, each with its role's size and its
-    members' mean number of schemas today and afterwards. Nobody loses a schema they use.
+    members' mean number of grants today and afterwards. Nobody loses a schema they use.
     """
     inputs = Inputs(spark, data_dir)
     granted = inputs.catalog.schema_grants()
