@@ -271,6 +271,7 @@ def _log(random: Random) -> dict[str, Rows]:
         mount_path=["/mnt/APP/a", "/mnt/APP/a", "/mnt/app/a", "", None],
     )
     kinds = ["direct_read", "bulk_read", "cloud_read", "direct_write", "bulk_write", "cloud_write"]
+    appending = ["APPEND", *["append"] * 6]
     calls = _draw(
         random,
         1500,
@@ -285,7 +286,7 @@ def _log(random: Random) -> dict[str, Rows]:
         lower_bound=[None, 1, 5],
         upper_bound=[None, 1, 5],
         num_partitions=[None, 0, -1, 4],
-        save_mode=[None, "overwrite", "Overwrite", "APPEND", *["append"] * 6, "ignore", "error", " x"],
+        save_mode=[None, "overwrite", "Overwrite", *appending, "ignore", "error", " x"],
         column_names=[None, [], ["año", "unit cost"], ["año", "unit cost"], ["a"], ["a", None]],
         column_types=[None, [], ["INT"], ["varchar(2)", "DECIMAL(9, 2)"], ["INT", "INT", None]],
         input_rows=[0, 1, 20, 300, 4000, 10**12, None],

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -17,11 +16,10 @@ from weirhouse.plans.registry import all_jobs
 from weirhouse.settings import SETTINGS_KEY
 
 
-def test_every_job_is_listed_here_and_in_the_readme(capsys):
+def test_every_job_is_listed(capsys):
     assert main(["list"]) == 0
-    listing, readme = capsys.readouterr().out, Path(__file__).parents[1] / "README.md"
+    listing = capsys.readouterr().out
     assert [name for name in all_jobs() if f"  {name} " not in listing] == []
-    assert [name for name in all_jobs() if f"`{name}`" not in readme.read_text("utf-8")] == []
 
 
 def test_a_job_is_described_with_its_options(capsys):

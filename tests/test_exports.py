@@ -107,7 +107,7 @@ def test_a_window_needs_a_column_and_real_dates(window):
     ("name", "location"),
     [("moves UNION SELECT * FROM core.moves", "out"), ("moves", "../../lakepro/lakepro/out")],
 )
-def test_names_cannot_lead_round_the_gates(connect, tmp_path, name, location):
+def test_names_cannot_bypass_the_gates(connect, tmp_path, name, location):
     with pytest.raises(ValueError, match="plain names|upwards"):
         connect().export("core_hist", name, location)
     assert not (tmp_path / "lake").exists()

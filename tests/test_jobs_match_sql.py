@@ -13,11 +13,13 @@ from weirhouse.plans import (
     loads_sql,
     reads_sql,
     streams_sql,
+    writes_sql,
 )
 from weirhouse.plans.registry import all_jobs
 
 JOBS = all_jobs()
-MODULES = (access_sql, activity_sql, exports_sql, grants_sql, loads_sql, reads_sql, streams_sql)
+MODULES = [access_sql, activity_sql, exports_sql, grants_sql]
+MODULES += [loads_sql, reads_sql, streams_sql, writes_sql]
 STATEMENTS = {
     name.lower(): statement
     for module in MODULES

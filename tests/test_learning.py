@@ -8,14 +8,13 @@ from math import isfinite
 from random import Random
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import database, frame, table
-from weirhouse import Settings, StoredTable
-from weirhouse.learning import anomalies, call_models, roles
+from tests.support import bag, database, frame, table
+from weirhouse import StoredTable
+from weirhouse.learning import anomalies, roles
 from weirhouse.plans import activity_sql, grants_sql, learning
-from weirhouse.plans.inputs import LAST_QUARTER, Inputs
+from weirhouse.plans.inputs import LAST_QUARTER
 
 CALLS = activity_sql.CALLS
 
@@ -37,6 +36,8 @@ def test_durations_beat_the_median_of_each_path(spark, medium_dir, tmp_path):
     (report,) = StoredTable(spark, str(tmp_path / "duration_models")).read().collect()
     assert report.model_error == pytest.approx(error)
     assert report.baseline_error == pytest.approx(baseline, rel=0.01)
+    again = learning.write_duration_model(spark, medium_dir, saved_model=report.model_path)
+    assert bag(again) == bag(predicted)
 
 
 def test_timeouts_are_ranked_and_the_saved_model_scores_alike(spark, large_dir, tmp_path):
@@ -53,11 +54,8 @@ def test_timeouts_are_ranked_and_the_saved_model_scores_alike(spark, large_dir,
 
     (report,) = StoredTable(spark, str(tmp_path / "timeout_models")).read().collect()
     assert report.auc == pytest.approx(auc, abs=0.005)
-    inputs, risks = Inputs(spark, large_dir), dict(predicted.select("call_id", "risk").take(20))
-    calls = inputs["access_calls"].where(f"call_id IN {tuple(risks)}")
-    features = call_models.call_features(calls, inputs["access_sessions"], Settings())
-    again = call_models.predict_timeouts(PipelineModel.load(report.model_path), features)
-    assert dict(again.select("call_id", "risk").collect()) == pytest.approx(risks)
+    again = learning.call_timeout_model(spark, large_dir, saved_model=report.model_path)
+    assert bag(again) == bag(predicted)
 
 
 @pytest.mark.parametrize(

@@ -17,9 +17,9 @@ from weirhouse.settings import Settings
 DIRECT, NESTED, ADMIN = 1, 2, 3
 
 
-def route_name(route: str) -> Column:
-    """``direct``, ``nested`` or ``admin`` for a SQL expression that gives a route's number."""
-    return F.expr(f"elt({route}, 'direct', 'nested', 'admin')")
+def route_name(route: Column) -> Column:
+    """``direct``, ``nested`` or ``admin`` for a route's number."""
+    return F.elt(route, F.lit("direct"), F.lit("nested"), F.lit("admin"))
 
 
 def by_route(admitted: dict[int, DataFrame]) -> DataFrame:
@@ -102,52 +102,47 @@ class Directory:
         return (
             self.admissions(settings)
             .groupBy("group_id", "mail")
-            .agg(route_name("min(route)").alias("via"))
+            .agg(route_name(F.min("route")).alias("via"))
         )
 
 
 def admission_changes(before: Directory, members_after: DataFrame, settings: Settings) -> DataFrame:
     """Who ``gained`` or ``lost`` admission to which group. A mere change of route is none.
 
-    Both states are followed at once. Each membership has a bit per state in which
-    it holds, and a route holds in the states that all its steps share.
+    Both states are followed at once. Each membership is marked with whether it holds
+    ``before`` and ``after``, and a route holds when all its steps do.
     """
-    earlier, later, both = 1, 2, 3
+    was, stays = F.col("before"), F.col("after")
     members = union(
-        rows.withColumn("states", F.lit(state))
-        for state, rows in ((earlier, before.members), (later, members_after))
+        rows.withColumns({"before": F.lit(not later), "after": F.lit(later)})
+        for later, rows in ((False, before.members), (True, members_after))
     )
 
     def held(rows: DataFrame, *keys: str | Column) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.bit_or("states").alias("states"))
+        marks = F.bool_or(was).alias("before"), F.bool_or(stays).alias("after")
+        return rows.groupBy(*keys).agg(*marks)
 
     groups = group_entries(before.entries).select("group_id")
     mailed = members.where("mail IS NOT NULL")
     users = held(mailed.where("member_type = 'user'"), F.col("group_id").alias("member_id"), "mail")
     admins = held(mailed.where(F.col("group_id") == settings.admin_group_id), "mail")
     children = held(members.where("member_type = 'group'"), "group_id", "member_id")
-    steps = by_route(
-        {
-            DIRECT: groups.selectExpr("group_id", "group_id AS member_id", f"{both} AS states"),
-            NESTED: spread_join(children, groups, "group_id"),
-        }
-    ).withColumnRenamed("states", "step")
-    changed_admins = admins.where(f"states != {both}").withColumn("route", F.lit(ADMIN))
-    routes = [
-        spread_join(steps, users, "member_id").withColumn("states", F.expr("states & step")),
-        repeat_for_each(groups, changed_admins),
-    ]
+
+    itself = groups.selectExpr("*", "group_id AS member_id", "true AS before", "true AS after")
+    steps = by_route({DIRECT: itself, NESTED: spread_join(children, groups, "group_id")})
+    steps = steps.withColumnsRenamed({"before": "step_before", "after": "step_after"})
+    as_users = spread_join(steps, users, "member_id").withColumns(
+        {"before": was & F.col("step_before"), "after": stays & F.col("step_after")}
+    )
+    as_admins = by_route({ADMIN: repeat_for_each(groups, admins.where(was != stays))})
+    direction = F.when(~F.bool_or(was), "gained").when(~F.bool_or(stays), "lost")
     changes = (
-        union(routes)
-        .where("states != 0")
+        union([as_users.where(was | stays), as_admins])
         .groupBy("group_id", "mail")
-        .agg(
-            F.expr(f"decode(bit_or(states), {earlier}, 'lost', {later}, 'gained') AS direction"),
-            route_name("min(route)").alias("via"),
-        )
+        .agg(direction.alias("direction"), route_name(F.min("route")).alias("via"))
         .where("direction IS NOT NULL")
     )
-    lasting_admins = admins.where(f"states = {both}")
+    lasting_admins = admins.where(was & stays)
     return spread_join(changes, lasting_admins, "mail", "left_anti").select(*changes.columns)
 
 

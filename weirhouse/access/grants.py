@@ -64,7 +64,7 @@ class Catalog:
     def tables(self, objects: DataFrame) -> DataFrame:
         """Each ``table_ref`` as queries name it, with its object, schema and the schema's owner.
 
-        A reference is a lower-cased ``schema.table``, and stands for the smallest id that fits.
+        That is a lower-cased ``schema.table``, and it stands for the smallest id that fits.
         """
         return (
             spread_join(objects, self.schemas, "schema_id")
@@ -87,13 +87,13 @@ class Catalog:
             PRINCIPAL: self.principals.select("principal_id"),
         }
         known = union(rows.toDF("id").withColumn("kind", F.lit(kind)) for kind, rows in ids.items())
-        references = self.permissions.selectExpr(
+        named = self.permissions.selectExpr(
             "*",
             f"""stack(3, 'grantee', {PRINCIPAL}, grantee_principal_id,
                          'grantor', {PRINCIPAL}, grantor_principal_id,
                          'subject', perm_class, major_id) AS (missing, kind, id)""",
         ).where(F.col("kind").isin(*ids))
-        return spread_join(references, known, ["kind", "id"], "left_anti").drop("kind", "id")
+        return spread_join(named, known, ["kind", "id"], "left_anti").drop("kind", "id")
 
     def opening_entries(self) -> DataFrame:
         """The entries that open a known schema to a known principal, with both ids and names."""

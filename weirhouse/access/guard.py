@@ -42,7 +42,6 @@ REFUSALS = ("no_group", "admin_in_uat", "not_member")
 AS_MEMBER = "reason IN ('direct', 'nested')"
 # Up to this many child groups, a user is simply looked for in each of them.
 MANY_CHILDREN = 32
-_ADMITS = f"member_type = 'user' OR route = {ADMIN}"
 
 
 def _reason(settings: Settings) -> Column:
@@ -53,7 +52,7 @@ def _reason(settings: Settings) -> Column:
         F.when(F.expr("group_found IS NOT TRUE"), "no_group")
         .when(F.col("pre_authorized"), "pre_authorized")
         .when(as_admin & in_test_environment(settings), "admin_in_uat")
-        .when(F.col("route").isNotNull(), route_name("route"))
+        .when(F.col("route").isNotNull(), route_name(F.col("route")))
         .when(service_user & F.col("job_type").isin(list(settings.service_job_types)), "job")
         .otherwise("not_member")
     )
@@ -87,16 +86,16 @@ def _standings(requests: DataFrame, directory: Directory, settings: Settings) ->
     them. Only for groups with very many children may the search start from the user.
     """
     places = staged(_admitting_groups(directory, settings), "admitting")
-    members = directory.members.select("group_id", "mail", "member_type")
+    members = directory.members.selectExpr("group_id", "mail", "member_type = 'user' AS is_user")
     sought = spread_join(requests, places.where("NOT one_of_many"), "group_name")
-    routes = [
-        sought.where(f"route = {DIRECT}").drop("route"),
-        spread_join(sought, members, ["group_id", "mail"]).where(_ADMITS),
-    ]
+    of_known_groups = sought.where(F.col("route") == DIRECT).drop("route")
+    found = spread_join(sought, members, ["group_id", "mail"])
+    routes = [of_known_groups, found.where(F.col("is_user") | (F.col("route") == ADMIN))]
     many = places.where("one_of_many").select("group_name", "group_id")
     if not many.isEmpty():
         many = staged(many, "children")
-        inside = spread_join(members, many.select("group_id").distinct(), "group_id", "left_semi")
+        child_ids = many.select("group_id").distinct()
+        inside = spread_join(directory.members, child_ids, "group_id", "left_semi")
         nested = linked_through(requests, many, staged(direct_users(inside), "users"))
         routes.append(nested.withColumn("route", F.lit(NESTED)))
     return (

@@ -70,16 +70,18 @@ def listed_members(parsed: DataFrame) -> DataFrame:
 
 def judge_listings(parsed: DataFrame) -> DataFrame:
     """One row per listing. It is ``complete`` if every page up to a last one is readable."""
+    readable = F.col("items").isNotNull() & (F.col("page_no") >= 1)
     pages = parsed.groupBy(*LISTING, "page_no").agg(
-        F.expr("bool_or(items IS NOT NULL) AND page_no >= 1 AS readable"),
-        F.expr("bool_or(items IS NOT NULL AND NOT has_next) AND page_no >= 1 AS is_last"),
+        F.bool_or(readable).alias("readable"),
+        F.bool_or(readable & ~F.col("has_next")).alias("is_last"),
     )
     ends = pages.groupBy(*LISTING).agg(F.expr("min(page_no) FILTER (WHERE is_last) AS last_page"))
+    needed = F.col("page_no") <= F.coalesce("last_page", "page_no")
     judged = (
         spread_join(pages, ends, LISTING)
         .groupBy(*LISTING, "last_page")
-        .agg(F.expr("count_if(readable AND (page_no > last_page) IS NOT TRUE) AS readable_pages"))
-        .selectExpr("*", "readable_pages <=> last_page AS complete")
+        .agg(F.count_if(F.col("readable") & needed).alias("readable_pages"))
+        .withColumn("complete", F.col("readable_pages").eqNullSafe(F.col("last_page")))
     )
     return staged(judged, "listings")
 

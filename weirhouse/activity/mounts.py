@@ -56,7 +56,7 @@ def resolve_mounts(calls: DataFrame, checked_sessions: DataFrame, settings: Sett
 def foreign_mounts(calls: DataFrame, checked_sessions: DataFrame, settings: Settings) -> DataFrame:
     """Who mounted the storage account of an environment other than their cluster's, and how often.
 
-    Exports have a gate for the target environment. Mounts have none, so they are a way round it.
+    Exports have a gate for the target environment. Mounts have none, so they can bypass it.
     """
     owners = {settings.storage_account(name): name for name in settings.environments.values()}
     places = {

@@ -82,7 +82,7 @@ WITH moves AS (
          sum(amount) OVER stretch AS subtotal, lag(move_id) OVER stretch AS previous_id,
          lag(amount) OVER stretch AS one_back, lag(amount, 2) OVER stretch AS two_back
   FROM moves
-  WINDOW stretch AS (PARTITION BY object_id, range_no ORDER BY booked_at, move_id)
+  WINDOW stretch AS (PARTITION BY is_cut, object_id, range_no ORDER BY booked_at, move_id)
 ), carried AS (
   SELECT object_id, range_no,
          (sum(position) OVER ledger) - position AS earlier_moves,

@@ -61,7 +61,7 @@ def _rarest_first(items: DataFrame) -> DataFrame:
         sums={"commoner": F.lit(1)},
         descending=True,
     )
-    return ranked.selectExpr("shape", "size", "item", "commoner + 1 AS remain")
+    return staged(ranked.selectExpr("shape", "size", "item", "commoner + 1 AS remain"), "ranked")
 
 
 def _candidates(ranked: DataFrame, least: Fraction) -> DataFrame:

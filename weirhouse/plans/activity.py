@@ -43,7 +43,7 @@ def mount_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_environment_mounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who mounted another environment's lake, which gets round the exports' last gate."""
+    """List who mounted another environment's lake, which bypasses the last gate of exports."""
     inputs = Inputs(spark, data_dir)
     return mounts.foreign_mounts(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
 

@@ -35,7 +35,8 @@ SELECT call_id,
             WHEN len(kinds) < len(names) THEN 'too_few_types'
             WHEN len(kinds) > len(names) THEN 'surplus_types' ELSE 'ok' END AS status,
        CASE WHEN status IN ('ok', 'surplus_types') THEN
-         array_to_string([upper(names[i]) || ' ' || kinds[i] FOR i IN range(1, len(names) + 1)], ',')
+         array_to_string([upper(names[i]) || ' ' || kinds[i]
+                          FOR i IN range(1, len(names) + 1)], ',')
        END AS type_spec
 FROM (SELECT *, coalesce(column_names, []) AS names, coalesce(column_types, []) AS kinds
       FROM ({CALLS}) WHERE call_kind = 'direct_write')

@@ -39,18 +39,23 @@ def write_duration_model(
     *,
     folder: str | None = None,
     cut_off: datetime = LAST_QUARTER,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Learn how long a write takes from its path and size, so that loads can be scheduled.
 
     Trains on the writes before ``cut_off`` and predicts those from it on. The model is
     saved, and listed in ``duration_models`` with its error and that of a baseline.
+    Given the path of a ``saved_model``, the job only predicts.
     """
     inputs = Inputs(spark, data_dir, folder)
     writes = _features(inputs, of_kind(inputs["access_calls"], *WRITES))
     training, recent = call_models.split_at(writes, cut_off)
-    model = call_models.fit_duration_model(training, inputs.settings)
-    predicted = call_models.predict_durations(model, recent)
-    _register(inputs, "duration", model, call_models.duration_errors(predicted, training))
+    if saved_model:
+        predicted = call_models.predict_durations(PipelineModel.load(saved_model), recent)
+    else:
+        model = call_models.fit_duration_model(training, inputs.settings)
+        predicted = call_models.predict_durations(model, recent)
+        _register(inputs, "duration", model, call_models.duration_errors(predicted, training))
     return predicted.select("call_id", "call_kind", "predicted_ms")
 
 
@@ -60,17 +65,22 @@ def call_timeout_model(
     *,
     folder: str | None = None,
     cut_off: datetime = LAST_QUARTER,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Learn which calls tend to time out, so that callers can be warned before they start.
 
     Trains on the calls before ``cut_off`` and gives the risk of those from it on. The
     model is saved, and listed in ``timeout_models`` with how well it ranks them.
+    Given the path of a ``saved_model``, the job only predicts.
     """
     inputs = Inputs(spark, data_dir, folder)
     training, recent = call_models.split_at(_features(inputs, inputs["access_calls"]), cut_off)
-    model = call_models.fit_timeout_model(training)
-    predicted = call_models.predict_timeouts(model, recent)
-    _register(inputs, "timeout", model, call_models.ranking_quality(predicted))
+    if saved_model:
+        predicted = call_models.predict_timeouts(PipelineModel.load(saved_model), recent)
+    else:
+        model = call_models.fit_timeout_model(training)
+        predicted = call_models.predict_timeouts(model, recent)
+        _register(inputs, "timeout", model, call_models.ranking_quality(predicted))
     return predicted.select("call_id", "call_kind", "risk")
 
 

@@ -5,10 +5,20 @@ from __future__ import annotations
 import inspect
 from types import ModuleType
 
-from weirhouse.plans import access, activity, exports, grants, learning, loads, reads, streams
+from weirhouse.plans import (
+    access,
+    activity,
+    exports,
+    grants,
+    learning,
+    loads,
+    reads,
+    streams,
+    writes,
+)
 from weirhouse.plans.inputs import Job
 
-AREAS = (access, grants, reads, exports, loads, activity, streams, learning)
+AREAS = (access, grants, reads, writes, exports, loads, activity, streams, learning)
 
 
 def jobs_of(area: ModuleType) -> dict[str, Job]:

@@ -48,7 +48,7 @@ class Lake:
     def mount(
         self, account: str, container: str, lake_path: str, mount_path: str | None = None
     ) -> str:
-        """Mount a folder, in place of whatever was at ``mount_path``, and return the mount point."""
+        """Mount a folder, in place of what was at ``mount_path``, and return the mount point."""
         self.address(account, container, lake_path)
         mount_path = self._new_mount_path() if mount_path is None else mount_path
         self._mounts[_segments(mount_path)] = (account, container, lake_path)

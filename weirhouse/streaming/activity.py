@@ -117,7 +117,8 @@ class StaleExports(StreamJob):
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         calls = of_kind(stream, "export", *WAREHOUSE_WRITES).dropna(subset=_TABLE)
-        return calls.selectExpr("call_id", "called_at", *_TABLE, "call_kind = 'export' AS is_export")
+        is_export = (F.col("call_kind") == "export").alias("is_export")
+        return calls.select("call_id", "called_at", *_TABLE, is_export)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         calls = self.calls.add(batch, batch_id)
