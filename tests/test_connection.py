@@ -12,7 +12,7 @@ from tests.support import bag, frame
 from weirhouse import AccessDenied, Caller, Connection, Stores, TableNotFound
 from weirhouse.plans import exports, reads
 from weirhouse.plans.inputs import TRUSTED
-from weirhouse.warehouses import Login
+from weirhouse.warehouses import Login, ParquetWarehouse
 
 STRANGER = Caller("stranger@corp.example", "APP_CORE", "rg-uat")
 OPERATIONS = {
@@ -35,7 +35,7 @@ OPERATIONS = {
 
 @pytest.fixture
 def stores() -> Mock:
-    return Mock(spec=["warehouse", "cloud", "lake"])
+    return Mock(spec=["warehouse", "cloud", "lake", "bulk"])
 
 
 @pytest.mark.parametrize("operation", OPERATIONS)
@@ -83,6 +83,14 @@ def test_the_environment_decides_the_login(spark, stores, resource_group, login,
     assert connection.storage()[1:] == (account, account)
 
 
+def test_staged_transfers_take_the_bulk_way_if_there_is_one(spark, stores, tmp_path):
+    stores.bulk.return_value = ParquetWarehouse(spark, str(tmp_path))
+    connection = Connection(spark, TRUSTED, stores)
+    connection.write_staged(frame(spark, "no int", [(1,)]), "t")
+    assert bag(connection.read_staged("SELECT * FROM t")) == bag([(1,)])
+    stores.warehouse.assert_not_called()
+
+
 def test_a_cloud_call_may_choose_its_role_database_and_compute(spark, stores):
     choices = {"role": "LOADER", "database": "RAW", "compute": "LARGE"}
     Connection(spark, TRUSTED, stores).cloud_write("marts", "t", None, **choices)

@@ -34,11 +34,13 @@ class Stores:
 
     ``warehouse`` and ``cloud`` open the first and the second warehouse for a login.
     They are the place to fetch its password, and are only called for admitted callers.
+    ``bulk`` opens the first warehouse for staged transfers, if it has a faster way for those.
     """
 
     warehouse: Callable[[Login], Warehouse] = field(repr=False)
     cloud: Callable[[Login], Warehouse] = field(repr=False)
     lake: Lake
+    bulk: Callable[[Login], Warehouse] | None = field(default=None, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> Stores:
@@ -98,10 +100,11 @@ class Connection:
         account = self.settings.storage_account(environment)
         return Storage(environment, account, account)
 
-    def warehouse(self) -> Warehouse:
+    def warehouse(self, *, bulk: bool = False) -> Warehouse:
         """The first warehouse, opened for this caller; also the way to run other statements."""
-        name = self.settings.login_name(self.caller)
-        return self._stores.warehouse(Login(name, self.acting_group, self.settings.database))
+        stores, name = self._stores, self.settings.login_name(self.caller)
+        open_warehouse = stores.bulk if bulk and stores.bulk else stores.warehouse
+        return open_warehouse(Login(name, self.acting_group, self.settings.database))
 
     def cloud(
         self,
@@ -137,14 +140,15 @@ class Connection:
         slice_count: int = 1,
         slice_column: str | None = None,
         echo: bool = False,
+        bulk: bool = False,
     ) -> DataFrame:
         """The result of a query on the first warehouse, with ``?`` bound to ``parameters``.
 
         The read is split by ``predicates``, or into ``slice_count`` ranges of the column
         ``split_on``. ``slice_column`` names a column for each row's slice number.
-        ``echo`` prints the query text, and nothing else.
+        ``echo`` prints the query text, and nothing else. ``bulk`` takes the stores' bulk way.
         """
-        warehouse = self.warehouse()
+        warehouse = self.warehouse(bulk=bulk)
         slices = choose_slices(predicates, split_on, lower_bound, upper_bound, slice_count)
         if echo:
             print(query)
@@ -156,7 +160,7 @@ class Connection:
 
         The warehouse is asked only once, however often the result is used.
         """
-        return staged(self.read(query, parameters, **split), "unload")
+        return staged(self.read(query, parameters, bulk=True, **split), "unload")
 
     def write(
         self,
@@ -176,7 +180,7 @@ class Connection:
 
         The warehouse is then busy for the load alone, and never waits for the computation.
         """
-        warehouse, mode = self.warehouse(), save_mode(mode)
+        warehouse, mode = self.warehouse(bulk=True), save_mode(mode)
         with Folder(self.spark, scratch_folder(self.spark)).new_child("bulk", keep=False) as folder:
             rows.write.parquet(folder)
             files = self.spark.read.schema(rows.schema).parquet(folder)

@@ -8,7 +8,7 @@ they asked for fill in, and behind those the habits of everyone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.activity.calls import distinct_calls, schema_uses
@@ -20,6 +20,8 @@ from weirhouse.workspace import staged
 # How many sessions of their own it takes for someone's habits to weigh as much as their peers'.
 PRIOR_SESSIONS = 3
 BAND_HOURS = 3
+# Even someone whose volume never varies may depart from it by about a tenth.
+_LEAST_VARIANCE = 0.01
 
 
 def rank_sessions(sessions: DataFrame, calls: DataFrame) -> DataFrame:
@@ -47,23 +49,21 @@ def rank_sessions(sessions: DataFrame, calls: DataFrame) -> DataFrame:
     )
     surprises = union([_habit_surprises(profiles, calls), _volume_surprises(profiles)])
 
-    aspects = ("hour", "schema", "volume")
-    strongest = [
-        F.expr(f"round(coalesce(max(surprise) FILTER (WHERE aspect = '{aspect}'), 0), 6)").alias(
-            f"{aspect}_surprise"
-        )
-        for aspect in aspects
-    ]
+    def strongest(aspect: str, what: Column) -> Column:
+        return F.max(F.when(F.col("aspect") == aspect, what))
+
+    by_aspect = {
+        f"{aspect}_surprise": F.round(F.coalesce(strongest(aspect, F.col("surprise")), F.lit(0)), 6)
+        for aspect in ("hour", "schema", "volume")
+    }
     scored = (
         surprises.groupBy("session_id")
         .agg(
-            F.expr("max(struct(surprise, aspect)).aspect AS main_reason"),
-            *strongest,
-            F.expr("(max(struct(surprise, value)) FILTER (WHERE aspect = 'schema')).value").alias(
-                "rarest_schema"
-            ),
+            F.max(F.struct("surprise", "aspect"))["aspect"].alias("main_reason"),
+            *[surprise.alias(name) for name, surprise in by_aspect.items()],
+            strongest("schema", F.struct("surprise", "value"))["value"].alias("rarest_schema"),
         )
-        .withColumn("score", F.expr(" + ".join(f"{aspect}_surprise" for aspect in aspects)))
+        .withColumn("score", sum(map(F.col, by_aspect)))
     )
     ranked = with_preceding(
         profiles.drop("person", "team").join(scored, "session_id"),
@@ -116,14 +116,19 @@ def _volume_surprises(profiles: DataFrame) -> DataFrame:
         F.sum("level").alias("total"),
         F.expr("sum(level * level) AS squares"),
     )
-    weight = f"(sessions - 1 + {PRIOR_SESSIONS})"
-    mean = f"(total - level + {PRIOR_SESSIONS} * usual) / {weight}"
-    usual_square = "(spread + usual * usual)"
-    mean_square = f"(squares - level * level + {PRIOR_SESSIONS} * {usual_square}) / {weight}"
-    variance = f"greatest({mean_square} - pow({mean}, 2), 0.01)"
-    return spread_join(spread_join(levels, own, ["person", "value"]), overall, "value").selectExpr(
+
+    def blended(others: Column, everyone: Column) -> Column:
+        """The mean over the user's other sessions and a few that are like everyone's."""
+        return (others + PRIOR_SESSIONS * everyone) / (F.col("sessions") - 1 + PRIOR_SESSIONS)
+
+    level, usual = F.col("level"), F.col("usual")
+    mean = blended(F.col("total") - level, usual)
+    mean_square = blended(F.col("squares") - level**2, F.col("spread") + usual**2)
+    variance = F.greatest(mean_square - mean**2, F.lit(_LEAST_VARIANCE))
+    excess = F.greatest(level - mean, F.lit(0))
+    return spread_join(spread_join(levels, own, ["person", "value"]), overall, "value").select(
         "session_id",
-        "'volume' AS aspect",
+        F.lit("volume").alias("aspect"),
         "value",
-        f"pow(greatest(level - {mean}, 0), 2) / (2 * {variance}) AS surprise",
+        (excess**2 / (2 * variance)).alias("surprise"),
     )

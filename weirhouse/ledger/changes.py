@@ -1,7 +1,7 @@
 """Applying inserts, updates and deletes to stored copies of the ledger.
 
-A change carries the move's full new values. Of the changes to one move only the
-latest counts, so repeats and the order of arrival make no difference.
+A change carries the move's full new values. Of a batch's changes to one move only
+the latest counts, so repeats and their order in the batch make no difference.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def merge_changes(table: StoredTable, changes: DataFrame, quarantine: StoredTabl
     """Merge a batch into ``table``, which is divided by ``move_id``, wholly or not at all.
 
     The batch is reduced and staged before the table is touched, and only the parts
-    that it falls in are rewritten. Merging it again changes nothing.
+    that it falls in are rewritten. Merging it again changes nothing. A batch wins over
+    what the table holds; for changes that overtake one another, use the stream.
     """
     deciding = staged(deciding_changes(changes), "changes")
     quarantine.append_missing(unusable_changes(changes), ["change_id"])
