@@ -87,10 +87,15 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the first version of it if it has since been adapted."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows).split("== Initial Plan ==")[0]
 
 
 def files_below(folder: str | Path) -> dict[Path, int]:

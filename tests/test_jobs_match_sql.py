@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql, database
+from tests.support import assert_matches_sql, database, plan_of
 from weirhouse.plans import (
     access_sql,
     activity_sql,
@@ -30,7 +32,9 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+    rows = JOBS[name](spark, data_dir)
+    assert_matches_sql(rows, STATEMENTS[name], data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
 
 
 def test_the_awkward_tables_give_every_job_rows_to_compare(odd_dir):

@@ -22,6 +22,11 @@ from weirhouse.sources.delimited import read_lines
 from weirhouse.sources.documents import SCHEMA_DOCUMENT, listed_objects, read_documents
 
 GENERATED_MOUNT_POINT = r"/mnt/APP/\d{14}[a-z]{20}/"
+BROKEN_DOCUMENTS = {
+    "cut_off": '{\n  "schema": "core",\n  "objects": [',
+    "run_together": '{"schema": "a", "objects": []}\n{"schema": "b", "objects": []}',
+    "wrong_shape": '{"schema": "a", "objects": 5}',
+}
 
 
 def test_without_a_root_the_lake_lies_on_the_configured_host(spark):
@@ -86,7 +91,7 @@ def test_a_file_holds_one_document_or_a_list(spark, tmp_path):
     many = [{"schema": "bare", "objects": []}, {"schema": "other", "objects": [], "extra": 1}]
     for name, content in {"one": one, "many": many}.items():
         text = json.dumps(content, indent=2, ensure_ascii=False)
-        (tmp_path / f"{name}.json").write_text(text, "utf-8")
+        (tmp_path / f"{name}.json").write_text(text, "utf-8-sig" if name == "one" else "utf-8")
     assert bag(listed_objects(read_documents(spark, str(tmp_path), SCHEMA_DOCUMENT))) == bag(
         [
             ("diseño", 'a"\n', "VIEW", 2),
@@ -98,9 +103,10 @@ def test_a_file_holds_one_document_or_a_list(spark, tmp_path):
     assert read_documents(spark, str(tmp_path), SCHEMA_DOCUMENT, "one").count() == 1
 
 
-@pytest.mark.parametrize("name", ["missing", "cut_off"])
+@pytest.mark.parametrize("name", ["missing", *BROKEN_DOCUMENTS])
 def test_a_document_that_cannot_be_read_is_named(spark, tmp_path, name):
-    (tmp_path / "cut_off.json").write_text('{\n  "schema": "core",\n  "objects": [')
+    for broken, text in BROKEN_DOCUMENTS.items():
+        (tmp_path / f"{broken}.json").write_text(text)
     with pytest.raises((PySparkException, Py4JJavaError), match=f"{name}.json"):
         read_documents(spark, str(tmp_path), SCHEMA_DOCUMENT, name).collect()
 

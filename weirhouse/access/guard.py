@@ -85,19 +85,21 @@ def _standings(requests: DataFrame, directory: Directory, settings: Settings) ->
     would multiply them. Each user is looked for in the few groups that would admit
     them. Only for groups with very many children may the search start from the user.
     """
-    places = staged(_admitting_groups(directory, settings), "admitting")
+    groups = managed_groups(directory.entries, settings).select("group_name", "group_id")
+    routes = [spread_join(requests, groups, "group_name")]
+
+    children = child_groups(directory.members)
+    crowded = children.groupBy("group_id").count().where(F.col("count") > MANY_CHILDREN)
+    if not crowded.isEmpty():
+        many = _named_children(children, groups.join(crowded, "group_id", "left_semi"))
+        routes.append(by_route({NESTED: _listed_in_any(requests, many, directory.members)}))
+        children = spread_join(children, crowded, "group_id", "left_anti")
+
+    admins = groups.withColumn("group_id", F.lit(settings.admin_group_id))
+    places = by_route({DIRECT: groups, NESTED: _named_children(children, groups), ADMIN: admins})
     members = directory.members.selectExpr("group_id", "mail", "member_type = 'user' AS is_user")
-    sought = spread_join(requests, places.where("NOT one_of_many"), "group_name")
-    of_known_groups = sought.where(F.col("route") == DIRECT).drop("route")
-    found = spread_join(sought, members, ["group_id", "mail"])
-    routes = [of_known_groups, found.where(F.col("is_user") | (F.col("route") == ADMIN))]
-    many = places.where("one_of_many").select("group_name", "group_id")
-    if not many.isEmpty():
-        many = staged(many, "children")
-        child_ids = many.select("group_id").distinct()
-        inside = spread_join(directory.members, child_ids, "group_id", "left_semi")
-        nested = linked_through(requests, many, staged(direct_users(inside), "users"))
-        routes.append(nested.withColumn("route", F.lit(NESTED)))
+    found = spread_join(spread_join(requests, places, "group_name"), members, ["group_id", "mail"])
+    routes.append(found.where(F.col("is_user") | (F.col("route") == ADMIN)))
     return (
         union(routes)
         .groupBy("group_name", "mail")
@@ -106,17 +108,17 @@ def _standings(requests: DataFrame, directory: Directory, settings: Settings) ->
     )
 
 
-def _admitting_groups(directory: Directory, settings: Settings) -> DataFrame:
-    """Per ``group_name``, each ``group_id`` whose members it admits, and by which ``route``."""
-    groups = managed_groups(directory.entries, settings)
-    children = child_groups(directory.members)
-    crowded = children.groupBy("group_id").count().where(F.col("count") > MANY_CHILDREN)
-    nested = spread_join(children, groups.join(crowded, "group_id", "left"), "group_id").selectExpr(
-        "group_name", "child_id AS group_id", "count IS NOT NULL AS one_of_many"
-    )
-    own = groups.selectExpr("group_name", "group_id", "false AS one_of_many")
-    admins = own.withColumn("group_id", F.lit(settings.admin_group_id))
-    return by_route({DIRECT: own, NESTED: nested, ADMIN: admins})
+def _named_children(children: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``group_id`` of each child under the ``group_name`` of its parent."""
+    named = spread_join(children, groups, "group_id")
+    return named.selectExpr("group_name", "child_id AS group_id")
+
+
+def _listed_in_any(requests: DataFrame, children: DataFrame, members: DataFrame) -> DataFrame:
+    """The requests whose user is in one of their group's very many ``children``."""
+    children = staged(children, "children")
+    inside = spread_join(members, children.select("group_id").distinct(), "group_id", "left_semi")
+    return linked_through(requests, children, staged(direct_users(inside), "users"))
 
 
 def check_caller(caller: Caller, directory: Directory, settings: Settings) -> str:

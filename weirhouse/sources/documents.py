@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.functions.json_text import STRICT_JSON
+from weirhouse.functions.json_text import STRICT_JSON, whole_document
 
 SCHEMA_DOCUMENT = "schema string, objects array<struct<name string, type string>>"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_documents(
@@ -16,14 +17,23 @@ def read_documents(
 ) -> DataFrame:
     """One row per document in ``folder``, or in its file ``<name>.json``.
 
-    A file holds one document or a list of them, over any number of lines. A
-    missing file fails here and a malformed one when it is read; both errors name it.
+    A file holds one document or a list of them, in UTF-8 over any number of lines.
+    One that is missing, malformed or not of the ``layout`` fails with an error that names it.
     """
-    reader = spark.read.schema(layout).options(**STRICT_JSON)
     path = folder if name is None else f"{folder}/{name}.json"
+    _require_single_values(spark.read.text(path, wholetext=True))
+    reader = spark.read.schema(layout).options(**STRICT_JSON)
     return reader.json(path, multiLine=True, mode="FAILFAST")
 
 
+def _require_single_values(files: DataFrame) -> None:
+    """Spark's JSON reader stops after a file's first value, and would silently lose the rest."""
+    content = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    parsed = whole_document(F.concat(F.lit('{"content":'), content, F.lit("}")), "content string")
+    complaint = F.concat("_metadata.file_path", F.lit(" does not hold exactly one JSON value"))
+    files.where(parsed.isNull()).select(F.raise_error(complaint)).first()
+
+
 def listed_objects(schema_documents: DataFrame) -> DataFrame:
     """One row per object that a schema document lists; an empty list gives one row of nulls."""
     return schema_documents.select(
