@@ -40,9 +40,9 @@ def stored(spark, tmp_path):
 
 def test_export_batch_and_its_manifest(survives, stored):
     rows = survives(exports.export_batch, exports_sql.EXPORT_BATCH)
-    manifest = stored("export_batch/manifest").read().select("call_id", "row_count")
+    manifest = stored("export_batch/first/manifest").read().select("call_id", "row_count")
     assert bag(manifest.where("row_count > 0")) == bag(rows.groupBy("call_id").count())
-    assert manifest.count() == stored("export_batch/plan").read().count()
+    assert manifest.count() == stored("export_batch/first/plan").read().count()
     assert not manifest.where("row_count = 0").isEmpty()
 
 
@@ -92,6 +92,8 @@ def test_a_copy_does_not_repeat_finished_tables(spark, odd_dir, tmp_path, surviv
     files = files_below(tmp_path)
     loads.warehouse_copy(spark, odd_dir, folder=str(tmp_path))
     assert files_below(tmp_path) == files
+    loads.warehouse_copy(spark, odd_dir, folder=str(tmp_path), run_name="second")
+    assert files_below(tmp_path).items() > files.items()
 
 
 def test_membership_refresh_and_a_late_old_listing(spark, odd_dir, tmp_path, survives, stored):

@@ -63,6 +63,11 @@ def test_a_truncating_overwrite_keeps_the_types_and_rounds_halves_away(warehouse
     assert bag(warehouse.read_table("items")) == bag(wanted)
 
 
+def test_fractions_are_rounded_into_whole_columns(spark, warehouse):
+    warehouse.write(frame(spark, "item double", [(2.5,), (-2.5,), (0.4,)]), "items", truncate=True)
+    assert bag(warehouse.read_table("items").select("item")) == bag([(3,), (-3,), (0,)])
+
+
 def test_an_append_matches_by_name_and_ignores_types(spark, warehouse):
     rows = frame(spark, "PRICE decimal(9,1), item int", [(Decimal("2.5"), 2)])
     warehouse.write(rows, "items", "APPEND", column_types=["INT", "INT"])

@@ -107,10 +107,16 @@ def export_whole_table(
     return control_totals(StoredTable(spark, receipt.location).read())
 
 
-def export_batch(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Carry out the latest allowed and valid export request of every table, in one run."""
+def export_batch(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, run_name: str = "first"
+) -> DataFrame:
+    """Carry out the latest allowed and valid export request of every table, in one run.
+
+    Returns the exported rows with their call. Under the same ``run_name``, a stopped run
+    goes on with the requests that it chose; under a new one, they are chosen afresh.
+    """
     inputs = Inputs(spark, data_dir, folder)
-    batch = ExportBatch(spark, f"{inputs.folder}/export_batch")
+    batch = ExportBatch(spark, f"{inputs.folder}/export_batch/{run_name}")
     requests = _decided(inputs, _validated(inputs, _requests(inputs)))
     batch.run(requests, inputs["stock_moves"], DATE_COLUMNS)
     return batch.rows.read().select(

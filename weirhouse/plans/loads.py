@@ -77,11 +77,15 @@ def warehouse_copy(
     caller: Caller = TRUSTED,
     tables: Sequence[str] = ("stock_moves", "move_changes", "db_objects"),
     schema: str = "LANDING",
+    run_name: str = "first",
 ) -> DataFrame:
-    """Copy tables to the second warehouse under upper-case names, with totals per column."""
+    """Copy tables to the second warehouse under upper-case names, with totals per column.
+
+    Under the same ``run_name``, finished tables are skipped; under a new one, all are copied.
+    """
     inputs = Inputs(spark, data_dir, folder)
     connection = inputs.connect(caller, *tables)
-    return connection.copy_to_cloud(tables, schema, f"{inputs.folder}/copied_to_{schema}")
+    return connection.copy_to_cloud(tables, schema, f"{inputs.folder}/copies/{schema}/{run_name}")
 
 
 def column_type_sizing(

@@ -1,8 +1,8 @@
 """Declared column types: parsing them, and making rows meet them without losing a value.
 
 A definition is a ``StructType`` that may hold ``VARCHAR(n)`` and ``CHAR(n)``.
-Lengths count UTF-8 bytes, as they do in the warehouse. Decimals are rounded to
-their scale, halves away from zero. Nothing is ever cut or padded.
+Lengths count UTF-8 bytes, as they do in the warehouse. Numbers are rounded to
+the column's scale, halves away from zero. Nothing is ever cut or padded.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     ArrayType,
     CharType,
     DataType,
+    FractionalType,
+    IntegralType,
     MapType,
     StringType,
     StructField,
@@ -134,7 +136,8 @@ def _conversions(
             continue
         raw = F.col(quoted(source.name))
         unchanged = source.dataType.simpleString() == kind.simpleString()
-        value = raw if unchanged else raw.try_cast(kind)
+        to_whole = isinstance(source.dataType, FractionalType) and isinstance(kind, IntegralType)
+        value = raw if unchanged else (F.round(raw) if to_whole else raw).try_cast(kind)
         if isinstance(field.dataType, _LIMITED):
             yield field, value, raw.isNull() | (F.octet_length(value) <= field.dataType.length)
         else:
