@@ -40,5 +40,13 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {name.lower() for rows in frames for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def _parsed(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

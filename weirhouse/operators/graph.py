@@ -90,8 +90,16 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``(node, first_node, node_count)`` of the sets that edges tie together in any direction."""
     nodes, numbered = _numbered(edges)
-    both_ways = numbered.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    return _named_sets(nodes.join(_leaders(both_ways, undirected=True), "id"))
+    return _named_sets(nodes.join(component_leaders(numbered), "id"))
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """``(id, leader)``: the smallest node of each node's component.
+
+    For stored edges between numbers that lie in no particular order along paths.
+    """
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    return _leaders(both_ways, undirected=True)
 
 
 def loops(edges: DataFrame) -> DataFrame:

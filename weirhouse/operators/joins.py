@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.frames import inlined
-
-_DIGEST = "_key_digest"
+from weirhouse.operators.frames import inlined, unused_name
 
 
 def spread_join(
@@ -30,11 +28,11 @@ def spread_join(
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"Join key {key} has a different type on each side")
-    digest = F.hash(*keys)
+    name, digest = unused_name("_key_digest", left, right), F.hash(*keys)
     return (
-        left.withColumn(_DIGEST, digest)
-        .join(right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how)
-        .drop(_DIGEST)
+        left.withColumn(name, digest)
+        .join(right.withColumn(name, digest), [name, *keys], how)
+        .drop(name)
     )
 
 

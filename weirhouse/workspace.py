@@ -7,14 +7,18 @@ store that the session can reach.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lent_scratch: ContextVar[str | None] = ContextVar("lent_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,9 +56,41 @@ def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
     Unlike a checkpoint, the result can be pruned by column and has a true size
     for the optimizer to go by.
     """
-    folder = run_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _unloaded(rows, _stage_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is staged inside the block when the block ends."""
+    with Folder(spark, scratch_folder(spark)).new_child("temporary", keep=False) as folder:
+        previous = _lent_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _lent_scratch.reset(previous)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``compute`` returns, and remove all that it staged on the way there."""
+    folder = _stage_folder(spark, label)
+    with temporary_scratch(spark):
+        return _unloaded(compute(), folder)
+
+
+def _stage_folder(spark: SparkSession, label: str) -> str:
+    return f"{_lent_scratch.get() or scratch_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def _unloaded(rows: DataFrame, folder: str) -> DataFrame:
+    """Write and reread ``rows``. Nothing needs their shuffle files afterwards, so those go."""
+    spark = rows.sparkSession
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(_SHUFFLE_CLEANUP_KEY, True)
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_KEY, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -98,11 +134,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        """Publish a small UTF-8 file, as ``publish_bytes`` does."""
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole, by a rename. False if the name is already taken."""
         draft = self._at(f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists(name) and self._files.rename(draft, self._at(name))
