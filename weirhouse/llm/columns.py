@@ -32,7 +32,8 @@ def single_spaced(text: Column) -> Column:
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """``rows`` with each field of a struct as a column, which replaces one of the same name."""
     name = unused_name("_result", rows)
-    rows = rows.withColumn(name, result)
+    # No filter moves below a generator, so one on a field cannot compute the struct a second time.
+    rows = rows.withColumn(name, result).withColumn(name, F.explode(F.array(name)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 

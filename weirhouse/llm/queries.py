@@ -5,14 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.llm.columns import single_spaced, text_of
+from weirhouse.llm.columns import single_spaced, text_of, with_fields
 from weirhouse.llm.minhash import MinHash
 from weirhouse.llm.near_copies import near_duplicates
+from weirhouse.llm.near_vectors import near_duplicate_vectors
+from weirhouse.llm.packing import pack
+from weirhouse.llm.quality import LINE_RULES, clean_lines
 from weirhouse.llm.repeats import remove_repeated_passages
+from weirhouse.llm.secret_scan import KNOWN_FORMS, NOVEL, common_identifiers, redact_secrets
+from weirhouse.llm.sentence_pieces import SentencePieces
+from weirhouse.llm.token_cache import tokenizer_file
+from weirhouse.llm.token_pieces import token_pieces
 from weirhouse.llm.toxicity import ToxicityModel, fit_toxicity
+from weirhouse.llm.url_filter import UrlFilter
+from weirhouse.llm.warc import ORIGINAL_PAGE_HEADER, PAGE_HEADER, read_archives, write_archives
+from weirhouse.operators.frames import constant_rows
 from weirhouse.sources.tables import table_path
+from weirhouse.workspace import run_folder
 
 FOLDS = 5
+PASSAGE_WORDS = 35
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,7 +62,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=35)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_passages(docs, PASSAGE_WORDS)
     digest = F.sha2(single_spaced(text_of("text")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
@@ -50,3 +73,91 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     grouped = near_duplicates(docs, MinHash(threshold=0.85))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, *, model_path: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = SentencePieces(spark, model_path or tokenizer_file(PIECE_MODEL))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = with_fields(docs, F.struct(model.encode("text").alias("ids")))
+    round_trip = model.decode("ids") == text_of("text")
+    n_ids = F.size("ids").cast("bigint")
+    return encoded.select("doc_id", "ids", n_ids.alias("n_ids"), round_trip.alias("round_trip"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those of a known form."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def count(kind: str) -> Column:
+        spans = F.filter("secrets", lambda span: span.kind == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    known = F.filter("secrets", lambda span: span.kind != NOVEL)
+    return redact_secrets(docs, common_identifiers(docs)).select(
+        "doc_id",
+        *[count(kind) for kind, _, _ in KNOWN_FORMS],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, how much of it line cleaning removes, and whether it is kept."""
+    return clean_lines(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "lost_share"),
+        *[f"n_{rule}_lines" for rule in LINE_RULES],
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which of ``URL_RULES``."""
+    rules = constant_rows(spark, "host string, path string, verdict string", URL_RULES)
+    judged = UrlFilter(rules).judge(read_corpus_table(spark, data_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Archive all pages in a new folder, and list what the archives hold when they are read."""
+    folder = folder or run_folder(spark, "archives")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    fault = F.concat_ws(" ", "archive", F.lit("at"), "offset", "problem")
+    sound = F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(F.raise_error(fault))
+    page_id, refers_to = (
+        F.col("headers")[name.lower()].cast("bigint") for name in (PAGE_HEADER, ORIGINAL_PAGE_HEADER)
+    )
+    return read_archives(spark, folder, payloads=False).select(
+        page_id.alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        sound.alias("record_type"),
+        refers_to.alias("refers_to"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the group that they tie it into."""
+    grouped = near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), 0.9)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, with its ids' checksum."""
+    tokenizer = tokenizer_path or tokenizer_file(WORD_TOKENIZER)
+    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None
+) -> DataFrame:
+    """All documents, packed into as few sequences of 4,096 tokens as possible."""
+    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_path)

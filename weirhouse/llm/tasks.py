@@ -16,13 +16,14 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from weirhouse.llm.arrays import run_bounds, slabs
 from weirhouse.workspace import Folder, run_folder
 
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 32
+_ELEMENT_BYTES = 8
 _PACKAGE = "weirhouse"
 
 Columns = Mapping[str, object]
@@ -31,15 +32,21 @@ Columns = Mapping[str, object]
 def arrow_column(
     compute: Callable[..., pa.Array], kind: str, *columns: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """A column of type ``kind``; ``compute`` gets one array per column and keeps the row order."""
+    """A column of type ``kind``, whose fields, if it is a struct, are matched by position.
+
+    ``compute`` gets one array per column, and returns one value per row.
+    """
     _ship_package(SparkSession.active().sparkContext)
+    result_type = DataType.fromDDL(kind)
+    names = result_type.names if isinstance(result_type, StructType) else None
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in _slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
-            yield compute(*rows.columns)
+            result = compute(*rows.columns)
+            yield pa.StructArray.from_arrays(result.flatten(), names) if names else result
 
     fields = [column.alias(f"argument_{number}") for number, column in enumerate(columns)]
-    return F.arrow_udf(run, kind)(F.struct(*fields))
+    return F.arrow_udf(run, result_type)(F.struct(*fields))
 
 
 def map_slices(
@@ -62,8 +69,8 @@ def map_groups(
 ) -> DataFrame:
     """Like ``map_slices``, but a slice holds whole groups and comes with their bounds.
 
-    Small groups share one call, which ``applyInArrow`` cannot do. The keys are
-    integers, and the caller sees to it that no group is large.
+    Small groups share one call, which ``applyInArrow`` cannot do; with ``slice_bytes`` of 0,
+    each has its own. The keys are integers, and the caller sees to it that no group is large.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -113,6 +120,8 @@ def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     for column in batch.columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        elif pa.types.is_list(column.type):
+            sizes += _ELEMENT_BYTES * pc.list_value_length(column).fill_null(0).to_numpy()
     return sizes
 
 

@@ -56,9 +56,9 @@ class ToxicityModel:
         """Every row with ``log_ratio``, ``score`` and ``predicted``, from its whole text alone.
 
         ``log_ratio`` is the toxic less the ordinary log-likelihood, per token. ``score`` is the
-        probability that a text of the usual length with that ratio is toxic, and ``predicted``
-        is 1 from 0.5 on. A text without tokens, null included, scores the share of toxic
-        examples. Equal texts score alike. Nothing is shuffled.
+        probability of toxic given that ratio, which no text can support with more tokens than
+        the usual length; ``predicted`` is 1 from 0.5 on. A text without tokens, null included,
+        scores the share of toxic examples. Equal texts score alike. Nothing is shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         layout = "log_ratio double, score double, predicted int"
@@ -71,8 +71,10 @@ class ToxicityModel:
         backed_off = looked_up(*self.backoffs, previous, 0.0)
         backed_off += looked_up(*self.tokens, tokens, self.other_tokens)
         ratios = looked_up(*self.bigrams, previous << 32 | tokens, backed_off)
-        means = np.bincount(owners_of(bounds), ratios, len(texts)) / np.maximum(np.diff(bounds), 1)
-        scores = np.exp(-np.logaddexp(0, -self.prior_log_odds - self.usual_length * means))
+        lengths = np.diff(bounds)
+        means = np.bincount(owners_of(bounds), ratios, len(texts)) / np.maximum(lengths, 1)
+        log_odds = self.prior_log_odds + means * np.minimum(lengths, self.usual_length)
+        scores = np.exp(-np.logaddexp(0, -log_odds))
         return struct_array(log_ratio=means, score=scores, predicted=np.int32(scores >= 0.5))
 
 
