@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import bag, final_plan, frame, table
-from weirhouse import AccessDenied, Catalog, Connection, DateWindow, StoredTable, Stores
+from weirhouse import AccessDenied, Catalog, Connection, DateWindow, Stores
 from weirhouse.plans.inputs import TRUSTED
 
 MOMENTS = {
@@ -69,7 +69,7 @@ def test_the_admin_group_may_export_anything_anywhere(spark, connect, tmp_path):
     receipt = connect(group_name="APP_ADMIN").export("core_hist", "moves", "out/all", "PRO")
     assert (receipt.table, receipt.environment, receipt.row_count) == ("core_hist.moves", "PRO", 5)
     assert receipt.location == f"{tmp_path}/lake/lakepro/lakepro/out/all"
-    assert bag(spark.read.parquet(receipt.folder)) == bag(MOMENTS.items())
+    assert bag(spark.read.parquet(receipt.location)) == bag(MOMENTS.items())
 
 
 def test_each_export_replaces_the_last_by_the_whole_days_of_its_window(spark, connect):
@@ -83,7 +83,7 @@ def test_each_export_replaces_the_last_by_the_whole_days_of_its_window(spark, co
     for days, numbers in windows.items():
         window = DateWindow("booked_at", *days)
         receipt = connect().export("core_hist", "moves", "out", window=window)
-        exported = StoredTable(spark, receipt.location).read()
+        exported = spark.read.parquet(receipt.location)
         assert sorted(row.no for row in exported.collect()) == numbers
         assert (receipt.environment, receipt.row_count) == ("UAT", len(numbers))
 

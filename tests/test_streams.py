@@ -9,13 +9,15 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_tables, write_rows
-from tests.support import assert_matches_sql, bag, frame, run_despite_stops, table
+from tests.support import assert_matches_sql, bag, files_below, frame, run_despite_stops, table
 from weirhouse import Partitioning, StoredTable
 from weirhouse.plans import loads_sql, streams, streams_sql
+from weirhouse.sinks.stored_table import RollingTable
 from weirhouse.sources.tables import stream_table
 from weirhouse.streaming.access import DenialBursts
 from weirhouse.streaming.activity import HourlyCalls, StaleExports
 from weirhouse.streaming.job import SessionLookup, StreamJob
+from weirhouse.workspace import scratch_folder
 
 MIDNIGHT = datetime(2024, 2, 1)
 LONG_AGO = datetime(2001, 1, 1).timestamp()
@@ -57,7 +59,7 @@ def feed(job: StreamJob, *batches: list[tuple[int, str]]) -> None:
             | {"call_kind": kind, "session_id": 1, "schema_name": "core", "table_name": "moves"}
             for minutes, kind in calls
         ]
-        job.process(job.narrow(table(job.spark, "access_calls", rows)), batch_id)
+        job.take(job.narrow(table(job.spark, "access_calls", rows)), batch_id)
 
 
 def test_call_decisions(keeps_up):
@@ -123,3 +125,25 @@ def test_a_batch_reads_only_the_sessions_near_its_own(spark):
     joined = SessionLookup(sessions).join(frame(spark, "session_id long", [(1 << 30,)]))
     assert len(joined.inputFiles()) == 1
     assert bag(joined) == bag([(1 << 30, "new")])
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RollingTable, "merge_at", 3)
+    monkeypatch.setattr(RollingTable, "kept_versions", 2)
+    job, scratch = StaleExports(spark, str(tmp_path)), files_below(scratch_folder(spark))
+    feed(job, *[[(minute, "bulk_write" if minute else "export")] for minute in range(20)])
+    assert bag(job.result()) == bag([(0, "core", "moves", 19, 1)])
+    assert job.calls.read().count() == 20 and len(job.calls.folders()) == 4
+    for name, most_loads in {"calls": 10, "flagged": 3}.items():
+        assert len(list((tmp_path / name).glob("load-*"))) <= most_loads
+        assert len(list((tmp_path / name).glob("_manifest-*"))) == 3
+    assert files_below(scratch_folder(spark)) == scratch
+
+
+def test_a_rolling_table_removes_nothing_that_an_earlier_run_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RollingTable, "kept_versions", 0)
+    RollingTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    earlier, later = set(tmp_path.rglob("*")), RollingTable(spark, str(tmp_path))
+    for size in (2, 3, 4):
+        later.overwrite(spark.range(size))
+    assert earlier < set(tmp_path.rglob("*")) and len(list(tmp_path.glob("load-*"))) == 2

@@ -12,6 +12,7 @@ from weirhouse.errors import (
 )
 from weirhouse.settings import Caller, Settings
 from weirhouse.sinks.exports import DateWindow
+from weirhouse.sinks.parquet_folder import ParquetFolder
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
 from weirhouse.sources.lake import Lake
 
@@ -23,6 +24,7 @@ __all__ = [
     "DateWindow",
     "Directory",
     "Lake",
+    "ParquetFolder",
     "Partitioning",
     "Settings",
     "StoredTable",

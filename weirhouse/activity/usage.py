@@ -16,7 +16,7 @@ from weirhouse.operators.merge import replace_by_key
 from weirhouse.settings import Settings
 from weirhouse.sinks.stored_table import StoredTable
 from weirhouse.warehouses.base import DEFAULT_MODE, SAVE_MODES
-from weirhouse.workspace import checkpointed
+from weirhouse.workspace import staged
 
 
 def daily_report(
@@ -48,7 +48,7 @@ def publish_days(table: StoredTable, report: DataFrame) -> None:
     if not table.exists():
         table.overwrite(report)
         return
-    report = checkpointed(report)
+    report = staged(report)
     table.rewrite(table.parts_of(report), lambda kept: replace_by_key(kept, report, ["call_day"]))
 
 

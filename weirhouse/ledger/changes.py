@@ -13,6 +13,7 @@ from weirhouse.functions.amounts import exact_total
 from weirhouse.ledger.summaries import distinct_moves
 from weirhouse.operators.frames import constant_rows
 from weirhouse.operators.merge import latest_by_key
+from weirhouse.sinks.parquet_folder import ParquetFolder
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
 from weirhouse.workspace import staged
 
@@ -20,8 +21,7 @@ VALUES = ["sku", "move_date", "quantity", "amount"]
 CHANGE_ORDER = ["changed_at", "change_id"]
 BY_MOVE_ID = Partitioning.by_id_block("move_id")
 BY_EXPORT_MONTH = Partitioning.by_month("move_date", "export_month")
-
-_USABLE = "move_id IS NOT NULL AND change_kind IN ('I', 'U', 'D')"
+USABLE = "move_id IS NOT NULL AND change_kind IN ('I', 'U', 'D')"
 
 
 def current_values(moves: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def current_values(moves: DataFrame) -> DataFrame:
 def unusable_changes(changes: DataFrame) -> DataFrame:
     """The changes that cannot be applied, each once, with the ``problem``."""
     problem = "IF(move_id IS NULL, 'no_move', 'unknown_kind') AS problem"
-    return changes.where(f"({_USABLE}) IS NOT TRUE").distinct().selectExpr("*", problem)
+    return changes.where(f"({USABLE}) IS NOT TRUE").distinct().selectExpr("*", problem)
 
 
 def compacted(changes: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def compacted(changes: DataFrame) -> DataFrame:
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The latest usable change of each move. A delete has ``is_deleted`` and null values."""
-    return compacted(changes.where(_USABLE).drop("landed_at")).selectExpr(
+    return compacted(changes.where(USABLE).drop("landed_at")).selectExpr(
         "move_id",
         "change_id AS last_change_id",
         "changed_at",
@@ -69,7 +69,7 @@ def merge_changes(table: StoredTable, changes: DataFrame, quarantine: StoredTabl
     table.rewrite(table.parts_of(deciding), lambda moves: apply_changes(moves, deciding))
 
 
-def refresh_months(export: StoredTable, changes: DataFrame) -> DataFrame:
+def refresh_months(export: ParquetFolder, changes: DataFrame) -> DataFrame:
     """Bring an export divided ``BY_EXPORT_MONTH`` up to date, and report on each month.
 
     Only months whose rows really change are rewritten. A move whose date changes
@@ -93,10 +93,10 @@ def refresh_months(export: StoredTable, changes: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite_changed_months(export: StoredTable, deciding: DataFrame, batch: int) -> None:
+def _rewrite_changed_months(export: ParquetFolder, deciding: DataFrame, batch: int) -> None:
     stored, values = export.read(), F.struct(*VALUES)
     touched = stored.join(deciding, "move_id", "left_semi").select("move_id", values.alias("old"))
-    months = export.parts_of(
+    months = BY_EXPORT_MONTH.labels_of(
         deciding.withColumn("new", F.when(~F.col("is_deleted"), values))
         .join(touched, "move_id", "left")
         .where("NOT old <=> new")

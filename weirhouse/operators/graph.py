@@ -2,7 +2,8 @@
 
 Nodes may be of any orderable type, structs included, but not null. Every loop
 here runs until nothing changes, with no limit on depth, and stores each pass in
-the shared folder, so a lost executor costs one pass at most.
+the shared folder, so a lost executor costs one pass at most. A search for paths
+stores only the rows that a pass has newly found.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
-from weirhouse.workspace import checkpointed, staged
+from weirhouse.workspace import GrowingStage, staged
 
 # Path lengths are doubled while that tries at most this many paths per known pair.
 _DOUBLING_BUDGET = 16
@@ -29,21 +30,37 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths by all known paths, which doubles the length covered. Where the graph is
     so dense that this would mostly find pairs again, it extends them by one step.
     """
-    known = checkpointed(edges.select("source", "target", F.lit(1).alias("steps")).distinct())
+    found = GrowingStage(edges.selectExpr("source", "target", "1 AS steps").distinct(), "paths")
+    newest = found.rows()
     reach = stride = 1
     while stride:
-        longest = known.where(f"steps = {reach}").selectExpr("source", "target AS middle")
-        onward = known.where(f"steps <= {stride}").selectExpr(
-            "source AS middle", "target", f"steps + {reach} AS steps"
-        )
-        known = checkpointed(
-            known.unionByName(spread_join(longest, onward, "middle").drop("middle"))
-            .groupBy("source", "target")
-            .agg(F.min("steps").alias("steps"))
-        )
+        onward = found.rows().where(f"steps <= {stride}")
+        newest = _extended(found, newest.where(f"steps = {reach}"), onward)
         reach += stride
-        stride = _next_stride(known, reach)
-    return known
+        stride = _next_stride(found.rows(), reach)
+    return found.rows()
+
+
+def paths_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Those of the ``shortest_paths`` whose source is a ``node`` of ``starts``, a step per pass."""
+    edges = staged(edges.selectExpr("source", "target", "1 AS steps").distinct(), "edges")
+    sources = starts.selectExpr("node AS source").distinct()
+    found = GrowingStage(spread_join(edges, sources, "source", "left_semi"), "paths")
+    newest = found.rows()
+    while not newest.isEmpty():
+        newest = _extended(found, newest, edges)
+    return found.rows()
+
+
+def _extended(found: GrowingStage, paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Add to ``found`` the new pairs that ``onward`` leads ``paths`` to, and return those."""
+    joined = spread_join(
+        paths.selectExpr("source", "target AS middle", "steps AS before"),
+        onward.withColumnRenamed("source", "middle"),
+        "middle",
+    )
+    shortest = joined.groupBy("source", "target").agg(F.expr("min(before + steps) AS steps"))
+    return found.add(shortest.join(found.rows(), ["source", "target"], "left_anti"))
 
 
 def _next_stride(known: DataFrame, reach: int) -> int:
@@ -68,23 +85,18 @@ def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``hops`` is the fewest steps needed, 0 for the starts. ``previous`` is the
     smallest node that leads there and is one hop nearer.
     """
-    edges = checkpointed(edges.selectExpr("source AS previous", "target AS node").distinct())
+    edges = staged(edges.selectExpr("source AS previous", "target AS node").distinct(), "edges")
     nowhere = F.lit(None).cast(edges.schema["previous"].dataType)
-    frontier = reached = (
-        starts.select("node").distinct().withColumns({"hops": F.lit(0), "previous": nowhere})
-    )
+    first = starts.select("node").distinct().withColumns({"hops": F.lit(0), "previous": nowhere})
+    reached = GrowingStage(first, "hops")
+    frontier = reached.rows()
     for hops in count(1):
         steps = spread_join(edges, frontier.selectExpr("node AS previous"), "previous", "left_semi")
-        reached = checkpointed(
-            reached.unionByName(steps.withColumn("hops", F.lit(hops)))
-            .groupBy("node")
-            .agg(F.expr("min(struct(hops, previous)) AS best"))
-            .select("node", "best.*")
-        )
-        frontier = reached.where(f"hops = {hops}")
+        nearest = steps.groupBy("node").agg(F.min("previous").alias("previous"))
+        unseen = nearest.join(reached.rows(), "node", "left_anti")
+        frontier = reached.add(unseen.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
-            break
-    return reached
+            return reached.rows()
 
 
 def components(edges: DataFrame) -> DataFrame:

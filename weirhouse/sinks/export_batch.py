@@ -33,16 +33,17 @@ class ExportBatch:
         write, and every row carries the call, environment and path that it is for.
         """
         if not self.plan.exists():
-            self.plan.overwrite(_latest_runnable(requests))
+            self.plan.overwrite(latest_runnable(requests))
         plan = self.plan.read()
         if not self.rows.exists():
-            self.rows.overwrite(_selected(plan, source, date_columns))
+            self.rows.overwrite(selected_rows(plan, source, date_columns))
         if not self.manifest.exists():
             counts = self.rows.read().groupBy("call_id").agg(F.count("*").alias("row_count"))
             self.manifest.overwrite(plan.join(counts, "call_id", "left").fillna({"row_count": 0}))
 
 
-def _latest_runnable(requests: DataFrame) -> DataFrame:
+def latest_runnable(requests: DataFrame) -> DataFrame:
+    """Of the requests that are allowed and valid, the latest for each table."""
     table = ["schema_name", "table_name", "object_id"]
     runnable = requests.where("verdict = 'allowed' AND status = 'ok'").select(
         *_TRACE, *table, "called_at", "date_var", "first_day", "last_day"
@@ -50,7 +51,8 @@ def _latest_runnable(requests: DataFrame) -> DataFrame:
     return latest_by_key(runnable, table, ["called_at", "call_id"])
 
 
-def _selected(plan: DataFrame, source: DataFrame, date_columns: Sequence[str]) -> DataFrame:
+def selected_rows(plan: DataFrame, source: DataFrame, date_columns: Sequence[str]) -> DataFrame:
+    """The rows of ``source`` that each planned export selects, with its call and target."""
     choices = " ".join(f"WHEN '{name}' THEN date({name})" for name in date_columns)
     day = f"CASE date_var {choices} END"
     windows = plan.select(*_TRACE, "object_id", "date_var", "first_day", "last_day")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import ISO_DATE, wall_clock
 from weirhouse.functions.text import quoted
-from weirhouse.sinks.stored_table import StoredTable
+from weirhouse.sinks.parquet_folder import ParquetFolder
 
 
 @dataclass(frozen=True)
@@ -47,25 +47,23 @@ class DateWindow:
 
 @dataclass(frozen=True)
 class ExportReceipt:
-    """What an export wrote. ``folder`` holds its Parquet files and nothing else."""
+    """What an export wrote. ``location`` holds its Parquet files and nothing else."""
 
     table: str
     environment: str
     location: str
-    folder: str
     row_count: int
 
 
 def export_rows(rows: DataFrame, table: str, environment: str, location: str) -> ExportReceipt:
     """Publish ``rows`` at ``location`` in place of any earlier export, and count what is there."""
-    export = StoredTable(rows.sparkSession, location)
+    export = ParquetFolder(rows.sparkSession, location)
     export.overwrite(rows)
-    (folder,) = export.folders()
-    return ExportReceipt(table, environment, export.path, folder, export.read().count())
+    return ExportReceipt(table, environment, export.path, export.read().count())
 
 
 def export_increment(
-    rows: DataFrame, export: StoredTable, column: str, run_no: int, cut_off: datetime
+    rows: DataFrame, export: ParquetFolder, column: str, run_no: int, cut_off: datetime
 ) -> None:
     """Add the rows stored from the last run's cut-off up to, but not including, ``cut_off``.
 

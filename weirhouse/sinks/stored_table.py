@@ -3,14 +3,13 @@
 Spark writes every load to a new folder. A small numbered manifest then names the
 folders that make up the table. Until it appears, readers see the old rows; so a
 failed load does no harm, and a table may be overwritten from its own contents.
-Published files are never changed or removed. Each table has one writer at a time.
+Published files are never changed. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.errors import TableNotFound, WriteConflict
+from weirhouse.functions.text import quoted
 from weirhouse.operators.frames import empty
 from weirhouse.sinks.column_types import conform, reporting_misfits, without_limits
 from weirhouse.workspace import Folder
@@ -27,6 +27,7 @@ from weirhouse.workspace import Folder
 Notes = Mapping[str, Any]
 _WHOLE = ""
 _LOAD = "load"
+_MANIFEST = "_manifest-"
 
 
 class Partitioning(NamedTuple):
@@ -58,6 +59,24 @@ class Partitioning(NamedTuple):
         """The label of a row's part."""
         return F.expr(f"coalesce(nullif(string({self.expression}), ''), 'none')")
 
+    def labels_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the parts in which ``rows`` belong."""
+        return sorted(label for (label,) in rows.select(self.label).distinct().collect())
+
+    def write(self, rows: DataFrame, folder: str, columns: Sequence[str] | None = None) -> None:
+        """Write rows, or some of their columns, to a new folder with a subfolder per part."""
+        columns = columns or rows.columns
+        if self.name.lower() in map(str.lower, columns):
+            raise ValueError(f"The partitioning needs a name other than that of column {self.name}")
+        labelled = rows.select(*map(quoted, columns), self.label.alias(self.name))
+        # Rebalancing gathers each part into few files, yet splits a part that is very large.
+        labelled.hint("rebalance", self.name).write.partitionBy(self.name).parquet(folder)
+
+    def subfolders(self, folder: Folder) -> dict[str, str]:
+        """The names of the parts' subfolders in ``folder``, by label."""
+        entries = (entry for entry in folder.names() if entry.startswith(f"{self.name}="))
+        return {unquote(entry.partition("=")[2]): entry for entry in entries}
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -69,6 +88,7 @@ class _Manifest:
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     last_load: list[str] = field(default_factory=list)
     notes: Notes = field(default_factory=dict)
+    dropped: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -78,6 +98,11 @@ class _Manifest:
         labels = self.folders if parts is None else set(parts)
         return [folder for label in sorted(labels) for folder in self.folders.get(label, [])]
 
+    def in_use(self) -> set[str]:
+        """The folders that this state reads, and the loads that those lie in."""
+        folders = {*self.folders_of(None), *self.last_load}
+        return folders | {name.partition("/")[0] for name in folders}
+
     def without(self, parts: Collection[str]) -> _Manifest:
         kept = self.folders.keys() - set(parts)
         return replace(self, folders={label: self.folders[label] for label in kept})
@@ -98,8 +123,8 @@ class StoredTable:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        """Whether anything was published here, even without rows."""
-        return self._folder.exists(_manifest_name(1))
+        """Whether a table was published here, even without rows, and not dropped since."""
+        return not self._latest().dropped
 
     def definition(self) -> StructType:
         """The columns with their declared types, length limits included."""
@@ -116,9 +141,7 @@ class StoredTable:
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The labels of the parts in which ``rows`` belong."""
         partitioning = self._current_or_new(rows).partitioning
-        if partitioning is None:
-            return [_WHOLE]
-        return sorted(label for (label,) in rows.select(partitioning.label).distinct().collect())
+        return [_WHOLE] if partitioning is None else partitioning.labels_of(rows)
 
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table now, for use by other tools."""
@@ -172,6 +195,10 @@ class StoredTable:
         rows = change(self._read(base, base.folders_of(parts)))
         self._publish(self._loaded(base.without(parts), rows), notes)
 
+    def drop(self) -> None:
+        """End the table and free its name. Its loads stay until their owner expires them."""
+        self._publish(_Manifest("", version=self._current().version, dropped=True))
+
     def compact(self) -> None:
         """Gather each part that appends have scattered into one folder. No row changes."""
         base = self._current()
@@ -182,41 +209,31 @@ class StoredTable:
 
     def superseded_loads(self) -> list[str]:
         """Load folders that the table no longer uses. Ask only while nothing writes to it."""
-        manifest = self._current()
-        in_use = {name.partition("/")[0] for name in manifest.folders_of(None) + manifest.last_load}
+        in_use = self._latest().in_use()
         loads = [name for name in self._folder.names() if name.startswith(f"{_LOAD}-")]
         return self._located([name for name in loads if name not in in_use])
 
-    def _loaded(self, base: _Manifest, rows: DataFrame) -> _Manifest:
+    def _loaded(self, base: _Manifest, rows: DataFrame, kind: str = _LOAD) -> _Manifest:
         """Write ``rows`` to a new folder, and give the state in which they join ``base``."""
-        with self._folder.new_child(_LOAD, keep=True) as folder, reporting_misfits():
-            written = self._write(conform(rows, base.schema), folder, base.partitioning)
-        names = {label: path.removeprefix(f"{self.path}/") for label, path in written.items()}
+        with self._folder.new_child(kind, keep=True) as folder, reporting_misfits():
+            load, rows = folder.rpartition("/")[2], conform(rows, base.schema)
+            if base.partitioning is None:
+                rows.write.parquet(folder)
+                names = {_WHOLE: load}
+            else:
+                base.partitioning.write(rows, folder)
+                entries = base.partitioning.subfolders(self._folder.child(load))
+                names = {label: f"{load}/{entry}" for label, entry in entries.items()}
+        if not names:
+            self._folder.discard(load)
         added = {label: [*base.folders.get(label, []), name] for label, name in names.items()}
         return replace(base, folders={**base.folders, **added}, last_load=list(names.values()))
 
-    def _write(
-        self, rows: DataFrame, folder: str, partitioning: Partitioning | None
-    ) -> dict[str, str]:
-        if partitioning is None:
-            rows.write.parquet(folder)
-            return {_WHOLE: folder}
-        name = partitioning.name
-        if name.lower() in map(str.lower, rows.columns):
-            raise ValueError(f"The partitioning needs a name other than that of column {name}")
-        # Rebalancing gathers each part into few files, yet splits a part that is very large.
-        labelled = rows.withColumn(name, partitioning.label).hint("rebalance", name)
-        labelled.write.partitionBy(name).parquet(folder)
-        return {
-            unquote(entry.partition("=")[2]): f"{folder}/{entry}"
-            for entry in Folder(self.spark, folder).names()
-            if entry.startswith(f"{name}=")
-        }
-
     def _publish(self, state: _Manifest, notes: Notes | None = None) -> None:
         """Make ``state`` the version after the one that it was derived from."""
         state = replace(state, version=state.version + 1, notes={**state.notes, **(notes or {})})
-        if not self._folder.publish_text(_manifest_name(state.version), json.dumps(asdict(state))):
+        name, text = _manifest_name(state.version), json.dumps(asdict(state))
+        if self._version() >= state.version or not self._folder.publish_text(name, text):
             raise WriteConflict(f"Another writer changed {self.path} during this load")
 
     def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
@@ -230,29 +247,78 @@ class StoredTable:
         return [f"{self.path}/{name}" if name.startswith(own) else name for name in folders]
 
     def _version(self) -> int:
-        """Manifests are numbered without gaps, so the newest is found without a listing."""
-
-        def absent(version: int) -> bool:
-            return not self._folder.exists(_manifest_name(version))
+        names = self._folder.names(f"{_MANIFEST}*")
+        return int(names[-1].removeprefix(_MANIFEST).removesuffix(".json")) if names else 0
 
-        ceiling = 1
-        while not absent(ceiling):
-            ceiling *= 2
-        return bisect_left(range(ceiling), True, lo=ceiling // 2 + 1, key=absent) - 1
-
-    def _current(self) -> _Manifest:
-        version = self._version()
-        if not version:
-            raise TableNotFound(f"No table is stored at {self.path}")
+    def _latest(self) -> _Manifest:
+        if not (version := self._version()):
+            return _Manifest("", dropped=True)
         stored = json.loads(self._folder.read_text(_manifest_name(version)))
         partitioning = stored.pop("partitioning")
         return _Manifest(partitioning=partitioning and Partitioning(*partitioning), **stored)
 
+    def _current(self) -> _Manifest:
+        if (manifest := self._latest()).dropped:
+            raise TableNotFound(f"No table is stored at {self.path}")
+        return manifest
+
     def _current_or_new(self, rows: DataFrame) -> _Manifest:
         if self.exists():
             return self._current()
         return _Manifest(rows.schema.json(), self.partitioning)
 
 
+class RollingTable(StoredTable):
+    """A table that is written so often that it must keep itself small.
+
+    Before an append, any ``merge_at`` folders of a part that have been merged equally often become
+    one. A part of ``n`` appends thus has some ``log n`` folders, and a row is rewritten as often.
+    Folders and manifests that this object wrote are removed ``kept_versions`` writes after they
+    were superseded, which is how long a reader has. What an earlier run left is not touched.
+    """
+
+    merge_at = 8
+    kept_versions = 8
+
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+        super().__init__(spark, path, partitioning)
+        self._published: list[_Manifest] = []
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        tier = 0
+        while self.exists() and self._merge_tier(tier):
+            tier += 1
+        super().append(rows, notes)
+
+    def _merge_tier(self, tier: int) -> bool:
+        base, merging, staying = self._current(), [], {}
+        for label, folders in base.folders.items():
+            alike = [name for name in folders if _tier_of(name) == tier]
+            full = alike if len(alike) >= self.merge_at else []
+            merging += full
+            staying[label] = [name for name in folders if name not in full]
+        if merging:
+            rows = self._read(base, merging)
+            rows = rows.hint("rebalance") if base.partitioning is None else rows
+            merged = self._loaded(replace(base, folders=staying), rows, f"{_LOAD}-{tier + 1}")
+            self._publish(replace(merged, last_load=base.last_load))
+        return bool(merging)
+
+    def _publish(self, state: _Manifest, notes: Notes | None = None) -> None:
+        super()._publish(state, notes)
+        self._published.append(replace(state, version=state.version + 1))
+        if len(self._published) > self.kept_versions + 1:
+            expired = self._published.pop(0)
+            for name in sorted(expired.in_use() - self._published[0].in_use()):
+                self._folder.discard(name)
+            self._folder.discard(_manifest_name(expired.version))
+
+
+def _tier_of(folder: str) -> int:
+    """How often a load's rows have been merged, as in ``load-<tier>-<id>``; 0 for ``load-<id>``."""
+    words = folder.partition("/")[0].split("-")
+    return int(words[1]) if len(words) == 3 else 0
+
+
 def _manifest_name(version: int) -> str:
-    return f"_manifest-{version:010d}.json"
+    return f"{_MANIFEST}{version:010d}.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 from datetime import datetime
 from string import ascii_lowercase
 from zoneinfo import ZoneInfo
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from weirhouse.operators.frames import empty
 from weirhouse.settings import Settings
-from weirhouse.workspace import Folder
+from weirhouse.sinks.parquet_folder import ParquetFolder
+from weirhouse.sinks.stored_table import Partitioning
+from weirhouse.workspace import Folder, literal_path
 
 MOUNT_SUFFIX_LETTERS = 20
 
@@ -45,6 +48,12 @@ class Lake:
             top = f"{self.root}/{account}/{container}"
         return "/".join([top, *_segments(lake_path)])
 
+    def folder_address(self, account: str, container: str, lake_path: str) -> str:
+        """The address of a folder to be written, which must not be the whole container."""
+        if not _segments(lake_path):
+            raise ValueError(f"Name a folder within container {container}")
+        return self.address(account, container, lake_path)
+
     def mount(
         self, account: str, container: str, lake_path: str, mount_path: str | None = None
     ) -> str:
@@ -74,12 +83,42 @@ class Lake:
         Object stores have no empty folders, so given a schema, a missing one reads as no rows.
         """
         account, container, lake_path = self._locate(path)
-        address = self.address(account, container, lake_path)
-        if schema is not None and not Folder(self.spark, address).exists():
+        return self.read_at(account, container, [lake_path], schema, file_format, **options)
+
+    def read_at(
+        self,
+        account: str,
+        container: str,
+        lake_paths: Sequence[str],
+        schema: StructType | str | None = None,
+        file_format: str = "parquet",
+        **options: str,
+    ) -> DataFrame:
+        """Like ``read``, for paths of a container that need not be mounted."""
+        addresses = [self.address(account, container, path) for path in lake_paths]
+        top = Folder(self.spark, self.address(account, container))
+        if schema is not None:
+            addresses = [found for found, path in zip(addresses, lake_paths) if top.exists(path)]
+        if not addresses:
             return empty(self.spark, schema).select(F.lit("").alias("folder"), "*")
         reader = self.spark.read.options(recursiveFileLookup=True, **options)
-        top = Folder(self.spark, self.address(account, container)).uri()
-        return reader.load(address, file_format, schema).select(_folder_below(top), "*")
+        rows = reader.load(list(map(literal_path, addresses)), file_format, schema)
+        return rows.select(_folder_below(top.uri()), "*")
+
+    def write(
+        self,
+        rows: DataFrame,
+        path: str,
+        *,
+        append: bool = False,
+        partitioning: Partitioning | None = None,
+    ) -> None:
+        """Overwrite, or append to, an ordinary Parquet folder at or below a mount point."""
+        folder = ParquetFolder(self.spark, self.folder_address(*self._locate(path)), partitioning)
+        if append:
+            folder.append(rows)
+        else:
+            folder.overwrite(rows)
 
     def _locate(self, path: str) -> tuple[str, str, str]:
         names = _segments(path)

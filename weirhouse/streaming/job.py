@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.operators.frames import empty
 from weirhouse.operators.joins import spread_join
-from weirhouse.sinks.stored_table import Partitioning, StoredTable
-from weirhouse.workspace import run_folder
+from weirhouse.sinks.stored_table import Partitioning, RollingTable, StoredTable
+from weirhouse.workspace import run_folder, temporary_scratch
 
 Period = Callable[[str], Partitioning]
 
@@ -42,11 +42,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for all batches so far."""
 
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Process a batch, and then release whatever was staged for it."""
+        with temporary_scratch(self.spark):
+            self.process(batch, batch_id)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         return (
             self.narrow(stream)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self.take)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -58,7 +63,7 @@ class StreamJob(ABC):
         query.awaitTermination()
         if not any(progress.numInputRows for progress in query.recentProgress):
             # A stream without files runs no batch, and so would leave no tables to read.
-            self.process(empty(self.spark, self.narrow(stream).schema), -1)
+            self.take(empty(self.spark, self.narrow(stream).schema), -1)
         return self.result()
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> BatchTable:
@@ -70,7 +75,7 @@ class StreamJob(ABC):
         return CallLog(self.spark, f"{self.folder}/{name}", self.period("call_day"))
 
 
-class BatchTable(StoredTable):
+class BatchTable(RollingTable):
     """A table that publishes a batch's number with its rows, and so takes no batch twice."""
 
     def has_batch(self, batch_id: int) -> bool:

@@ -6,10 +6,12 @@ store that the session can reach.
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from copy import copy
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -44,17 +46,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def staged(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Unload ``rows`` to Parquet in a new folder and, once that is complete, read them back.
 
-    Unlike a checkpoint, the result can be pruned by column and has a true size
-    for the optimizer to go by.
+    They then outlive any executor. Unlike a checkpoint, they can be pruned by column
+    and have a true size for the optimizer to go by.
     """
     return _unloaded(rows, _stage_folder(rows.sparkSession, label))
 
@@ -77,6 +73,23 @@ def staged_result(spark: SparkSession, compute: Callable[[], DataFrame], label:
         return _unloaded(compute(), folder)
 
 
+class GrowingStage:
+    """Rows that are staged pass by pass, each of them once."""
+
+    def __init__(self, first: DataFrame, label: str):
+        self._spark, self._schema = first.sparkSession, first.schema
+        self._folder = _stage_folder(self._spark, label)
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stage more rows, and read back just those."""
+        return _unloaded(rows.select(*self._schema.names), f"{self._folder}/{uuid4().hex}")
+
+    def rows(self) -> DataFrame:
+        """All rows so far."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 def _stage_folder(spark: SparkSession, label: str) -> str:
     return f"{_lent_scratch.get() or scratch_folder(spark)}/{label}-{uuid4().hex}"
 
@@ -98,6 +111,11 @@ def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers take it when none of its characters is meant as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on shared storage, which need not exist yet."""
 
@@ -106,6 +124,13 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made: set[str] = set()
+
+    def child(self, name: str) -> Folder:
+        """The entry ``name`` of this folder, as a folder of its own."""
+        child = copy(self)
+        child.path, child._made = f"{self.path}/{name}".rstrip("/"), set()
+        return child
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, is there."""
@@ -119,17 +144,23 @@ class Folder:
         """The escaped address, as it starts the ``_metadata.file_path`` of the files below."""
         return self._hadoop_path(self.qualified()).toUri().toString().rstrip("/")
 
-    def names(self) -> list[str]:
-        """The entries directly in the folder."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries directly in the folder that match a wildcard pattern."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at()))
+        wanted = java_class(self.spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._at(), wanted)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._at(name))
         try:
-            return java_class(self.spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -145,22 +176,46 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        return not self.exists(name) and self._files.rename(draft, self._at(name))
+        published = not self.exists(name) and self._files.rename(draft, self._at(name))
+        if published:
+            self._made.add(name)
+        return published
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder, or file, to a place on the same file system that is still free."""
+        self._files.mkdirs(target._at().getParent())
+        if target.exists() or not self._files.rename(self._at(), target._at()):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
+    def merge_into(self, target: Folder) -> None:
+        """Move over all entries that ``target`` lacks, at any depth. Nothing is replaced."""
+        if self.exists() and not target.exists():
+            self.move_to(target)
+        elif self._files.isDirectory(self._at()):
+            for name in self.names():
+                self.child(name).merge_into(target.child(name))
 
     @contextmanager
     def new_child(self, label: str, *, keep: bool) -> Iterator[str]:
-        """Lend a new, uniquely named subfolder. It stays only if kept and the block succeeds.
-
-        This is the one place where the library removes files.
-        """
+        """Lend a new, uniquely named subfolder. It stays only if kept and the block succeeds."""
         name = f"{label}-{uuid4().hex}"
+        self._made.add(name)
         kept = False
         try:
             yield f"{self.path}/{name}"
             kept = keep
         finally:
             if not kept:
-                self._files.delete(self._at(name), True)
+                self.discard(name)
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this very object has made, or a part of one; leave any other.
+
+        This is the one place where the library removes files.
+        """
+        if name.partition("/")[0] in self._made and ".." not in name.split("/"):
+            self._files.delete(self._at(name), True)
+            self._made.discard(name)
 
     def _at(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
