@@ -9,9 +9,10 @@ from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import bag, files_below, final_plan, frame
-from weirhouse import TableExists, ValueDoesNotFit, WriteConflict
+from weirhouse import TableExists, TableNotFound, ValueDoesNotFit, WriteConflict
 from weirhouse.sinks.stored_table import StoredTable
 from weirhouse.warehouses import ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse
 from weirhouse.warehouses.attempts import attempt_write
@@ -201,3 +202,75 @@ def test_a_connector_gets_its_options_with_each_call(spark, url):
     assert bag(connector.read_table("numbers")) == bag([(1,), (1,), (2,), (2,)])
     assert bag(connector.read_query("SELECT sum(N) AS S FROM numbers")) == bag([(6,)])
     assert url not in spark.conf.getAll.values()
+
+
+def test_rows_are_deleted_or_replaced_by_a_condition(warehouse, items):
+    condition = '"item" > 1' if isinstance(warehouse, JdbcWarehouse) else "item > 1"
+    unknown, fresh = (None, "null", None), items((4, "new", Decimal("0.25")), (0, "out", None))
+    warehouse.write(items((2, "a", None), (2, "a", None), unknown), "items", "append")
+    assert warehouse.replace_where(fresh, "items", condition) == (2, 1)
+    assert warehouse.replace_where(fresh, "items", condition) == (1, 1)
+    with pytest.raises(ValueDoesNotFit):
+        warehouse.replace_where(items((5, "too long", None)), "items", condition)
+    assert bag(warehouse.read_table("items")) == bag([OLD, unknown, (4, "new", Decimal("0.3"))])
+    assert warehouse.delete("items", condition) == 1
+    assert bag(warehouse.read_table("items")) == bag([OLD, unknown])
+
+
+def test_a_connector_deletes_by_writing_the_rest_back(spark, url):
+    connector = ConnectorWarehouse(spark, "jdbc", {"url": url})
+    connector.write(frame(spark, "item int", [(1,), (2,), (None,)]), "items")
+    assert connector.delete("items", "item = 2") == 1
+    assert bag(connector.read_table("items")) == bag([(1,), (None,)])
+
+
+def test_a_dropped_table_frees_its_name(warehouse, items):
+    warehouse.drop("items")
+    assert warehouse.definition("items") is None
+    assert warehouse.write(items(), "items", "error") and warehouse.read_table("items").isEmpty()
+
+
+def test_a_jdbc_write_computes_its_rows_once(spark, jdbc):
+    evaluations = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda no: evaluations.add(1) or no, "bigint")
+    jdbc.write(spark.range(5).where(counted("id") >= 0), "numbers")
+    assert evaluations.value == 5
+
+
+@pytest.fixture
+def named(spark, tmp_path) -> ParquetWarehouse:
+    """The database DWH, opened in ``core``, with a table ``moves`` in that schema and another."""
+    store = ParquetWarehouse(spark, str(tmp_path / "DWH"), "core")
+    for no, schema in enumerate(["core", "other"], 1):
+        store.write(frame(spark, "sku int", [(no,)]), f"{schema}.moves")
+    return store
+
+
+def test_table_names_are_resolved_as_sql_does(named):
+    wanted = {
+        "SELECT moves.sku FROM other.moves": 2,
+        "SELECT m.sku /* 😀 {x} FROM none */ FROM DWH.[other].[Moves] m": 2,
+        "SELECT no FROM moves AS m (no)": 1,
+        "SELECT a.sku + b.sku FROM moves a, other.moves b": 3,
+        "SELECT (SELECT max(sku) FROM other.moves) AS moves FROM moves": 2,
+        "WITH moves AS (SELECT sku + 10 AS sku FROM moves) SELECT sku FROM moves": 11,
+        "WITH RECURSIVE r AS (TABLE moves UNION ALL SELECT sku + 1 FROM r WHERE sku < 4)"
+        " SELECT max(sku) FROM r": 4,
+        "SELECT array(5, 6)[sku] FROM moves, range(1), VALUES (1)": 6,
+    }
+    assert {query: named.read_query(query).first()[0] for query in wanted} == wanted
+
+
+def test_a_query_reaches_neither_session_views_nor_files(spark, named):
+    spark.range(1).createOrReplaceTempView("outsider")
+    (folder,) = named.table("moves").folders()
+    for source in (
+        "outsider",
+        "IDENTIFIER('out' || 'sider')",
+        "(WITH outsider AS (SELECT 1) TABLE outsider) a, outsider",
+        "moves WHERE EXISTS (TABLE outsider)",
+        f"parquet.`{folder}`",
+        "elsewhere.core.moves",
+    ):
+        with pytest.raises(TableNotFound):
+            named.read_query(f"SELECT * FROM {source}")

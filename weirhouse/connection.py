@@ -19,9 +19,17 @@ from weirhouse.sinks.column_types import ColumnTypes
 from weirhouse.sinks.exports import DateWindow, ExportReceipt, export_rows
 from weirhouse.sinks.stored_table import StoredTable
 from weirhouse.sources.lake import Lake
-from weirhouse.warehouses.base import DEFAULT_MODE, SLICE_NO, Login, Warehouse, save_mode
+from weirhouse.warehouses.base import (
+    DEFAULT_MODE,
+    SLICE_NO,
+    Login,
+    Replacement,
+    Warehouse,
+    save_mode,
+)
 from weirhouse.warehouses.copy import copy_tables
 from weirhouse.warehouses.parquet import ParquetWarehouse
+from weirhouse.warehouses.retirement import retire_rows
 from weirhouse.warehouses.slices import Bound, choose_slices
 from weirhouse.workspace import Folder, scratch_folder, staged
 
@@ -125,7 +133,7 @@ class Connection:
         return self._stores.cloud(login)
 
     def lake(self) -> Lake:
-        """The lake, for reading and resolving mounted paths."""
+        """The lake, for reading, writing and resolving mounted paths."""
         return self._stores.lake
 
     def read(
@@ -186,6 +194,23 @@ class Connection:
             files = self.spark.read.schema(rows.schema).parquet(folder)
             return warehouse.write(files, table, mode, truncate=truncate)
 
+    def delete(self, table: str, condition: str) -> int:
+        """Delete rows of the first warehouse; ``cloud(schema).delete`` does so in the second."""
+        return self.warehouse().delete(table, condition)
+
+    def replace_where(self, rows: DataFrame, table: str, condition: str) -> Replacement:
+        """Load a period, or whatever meets ``condition``, again; see ``Warehouse``."""
+        counts = self.warehouse().replace_where(rows, table, condition)
+        log.info("%s where %s: %s", table, condition, counts)
+        return counts
+
+    def retire(self, tables: Sequence[str], condition: str, location: str) -> Folder:
+        """Move rows to an archive in the caller's own lake, and return it; see ``retire_rows``."""
+        _, account, container = self.storage()
+        archive = Folder(self.spark, self.lake().folder_address(account, container, location))
+        retire_rows(self.warehouse(), tables, condition, archive)
+        return archive
+
     def cloud_read(
         self, schema: str = "", table: str | None = None, query: str | None = None, **login: str
     ) -> DataFrame:
@@ -236,7 +261,8 @@ class Connection:
         name = f"{schema}.{table}"
         rows = (window or DateWindow()).select(self.read(f"SELECT * FROM {name}", **split))
         _, account, container = self.storage(environment)
-        receipt = export_rows(rows, name, environment, lake.address(account, container, location))
+        address = lake.folder_address(account, container, location)
+        receipt = export_rows(rows, name, environment, address)
         log.info("%s", receipt)
         return receipt
 

@@ -5,15 +5,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.errors import TableExists
-from weirhouse.sinks.column_types import ColumnTypes, define, fits, require_flat
+from weirhouse.sinks.column_types import ColumnTypes, conform, define, fits, require_flat
 from weirhouse.sinks.stored_table import StoredTable
 from weirhouse.warehouses.slices import Slices
+from weirhouse.workspace import staged, temporary_scratch
 
 DEFAULT_MODE = "overwrite"
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -31,6 +33,19 @@ class Login:
     compute: str | None = None
 
 
+class Replacement(NamedTuple):
+    """How many rows a table lost, and how many it gained in their place."""
+
+    deleted: int
+    loaded: int
+
+
+def replaced_where(stored: DataFrame, condition: str, fresh: DataFrame) -> DataFrame:
+    """The stored rows for which ``condition`` is false or null, and all of ``fresh``."""
+    staying = stored.where(~F.expr(condition).eqNullSafe(True))
+    return staying.unionByName(conform(fresh, stored.schema))
+
+
 def save_mode(mode: str) -> str:
     """A known save mode, in lower case."""
     if mode.lower() not in SAVE_MODES:
@@ -74,6 +89,24 @@ class Warehouse(ABC):
         whole write, or is set aside if there is a ``misfits`` table to take it.
         """
 
+    def replace_where(self, rows: DataFrame, table: str, condition: str) -> Replacement:
+        """Delete the table's rows that meet ``condition``, and load those of ``rows`` that do.
+
+        The table keeps its definition, and doing this again changes nothing.
+        """
+        with temporary_scratch(rows.sparkSession):
+            stored, fresh = staged(self.read_table(table)), staged(rows.where(condition))
+            self.write(replaced_where(stored, condition, fresh), table, truncate=True)
+            return Replacement(stored.where(condition).count(), fresh.count())
+
+    def delete(self, table: str, condition: str) -> int:
+        """Delete the rows that meet ``condition``, and give their number."""
+        return self.replace_where(self.read_table(table).limit(0), table, condition).deleted
+
+    def drop(self, table: str) -> None:
+        """End a table, so that reading it fails and its name is free."""
+        self.execute(f"DROP TABLE {table}")
+
     def execute(self, statement: str, parameters: Sequence[Any] = ()) -> int:
         """Run a statement that returns no rows, and give the number of rows it changed."""
         raise NotImplementedError(f"{type(self).__name__} only reads and writes tables")

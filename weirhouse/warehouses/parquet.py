@@ -9,26 +9,29 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from weirhouse.errors import TableNotFound
+from weirhouse.functions.text import quoted
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
-from weirhouse.warehouses.base import SLICE_NO, AtomicWarehouse, as_subquery
+from weirhouse.warehouses.base import (
+    SLICE_NO,
+    AtomicWarehouse,
+    Replacement,
+    as_subquery,
+    replaced_where,
+)
+from weirhouse.warehouses.query_text import parameter_count, table_mentions, with_backticks
 from weirhouse.warehouses.slices import Slices
-from weirhouse.workspace import Folder
+from weirhouse.workspace import Folder, staged, temporary_scratch
 
 DEFAULT_SCHEMA = "dbo"
 
-# Names and parameter markers of a query. Quoted text and comments match first, to be passed over.
-_NAME = r"(?:\w+|`\w+`|\[\w+\])"
-_WORDS = re.compile(
-    rf"""
-    '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | --[^\n]* | /\*.*?\*/
-    | (?P<name>{_NAME}(?:\.{_NAME})?) | `[^`]*` | (?P<marker>\?)
-    """,
-    re.VERBOSE | re.DOTALL,
-)
-
 
 class ParquetWarehouse(AtomicWarehouse):
-    """The stored tables at ``root/<schema>/<table>``. Names keep their case but match in any."""
+    """The stored tables at ``root/<schema>/<table>``. Names keep their case but match in any.
+
+    The database is named like the last folder of ``root``. A query sees its tables and nothing
+    else: no other warehouse, no view of the session and no file.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str = ""):
         self.spark = spark
@@ -55,39 +58,48 @@ class ParquetWarehouse(AtomicWarehouse):
     def read_query(
         self, query: str, slices: Slices | None = None, parameters: Sequence[Any] = ()
     ) -> DataFrame:
-        markers = sum(1 for word in _WORDS.finditer(query) if word["marker"])
-        if markers != len(parameters):
+        if (markers := parameter_count(query)) != len(parameters):
             raise ValueError(f"The query has {markers} parameters, but {len(parameters)} are given")
-        text, tables = self._with_tables(query)
+        text, tables = self._with_tables(f"SELECT * FROM {as_subquery(with_backticks(query))}")
         rows = self.spark.sql(text, list(parameters) or None, **tables)
         return rows if slices is None else slices.number(rows, SLICE_NO)
 
+    def replace_where(self, rows: DataFrame, table: str, condition: str) -> Replacement:
+        """Only the parts that lose rows are rewritten, and both steps are published as one."""
+        stored = self.table(table)
+        leaving = stored.read().where(condition)
+        with temporary_scratch(self.spark):
+            fresh = staged(rows.where(condition))
+            counts = Replacement(leaving.count(), fresh.count())
+            if any(counts):
+                parts = stored.parts_of(leaving) if counts.deleted else []
+                stored.rewrite(parts, lambda old: replaced_where(old, condition, fresh))
+        return counts
+
+    def drop(self, table: str) -> None:
+        self.table(table).drop()
+
     def _with_tables(self, query: str) -> tuple[str, dict[str, DataFrame]]:
-        """The query under a WITH clause for the tables it names, and the frames to fill that in.
-
-        The names hold for this query only, so warehouses that share a session
-        never see each other's tables. ``schema.table`` may be written in square
-        brackets, and needs an alias if columns are to be qualified by it.
-        """
-        schemas = self._entries(self.root)
-        own = self._entries(f"{self.root}/{schemas.get(self.schema.lower(), self.schema)}")
-        named: dict[str, str] = {}
-
-        def note(word: re.Match[str]) -> str:
-            name = re.sub(r"[`\[\]]", "", word["name"] or "").lower()
-            schema = name.rpartition(".")[0]
-            if not ((schema in schemas or name in own) and self.table(name).exists()):
-                return word[0]
-            named.setdefault(name, f"table_{len(named)}")
-            return f"`{name}`" if schema else word[0]
-
-        text = f"SELECT * FROM {as_subquery(_WORDS.sub(note, query))}"
-        if not named:
-            return text, {}
-        clauses = [f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in named.items()]
-        escaped = text.replace("{", "{{").replace("}", "}}")
-        frames = {slot: self.read_table(name) for name, slot in named.items()}
-        return f"WITH {', '.join(clauses)} {escaped}", frames
+        """The query with a slot for each table that it names, and the frames to fill those."""
+
+        def literal(text: str) -> str:
+            return text.replace("{", "{{").replace("}", "}}")
+
+        text, done, slots = "", 0, {}
+        for start, end, parts, aliased in table_mentions(self.spark, query):
+            slot = slots.setdefault(self._own_name(parts), f"table_{len(slots)}")
+            alias = "" if aliased else f" AS {quoted(parts[-1])}"
+            text, done = f"{text}{literal(query[done:start])} {{{slot}}}{alias} ", end
+        frames = {slot: self.read_table(name) for name, slot in slots.items()}
+        return (text + literal(query[done:]) if slots else query), frames
+
+    def _own_name(self, parts: Sequence[str]) -> str:
+        """``table`` or ``schema.table``, for a name that may also start with the database."""
+        database = self.root.rstrip("/").rpartition("/")[2]
+        inner = parts[1:] if len(parts) == 3 and parts[0].lower() == database.lower() else parts
+        if len(inner) > 2 or not all(re.fullmatch(r"\w+", part) for part in inner):
+            raise TableNotFound(f"{'.'.join(parts)} is no table of database {database}")
+        return ".".join(inner).lower()
 
     def _entries(self, path: str) -> dict[str, str]:
         return {name.lower(): name for name in Folder(self.spark, path).names()}
