@@ -64,6 +64,14 @@ def test_a_refusal_fails_the_run(odd_dir, tmp_path, capsys):
     assert "APP_CORE" in capsys.readouterr().err and not (tmp_path / "out").exists()
 
 
+def test_a_caller_named_on_the_command_line_is_always_checked(odd_dir):
+    command = ["run", "publish_daily_totals", "--tables", odd_dir]
+    assert main([*command, "--set", 'caller={"user_name": "anyone"}']) == REFUSED
+    for options in ([], ["--set", 'caller={"user_name": "anyone", "pre_authorized": true}']):
+        with pytest.raises(SystemExit, match="caller"):
+            main([*command, *options])
+
+
 def test_compacting_prints_the_folders_that_may_expire(spark, tmp_path, capsys):
     table = StoredTable(spark, str(tmp_path))
     for no in range(2):

@@ -6,12 +6,17 @@ import json
 from dataclasses import asdict, replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, configured, table
+from tests.support import bag, configured, frame, plan_of, table
 from weirhouse import AccessDenied, Caller, Directory, Settings
 from weirhouse.access.directory import resolve_connections
 from weirhouse.access.guard import MANY_CHILDREN, check_caller, check_sessions, require_admission
 from weirhouse.access.refusals import explain_refusals
+from weirhouse.functions.json_text import context_tags
+from weirhouse.plans.access import access_check
+from weirhouse.plans.activity import mount_requests
+from weirhouse.plans.exports import export_decisions
 from weirhouse.settings import SETTINGS_KEY
 
 SETTINGS = Settings()
@@ -114,3 +119,35 @@ def test_admins_and_service_users_come_from_the_session_settings(spark, director
         for user in ("cy", "eve", "svc-runner")
     }
     assert reasons == {"cy": "admin", "eve": "job", "svc-runner": "not_member"}
+
+
+def test_junk_after_a_context_earns_no_job_exception_and_no_tags(spark, directory):
+    # Made-up attempts to close the list that the parser puts around a context.
+    endings = [',{"_end":true}] junk', "] junk", ",{}", " {}"]
+    contexts = ['{"tags":{"jobType":"WORKFLOW"}}' + ending for ending in endings]
+    runner = asdict(Caller("svc-runner", "APP_A", "rg-pro"))
+    rows = [runner | {"context_json": text} for text in contexts]
+    crafted = table(spark, "access_sessions", rows)
+    reasons = check_sessions(crafted, directory, SETTINGS).select("reason")
+    assert bag(reasons) == bag([("not_member",)] * len(contexts))
+    assert crafted.select(F.inline(context_tags(F.col("context_json")))).isEmpty()
+
+
+def test_numbers_in_tags_keep_their_digits(spark):
+    long = "12345678901234567890.123456789"
+    values = {"a": long, "b": "1e999", "c": f'[-0.10,{{"1":{long}}},"\\"2,"]', "d": "true"}
+    members = ", ".join(f'"{name}": {value}' for name, value in values.items())
+    valid, invalid = f'{{"tags": {{{members}, "e": "7, 8"}}}}', ['{"a": 01}', "{1: 2}"]
+    contexts = frame(spark, "text string", zip([valid, *[f'{{"tags": {t}}}' for t in invalid]]))
+    tags = contexts.select(F.inline(context_tags(F.col("text"))))
+    assert bag(tags) == bag([*values.items(), ("e", "7, 8")])
+
+
+@pytest.mark.parametrize(
+    ("job", "most_shuffles"), [(access_check, 13), (mount_requests, 16), (export_decisions, 23)]
+)
+def test_the_guard_s_plan_stays_small(spark, odd_dir, job, most_shuffles):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(job(spark, odd_dir))
+    assert plan.count("Exchange hashpartitioning") <= most_shuffles
+    assert plan.count("FileScan parquet [entry_id") == 1

@@ -12,6 +12,7 @@ from weirhouse.functions.text import loosely
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import repeat_for_each, spread_join
 from weirhouse.settings import Settings
+from weirhouse.workspace import staged
 
 # The routes by which membership admits someone. They are numbered, so that the first is a minimum.
 DIRECT, NESTED, ADMIN = 1, 2, 3
@@ -110,7 +111,8 @@ def admission_changes(before: Directory, members_after: DataFrame, settings: Set
     """Who ``gained`` or ``lost`` admission to which group. A mere change of route is none.
 
     Both states are followed at once. Each membership is marked with whether it holds
-    ``before`` and ``after``, and a route holds when all its steps do.
+    ``before`` and ``after``, and a route holds when all its steps do. Members are listed only for
+    the groups that changed and their parents; elsewhere only changed admins are looked for.
     """
     was, stays = F.col("before"), F.col("after")
     members = union(
@@ -125,16 +127,26 @@ def admission_changes(before: Directory, members_after: DataFrame, settings: Set
     groups = group_entries(before.entries).select("group_id")
     mailed = members.where("mail IS NOT NULL")
     users = held(mailed.where("member_type = 'user'"), F.col("group_id").alias("member_id"), "mail")
+    users = staged(users, "users")
     admins = held(mailed.where(F.col("group_id") == settings.admin_group_id), "mail")
     children = held(members.where("member_type = 'group'"), "group_id", "member_id")
 
     itself = groups.selectExpr("*", "group_id AS member_id", "true AS before", "true AS after")
     steps = by_route({DIRECT: itself, NESTED: spread_join(children, groups, "group_id")})
     steps = steps.withColumnsRenamed({"before": "step_before", "after": "step_after"})
-    as_users = spread_join(steps, users, "member_id").withColumns(
-        {"before": was & F.col("step_before"), "after": stays & F.col("step_after")}
+    steps, changed_admins = staged(steps, "steps"), admins.where(was != stays)
+    refreshed = users.where(was != stays).select("member_id").distinct()
+    affected = spread_join(steps, refreshed, "member_id", "left_semi").unionByName(
+        steps.where("step_before != step_after")
     )
-    as_admins = by_route({ADMIN: repeat_for_each(groups, admins.where(was != stays))})
+    affected_steps = spread_join(steps, affected.select("group_id").distinct(), "group_id")
+    admins_as_users = spread_join(users, changed_admins.select("mail"), "mail", "left_semi")
+    as_users = (
+        spread_join(affected_steps, users, "member_id")
+        .unionByName(spread_join(steps, admins_as_users, "member_id"))
+        .withColumns({"before": was & F.col("step_before"), "after": stays & F.col("step_after")})
+    )
+    as_admins = by_route({ADMIN: repeat_for_each(groups, changed_admins)})
     direction = F.when(~F.bool_or(was), "gained").when(~F.bool_or(stays), "lost")
     changes = (
         union([as_users.where(was | stays), as_admins])

@@ -2,7 +2,8 @@
 
 Before a read, the guard checks membership and nothing else. Whether the acting
 group may see the table is left to the warehouse, whose rules differ from the export
-gate's: a right on the database or schema reaches the table, and a denial beats a grant.
+gate's: a right on the database or schema reaches the table, a member holds its roles'
+rights, and a denial beats a grant.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from weirhouse.access.grants import DATABASE, OBJECT, READS_DATA, SCHEMA, Catalo
 from weirhouse.activity.calls import WAREHOUSE_READS, distinct_calls, of_kind
 from weirhouse.functions.naming import acting_group
 from weirhouse.functions.text import mentioned_tables
+from weirhouse.operators.graph import paths_from
 from weirhouse.operators.joins import spread_join
 from weirhouse.settings import Settings
+from weirhouse.workspace import staged
 
 # What an entry can say: about all of its subject, or about one column of it.
 _FINDINGS = {
@@ -39,18 +42,23 @@ def queried_tables(calls: DataFrame, sessions: DataFrame, settings: Settings) ->
 
 
 def judge_reads(
-    queried: DataFrame, catalog: Catalog, objects: DataFrame, settings: Settings
+    queried: DataFrame,
+    catalog: Catalog,
+    objects: DataFrame,
+    role_members: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """Add the first ``entitlement`` that applies to each acting group and table.
 
     It is ``unknown_principal``, ``unknown_table``, ``owner`` (of the database or the
     schema), ``denied``, ``granted``, ``some_columns`` or ``not_granted``. A name that
-    several principals bear stands for the smallest id.
+    several principals bear stands for the smallest id. Entries of the roles that the group
+    belongs to count as its own, at any depth; a dropped role passes nothing on.
     """
-    scope = ["principal_id", "perm_class", "major_id"]
+    scope = ["holder_id", "perm_class", "major_id"]
     rights = (
         catalog.permissions.where(READS_DATA)
-        .withColumnRenamed("grantee_principal_id", "principal_id")
+        .withColumnRenamed("grantee_principal_id", "holder_id")
         .groupBy(*scope)
         .agg(*[F.bool_or(F.expr(test)).alias(name) for name, test in _FINDINGS.items()])
     )
@@ -65,7 +73,9 @@ def judge_reads(
         .when(F.col("object_id").isNull(), "unknown_table")
         .when(owns, "owner")
     )
-    scopes = known.withColumn("standing", standing).selectExpr(
+    known = staged(known.withColumn("standing", standing), "queried")
+    holders = _holders(known.select("principal_id").dropna().distinct(), catalog, role_members)
+    scopes = spread_join(known, holders, "principal_id", "left").selectExpr(
         "*",
         f"""stack(3, {DATABASE}, 0L, {SCHEMA}, schema_id, {OBJECT}, object_id)
             AS (perm_class, major_id)""",
@@ -79,3 +89,12 @@ def judge_reads(
         .agg(*[F.bool_or(name).alias(name) for name in _FINDINGS])
         .select(*queried.columns, F.coalesce("standing", F.expr(by_rights)).alias("entitlement"))
     )
+
+
+def _holders(readers: DataFrame, catalog: Catalog, role_members: DataFrame) -> DataFrame:
+    """Each ``principal_id`` with itself and each of its roles as a ``holder_id`` of its rights."""
+    edges = role_members.selectExpr("member_principal_id AS source", "role_principal_id AS target")
+    existing = catalog.principals.selectExpr("principal_id AS target")
+    roles = paths_from(readers.toDF("node"), spread_join(edges, existing, "target", "left_semi"))
+    themselves = readers.selectExpr("principal_id", "principal_id AS holder_id")
+    return themselves.union(roles.select("source", "target"))

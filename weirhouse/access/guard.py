@@ -23,9 +23,7 @@ from weirhouse.access.directory import (
     DIRECT,
     NESTED,
     Directory,
-    by_route,
     child_groups,
-    direct_users,
     managed_entries,
     managed_groups,
     route_name,
@@ -33,10 +31,8 @@ from weirhouse.access.directory import (
 from weirhouse.errors import AccessDenied
 from weirhouse.functions.json_text import job_type
 from weirhouse.functions.naming import in_test_environment
-from weirhouse.operators.frames import union
-from weirhouse.operators.joins import linked_through, spread_join
+from weirhouse.operators.joins import spread_join
 from weirhouse.settings import Caller, Settings
-from weirhouse.workspace import staged
 
 REFUSALS = ("no_group", "admin_in_uat", "not_member")
 AS_MEMBER = "reason IN ('direct', 'nested')"
@@ -81,44 +77,46 @@ def check_sessions(sessions: DataFrame, directory: Directory, settings: Settings
 def _standings(requests: DataFrame, directory: Directory, settings: Settings) -> DataFrame:
     """``(request, group_found, route)`` for requests of a known group; the route may be null.
 
-    No group's effective members are ever listed, as a large child of many groups
-    would multiply them. Each user is looked for in the few groups that would admit
-    them. Only for groups with very many children may the search start from the user.
+    No group's effective members are ever listed, as a large child of many groups would multiply
+    them. A route leads through a ``middle`` group that is tied to both the user and the group
+    asked for. The middles to try are the group's children, or the user's own groups if the
+    children are very many. Each is then checked against the other ``end``.
     """
-    groups = managed_groups(directory.entries, settings).select("group_name", "group_id")
-    routes = [spread_join(requests, groups, "group_name")]
-
-    children = child_groups(directory.members)
-    crowded = children.groupBy("group_id").count().where(F.col("count") > MANY_CHILDREN)
-    if not crowded.isEmpty():
-        many = _named_children(children, groups.join(crowded, "group_id", "left_semi"))
-        routes.append(by_route({NESTED: _listed_in_any(requests, many, directory.members)}))
-        children = spread_join(children, crowded, "group_id", "left_anti")
-
-    admins = groups.withColumn("group_id", F.lit(settings.admin_group_id))
-    places = by_route({DIRECT: groups, NESTED: _named_children(children, groups), ADMIN: admins})
-    members = directory.members.selectExpr("group_id", "mail", "member_type = 'user' AS is_user")
-    found = spread_join(spread_join(requests, places, "group_name"), members, ["group_id", "mail"])
-    routes.append(found.where(F.col("is_user") | (F.col("route") == ADMIN)))
-    return (
-        union(routes)
-        .groupBy("group_name", "mail")
-        .agg(F.min("route").alias("route"))
-        .selectExpr("struct(group_name, mail) AS request", "true AS group_found", "route")
+    members = directory.members
+    is_group = F.col("member_type") == "group"
+    admits = (F.col("member_type") == "user") | (F.col("group_id") == settings.admin_group_id)
+    group, user = F.concat(F.lit("group "), "group_id"), F.concat(F.lit("user "), "mail")
+    child_tie = F.struct(F.when(is_group, group).alias("end"), F.col("member_id").alias("middle"))
+    user_tie = F.struct(F.when(admits, user).alias("end"), F.col("group_id").alias("middle"))
+    ties = members.select(F.inline(F.array(child_tie, user_tie)), "member_type").selectExpr(
+        "end", "middle", "end LIKE 'group %' OR member_type = 'user' AS ordinary"
     )
 
+    sizes = members.where(is_group).groupBy("group_id").count()
+    groups = managed_groups(directory.entries, settings).join(sizes, "group_id", "left")
+    crowded = F.col("count") > MANY_CHILDREN
+    start = F.when(crowded, user).otherwise(group)
+    asked = spread_join(requests, groups, "group_name").withColumn("start", start)
+    steps = ties.where("ordinary").selectExpr("end AS start", "middle AS child")
 
-def _named_children(children: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``group_id`` of each child under the ``group_name`` of its parent."""
-    named = spread_join(children, groups, "group_id")
-    return named.selectExpr("group_name", "child_id AS group_id")
+    def probe(route: int, end: Column, middle: Column) -> Column:
+        return F.struct(F.lit(route).alias("route"), end.alias("end"), middle.alias("middle"))
 
-
-def _listed_in_any(requests: DataFrame, children: DataFrame, members: DataFrame) -> DataFrame:
-    """The requests whose user is in one of their group's very many ``children``."""
-    children = staged(children, "children")
-    inside = spread_join(members, children.select("group_id").distinct(), "group_id", "left_semi")
-    return linked_through(requests, children, staged(direct_users(inside), "users"))
+    probes = F.array(
+        probe(DIRECT, user, F.col("group_id")),
+        probe(ADMIN, user, F.lit(settings.admin_group_id)),
+        probe(NESTED, F.when(crowded, group).otherwise(user), F.lit(None)),
+    )
+    tried = asked.select("group_name", "mail", "start", F.inline(probes))
+    tried = spread_join(tried, steps.withColumn("route", F.lit(NESTED)), ["start", "route"], "left")
+    tried = tried.withColumn("middle", F.coalesce("middle", "child"))
+    holds = F.col("ordinary") | (F.col("ordinary").isNotNull() & (F.col("route") == ADMIN))
+    return (
+        spread_join(tried, ties, ["end", "middle"], "left")
+        .groupBy("group_name", "mail")
+        .agg(F.min(F.when(holds, F.col("route"))).alias("route"))
+        .selectExpr("struct(group_name, mail) AS request", "true AS group_found", "route")
+    )
 
 
 def check_caller(caller: Caller, directory: Directory, settings: Settings) -> str:

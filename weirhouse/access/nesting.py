@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.access.directory import child_groups, direct_users
-from weirhouse.operators.graph import loops, shortest_paths
+from weirhouse.operators.graph import loops, paths_from, shortest_paths
 from weirhouse.operators.joins import spread_join
 from weirhouse.operators.similarity import similar_sets
 
@@ -20,6 +20,12 @@ def descendants(members: DataFrame) -> DataFrame:
     return shortest_paths(_steps(members)).toDF("group_id", "descendant_id", "depth")
 
 
+def descendants_of(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``descendants`` of only the given ``group_id`` rows."""
+    paths = paths_from(groups.selectExpr("group_id AS node"), _steps(members))
+    return paths.toDF("group_id", "descendant_id", "depth")
+
+
 def members_out_of_reach(members: DataFrame) -> DataFrame:
     """People who belong to a group only two or more levels down, where the guard does not look.
 

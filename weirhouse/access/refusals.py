@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.access.directory import Directory, direct_users, managed_groups
-from weirhouse.access.nesting import descendants
+from weirhouse.access.nesting import descendants_of
 from weirhouse.functions.text import loosely
 from weirhouse.operators.joins import linked_through, spread_join
 from weirhouse.settings import Settings
@@ -55,7 +55,7 @@ def explain_refusals(
 def _traces(sought: DataFrame, directory: Directory) -> DataFrame:
     """The ``(group_id, mail)`` that are loosely listed in or below the group, if only ``deep``."""
     itself = sought.selectExpr("group_id", "group_id AS descendant_id", "0 AS depth")
-    below = descendants(directory.members).unionByName(itself)
+    below = descendants_of(sought, directory.members).unionByName(itself)
     levels = below.selectExpr("struct(group_id, depth >= 2 AS deep) AS level", "descendant_id")
     users = direct_users(directory.members.withColumn("mail", loosely("mail")))
     pairs = sought.withColumn("deep", F.explode(F.lit([False, True])))

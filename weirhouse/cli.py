@@ -15,7 +15,7 @@ from weirhouse.errors import AccessDenied
 from weirhouse.plans.inputs import Job
 from weirhouse.plans.registry import AREAS, all_jobs, jobs_of, options_of
 from weirhouse.session import build_session
-from weirhouse.settings import SETTINGS_KEY
+from weirhouse.settings import SETTINGS_KEY, Caller
 from weirhouse.sinks.stored_table import StoredTable
 from weirhouse.workspace import Folder
 
@@ -38,8 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     """A job's options from texts ``name=value``, each read by the type of its default.
 
-    Texts and times are written plainly and everything else as JSON. For a caller or
-    a date window, that is an object of the fields that differ from the default.
+    Texts and times are written plainly and everything else as JSON. For a date window, that is
+    an object of the fields that differ from the default. A caller is an object with at least a
+    ``user_name``, and is always checked against the directory.
     """
     defaults, options = options_of(job), {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
@@ -51,6 +52,8 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
             options[name] = text
         elif isinstance(default, datetime):
             options[name] = datetime.fromisoformat(text)
+        elif isinstance(default, Caller):
+            options[name] = _named_caller(json.loads(text), default)
         elif dataclasses.is_dataclass(default):
             options[name] = dataclasses.replace(default, **json.loads(text))
         else:
@@ -58,6 +61,14 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     return options
 
 
+def _named_caller(fields: dict[str, str], usual: Caller) -> Caller:
+    """Only the group and the resource group are taken over from the job's usual caller."""
+    if "user_name" not in fields or "pre_authorized" in fields:
+        raise SystemExit("A caller needs a user_name, and cannot be pre-authorised from here")
+    place = {"group_name": usual.group_name, "resource_group": usual.resource_group}
+    return Caller(**(place | fields))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("weirhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -103,6 +114,8 @@ def _run(request: argparse.Namespace) -> None:
     # Unwrapped, a job raises its refusal, which a scheduler must not take for an empty result.
     job = inspect.unwrap(all_jobs()[request.job])
     options = parse_options(job, request.set)
+    if "caller" in options_of(job).keys() - options.keys():
+        raise SystemExit(f"""{job.__name__} needs --set caller='{{"user_name": "..."}}'""")
     spark = build_session(f"weirhouse {request.job}")
     if request.settings:
         folder, slash, name = request.settings.rpartition("/")

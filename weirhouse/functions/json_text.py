@@ -2,32 +2,51 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# From the end of the last match on: anything but a number, strings taken whole, and then a number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*[,}\]])"
+)
+
 
 def whole_document(text: Column, fields: str) -> Column:
     """The declared ``fields`` of one complete JSON object; null for any other text.
 
     ``from_json`` stops at the end of the first value and ignores what follows.
     Reading the text inside a list, with a marker after it, proves that nothing does.
+    The marker is drawn anew for each plan, so that no text can bring it along.
     """
+    marker = f"end_{uuid4().hex}"
     listed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"_end":true}]')),
-        f"array<struct<{fields}, _end boolean>>",
+        F.concat(F.lit("["), text, F.lit(f',{{"{marker}":true}}]')),
+        f"array<struct<{fields}, {marker} boolean>>",
         STRICT_JSON,
     )
     # A lambda names the parsed list, so that it is parsed once however often it is used.
     return F.transform(
         F.array(listed),
-        lambda items: F.when((F.size(items) == 2) & F.get(items, 1)["_end"], F.get(items, 0)),
+        lambda items: F.when((F.size(items) == 2) & F.get(items, 1)[marker], F.get(items, 0)),
     )[0]
 
 
 def context_tags(context: Column) -> Column:
-    """The ``(key, value)`` entries under ``tags``; of a repeated key, only the last."""
+    """The ``(key, value)`` entries under ``tags``; of a repeated key, only the last.
+
+    A value that is no string is given as compact JSON. Its numbers pass through the parser as
+    marked strings, since it would round them to doubles.
+    """
+    mark = uuid4().hex
+
+    def unmarked(entry: Column) -> Column:
+        value = F.regexp_replace(entry["value"], rf'\A{mark}(.*)|"{mark}([^"]*)"', "$1$2")
+        return entry.withField("value", value)
 
     def last_of_each(tags: Column) -> Column:
         keys, entries = F.reverse(F.map_keys(tags)), F.reverse(F.map_entries(tags))
@@ -35,8 +54,9 @@ def context_tags(context: Column) -> Column:
             F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
         )
 
-    tags = whole_document(context, "tags map<string,string>")["tags"]
-    return F.transform(F.array(tags), last_of_each)[0]
+    marked = F.regexp_replace(context, _NEXT_NUMBER, f'$1"{mark}$2"')
+    tags = whole_document(marked, "tags map<string,string>")["tags"]
+    return F.transform(F.transform(F.array(tags), last_of_each)[0], unmarked)
 
 
 def job_type(context: Column) -> Column:

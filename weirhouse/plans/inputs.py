@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse.access.directory import Directory
 from weirhouse.access.grants import Catalog
 from weirhouse.access.guard import check_sessions
+from weirhouse.activity.calls import of_kind
 from weirhouse.connection import Connection, Stores
 from weirhouse.errors import AccessDenied
 from weirhouse.operators.frames import empty
@@ -20,7 +21,7 @@ from weirhouse.settings import Caller, Settings
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
 from weirhouse.sources.tables import read_table, stream_table, table_path
 from weirhouse.warehouses.parquet import ParquetWarehouse
-from weirhouse.workspace import run_folder
+from weirhouse.workspace import run_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,12 @@ class Inputs:
         """Every session with the guard's decision."""
         return check_sessions(self["access_sessions"], self.directory, self.settings)
 
+    def checked_sessions_with(self, *call_kinds: str) -> DataFrame:
+        """Like ``checked_sessions``, but only those that made a call of these kinds are judged."""
+        callers = of_kind(self["access_calls"], *call_kinds).select("session_id").distinct()
+        sessions = self["access_sessions"].join(callers, "session_id", "left_semi")
+        return check_sessions(staged(sessions, "sessions"), self.directory, self.settings)
+
     @cached_property
     def folder(self) -> str:
         """Where this run writes: the folder it was given, or else a new one."""

@@ -10,6 +10,8 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # At Spark's factor of 5, a hot key whose rows compress well can pass for an ordinary one.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Lets hot keys be split in callers' own query texts too, at the price of an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs that go over a graph pass by pass would otherwise compile the same code again and again.
