@@ -13,7 +13,7 @@ from tests.odd_tables import odd_tables, write_tables
 from tests.support import bag, database, frame, table
 from weirhouse import StoredTable
 from weirhouse.learning import anomalies, roles
-from weirhouse.plans import activity_sql, grants_sql, learning
+from weirhouse.plans import access_sql, activity_sql, grants_sql, learning
 from weirhouse.plans.inputs import LAST_QUARTER
 
 CALLS = activity_sql.CALLS
@@ -53,7 +53,7 @@ def test_timeouts_are_ranked_and_the_saved_model_scores_alike(spark, large_dir,
     assert auc > 0.7 and abs(bias) < 0.04
 
     (report,) = StoredTable(spark, str(tmp_path / "timeout_models")).read().collect()
-    assert report.auc == pytest.approx(auc, abs=0.005)
+    assert report.auc == pytest.approx(auc, abs=0.005) and report.iterations > 1
     again = learning.call_timeout_model(spark, large_dir, saved_model=report.model_path)
     assert bag(again) == bag(predicted)
 
@@ -126,9 +126,31 @@ def test_proposed_roles_are_fewer_and_tighter_than_the_groups_in_use(spark, medi
     assert 1 < role_count < group_count / 2 and proposed < today and repeats == 0
     new_personal_rights = f"""
         SELECT user_name, schema_name FROM steps WHERE action = 'grant_to_user'
-        EXCEPT SELECT mail, schema_name FROM ({grants_sql.USER_SCHEMA_ACCESS})"""
+        EXCEPT SELECT user_name, schema_name FROM ({access_sql.CHECKED_SESSIONS})
+               JOIN ({grants_sql.SCHEMA_GRANTS}) ON principal_name = acting_group
+               WHERE reason IN ('direct', 'nested')"""
     assert tables.sql(new_personal_rights).fetchall() == []
 
+    unaccounted_use = f"""
+        SELECT user_name, unnest([lower(c.schema_name), mention.schema_name]) AS used
+        FROM access_calls c JOIN access_sessions USING (session_id)
+        LEFT JOIN ({activity_sql.QUERY_TABLE_REFS}) mention USING (call_id)
+        WHERE call_kind NOT LIKE 'cloud%' AND user_name IS NOT NULL
+        EXCEPT SELECT user_name, lower(schema_name) FROM steps
+        EXCEPT SELECT member.user_name, lower(given.schema_name)
+               FROM steps member JOIN steps given USING (role_name)
+               WHERE member.action = 'add_member' AND given.action = 'grant_to_role'"""
+    assert tables.sql(f"FROM ({unaccounted_use}) WHERE used IS NOT NULL").fetchall() == []
+
+
+def test_roles_spread_until_nobody_moves(spark):
+    # All ties are equally strong, so the first name travels along the chain, one person per pass.
+    layout = "user_name string, group_name string, schema_name string, session_count bigint"
+    chain = [(f"u{no}", "APP", f"s{no + step}", 1) for no in range(8) for step in (0, 1)]
+    ends = [("first", "APP", "s0", 1), ("last", "APP", "s8", 1)]
+    members = roles.propose_roles(frame(spark, layout, chain + ends), "ROLE_").members
+    assert members.select("role_name").distinct().collect() == [("ROLE_s0",)]
+
 
 def test_planted_departures_rank_first_for_the_right_reason(spark):
     habits = [(user, hour, user, 100) for user, hour in (("day", 10), ("night", 2))] * 30

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -29,15 +29,18 @@ from weirhouse.settings import Settings
 # which each path is free to bend at these logarithms of the number of cells.
 _BENDS = (0, 6, 8, 10, 12, 14, 16)
 _USUAL_WIDTH = 5
-_CATEGORIES = ["call_kind", "hour", "environment", "reach", "slices", "subject"]
+_CATEGORIES = ["call_kind", "hour", "environment", "reach", "slices"]
 _HASHED_FEATURES = 1 << 14
+# Spark wants a limit on the iterations. This one leaves it to the tolerance to end them.
+_ENDLESS = (1 << 31) - 1
 _RISK_STEPS = 10_000
 
 
 def call_features(calls: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
     """Each call once, with its features and, apart from them, its two measurements."""
-    first_queried = F.get(mentioned_tables(F.col("query_text")), 0)
-    subject = F.coalesce(F.expr("lower(schema_name || '.' || table_name)"), first_queried)
+    queried = F.coalesce(mentioned_tables(F.col("query_text")), F.array())
+    named = F.array_append(queried, F.expr("lower(schema_name || '.' || table_name)"))
+    subjects = F.array_distinct(F.array_compact(named))
     filtered = r"""
         query_text RLIKE '(?i)\\bwhere\\b'
         OR coalesce(export_args.date_ini, export_args.date_end) IS NOT NULL"""
@@ -49,7 +52,7 @@ def call_features(calls: DataFrame, sessions: DataFrame, settings: Settings) ->
         "call_kind",
         "duration_ms",
         "timed_out",
-        F.when(~F.col("call_kind").isin(*WRITES), subject).alias("subject"),
+        F.when(~F.col("call_kind").isin(*WRITES), subjects).alias("subjects"),
         F.expr("hour(called_at) AS hour"),
         F.expr(f"call_kind || IF({filtered}, ' part', ' whole') AS reach"),
         F.expr("int(log2(1 + coalesce(array_size(predicates), 0))) AS slices"),
@@ -126,24 +129,36 @@ def duration_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def fit_timeout_model(calls: DataFrame) -> PipelineModel:
-    """Logistic regression on the calls whose outcome is known.
+def fit_timeout_model(calls: DataFrame, tolerance: float = 1e-6) -> PipelineModel:
+    """Logistic regression on the calls whose outcome is known, run until it has converged.
 
-    Table names are hashed into a fixed number of features, so the model can learn
-    that some tables are slow without a vocabulary of all of them.
+    The names of all tables that a call reads are hashed into a fixed number of features, so the
+    model can learn that some tables are slow without a vocabulary of all of them.
     """
     numbers, names = _term_stage([f"nullif(double({term}), 0)" for term in _size_terms()])
     hasher = FeatureHasher(
         inputCols=[*_CATEGORIES, *names],
         categoricalCols=_CATEGORIES,
-        outputCol="features",
+        outputCol="traits",
         numFeatures=_HASHED_FEATURES,
     )
+    stages = [
+        numbers,
+        hasher,
+        SQLTransformer(statement="SELECT *, coalesce(subjects, array()) AS names FROM __THIS__"),
+        HashingTF(inputCol="names", outputCol="tables", numFeatures=_HASHED_FEATURES),
+        VectorAssembler(inputCols=["traits", "tables"], outputCol="features"),
+    ]
     examples = calls.where("timed_out IS NOT NULL").withColumn("label", F.expr("double(timed_out)"))
     regression = LogisticRegression(
-        regParam=1e-4, standardization=False, maxIter=30, weightCol="weight"
+        regParam=1e-4, standardization=False, maxIter=_ENDLESS, tol=tolerance, weightCol="weight"
     )
-    return Pipeline(stages=[numbers, hasher, regression]).fit(_with_prior(examples, 0.0, 1.0))
+    return Pipeline(stages=[*stages, regression]).fit(_with_prior(examples, 0.0, 1.0))
+
+
+def iterations(model: PipelineModel) -> int:
+    """How many iterations a model that was just fitted took to converge."""
+    return model.stages[-1].summary.totalIterations
 
 
 def predict_timeouts(model: PipelineModel, calls: DataFrame) -> DataFrame:

@@ -15,26 +15,56 @@ from pyspark.sql import functions as F
 
 from weirhouse.access.guard import AS_MEMBER
 from weirhouse.activity.calls import schema_uses
+from weirhouse.functions.naming import acting_group
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
-from weirhouse.workspace import staged
+from weirhouse.settings import Settings
+from weirhouse.workspace import staged, staged_result
 
 
-def member_usage(calls: DataFrame, checked_sessions: DataFrame, grants: DataFrame) -> DataFrame:
-    """``(user_name, group_name, schema_name, session_count)`` of work done through membership.
+def judged_usage(
+    calls: DataFrame, checked_sessions: DataFrame, grants: DataFrame, settings: Settings
+) -> DataFrame:
+    """``(user_name, group_name, schema_name, left_out, session_count)`` for all use of schemas.
 
-    Jobs, admins and refused sessions say nothing about what a group needs. Only schemas
-    that ``grants`` gives to the ``group_name`` count, so trying a schema never earns it.
+    ``group_name`` is the group that the session acted as. ``left_out`` is null where the use
+    shows a need, and else the first reason why it does not:
+
+    ``refused``        the guard refused the session
+    ``not_as_member``  it was let in as an admin's, as a job or as pre-authorised
+    ``not_granted``    the acting group has no grant of the schema; trying one never earns it
     """
-    members = checked_sessions.where(AS_MEMBER).select("session_id", "user_name", "group_name")
+    sessions = checked_sessions.where("user_name IS NOT NULL").select(
+        "session_id",
+        "user_name",
+        acting_group(settings).alias("group_name"),
+        F.when(~F.col("allowed"), "refused").when(~F.expr(AS_MEMBER), "not_as_member").alias("bar"),
+    )
     uses = schema_uses(calls).select("session_id", "schema_key").distinct()
     counted = (
-        spread_join(uses, members, "session_id")
-        .groupBy("user_name", "group_name", "schema_key")
+        spread_join(uses, sessions, "session_id")
+        .groupBy("user_name", "group_name", "schema_key", "bar")
         .agg(F.count("*").alias("session_count"))
     )
-    granted = grants.select("group_name", "schema_name", F.lower("schema_name").alias("schema_key"))
-    return spread_join(counted, granted, ["group_name", "schema_key"]).drop("schema_key")
+    granted = grants.groupBy("group_name", F.lower("schema_name").alias("schema_key")).agg(
+        F.min("schema_name").alias("granted")
+    )
+    return spread_join(counted, granted, ["group_name", "schema_key"], "left").selectExpr(
+        "user_name",
+        "group_name",
+        "coalesce(granted, schema_key) AS schema_name",
+        "coalesce(bar, IF(granted IS NULL, 'not_granted', NULL)) AS left_out",
+        "session_count",
+    )
+
+
+def uses_left_out(usage: DataFrame) -> DataFrame:
+    """A step ``review`` for each user, schema and ``reason`` of use that no role is granted for."""
+    return (
+        usage.where("left_out IS NOT NULL")
+        .groupBy("user_name", "schema_name", F.col("left_out").alias("reason"))
+        .agg(F.lit("review").alias("action"), F.sum("session_count").alias("session_count"))
+    )
 
 
 @dataclass(frozen=True)
@@ -95,9 +125,7 @@ class RoleProposal:
         )
 
 
-def propose_roles(
-    usage: DataFrame, prefix: str, min_share: float = 0.5, passes: int = 3
-) -> RoleProposal:
+def propose_roles(usage: DataFrame, prefix: str, min_share: float = 0.5) -> RoleProposal:
     """Cluster the people in ``usage``. A role is granted what ``min_share`` of its members use.
 
     A role is named by ``prefix`` and the schema around which it formed.
@@ -111,10 +139,7 @@ def propose_roles(
     weight = F.ceil(1000 * F.log1p("session_count") * F.log1p(people / F.col("users")))
     needs = staged(spread_join(needs, rarity, "schema_name").withColumn("weight", weight), "needs")
 
-    members = _heaviest_role(needs.withColumn("role_name", F.col("schema_name")), "user_name")
-    for _ in range(passes):
-        homes = _heaviest_role(spread_join(needs, members, "user_name"), "schema_name")
-        members = staged(_heaviest_role(spread_join(needs, homes, "schema_name"), "user_name"))
+    members = staged_result(usage.sparkSession, lambda: _settled_members(needs), "members")
     members = members.withColumn("role_name", F.concat(F.lit(prefix), "role_name"))
 
     placed = spread_join(needs.drop("users", "weight"), members, "user_name")
@@ -125,6 +150,21 @@ def propose_roles(
     return RoleProposal(members, staged(spread_join(placed, sharing, ["role_name", "schema_name"])))
 
 
+def _settled_members(needs: DataFrame) -> DataFrame:
+    """Each person's role, once a pass has moved nobody.
+
+    Schemas and people take turns, so every move adds to the weight of use that stays within
+    roles, or keeps it and goes to a smaller name. The passes therefore cannot go round in circles.
+    """
+    members = staged(_heaviest_role(needs.withColumn("role_name", needs.schema_name), "user_name"))
+    while True:
+        homes = _heaviest_role(spread_join(needs, members, "user_name"), "schema_name")
+        moved = staged(_heaviest_role(spread_join(needs, homes, "schema_name"), "user_name"))
+        if moved.join(members, members.columns, "left_anti").isEmpty():
+            return moved
+        members = moved
+
+
 def _heaviest_role(votes: DataFrame, key: str) -> DataFrame:
     return (
         votes.groupBy(key, "role_name")

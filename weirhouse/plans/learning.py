@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.activity.calls import WRITES, of_kind
 from weirhouse.learning import anomalies, call_models, roles
+from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
 from weirhouse.plans.inputs import LAST_QUARTER, Inputs
 from weirhouse.workspace import staged
@@ -70,7 +71,7 @@ def call_timeout_model(
     """Learn which calls tend to time out, so that callers can be warned before they start.
 
     Trains on the calls before ``cut_off`` and gives the risk of those from it on. The
-    model is saved, and listed in ``timeout_models`` with how well it ranks them.
+    model is saved, and listed in ``timeout_models`` with its iterations and how well it ranks.
     Given the path of a ``saved_model``, the job only predicts.
     """
     inputs = Inputs(spark, data_dir, folder)
@@ -80,7 +81,9 @@ def call_timeout_model(
     else:
         model = call_models.fit_timeout_model(training)
         predicted = call_models.predict_timeouts(model, recent)
-        _register(inputs, "timeout", model, call_models.ranking_quality(predicted))
+        iterations = F.lit(call_models.iterations(model))
+        quality = call_models.ranking_quality(predicted).withColumn("iterations", iterations)
+        _register(inputs, "timeout", model, quality)
     return predicted.select("call_id", "call_kind", "risk")
 
 
@@ -88,14 +91,18 @@ def role_mining(spark: SparkSession, data_dir: str, *, min_share: float = 0.5) -
     """Propose fewer, tighter groups from real use: their members, grants and exceptions.
 
     Returns one row per step of setting the roles up, each with its role's size and its
-    members' mean number of grants today and afterwards. Nobody loses a schema they use.
+    members' mean number of grants today and afterwards. Nobody loses a schema that they have
+    rightly used as a member. All other use is listed for review with its reason, and not granted.
     """
     inputs = Inputs(spark, data_dir)
     granted = inputs.catalog.schema_grants()
     grants = staged(granted.selectExpr("principal_name AS group_name", "schema_name"), "grants")
-    usage = staged(roles.member_usage(inputs["access_calls"], inputs.checked_sessions, grants))
-    proposal = roles.propose_roles(usage, f"{inputs.settings.group_prefix}_ROLE_", min_share)
-    return spread_join(proposal.steps(), proposal.summary(usage, grants), "role_name")
+    calls, sessions = inputs["access_calls"], inputs.checked_sessions
+    usage = staged(roles.judged_usage(calls, sessions, grants, inputs.settings), "usage")
+    needs = usage.where("left_out IS NULL")
+    proposal = roles.propose_roles(needs, f"{inputs.settings.group_prefix}_ROLE_", min_share)
+    steps = spread_join(proposal.steps(), proposal.summary(needs, grants), "role_name")
+    return union([steps, roles.uses_left_out(usage)])
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
