@@ -88,7 +88,12 @@ PREDICATES = [
     ["site_no >= 0 AND site_no <= 100", "site_no >= 100 AND site_no < 400"],
     ["site_no IS NULL", " SITE_NO>-5 and site_no<=400 ", "site_no is null"],
     [f"site_no >= {low} AND site_no < {high}" for low, high in ((0, 310), (99, 100), (129, 401))],
-    ["site_no >= 310 AND site_no < 100", "site_no >= 129 AND site_no <= 129"],
+    [
+        "site_no >= 310 AND site_no < 100",
+        "site_no >= 129 AND site_no <= 129",
+        "site_no < 100 OR site_no IS NULL OR site_no BETWEEN 99 AND 129",
+        "site_no = 400 OR site_no > 99999999999999999999",
+    ],
 ]
 LINES = [
     ["1", " 12 ", "000000001", "1234567890", "-1", "١", "site_no", "Site_no", ""],
@@ -215,6 +220,10 @@ def _catalog(random: Random) -> dict[str, Rows]:
             {"principal_id": no, "principal_name": name, "type_desc": "SQL_USER"}
             for no, name in enumerate(PRINCIPALS, 1)
         ],
+        "db_role_members": [
+            {"role_principal_id": role, "member_principal_id": member}
+            for role, member in ((7, 3), (7, 3), (8, 7), (7, 8), (99, 2), (8, 99))
+        ],
         "db_schemas": [
             {"schema_id": no, "schema_name": name, "owner_id": no if no % 2 == 0 else None}
             for no, name in enumerate(SCHEMAS, 1)

@@ -47,9 +47,12 @@ def colliding_writes(calls: DataFrame) -> DataFrame:
 def daily_peaks(calls: DataFrame) -> DataFrame:
     """Per warehouse and day, the most connections open as a call started, and the first such time.
 
-    A direct read holds one connection per predicate, and every other call one.
+    A direct read holds one connection per predicate, or else per slice of its range, of which
+    a narrow range has fewer than were asked for. Every other call holds one.
     """
-    slices = F.when(F.col("call_kind") == "direct_read", F.array_size("predicates"))
+    width = F.col("upper_bound").cast("decimal(20,0)") - F.col("lower_bound")
+    ranges = F.when(width > 0, F.least(F.nvl("num_partitions", F.lit(1)), width)).cast("int")
+    slices = F.when(F.col("call_kind") == "direct_read", F.nvl(F.array_size("predicates"), ranges))
     steps = (
         _timed(of_kind(calls, *TRANSFERS), F.greatest(slices, F.lit(1)).alias("held"))
         .selectExpr("warehouse", "stack(2, called_at, held, ended_at, -held) AS (moment, change)")

@@ -15,27 +15,31 @@ from weirhouse.activity.calls import distinct_calls, of_kind
 from weirhouse.functions.text import mentioned_tables
 from weirhouse.operators.frames import union
 from weirhouse.operators.joins import spread_join
-from weirhouse.operators.spans import HIGHEST, NOWHERE, span_totals
+from weirhouse.operators.spans import HIGHEST, LOWEST, NOWHERE, span_totals
 from weirhouse.workspace import staged
 
+_READ = ["call_id", "table_ref", "status"]
+_NUMBER = "[-+]?[0-9]+"
+
 
 def slice_coverage(calls: DataFrame, tables: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Per read with predicates: its table's rows, those in no slice, and the extra copies.
+    """Per read with predicates and table that it names: rows, rows in no slice, and extra copies.
 
-    The table is the first that the query names; ``tables`` gives its ``object_id`` in
-    ``rows``, and the query's own filters play no part. A read is ``checked`` if each
-    predicate is a range of the int ``column`` or its test for null. Otherwise it is
-    ``unrecognised``, or ``unknown_table``, and has no counts.
+    ``tables`` gives a table's ``object_id`` in ``rows``; the query's own filters play no part.
+    A read is ``checked`` if its predicates test only the int ``column``, by comparisons with
+    whole numbers, BETWEEN and IS [NOT] NULL, joined by AND and those groups by OR.
+    Otherwise it is ``unrecognised``, or ``unknown_table``, and has no counts.
     """
     reads = distinct_calls(
         of_kind(calls, "direct_read").where("predicates IS NOT NULL"),
-        F.get(mentioned_tables(F.col("query_text")), 0).alias("table_ref"),
-        F.transform("predicates", lambda text: _span(text, column)).alias("slices"),
-    )
-    status = """CASE WHEN exists(slices, slice -> slice IS NULL) THEN 'unrecognised'
-                     WHEN object_id IS NULL THEN 'unknown_table' ELSE 'checked' END AS status"""
+        F.array_distinct(mentioned_tables(F.col("query_text"))).alias("named"),
+        F.transform("predicates", lambda text: _spans(text, column)).alias("slices"),
+    ).withColumn("table_ref", F.explode_outer("named"))
+    status = """
+        CASE WHEN exists(flatten(slices), span -> span IS NULL) IS NOT FALSE THEN 'unrecognised'
+             WHEN object_id IS NULL THEN 'unknown_table' ELSE 'checked' END AS status"""
     located = spread_join(reads, tables, "table_ref", "left")
-    reads = staged(located.selectExpr("call_id", status, "object_id", "slices"), "reads")
+    reads = staged(located.selectExpr("call_id", "table_ref", status, "object_id", "slices"))
 
     points = rows.select(
         "object_id", F.coalesce(column, F.lit(NOWHERE)).alias("position"), F.lit(1).alias("one")
@@ -47,44 +51,76 @@ def slice_coverage(calls: DataFrame, tables: DataFrame, rows: DataFrame, column:
     )
     checked = (
         span_totals(spans, points, ["object_id"], {"rows": F.count("one")})
-        .groupBy("call_id", "status")
+        .groupBy(*_READ)
         .agg(
             whole.alias("table_rows"),
             (whole - covered).alias("lost_rows"),
             (fetched - covered).alias("surplus_rows"),
         )
     )
-    return union([checked, reads.where("status != 'checked'").select("call_id", "status")])
+    return union([checked, reads.where("status != 'checked'").select(*_READ)])
+
+
+def _spans(predicate: Column, column: str) -> Column:
+    """For each alternative of a predicate, the values that it selects; null for an unknown form."""
+    name, text = re.escape(column.lower()), F.lower(predicate)
+    spellings = {
+        r"\s+": " ",
+        rf"\b({name}) between ({_NUMBER}) and ({_NUMBER})": "$1 >= $2 and $1 <= $3",
+        # Brackets mean nothing where they hold no OR, or where they hold everything.
+        r"\((?![^()]*\bor\b)([^()]*)\)": " $1 ",
+        r"\A *\(([^()]*)\) *\z": "$1",
+    }
+    for pattern, plainer in spellings.items():
+        text = F.regexp_replace(text, pattern, plainer)
+
+    def intersection(tests: Column) -> Column:
+        known = F.forall(tests, lambda test: test.isNotNull())
+        return F.when(known, _span(F.array_max(tests["first"]), F.array_min(tests["last"])))
 
+    def tests_of(alternative: Column) -> Column:
+        return F.transform(F.split(alternative, r"\band\b"), lambda test: _tested(test, name))
 
-def _span(predicate: Column, column: str) -> Column:
-    """The ``first`` and ``last`` value that a predicate selects; null if it has another form."""
-    name, number = re.escape(column), " *(-?[0-9]{1,10})"
-    between = rf"(?i)\A *{name} *>(=?){number} +AND +{name} *<(=?){number} *\z"
+    return F.transform(F.transform(F.split(text, r"\bor\b"), tests_of), intersection)
 
-    def end(group: int, inwards: int) -> Column:
-        excluded = F.regexp_extract(predicate, between, group) == ""
-        bound = F.regexp_extract(predicate, between, group + 1).try_cast("bigint")
-        return F.when(excluded, bound + inwards).otherwise(bound)
 
-    nulls = F.struct(F.lit(NOWHERE).alias("first"), F.lit(NOWHERE).alias("last"))
-    values = F.struct(end(1, 1).alias("first"), end(3, -1).alias("last"))
-    tests_null = predicate.rlike(rf"(?i)\A *{name} +IS +NULL *\z")
-    return F.when(tests_null, nulls).when(predicate.rlike(between), values)
+def _tested(test: Column, name: str) -> Column:
+    """The span of values that pass one test."""
+    comparison = rf"\A *{name} *([<>]=?|=) *({_NUMBER}) *\z"
+    sign, digits = (F.regexp_extract(test, comparison, group) for group in (1, 2))
+    # Numbers beyond the positions select what the outermost positions do, however long they are.
+    bound = F.least(F.greatest(digits.try_cast("double"), F.lit(LOWEST + 1)), F.lit(HIGHEST - 1))
+    first = F.when(sign == ">", bound + 1).when(sign.isin(">=", "="), bound).otherwise(LOWEST)
+    last = F.when(sign == "<", bound - 1).when(sign.isin("<=", "="), bound).otherwise(HIGHEST)
+    span = F.when(test.rlike(comparison), _span(first, last))
+    for form, ends in {
+        f"{name} is null": (NOWHERE, NOWHERE),
+        f"{name} is not null": (LOWEST, HIGHEST),
+        "1 *= *1": (NOWHERE, HIGHEST),
+    }.items():
+        span = span.when(test.rlike(rf"\A *{form} *\z"), _span(*map(F.lit, ends)))
+    return span
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.cast("bigint").alias("first"), last.cast("bigint").alias("last"))
 
 
 def _measured_spans(reads: DataFrame) -> DataFrame:
-    """Per read: the ``whole`` table, each slice as ``fetched``, and what each newly ``covered``."""
-    read = ["call_id", "status", "object_id"]
-    # The window holds the predicates of one call.
-    in_order = Window.partitionBy("call_id").orderBy("first", "last")
-    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """Per read: the ``whole`` table, and what each span adds to its slice and to all slices."""
+    read = [*_READ, "object_id"]
+
+    def first_new(*scope: str) -> Column:
+        # The window holds the predicates of one call.
+        in_order = Window.partitionBy(*scope).orderBy("first", "last")
+        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return F.greatest("first", reached + 1)
+
     slices = (
-        reads.select(*read, F.inline("slices"))
-        .withColumn("first_new", F.greatest("first", reached + 1))
-        .selectExpr(
-            *read, "stack(2, 'fetched', first, 'covered', first_new) AS (measure, first)", "last"
-        )
+        reads.select(*read, F.posexplode("slices").alias("slice_no", "spans"))
+        .select(*read, "slice_no", F.inline("spans"))
+        .withColumns({"covered": first_new(*read), "fetched": first_new(*read, "slice_no")})
+        .unpivot([*read, "last"], ["fetched", "covered"], "measure", "first")
     )
     whole = {"measure": F.lit("whole"), "first": F.lit(NOWHERE), "last": F.lit(HIGHEST)}
     return slices.unionByName(reads.select(*read).withColumns(whole))

@@ -39,13 +39,15 @@ def cloud_call_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def mount_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every request to mount a lake folder, and give its source and mount point."""
     inputs = Inputs(spark, data_dir)
-    return mounts.resolve_mounts(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
+    sessions = inputs.checked_sessions_with("mount")
+    return mounts.resolve_mounts(inputs["access_calls"], sessions, inputs.settings)
 
 
 def cross_environment_mounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who mounted another environment's lake, which bypasses the last gate of exports."""
     inputs = Inputs(spark, data_dir)
-    return mounts.foreign_mounts(inputs["access_calls"], inputs.checked_sessions, inputs.settings)
+    sessions = inputs.checked_sessions_with("mount")
+    return mounts.foreign_mounts(inputs["access_calls"], sessions, inputs.settings)
 
 
 def mount_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,11 @@ QUALIFY row_number() OVER (PARTITION BY w.call_id
 
 PEAK_CONNECTIONS = f"""
 WITH transfers AS (
-  SELECT *, if(call_kind = 'direct_read' AND len(predicates) > 1, len(predicates), 1) AS held
+  SELECT *, greatest(1, CASE WHEN call_kind != 'direct_read' THEN 1
+                             WHEN predicates IS NOT NULL THEN len(predicates)
+                             WHEN lower_bound < upper_bound
+                               THEN least(num_partitions, upper_bound::HUGEINT - lower_bound)
+                                    * (num_partitions IS NOT NULL)::INT END) AS held
   FROM ({TIMED_CALLS})
   WHERE {IS_WRITE} OR call_kind IN ('direct_read', 'bulk_read', 'cloud_read', 'export')
 ), starts AS (
@@ -194,38 +198,49 @@ GROUP BY 1
 
 PREDICATE_COVERAGE = rf"""
 WITH reads AS (
-  SELECT call_id, predicates, lower({_MENTIONS}[1]) AS table_ref FROM ({CALLS})
-  WHERE call_kind = 'direct_read' AND predicates IS NOT NULL
-), forms AS (
-  SELECT call_id, regexp_full_match(text, '(?i) *site_no +IS +NULL *') AS takes_nulls,
-         unnest(regexp_extract(
-           text, '(?i)^ *site_no *>(=?) *(-?\d+) +AND +site_no *<(=?) *(-?\d+) *$',
-           ['with_low', 'low_text', 'with_high', 'high_text']))
-  FROM (SELECT call_id, unnest(predicates) AS text FROM reads)
-), slices AS (
-  SELECT *, try_cast(low_text AS BIGINT) AS low, try_cast(high_text AS BIGINT) AS high FROM forms
+  SELECT call_id, predicates, list_distinct([lower(name) FOR name IN {_MENTIONS}]) AS named
+  FROM ({CALLS}) WHERE call_kind = 'direct_read' AND predicates IS NOT NULL
+), tests AS (
+  SELECT call_id, slice_no, choice_no, trim(text) AS test,
+         regexp_extract(test, '^site_no *([<>]=?|=) *([-+]?\d+)$', 1) AS sign,
+         try_cast(regexp_extract(test, '[-+]?\d+$') AS DOUBLE) AS bound
+  FROM reads, unnest(predicates) WITH ORDINALITY AS p (predicate, slice_no),
+       unnest(string_split(
+         regexp_replace(lower(coalesce(predicate, '')), 'between (\S+) and',
+                        '>= \1 and site_no <=', 'g'),
+         ' or ')) WITH ORDINALITY AS c (choice, choice_no),
+       unnest(string_split(choice, ' and ')) AS t (text)
 ), judged AS (
-  SELECT call_id, object_id,
-         CASE WHEN call_id IN (SELECT call_id FROM slices
-                               WHERE takes_nulls IS NOT TRUE AND low IS NULL) THEN 'unrecognised'
+  SELECT call_id, table_ref, object_id,
+         CASE WHEN call_id IN (
+                SELECT call_id FROM tests
+                WHERE sign = '' AND test NOT IN ('site_no is null', 'site_no is not null', '1 = 1')
+              ) THEN 'unrecognised'
               WHEN object_id IS NULL THEN 'unknown_table' ELSE 'checked' END AS status
-  FROM reads LEFT JOIN ({REFERENCED_TABLES}) USING (table_ref)
-), sites AS (
-  SELECT call_id, status, coalesce(moves, 0) AS moves,
-         count(*) FILTER (takes_nulls AND site_no IS NULL
-                          OR (site_no > low OR site_no = low AND with_low = '=')
-                         AND (site_no < high OR site_no = high AND with_high = '=')) AS times
+  FROM (SELECT call_id, unnest(if(len(named) > 0, named, [NULL])) AS table_ref FROM reads)
+  LEFT JOIN ({REFERENCED_TABLES}) USING (table_ref)
+), choices AS (
+  SELECT call_id, table_ref, status, site_no, coalesce(moves, 0) AS moves, slice_no,
+         bool_and(CASE sign WHEN '<' THEN site_no < bound WHEN '<=' THEN site_no <= bound
+                            WHEN '>' THEN site_no > bound WHEN '>=' THEN site_no >= bound
+                            WHEN '=' THEN site_no = bound
+                            ELSE test = '1 = 1' OR (test = 'site_no is null') = (site_no IS NULL)
+                  END IS TRUE) AS met
   FROM judged
   LEFT JOIN (SELECT object_id, site_no, count(*) AS moves FROM stock_moves GROUP BY 1, 2)
     USING (object_id)
-  LEFT JOIN slices USING (call_id)
-  GROUP BY call_id, status, site_no, moves
+  LEFT JOIN tests USING (call_id)
+  WHERE status = 'checked'
+  GROUP BY call_id, table_ref, status, site_no, moves, slice_no, choice_no
+), sites AS (
+  SELECT call_id, table_ref, status, moves, count(DISTINCT slice_no) FILTER (met) AS times
+  FROM choices GROUP BY call_id, table_ref, status, site_no, moves
 )
-SELECT call_id, status, sum(moves)::BIGINT AS table_rows,
+SELECT call_id, table_ref, status, sum(moves)::BIGINT AS table_rows,
        sum(if(times = 0, moves, 0))::BIGINT AS lost_rows,
        sum(greatest(times - 1, 0) * moves)::BIGINT AS surplus_rows
-FROM sites WHERE status = 'checked' GROUP BY call_id, status
-UNION ALL SELECT call_id, status, NULL, NULL, NULL FROM judged WHERE status != 'checked'
+FROM sites GROUP BY call_id, table_ref, status
+UNION ALL SELECT call_id, table_ref, status, NULL, NULL, NULL FROM judged WHERE status != 'checked'
 """
 
 FEEDS = f"""

@@ -43,7 +43,8 @@ def read_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     calls, sessions = inputs["access_calls"], inputs["access_sessions"]
     queried = entitlements.queried_tables(calls, sessions, inputs.settings)
-    return entitlements.judge_reads(queried, inputs.catalog, inputs["db_objects"], inputs.settings)
+    objects, role_members = inputs["db_objects"], inputs["db_role_members"]
+    return entitlements.judge_reads(queried, inputs.catalog, objects, role_members, inputs.settings)
 
 
 def grant_chains(spark: SparkSession, data_dir: str) -> DataFrame:

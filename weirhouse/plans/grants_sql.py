@@ -68,7 +68,13 @@ WHERE perm_class = 1 AND major_id NOT IN (SELECT object_id FROM db_objects)
 """
 
 READ_ENTITLEMENTS = f"""
-WITH queried AS (
+WITH RECURSIVE holders (principal_id, holder_id) AS (
+  SELECT principal_id, principal_id FROM db_principals
+  UNION
+  SELECT principal_id, role_principal_id
+  FROM holders JOIN db_role_members ON member_principal_id = holder_id
+  WHERE role_principal_id IN (SELECT principal_id FROM db_principals)
+), queried AS (
   SELECT acting_group, mention.schema_name || '.' || mention.table_name AS table_ref,
          count(DISTINCT call_id) AS call_count, max(called_at) AS last_read_at
   FROM access_calls
@@ -90,8 +96,9 @@ FROM queried
 LEFT JOIN (SELECT principal_name, min(principal_id) AS principal_id FROM db_principals GROUP BY 1)
   ON principal_name = acting_group
 LEFT JOIN ({REFERENCED_TABLES}) USING (table_ref)
+LEFT JOIN holders USING (principal_id)
 LEFT JOIN db_permissions
-  ON grantee_principal_id = principal_id AND permission_name IN ('SELECT', 'CONTROL')
+  ON grantee_principal_id = holder_id AND permission_name IN ('SELECT', 'CONTROL')
  AND major_id = CASE perm_class WHEN 0 THEN 0 WHEN 1 THEN object_id WHEN 3 THEN schema_id END
 GROUP BY acting_group, table_ref, call_count, last_read_at, principal_id, object_id, owner_id
 """

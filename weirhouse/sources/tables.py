@@ -13,6 +13,7 @@ LAYOUTS = {
         page_id bigint, group_id string, fetched_at timestamp_ntz, page_no int, http_status int,
         body_json string""",
     "db_principals": "principal_id bigint, principal_name string, type_desc string",
+    "db_role_members": "role_principal_id bigint, member_principal_id bigint",
     "db_schemas": "schema_id bigint, schema_name string, owner_id bigint",
     "db_objects": """
         object_id bigint, schema_id bigint, object_name string, type_desc string,
