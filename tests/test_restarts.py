@@ -46,8 +46,46 @@ def test_export_batch_and_its_manifest(survives, stored):
     assert not manifest.where("row_count = 0").isEmpty()
 
 
-def test_incremental_export(survives):
-    survives(exports.export_incremental, exports_sql.EXPORT_INCREMENTAL, len(exports.CUT_OFFS))
+def test_incremental_export(spark, survives, tmp_path):
+    runs = len(exports.CUT_OFFS)
+    rows = survives(exports.export_incremental, exports_sql.EXPORT_INCREMENTAL, runs)
+    plain = spark.read.parquet(str(tmp_path / "incremental_export"))
+    assert bag(plain.select(rows.columns)) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "location", "selected"),
+    [
+        (
+            exports.export_date_window,
+            exports_sql.EXPORT_DATE_WINDOW,
+            "window",
+            "move_date BETWEEN '2024-01-01' AND '2024-06-30'",
+        ),
+        (exports.export_whole_table, exports_sql.EXPORT_WHOLE_TABLE, "ledger", "true"),
+    ],
+    ids=["window", "whole"],
+)
+def test_a_location_holds_only_the_last_export(
+    spark, odd_dir, tmp_path, survives, job, sql, location, selected
+):
+    survives(job, sql, 2)
+    folder = tmp_path / "lake/lakeuat/lakeuat/exports" / location
+    for paths in ([folder], files_below(folder)):
+        rows = spark.read.parquet(*map(str, paths))
+        assert_matches_sql(rows, f"SELECT * FROM stock_moves WHERE {selected}", odd_dir)
+
+
+def test_deliveries_end_in_their_own_folders_however_often_they_are_made(
+    spark, odd_dir, tmp_path, survives
+):
+    survives(exports.export_delivery, exports_sql.EXPORT_DELIVERY)
+    again = exports.export_delivery(spark, odd_dir, folder=str(tmp_path), run_name="second")
+    assert_matches_sql(again, exports_sql.EXPORT_DELIVERY, odd_dir)
+
+
+def test_history_is_the_same_after_stops_and_repeated_loads(survives):
+    survives(loads.move_history, loads_sql.MOVE_HISTORY, 2)
 
 
 def test_later_runs_resume_from_the_stored_cut_off_and_touch_no_file(spark, odd_dir, tmp_path):
@@ -60,16 +98,22 @@ def test_later_runs_resume_from_the_stored_cut_off_and_touch_no_file(spark, odd_
     assert_matches_sql(rows, exports_sql.EXPORT_INCREMENTAL, odd_dir)
 
 
-def test_month_refresh_rewrites_only_the_months_that_change(survives, stored):
+def test_month_refresh_rewrites_only_the_months_that_change(spark, odd_dir, tmp_path, survives):
+    unchanged = write_tables(tmp_path / "before", {"stock_moves": odd_tables()["stock_moves"]})
+    exports.export_month_refresh(spark, unchanged, folder=str(tmp_path))
+    export = tmp_path / "monthly_export"
+    before = files_below(export)
     report = survives(exports.export_month_refresh, exports_sql.EXPORT_MONTH_REFRESH, 2).collect()
-    export = stored("monthly_export")
-    assert export.parts() == sorted(row.export_month for row in report if row.rows_after)
+    after = files_below(export)
 
-    def loads_of(rewritten: bool) -> set[str]:
-        months = [row.export_month for row in report if row.rewritten == rewritten]
-        return {folder.rpartition("/")[0] for folder in export.folders(months)}
+    def months(files) -> set[str]:
+        return {file.parent.name.removeprefix("export_month=") for file, _ in files}
 
-    assert len(loads_of(True)) == len(loads_of(False)) == 1 and loads_of(True) != loads_of(False)
+    assert months(after.items()) == {row.export_month for row in report if row.rows_after}
+    assert months(before.items()) - months(after.items())
+    assert months(before.items() ^ after.items()) == {row[0] for row in report if row.rewritten}
+    upserted = f"SELECT * EXCLUDE (last_change_id) FROM ({loads_sql.STAGED_UPSERT})"
+    assert_matches_sql(spark.read.parquet(str(export)).drop("export_month"), upserted, odd_dir)
 
 
 def test_upsert_and_its_quarantine(survives, stored, odd_dir):

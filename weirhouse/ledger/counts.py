@@ -1,7 +1,16 @@
-"""The stock count files that sites send to the lake."""
+"""The stock count files that sites send to the lake, and how they differ from the ledger."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import ISO_DATE
-from weirhouse.sources.delimited import Field, Layout
+from weirhouse.ledger.summaries import distinct_moves
+from weirhouse.operators.merge import latest_by_key
+from weirhouse.operators.spans import LOWEST, span_totals
+from weirhouse.sources.delimited import IS_LOADED, Field, Layout
+from weirhouse.workspace import staged
 
 COUNT_FILE = Layout(
     [
@@ -12,3 +21,30 @@ COUNT_FILE = Layout(
         Field("unit_cost", "decimal(10,2)", r"([0-9]{1,8}(\.[0-9]{1,2})?)?", "bad_cost"),
     ]
 )
+
+
+def count_variances(lines: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per site, article and day counted: the count, the ledger's stock, and their difference.
+
+    Of several good lines on one count the last to land decides, so resent files add nothing.
+    """
+    counted = ["site_no", "sku", "count_date"]
+    good = COUNT_FILE.judge(lines, "landed_at").where(IS_LOADED).drop("line_text", "status")
+    counts = latest_by_key(good, counted, ["landed_at", "file_path", "line_no"]).select(
+        "site_no",
+        "sku",
+        F.struct(*counted, "quantity", "unit_cost").alias("line"),
+        F.lit(LOWEST).alias("first"),
+        F.unix_date("count_date").alias("last"),
+    )
+    dated = moves.where("move_date IS NOT NULL")
+    booked = distinct_moves(dated, "site_no", "sku", "move_date", "quantity")
+    points = booked.withColumn("position", F.unix_date("move_date").cast("bigint"))
+    totals = {"book_quantity": F.sum("quantity")}
+    return span_totals(staged(counts, "counts"), points, ["site_no", "sku"], totals).selectExpr(
+        *[f"line.{name}" for name in counted],
+        "line.quantity AS counted_quantity",
+        "book_quantity",
+        "line.quantity - book_quantity AS variance",
+        "CAST(variance * line.unit_cost AS DECIMAL(38, 2)) AS variance_value",
+    )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirhouse.activity.export_requests import (
     contested_locations,
@@ -15,14 +16,17 @@ from weirhouse.activity.export_requests import (
     export_sizes,
     validate_exports,
 )
+from weirhouse.functions.amounts import exact_total
 from weirhouse.ledger import DATE_COLUMNS
 from weirhouse.ledger.changes import BY_EXPORT_MONTH, current_values, refresh_months
 from weirhouse.ledger.summaries import control_totals
 from weirhouse.plans.inputs import ANALYST, SCHEDULER, Inputs, empty_if_refused
 from weirhouse.settings import Caller
+from weirhouse.sinks.delivery import ExportDelivery
 from weirhouse.sinks.export_batch import ExportBatch
 from weirhouse.sinks.exports import DateWindow, export_increment
-from weirhouse.sinks.stored_table import StoredTable
+from weirhouse.sinks.parquet_folder import ParquetFolder
+from weirhouse.sources.lake import Lake
 
 FIRST_HALF_YEAR = DateWindow("move_date", "2024-01-01", "2024-06-30")
 CUT_OFFS = ("2023-12-01", "2024-06-01", "2024-06-01", "2024-12-01")
@@ -33,7 +37,8 @@ def _requests(inputs: Inputs) -> DataFrame:
 
 
 def _decided(inputs: Inputs, requests: DataFrame) -> DataFrame:
-    return decide_exports(requests, inputs.checked_sessions, inputs.catalog, inputs.settings)
+    sessions = inputs.checked_sessions_with("export")
+    return decide_exports(requests, sessions, inputs.catalog, inputs.settings)
 
 
 def _validated(inputs: Inputs, requests: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def export_date_window(
     inputs = Inputs(spark, data_dir, folder)
     connection = inputs.connect(caller, "core.stock_moves", catalog=inputs.catalog)
     receipt = connection.export("core", "stock_moves", location, window=window)
-    exported = StoredTable(spark, receipt.location).read()
+    exported = ParquetFolder(spark, receipt.location).read()
     return exported.selectExpr("* EXCEPT (label_bytes)", "hex(label_bytes) AS label_hex")
 
 
@@ -104,7 +109,7 @@ def export_whole_table(
     inputs = Inputs(spark, data_dir, folder)
     connection = inputs.connect(caller, "core.stock_moves", catalog=inputs.catalog)
     receipt = connection.export("core", "stock_moves", location)
-    return control_totals(StoredTable(spark, receipt.location).read())
+    return control_totals(ParquetFolder(spark, receipt.location).read())
 
 
 def export_batch(
@@ -124,6 +129,36 @@ def export_batch(
     )
 
 
+def export_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    lake_root: str | None = None,
+    run_name: str = "first",
+) -> DataFrame:
+    """Deliver each export of a batch to its own environment and path, as a plain Parquet folder.
+
+    An environment's lake is its storage account below ``lake_root``, by default in the run's
+    folder. Returns each export's status, with totals of what its location then holds.
+    ``run_name`` is as for ``export_batch``.
+    """
+    inputs = Inputs(spark, data_dir, folder)
+    lake, moves = Lake(spark, lake_root or f"{inputs.folder}/lake"), inputs["stock_moves"]
+    delivery = ExportDelivery(spark, f"{inputs.folder}/export_delivery/{run_name}", lake)
+    delivery.run(_decided(inputs, _validated(inputs, _requests(inputs))), moves, DATE_COLUMNS)
+    totals = (
+        delivery.read(moves.schema)
+        .groupBy("call_id")
+        .agg(F.count("*").alias("found"), exact_total("amount").alias("amount_total"))
+    )
+    row_count = "IF(status = 'delivered', coalesce(found, 0), NULL) AS row_count"
+    report = delivery.exports().join(totals, "call_id", "left")
+    return report.selectExpr(
+        "call_id", "target_env", "target_path", "status", row_count, "amount_total"
+    )
+
+
 def export_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -137,7 +172,8 @@ def export_incremental(
     There is one run per cut-off, and a run whose number has finished is not made again.
     """
     inputs = Inputs(spark, data_dir, folder)
-    moves, export = inputs["stock_moves"], inputs.output("incremental_export")
+    moves = inputs["stock_moves"]
+    export = ParquetFolder(spark, f"{inputs.folder}/incremental_export")
     for run_no, cut_off in enumerate(cut_offs, first_run_no):
         export_increment(moves, export, "booked_at", run_no, datetime.fromisoformat(cut_off))
     return export.read().select("run_no", "move_id", "move_date", "booked_at", "amount")
@@ -148,7 +184,7 @@ def export_month_refresh(
 ) -> DataFrame:
     """Bring a monthly export up to date after late changes, rewriting only the months affected."""
     inputs = Inputs(spark, data_dir, folder)
-    export = inputs.output("monthly_export", BY_EXPORT_MONTH)
+    export = ParquetFolder(spark, f"{inputs.folder}/monthly_export", BY_EXPORT_MONTH)
     if not export.exists():
         export.overwrite(current_values(inputs["stock_moves"]))
     return refresh_months(export, inputs["move_changes"])

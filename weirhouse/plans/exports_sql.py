@@ -67,13 +67,38 @@ FROM ({VALIDATED_EXPORTS}) r LEFT JOIN stock_moves m ON {_SELECTS_MOVE}
 GROUP BY call_id, status
 """
 
+_RUNNING_EXPORTS = f"""
+SELECT * REPLACE (coalesce(target_env, 'UAT') AS target_env)
+FROM ({VALIDATED_EXPORTS}) JOIN ({EXPORT_DECISIONS}) USING (call_id)
+WHERE status = 'ok' AND verdict = 'allowed'
+QUALIFY rank() OVER (PARTITION BY schema_name, table_name ORDER BY called_at DESC, call_id DESC) = 1
+"""
+
 EXPORT_BATCH = f"""
-SELECT call_id, coalesce(target_env, 'UAT') AS target_env, target_path, move_id, move_date, amount
-FROM (SELECT * FROM ({VALIDATED_EXPORTS}) JOIN ({EXPORT_DECISIONS}) USING (call_id)
-      WHERE status = 'ok' AND verdict = 'allowed'
-      QUALIFY rank() OVER (PARTITION BY schema_name, table_name
-                           ORDER BY called_at DESC, call_id DESC) = 1) r
-JOIN stock_moves m ON {_SELECTS_MOVE}
+SELECT call_id, target_env, target_path, move_id, move_date, amount
+FROM ({_RUNNING_EXPORTS}) r JOIN stock_moves m ON {_SELECTS_MOVE}
+"""
+
+EXPORT_DELIVERY = rf"""
+WITH targets AS MATERIALIZED (
+  SELECT *, '/' || trim(target_path, '/') || '/' AS place,
+         (target_env IN ('UAT', 'NFT', 'PRO') AND NOT regexp_matches(place, '/\.?\.?/')) IS TRUE
+           AS sound
+  FROM ({_RUNNING_EXPORTS})
+), judged AS (
+  SELECT *, CASE WHEN NOT sound THEN 'bad_target' WHEN EXISTS (
+              SELECT 1 FROM targets later
+              WHERE later.sound AND later.target_env = own.target_env
+                AND (later.called_at, later.call_id) > (own.called_at, own.call_id)
+                AND (starts_with(later.place, own.place) OR starts_with(own.place, later.place))
+            ) THEN 'superseded' ELSE 'delivered' END AS outcome
+  FROM targets own
+)
+SELECT call_id, target_env, target_path, outcome AS status,
+       if(outcome = 'delivered', count(move_id), NULL) AS row_count,
+       if(outcome = 'delivered', sum(amount), NULL) AS amount_total
+FROM judged r LEFT JOIN stock_moves m ON {_SELECTS_MOVE}
+GROUP BY call_id, target_env, target_path, outcome
 """
 
 EXPORT_COVERAGE_GAPS = f"""

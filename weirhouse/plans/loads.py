@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.dates import wall_clock
 from weirhouse.ledger import changes
-from weirhouse.ledger.counts import COUNT_FILE
+from weirhouse.ledger.counts import COUNT_FILE, count_variances
+from weirhouse.ledger.history import MoveHistory
 from weirhouse.operators import profiling
 from weirhouse.operators.frames import constant_rows
 from weirhouse.plans.inputs import TRUSTED, Inputs
 from weirhouse.settings import Caller
 from weirhouse.sources import delimited
 from weirhouse.warehouses.slices import predicates_between
-from weirhouse.workspace import checkpointed
+from weirhouse.workspace import staged
 
 
 def _count_lines(inputs: Inputs, files: str | None) -> DataFrame:
@@ -42,6 +45,24 @@ def resent_count_files(
     return delimited.repeated_files(_count_lines(Inputs(spark, data_dir), files))
 
 
+def stock_count_variances(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    caller: Caller = TRUSTED,
+    files: str | None = None,
+    schema: str = "marts",
+    table: str = "count_variances",
+) -> DataFrame:
+    """Hold the lake's stock counts against the ledger, and publish the differences to the cloud."""
+    inputs = Inputs(spark, data_dir, folder)
+    connection = inputs.connect(caller, "stock_moves")
+    moves = connection.read("SELECT move_id, site_no, sku, move_date, quantity FROM stock_moves")
+    connection.cloud_write(schema, table, count_variances(_count_lines(inputs, files), moves))
+    return connection.cloud_read(schema, table)
+
+
 def staged_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Stage a batch of ledger changes, and merge its inserts, updates and deletes into a table.
 
@@ -57,6 +78,31 @@ def staged_upsert(spark: SparkSession, data_dir: str, *, folder: str | None = No
     return table.read()
 
 
+def move_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    caller: Caller = TRUSTED,
+    cut_offs: Sequence[str] = ("2025-01-08",),
+) -> DataFrame:
+    """Keep every version of each move in a warehouse table, so that earlier states can be read.
+
+    The changes are loaded in batches, divided at ``cut_offs`` by when they landed.
+    """
+    inputs = Inputs(spark, data_dir, folder)
+    warehouse, waiting = inputs.connect(caller).warehouse(), inputs["move_changes"]
+    tables = (warehouse.table(name, changes.BY_MOVE_ID) for name in ("move_events", "move_history"))
+    history = MoveHistory(*tables)
+    history.start(inputs["stock_moves"])
+    for cut_off in map(datetime.fromisoformat, cut_offs):
+        landed = F.col("landed_at") < wall_clock(cut_off)
+        history.load(waiting.where(landed))
+        waiting = waiting.where(~landed)
+    history.load(waiting)
+    return history.versions.read()
+
+
 def overwrite_own_source(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, caller: Caller = TRUSTED
 ) -> DataFrame:
@@ -120,7 +166,7 @@ def balanced_read_bounds(
 ) -> DataFrame:
     """Choose cuts that split the ledger into equal slices, and store their read predicates."""
     inputs = Inputs(spark, data_dir, folder)
-    cuts = checkpointed(profiling.balanced_cuts(inputs["stock_moves"], split_on, slice_count))
+    cuts = staged(profiling.balanced_cuts(inputs["stock_moves"], split_on, slice_count))
     predicates = predicates_between(split_on, [cut.cut_at for cut in cuts.take(slice_count)])
     slices = constant_rows(spark, "slice_no int, predicate string", enumerate(predicates))
     inputs.output("read_predicates").overwrite(slices)

@@ -37,6 +37,23 @@ WINDOW same AS (PARTITION BY content ORDER BY landed_at, file_path)
 QUALIFY file_path != original_path
 """
 
+_COUNTS_AND_BOOKS = f"""
+SELECT site_no, sku, count_date, quantity AS counted_quantity, unit_cost,
+       (SELECT coalesce(sum(m.quantity), 0) FROM (SELECT DISTINCT * FROM stock_moves) m
+        WHERE m.site_no = c.site_no AND m.sku = c.sku AND move_date <= count_date)::BIGINT
+         AS book_quantity
+FROM ({LAKE_TEXT_LOAD}) c JOIN lake_lines USING (file_path, line_no)
+WHERE status = 'ok'
+QUALIFY row_number() OVER (PARTITION BY site_no, sku, count_date
+                           ORDER BY landed_at DESC, file_path DESC, line_no DESC) = 1
+"""
+
+STOCK_COUNT_VARIANCES = f"""
+SELECT * EXCLUDE (unit_cost), counted_quantity - book_quantity AS variance,
+       (variance::DECIMAL(20, 0) * unit_cost)::DECIMAL(38, 2) AS variance_value
+FROM ({_COUNTS_AND_BOOKS})
+"""
+
 CURRENT_VALUES = "SELECT DISTINCT move_id, sku, move_date, quantity, amount FROM stock_moves"
 
 UNUSABLE_CHANGES = """
@@ -58,6 +75,26 @@ UNION ALL
 SELECT *, NULL FROM ({CURRENT_VALUES}) WHERE move_id NOT IN (SELECT move_id FROM deciding)
 """
 
+MOVE_HISTORY = f"""
+WITH events AS (
+  SELECT *, true AS present, NULL::TIMESTAMP AS changed_at, NULL AS change_id
+  FROM ({CURRENT_VALUES})
+  UNION
+  SELECT move_id, sku, move_date, quantity, amount, change_kind != 'D', changed_at, change_id
+  FROM move_changes WHERE move_id IS NOT NULL AND change_kind IN ('I', 'U', 'D')
+), altering AS (
+  SELECT * FROM (SELECT *, if(present, json_array(sku, move_date, quantity, amount::VARCHAR), NULL)
+                             ::VARCHAR AS state FROM events)
+  QUALIFY state IS DISTINCT FROM
+          lag(state) OVER (PARTITION BY move_id ORDER BY changed_at NULLS FIRST, change_id)
+)
+SELECT move_id, (sum(present::INT) OVER in_turn)::INT AS version_no, changed_at AS valid_from,
+       lead(changed_at) OVER in_turn AS valid_to, sku, move_date, quantity, amount
+FROM altering
+WINDOW in_turn AS (PARTITION BY move_id ORDER BY changed_at NULLS FIRST, change_id)
+QUALIFY present
+"""
+
 OVERWRITE_OWN_SOURCE = """
 SELECT move_id, change_id, change_kind, changed_at, quantity, amount FROM move_changes
 WHERE move_id IS NOT NULL

@@ -51,11 +51,11 @@ class Layout:
     fields: Sequence[Field]
     separator: str = ";"
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def judge(self, lines: DataFrame, *carried: str) -> DataFrame:
         """Give each ``line_text`` a ``status`` and, where that is ``ok``, its typed fields.
 
         Otherwise the status is ``blank``, ``header``, ``bad_width`` or the problem of
-        the first field that fails. Works on streams as well.
+        the first field that fails. ``carried`` names further columns to keep. Works on streams.
         """
         texts = [F.trim(F.get("_fields", at)) for at in range(len(self.fields))]
         status = (
@@ -74,7 +74,7 @@ class Layout:
         return (
             lines.withColumn("_fields", split)
             .withColumn("status", F.explode(F.array(status.otherwise("ok"))))
-            .select(*LINE_KEY, "line_text", "status", *values)
+            .select(*LINE_KEY, "line_text", "status", *values, *carried)
         )
 
 
