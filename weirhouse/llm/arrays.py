@@ -71,3 +71,14 @@ def slabs(weights: np.ndarray, budget: int) -> Iterator[slice]:
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + budget, "right")) - 1)
         yield slice(start, end)
         start = end
+
+
+def connected(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first element of each element's group, once the groups of linked elements are united."""
+    leaders = leaders.copy()
+    while (apart := leaders[left] != leaders[right]).any():
+        left, right = leaders[left[apart]], leaders[right[apart]]
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(leaders, further := leaders[leaders]):
+            leaders = further
+    return leaders

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.llm.arrays import connected
+from weirhouse.llm.tasks import Columns, map_partitions, numpy_columns
+from weirhouse.operators.graph import component_leaders
 from weirhouse.operators.joins import spread_join
 from weirhouse.workspace import staged
 
@@ -22,6 +30,40 @@ def distinct_contents(rows: DataFrame) -> DataFrame:
     return staged(contents.withColumn("node", F.monotonically_increasing_id()), "contents")
 
 
+def group_leaders(links: DataFrame, task_links: int = 1 << 20) -> DataFrame:
+    """``(id, leader)``: the smallest node that stored ``(source, target)`` links tie each node to.
+
+    Tasks first unite ``task_links`` links at a time in memory. Only where two of them have given
+    a node different leaders does Spark go on pass by pass, on the much smaller graph of those.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            held.append(np.stack(numpy_columns(batch, "source", "target")))
+            if sum(ends.shape[1] for ends in held) >= task_links:
+                yield _stars(np.hstack(held))
+                held = []
+        if held:
+            yield _stars(np.hstack(held))
+
+    shares = links.coalesce(max(1, math.ceil(links.count() / task_links)))
+    stars = staged(map_partitions(shares, contract, "id bigint, leader bigint"), "stars")
+    offers = stars.groupBy("id").agg(F.min("leader").alias("least"), F.count("*").alias("offers"))
+    if offers.where("offers > 1").isEmpty():
+        return stars
+    bridges = spread_join(stars, offers.where("offers > 1"), "id").select("leader", "least")
+    upper = component_leaders(staged(bridges.distinct().toDF("source", "target"), "bridges"))
+    joined = spread_join(offers, upper.withColumnRenamed("id", "least"), "least", "left")
+    return joined.select("id", F.coalesce("leader", "least").alias("leader"))
+
+
+def _stars(ends: np.ndarray) -> Columns:
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    leaders = connected(np.arange(len(nodes)), *numbered.reshape(ends.shape))
+    return {"id": nodes, "leader": nodes[leaders]}
+
+
 def with_component_ids(contents: DataFrame, leaders: DataFrame) -> DataFrame:
     """Contents with ``component_id``: the smallest ``first_id`` under the same ``(id, leader)``."""
     linked = leaders.withColumnRenamed("id", "node")

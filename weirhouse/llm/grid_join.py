@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from weirhouse.llm.arrays import connected
+
 _LEAF_VECTORS = 512
 # Rounding must never rule a pair out, so boxes and single-precision cosines get this much benefit.
 SLACK = 1e-3
@@ -78,11 +80,4 @@ class IntervalJoin:
         self.links[rows] += linked @ self._copies[columns]
         self.links[columns] += self._copies[rows] @ linked
         left, right = np.nonzero(linked)
-        self._connect(rows[left], columns[right])
-
-    def _connect(self, left: np.ndarray, right: np.ndarray) -> None:
-        while (apart := self.leaders[left] != self.leaders[right]).any():
-            left, right = self.leaders[left[apart]], self.leaders[right[apart]]
-            np.minimum.at(self.leaders, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(self.leaders, further := self.leaders[self.leaders]):
-                self.leaders = further
+        self.leaders = connected(self.leaders, rows[left], columns[right])

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import bounds_of, ranges, run_bounds, slabs
 from weirhouse.llm.columns import content_key, text_of, with_fields, with_lookup
-from weirhouse.llm.copies import distinct_contents, with_component_ids
+from weirhouse.llm.copies import distinct_contents, group_leaders, with_component_ids
 from weirhouse.llm.minhash import MinHash
 from weirhouse.llm.tasks import Columns, arrow_column, map_groups, numpy_columns, struct_array
 from weirhouse.llm.words import binary_array, bytes_of
 from weirhouse.operators.frames import unused_name
-from weirhouse.operators.graph import component_leaders
 from weirhouse.operators.joins import spread_join
 from weirhouse.workspace import staged, staged_result
 
@@ -51,7 +50,7 @@ def near_duplicates(
     ``component_id`` is the smallest id that can be reached through near copies, and the rows
     with that id are kept. A text without words, null included, is linked with nothing; a long one
     is compared whole. Repeated rows get equal results. A row with a null id is kept only if no
-    row of its group has an id. A task compares two blocks of about ``block_documents``, which
+    row of its group has an id. A task compares two blocks of up to ``block_documents``, which
     has no effect on the result.
     """
     text, doc_id = text_of(text_column), F.col(id_column)
@@ -79,7 +78,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, unchanged; of those equal in id and text, one."""
     key = unused_name("_row", docs)
-    identity = F.struct(F.col(id_column).alias("id"), content_key(text_of(text_column)).alias("text"))
+    content = content_key(text_of(text_column))
+    identity = F.struct(F.col(id_column).alias("id"), content.alias("content"))
     keyed = docs.withColumn(key, identity)
     kept = near_duplicates(keyed, minhash, id_column, text_column).where("kept").select(key)
     return keyed.dropDuplicates([key]).join(kept.distinct(), key).drop(key)
@@ -97,11 +97,11 @@ def _groups(texts: DataFrame, minhash: MinHash, block_documents: int) -> DataFra
     candidates = spread_join(texts, wanted, "key").select("node", "text").dropDuplicates(["node"])
     confirmed = partial(_confirmed, texts=staged(candidates, "candidates"), minhash=minhash)
 
-    leaders = component_leaders(confirmed(_against_pivots(members, sketches, minhash)))
+    leaders = group_leaders(confirmed(_against_pivots(members, sketches, minhash)))
     tiles = _tiles(members, leaders, block_documents)
     bridges = confirmed(_across_groups(tiles, sketches, minhash))
     if not bridges.isEmpty():
-        leaders = component_leaders(leaders.toDF("source", "target").unionByName(bridges))
+        leaders = group_leaders(leaders.toDF("source", "target").unionByName(bridges))
     return with_component_ids(nodes, leaders).select("key", "n_shingles", "component_id")
 
 
@@ -162,8 +162,10 @@ def _tiles(members: DataFrame, leaders: DataFrame, block_documents: int) -> Data
     """The members of unsettled buckets, each in every tile ``(low, high)`` of its ``block``.
 
     A bucket's largest group fills the last blocks. Those need not meet one another, so a huge
-    group with a few outsiders makes a linear number of tiles.
+    group with a few outsiders makes a linear number of tiles. Blocks grow with the root of the
+    bucket: small ones spread a middling bucket over many tasks, large ones copy a huge one less.
     """
+    block_size = f"least(4 * sqrt(sum(weight)), {block_documents})"
     others = members.where("node != pivot AND size > 2").join(
         leaders.withColumnRenamed("id", "node"), "node", "left"
     )
@@ -174,8 +176,8 @@ def _tiles(members: DataFrame, leaders: DataFrame, block_documents: int) -> Data
         .groupBy("band", "bucket")
         .agg(
             F.expr("max(struct(weight, leader)).leader AS largest"),
-            F.expr(f"ceil(max(weight) / {block_documents}) AS inner_blocks"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {block_documents}) AS outer_blocks"),
+            F.expr(f"ceil(max(weight) / {block_size}) AS inner_blocks"),
+            F.expr(f"ceil((sum(weight) - max(weight)) / {block_size}) AS outer_blocks"),
         )
         .where("outer_blocks > 0")
     )
@@ -185,7 +187,8 @@ def _tiles(members: DataFrame, leaders: DataFrame, block_documents: int) -> Data
     met = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     return (
         spread_join(others, unsettled, ["band", "bucket"])
-        .select("band", "bucket", "node", "leader", block.alias("block"), F.explode(met).alias("met"))
+        .select("band", "bucket", "node", "leader", block.alias("block"), met.alias("met"))
+        .withColumn("met", F.explode("met"))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
         .drop("met")
     )

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import bounds_of
 from weirhouse.llm.columns import with_lookup
-from weirhouse.llm.copies import distinct_contents, with_component_ids
+from weirhouse.llm.copies import distinct_contents, group_leaders, with_component_ids
 from weirhouse.llm.grid_join import SLACK, IntervalJoin, projected, unit
 from weirhouse.llm.tasks import Columns, arrow_column, map_groups, map_partitions
 from weirhouse.llm.words import bytes_of
 from weirhouse.operators.frames import constant_rows
-from weirhouse.operators.graph import component_leaders
 from weirhouse.operators.joins import spread_join
 from weirhouse.workspace import staged, staged_result
 
@@ -75,7 +74,7 @@ def near_duplicate_vectors(
         axes = _principal_axes(nodes, grid_axes)
         blocks = _grid_blocks(nodes, axes, math.sqrt(2 - 2 * threshold), block_vectors)
         links = _links(blocks, near_blocks(blocks, threshold), axes, threshold)
-        leaders = component_leaders(links.selectExpr("node AS source", "leader AS target"))
+        leaders = group_leaders(links.selectExpr("node AS source", "leader AS target"))
         return (
             with_component_ids(nodes.drop("vector"), leaders)
             .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -207,7 +206,8 @@ def near_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
             parts = boxes.selectExpr(
                 f"interval DIV {_FAN_OUT} AS whole", f"interval AS {side}", f"box AS {side}_box"
             )
-            pairs = spread_join(pairs.withColumnRenamed(side, "whole"), parts, "whole").drop("whole")
+            wholes = pairs.withColumnRenamed(side, "whole")
+            pairs = spread_join(wholes, parts, "whole").drop("whole")
         near = f"one <= other AND {squared_gap} <= {2 - 2 * threshold + SLACK}"
         pairs, length = pairs.where(near).select("one", "other"), length // _FAN_OUT
     return pairs
@@ -235,7 +235,9 @@ def _links(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: flo
     return staged(links, "links")
 
 
-def _joined_tile(axes: np.ndarray, threshold: float, tile: pa.RecordBatch, _: np.ndarray) -> Columns:
+def _joined_tile(
+    axes: np.ndarray, threshold: float, tile: pa.RecordBatch, _: np.ndarray
+) -> Columns:
     nodes, copies = (tile[name].flatten().to_numpy() for name in ("nodes", "copies"))
     vectors = np.frombuffer(bytes_of(tile["vectors"])[0], tile["form"][0].as_py())
     bounds = bounds_of(pc.list_value_length(tile["nodes"]).to_numpy()).tolist()
