@@ -86,5 +86,6 @@ def _revised(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Dat
     revised = operator(docs.select("text", F.length("text").alias("before"), rest.alias("rest")))
     row = F.col("rest").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.col("rest.n_chars") + F.length("text") - F.col("before"))
+        growth = F.coalesce(F.length("text") - F.col("before"), F.lit(0))
+        row = row.withField("n_chars", F.col("rest.n_chars") + growth)
     return revised.select(row.alias("row")).select("row.*")

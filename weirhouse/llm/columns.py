@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share, and ways to add results to a caller's rows."""
+"""Column expressions that the corpus operators share, and ways to add their results to rows."""
 
 from __future__ import annotations
 

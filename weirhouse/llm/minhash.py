@@ -107,10 +107,11 @@ class MinHash:
 
         Most pairs are pruned after the first batch, so the rest of their hashes is never read.
         """
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        alive = np.flatnonzero(self.reaches_threshold(smaller, larger))
+        both = sizes[left], sizes[right]
+        alive = np.flatnonzero(self.reaches_threshold(np.minimum(*both), np.maximum(*both)))
         matches = np.zeros(len(alive), np.int64)
-        for batch, fewest in zip(np.hsplit(signatures, len(self.fewest_matches)), self.fewest_matches):
+        batches = np.hsplit(signatures, len(self.fewest_matches))
+        for batch, fewest in zip(batches, self.fewest_matches):
             matches += (batch[left[alive]] == batch[right[alive]]).sum(axis=1, dtype=np.uint8)
             alive, matches = alive[matches >= fewest], matches[matches >= fewest]
         return alive

@@ -63,7 +63,8 @@ class PieceLattice:
         """``(start, end, piece)`` of each occurrence inside a word, and of unknown characters."""
         codes = np.frombuffer((line + "\0" * self._width).encode("utf-32-le"), np.uint32)
         # No piece is longer than the width, so suffixes need be ordered only that far.
-        suffixes = sliding_window_view(codes, self._width)[:-1].copy().view(self._lowest.dtype)[:, 0]
+        heads = sliding_window_view(codes, self._width)[:-1].copy()
+        suffixes = heads.view(self._lowest.dtype)[:, 0]
         suffix_array = np.argsort(suffixes)
         ordered = suffixes[suffix_array]
         firsts = np.searchsorted(ordered, self._lowest)

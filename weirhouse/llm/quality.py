@@ -90,7 +90,8 @@ def clean_lines(
     Null and empty texts have no words, lose nothing, and are not kept. A text of ``n`` words takes
     ``n log n`` steps. Each row is judged alone, so repeated rows agree.
     """
-    names = [unused_name(name, docs) for name in ("_text", "_words", "_phrases", "_lines", "_clean")]
+    wanted = ("_text", "_words", "_phrases", "_lines", "_clean")
+    names = [unused_name(name, docs) for name in wanted]
     text, words, phrases, lines, clean = map(F.col, names)
     steps = [
         text_of(text_column),

@@ -132,7 +132,8 @@ def archived_pages(spark: SparkSession, data_dir: str, *, folder: str | None = N
     fault = F.concat_ws(" ", "archive", F.lit("at"), "offset", "problem")
     sound = F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(F.raise_error(fault))
     page_id, refers_to = (
-        F.col("headers")[name.lower()].cast("bigint") for name in (PAGE_HEADER, ORIGINAL_PAGE_HEADER)
+        F.col("headers")[name.lower()].cast("bigint")
+        for name in (PAGE_HEADER, ORIGINAL_PAGE_HEADER)
     )
     return read_archives(spark, folder, payloads=False).select(
         page_id.alias("page_id"),

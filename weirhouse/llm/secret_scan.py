@@ -95,7 +95,7 @@ def redact_secrets(
     Null and empty texts have no secrets and stay as they are. Long ones are scanned whole. Each
     row is judged alone, so repeated rows agree and nothing is shuffled.
     """
-    spellings = [spell(word) for spell in (str.upper, str.title, str) for word in COMMON_IDENTIFIERS]
+    spellings = [case(word) for case in (str.upper, str.title, str) for word in COMMON_IDENTIFIERS]
     scan = partial(_scan, " ".join([*identifiers, *spellings]).encode(), min_novelty)
     spans = "array<struct<kind string, start bigint, end bigint, novelty double>>"
     layout = f"`{text_column}` string, secrets {spans}"
@@ -107,7 +107,8 @@ def _scan(dictionary: bytes, min_novelty: float, texts: pa.Array) -> pa.Array:
     spans, redacted = [[]] * len(texts), []
     for row, text in zip(np.flatnonzero(suspect), texts.filter(suspect).to_pylist()):
         known = list(_known_spans(text))
-        novel = [span for span in _candidates(text, known, dictionary) if span.novelty >= min_novelty]
+        measured = _candidates(text, known, dictionary)
+        novel = [span for span in measured if span.novelty >= min_novelty]
         spans[row] = sorted(known + novel, key=lambda span: span.start)
         redacted.append(_redacted(text, spans[row]))
     return struct_array(

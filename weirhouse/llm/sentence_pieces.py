@@ -94,7 +94,8 @@ class _Codec:
         texts = binary_array(data, bounds[bounds_of(pc.list_value_length(lists).to_numpy())])
         if not self._model.normalize("a").startswith(_BLANK_SIGN):
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         pieces, ends = self._lattice.cut(words)

@@ -27,7 +27,7 @@ def tokenizer_file(name: str) -> Path:
 
 
 class TokenCache:
-    """A worker's memory of encoded words. ``encode`` gives each word's ids as ``TOKEN_ID`` bytes."""
+    """A worker's memory of words, whose ids ``encode`` gives as the bytes of ``TOKEN_ID``."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
@@ -35,7 +35,7 @@ class TokenCache:
         self._size = 0
 
     def ids(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words between ``cuts`` of UTF-8 ``data``, and the words' bounds in them."""
+        """The ids of the words between ``cuts`` of UTF-8 ``data``, and the words' bounds there."""
         words = binary_array(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))

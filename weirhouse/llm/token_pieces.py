@@ -69,7 +69,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         by_word = b"".join(self._encode([f" {word}" for word in _SPACING_SAMPLE.split()]))
-        self._cache = TokenCache(self._encode) if [by_word] == self._encode([_SPACING_SAMPLE]) else None
+        (whole,) = self._encode([_SPACING_SAMPLE])
+        self._cache = TokenCache(self._encode) if by_word == whole else None
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the texts' bounds in them."""

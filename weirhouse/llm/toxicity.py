@@ -141,9 +141,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = Words.of(pc.utf8_lower(texts), _in_token)
     long = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
     cuts = words.starts[long] + _STEM_BYTES
-    parts = replace(
-        words, starts=np.insert(words.starts, long + 1, cuts), ends=np.insert(words.ends, long, cuts)
-    )
+    starts, ends = np.insert(words.starts, long + 1, cuts), np.insert(words.ends, long, cuts)
+    parts = replace(words, starts=starts, ends=ends)
     tokens = (parts.hashes & _TOKEN_MASK).astype(np.int64)
     endings = long + 1 + np.arange(len(long))
     tokens[endings] ^= _TOKEN_MASK
@@ -161,7 +160,7 @@ def _bigram_counts(rows: pa.RecordBatch) -> Columns:
     before = np.where(opening, 0, np.roll(previous, 1))
     after = np.roll(np.where(opening, 0, tokens), -1)
     setting = (mixed(before << 32 | after) % _SETTING_BITS).astype(np.int64)
-    keys = previous << 32 | tokens
+    keys, bits = previous << 32 | tokens, 1 << (setting + toxic * _SETTING_BITS)
     order = np.argsort(keys)
     runs = run_bounds(keys[order])
     toxic_uses = np.add.reduceat(toxic[order], runs[:-1])
@@ -169,7 +168,7 @@ def _bigram_counts(rows: pa.RecordBatch) -> Columns:
         "key": keys[order[runs[:-1]]],
         "toxic": toxic_uses,
         "ordinary": np.diff(runs) - toxic_uses,
-        "settings": np.bitwise_or.reduceat(1 << (setting + toxic * _SETTING_BITS)[order], runs[:-1]),
+        "settings": np.bitwise_or.reduceat(bits[order], runs[:-1]),
     }
 
 

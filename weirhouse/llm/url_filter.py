@@ -79,8 +79,8 @@ class UrlFilter:
         probes = F.when((bare_host == F.col("host")) & (F.col("path") != ""), written).otherwise(
             F.concat(written, self._probes(bare_host, rooted_path, as_written=False))
         )
-        judged = self._joined(pages, probes) if self._shards is None else self._probed(pages, probes)
-        return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+        look_up = self._joined if self._shards is None else self._probed
+        return look_up(pages, probes).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
     def _probes(self, host: Column, path: Column, as_written: bool) -> Column:
         """The rules that would fit, of the depths and lengths that exist; longer hosts first."""
@@ -147,8 +147,9 @@ def _shipped_shards(rules: DataFrame, shards: int) -> tuple[str, ...]:
     spark = rules.sparkSession
     folder = run_folder(spark, "url-index")
     entries = rules.select(F.xxhash64("rule").alias("digest"), "rule", "blocks")
-    entries.repartitionByRange(shards, "digest").sortWithinPartitions("digest").write.parquet(folder)
-    files = [unquote(file) for file in spark.read.schema(entries.schema).parquet(folder).inputFiles()]
+    ordered = entries.repartitionByRange(shards, "digest").sortWithinPartitions("digest")
+    ordered.write.parquet(folder)
+    files = list(map(unquote, spark.read.schema(entries.schema).parquet(folder).inputFiles()))
     for file in files:
         spark.sparkContext.addFile(file)
     return tuple(file.rpartition("/")[2] for file in files)
@@ -160,7 +161,8 @@ def _mapped_shard(name: str) -> pa.Table:
     fetched = SparkFiles.get(name)
     unpacked = f"{fetched}.arrow"
     if not os.path.exists(unpacked):
-        entries, draft = pq.ParquetFile(fetched).read().combine_chunks(), f"{unpacked}.{os.getpid()}"
+        entries = pq.ParquetFile(fetched).read().combine_chunks()
+        draft = f"{unpacked}.{os.getpid()}"
         with pa.ipc.new_file(draft, entries.schema) as writer:
             writer.write_table(entries)
         os.replace(draft, unpacked)

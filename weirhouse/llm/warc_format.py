@@ -46,8 +46,8 @@ class Record(NamedTuple):
 
 def http_record(headers: Mapping[str, object], length: int, sha1: str, payload: bytes) -> bytes:
     """A record of an HTML page of ``length`` bytes. Headers without a value are left out."""
-    status = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}"
-    block = status.encode() + _BLANK_LINE + payload
+    response = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8"]
+    block = "\r\n".join([*response, f"Content-Length: {length}"]).encode() + _BLANK_LINE + payload
     fields = {
         **headers,
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
@@ -66,7 +66,8 @@ def parsed_record(content: bytes) -> Record:
         raise InvalidArchive("unknown version line")
     if not all(":" in line for line in lines):
         raise InvalidArchive("header line without a colon")
-    headers = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
+    fields = (line.split(":", 1) for line in lines)
+    headers = {name.lower(): value.strip() for name, value in fields}
     if missing := [name for name in _MANDATORY if not headers.get(name)]:
         raise InvalidArchive(f"missing header {missing[0]}")
     block = rest.removesuffix(_BLANK_LINE)
