@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -129,25 +129,26 @@ def duration_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def fit_timeout_model(calls: DataFrame, tolerance: float = 1e-6) -> PipelineModel:
+def fit_timeout_model(calls: DataFrame, tolerance: float = 1e-4) -> PipelineModel:
     """Logistic regression on the calls whose outcome is known, run until it has converged.
 
     The names of all tables that a call reads are hashed into a fixed number of features, so the
     model can learn that some tables are slow without a vocabulary of all of them.
+    A write has one feature for each step of size that it reaches. With all features 0 or 1, few
+    iterations are needed.
     """
-    numbers, names = _term_stage([f"nullif(double({term}), 0)" for term in _size_terms()])
-    hasher = FeatureHasher(
-        inputCols=[*_CATEGORIES, *names],
-        categoricalCols=_CATEGORIES,
-        outputCol="traits",
-        numFeatures=_HASHED_FEATURES,
-    )
+    # The prior examples must have no trait of their own: so rare a feature stalls the optimizer.
+    traits = ", ".join(f"'{name}=' || nullif(string({name}), '')" for name in _CATEGORIES)
+    listed = f"""
+        SELECT *, array_compact(flatten(array_compact(array(
+          array({traits}),
+          subjects,
+          transform(sequence(0, int(log_cells)), step -> call_kind || ' size ' || step)
+        )))) AS traits
+        FROM __THIS__"""
     stages = [
-        numbers,
-        hasher,
-        SQLTransformer(statement="SELECT *, coalesce(subjects, array()) AS names FROM __THIS__"),
-        HashingTF(inputCol="names", outputCol="tables", numFeatures=_HASHED_FEATURES),
-        VectorAssembler(inputCols=["traits", "tables"], outputCol="features"),
+        SQLTransformer(statement=listed),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES),
     ]
     examples = calls.where("timed_out IS NOT NULL").withColumn("label", F.expr("double(timed_out)"))
     regression = LogisticRegression(
