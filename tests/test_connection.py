@@ -24,6 +24,9 @@ OPERATIONS = {
     "read_granted": ("t", None),
     "write": (None, "t"),
     "write_staged": (None, "t"),
+    "delete": ("t", "true"),
+    "replace_where": (None, "t", "true"),
+    "retire": (["t"], "true", "archive"),
     "cloud_read": ("s", "t"),
     "cloud_write": ("s", "t", None),
     "copy_to_cloud": (["t"], "s", "progress"),

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.odd_tables import odd_tables, write_rows
 from tests.support import assert_matches_sql, configured, final_plan
 from weirhouse import Partitioning, StoredTable
 from weirhouse.operators.joins import spread_join
 from weirhouse.operators.ordered import MIN_RANGE_ROWS_KEY, with_preceding
-from weirhouse.plans import activity, activity_sql, reads, reads_sql
+from weirhouse.plans import access, activity, activity_sql, reads, reads_sql
 
 # The sizes at which Spark stops broadcasting and starts splitting, scaled down with the data.
 AS_IF_LARGE = {
@@ -51,6 +52,25 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_keeps_together(moves, how
     assert largest_share(spread_join(moves, sizes, "object_id", how)) < FAIR_SHARE
 
 
+@pytest.mark.parametrize("job", [access.access_check, access.connection_setup])
+def test_the_recommended_options_split_a_key_that_spark_s_defaults_overlook(spark, tmp_path, job):
+    spark.range(150_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS session_id",
+        "IF(id % 3 = 0, 'svc-runner', string(id % 5000)) AS user_name",
+        "'APP_' || user_name AS group_name",
+        "'rg-uat' AS resource_group",
+    ).write.parquet(str(tmp_path / "access_sessions.parquet"))
+    tables = odd_tables()
+    tables["directory_entries"].append({"entry_type": "group", "display_name": "APP_1"})
+    for name in ("directory_entries", "group_members"):
+        write_rows(tmp_path / f"{name}.parquet", name, tables[name])
+
+    with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 16}):
+        assert largest_share(job(spark, str(tmp_path))) < 1 / 6
+        with configured(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": 5}):
+            assert largest_share(job(spark, str(tmp_path))) > 1 / 3
+
+
 def test_running_values_split_the_hot_key(moves):
     numbered = with_preceding(moves, ["object_id"], ["booked_at", "move_id"], sums={"n": F.lit(1)})
     assert largest_share(numbered) < FAIR_SHARE

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.errors import WriteConflict
 from weirhouse.functions.text import quoted
-from weirhouse.operators.frames import union
+from weirhouse.operators.frames import constant_rows, empty, union
 from weirhouse.sinks.parquet_folder import ParquetFolder
 from weirhouse.warehouses.base import AtomicWarehouse
 from weirhouse.workspace import Folder, literal_path
@@ -40,35 +41,34 @@ def retire_rows(
 
 
 def retirement_report(
-    warehouse: AtomicWarehouse, tables: Sequence[str], archive: Folder, totals: Mapping[str, Column]
+    warehouse: AtomicWarehouse,
+    tables: Sequence[str],
+    layout: StructType,
+    archive: Folder,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
-    """Per table, its ``outcome``, and the rows and ``totals`` that read back from either place.
+    """Per table of one layout: its ``outcome``, and the rows and ``totals`` in either place.
 
     The outcome is ``dropped``, ``trimmed`` or ``untouched``.
     """
-    found = []
-    for table in tables:
-        places = {}
-        if archive.exists(table):
-            folder = literal_path(archive.child(table).path)
-            places["archived"] = archive.spark.read.parquet(folder, recursiveFileLookup=True)
-        if warehouse.definition(table) is not None:
-            places["kept"] = warehouse.read_table(table)
-        for place, rows in places.items():
-            figures = [total.alias(f"{place}_{name}") for name, total in totals.items()]
-            counted = rows.agg(F.count("*").alias(f"{place}_rows"), *figures)
-            found.append(counted.withColumn("table_name", F.lit(table)))
-    names = [f"{place}_{name}" for place in ("archived", "kept") for name in ("rows", *totals)]
-    blank = found[0].drop("table_name").limit(0)
-    outcome = """CASE WHEN kept_rows IS NULL THEN 'dropped'
-                      WHEN archived_rows > 0 THEN 'trimmed' ELSE 'untouched' END AS outcome"""
-    return (
-        union([blank.select("*", "*").toDF(*names), *found])
-        .groupBy("table_name")
-        .agg(*[F.max(name).alias(name) for name in names])
-        .selectExpr("table_name", outcome, *names)
-        .fillna(0, ["archived_rows", "kept_rows"])
-    )
+    spark = archive.spark
+    reader = spark.read.schema(layout).option("recursiveFileLookup", True)
+    folders = {table: archive.child(table) for table in tables if archive.exists(table)}
+    archived = {table: reader.parquet(literal_path(folders[table].path)) for table in folders}
+    kept = {table: warehouse.read_table(table) for table in tables if warehouse.definition(table)}
+
+    def outcome(table: str) -> str:
+        return "dropped" if table not in kept else "trimmed" if table in archived else "untouched"
+
+    outcomes = [(table, outcome(table)) for table in tables]
+    report = constant_rows(spark, "table_name string, outcome string", outcomes)
+    for place, found in {"archived": archived, "kept": kept}.items():
+        frames = found or {"": empty(spark, layout)}
+        rows = union(frames[table].withColumn("table_name", F.lit(table)) for table in frames)
+        figures = [total.alias(f"{place}_{name}") for name, total in totals.items()]
+        summary = rows.groupBy("table_name").agg(F.count("*").alias(f"{place}_rows"), *figures)
+        report = report.join(summary, "table_name", "left").fillna(0, f"{place}_rows")
+    return report
 
 
 def _fingerprint(rows: DataFrame) -> str | None:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from copy import copy
+from functools import lru_cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -106,6 +107,7 @@ def _unloaded(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@lru_cache(maxsize=64)
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class of the session's JVM, by its full name."""
     return getattr(spark._jvm, name)
@@ -150,7 +152,10 @@ class Folder:
             return []
         wanted = java_class(self.spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
         entries = self._files.listStatus(self._at(), wanted)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths cross over from the JVM as one text, not in several calls each.
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
