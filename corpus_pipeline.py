@@ -65,15 +65,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``.
 
-    def all_stages() -> DataFrame:
-        docs = read_corpus_table(spark, sf_dir, "documents")
-        for name, stage in STAGES:
-            docs = staged_result(spark, partial(stage, spark, docs, sf_dir), name)
-        return docs
+    Each result is stored as Parquet in the shared folder, until the next one is complete.
+    """
+
+    def after(stages: list[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return staged_result(spark, lambda: stage(spark, after(earlier), sf_dir), name)
 
-    return staged_result(spark, all_stages, "corpus")
+    return after(STAGES)
 
 
 def _revised(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import resources
 from random import Random
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tests.llm.support import (
 )
 from tests.support import bag, files_below, frame
 from weirhouse.llm import queries, queries_sql
+from weirhouse.llm.token_cache import tokenizer_file
 from weirhouse.workspace import scratch_folder, staged
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -106,3 +108,13 @@ def test_an_empty_corpus(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id bigint, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_readme_example_runs(spark, small_dir):
+    readme = resources.files("weirhouse.llm").joinpath("README.md").read_text("utf-8")
+    names = {
+        "documents": queries.read_corpus_table(spark, small_dir, "documents"),
+        "tokenizer_path": tokenizer_file(queries.WORD_TOKENIZER),
+    }
+    exec(readme.partition("```python")[2].partition("```")[0], names)
+    assert "ids" in names["packed"].columns and not names["certificates"].isEmpty()
