@@ -8,6 +8,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,9 +68,11 @@ def test_pieces_hold_the_tokenizer_s_ids(spark, tokenizer):
     assert bag(found) == bag(pieces_of(enumerate(texts), tokenizer, 16))
 
 
-def test_a_full_cache_still_gives_the_right_ids(monkeypatch):
-    monkeypatch.setattr(token_cache, "_CACHED_BYTES", 500)
-    cache = TokenCache(lambda words: [struct.pack("<I", ord(word)) for word in words])
+@pytest.mark.parametrize("distinct_hashes", [2, 255])
+def test_a_full_cache_and_colliding_hashes_still_give_the_right_ids(monkeypatch, distinct_hashes):
+    monkeypatch.setattr(token_cache, "span_hashes", lambda data, *_: data % distinct_hashes)
+    monkeypatch.setattr(token_cache, "_CACHED_BYTES", 50)
+    cache = TokenCache(lambda words: pa.array([struct.pack("<I", ord(word)) for word in words]))
     for text in (b"abcdefgh", b"ijabhhk", b"hgfedcba"):
         ids, _ = cache.ids(np.frombuffer(text, np.uint8), np.arange(len(text) + 1))
         assert ids.tolist() == list(text)

@@ -97,7 +97,7 @@ class _Codec:
         shortened = pc.binary_replace_slice(texts, 0, 1, "")
         return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         pieces, ends = self._lattice.cut(words)
         line, unknown = "".join(words), np.flatnonzero(pieces == UNKNOWN)
         spelled = pa.array([self._spelled(line[end - 1]) for end in ends[unknown]], pa.binary())
@@ -105,7 +105,7 @@ class _Codec:
         known = binary_array(self._ids, np.arange(len(self._ids) + 1) * TOKEN_ID.itemsize)
         data, bounds = bytes_of(pa.concat_arrays([known, spelled]).take(pieces))
         word_bounds = np.searchsorted(ends, bounds_of([len(word) for word in words]), "right")
-        return binary_array(data, bounds[word_bounds]).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(data, bounds[word_bounds])
 
     def _spelled(self, character: str) -> bytes:
         if self._byte_ids is None:

@@ -25,6 +25,8 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 32
 _ELEMENT_BYTES = 8
 _PACKAGE = "weirhouse"
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
 
 Columns = Mapping[str, object]
 
@@ -36,7 +38,7 @@ def arrow_column(
 
     ``compute`` gets one array per column, and returns one value per row.
     """
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     result_type = DataType.fromDDL(kind)
     names = result_type.names if isinstance(result_type, StructType) else None
 
@@ -44,6 +46,7 @@ def arrow_column(
         for rows in _slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             result = compute(*rows.columns)
             yield pa.StructArray.from_arrays(result.flatten(), names) if names else result
+        pa.default_memory_pool().release_unused()
 
     fields = [column.alias(f"argument_{number}") for number, column in enumerate(columns)]
     return F.arrow_udf(run, result_type)(F.struct(*fields))
@@ -89,12 +92,13 @@ def map_partitions(
     layout: str,
 ) -> DataFrame:
     """``mapInArrow`` for code that yields its rows as arrays or lists by column name."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(layout))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_pydict(dict(columns), schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, layout)
 
@@ -143,6 +147,16 @@ def _whole_groups(
     yield from unfinished
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the session has chosen their size.
+
+    A task holds several copies of a batch outside the heap, in the JVM and in its worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+    _ship_package(spark.sparkContext)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Send this library to the executors once, so that they need not have it installed."""

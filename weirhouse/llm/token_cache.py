@@ -8,14 +8,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from weirhouse.llm.arrays import slabs
-from weirhouse.llm.words import binary_array, bytes_of
+from weirhouse.llm.arrays import looked_up, slabs
+from weirhouse.llm.words import binary_array, bytes_of, span_hashes
 
 TOKEN_ID = np.dtype("<u4")
-_CACHED_BYTES = 96 << 20
-# What Python needs for an entry besides its contents.
-_ENTRY_BYTES = 128
+_CACHED_BYTES = 32 << 20
 _NEW_BYTES_AT_ONCE = 128 << 10
 
 
@@ -27,29 +26,49 @@ def tokenizer_file(name: str) -> Path:
 
 
 class TokenCache:
-    """A worker's memory of words, whose ids ``encode`` gives as the bytes of ``TOKEN_ID``."""
+    """A worker's memory of words, whose ids ``encode`` gives as the bytes of ``TOKEN_ID``.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    Spark reuses workers for other jobs, so the memory is a few compact arrays and not a
+    dictionary of objects. Words are found by their sorted hashes and then compared.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._entries = pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
+        self._hashes, self._places = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def ids(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words between ``cuts`` of UTF-8 ``data``, and the words' bounds there."""
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        for some in slabs(np.diff(bytes_of(words.dictionary)[1])[new], _NEW_BYTES_AT_ONCE):
-            encoded[new[some]] = np.fromiter(self._learn(distinct[new[some]].tolist()), object)
-        ids, bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
+        numbered = binary_array(data, cuts).dictionary_encode()
+        letters, bounds = bytes_of(numbered.dictionary)
+        hashes = span_hashes(letters, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        words, hashes = numbered.dictionary.take(order), hashes[order]
+
+        places = looked_up(self._hashes, self._places, hashes, -1)
+        found = self._entries.take(pa.array(places, mask=places < 0))
+        new = pc.not_equal(found["word"], words).fill_null(True)
+        learnt = self._learn(words.filter(new), hashes[np.asarray(new)])
+        encoded = pc.replace_with_mask(found["ids"], new, learnt).take(np.argsort(order))
+        ids, bounds = bytes_of(encoded.cast(pa.large_binary()).take(numbered.indices))
         return ids.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        # Frequent words are met early, so a full memory forgets the latest.
-        while self._size > _CACHED_BYTES:
-            self._size -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        encoded = self._encode([word.decode() for word in words])
-        self._known.update(zip(words, encoded))
-        self._size += _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, encoded))
-        return encoded
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """Encode and remember words, which come in the order of their hashes."""
+        if not len(words):
+            return words
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        shares = slabs(np.diff(bytes_of(words)[1]), _NEW_BYTES_AT_ONCE)
+        ids = pa.concat_arrays([self._encode(texts[share].tolist()) for share in shares])
+
+        if self._entries.nbytes > _CACHED_BYTES:
+            # Frequent words are met early, so a full memory forgets the latest.
+            self._entries = self._entries[: len(self._entries) * 3 // 4]
+            staying = self._places < len(self._entries)
+            self._hashes, self._places = self._hashes[staying], self._places[staying]
+        gaps = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, gaps, hashes)
+        self._places = np.insert(self._places, gaps, len(self._entries) + np.arange(len(words)))
+        added = pa.record_batch([words, ids], self._entries.schema)
+        self._entries = pa.concat_batches([self._entries, added])
+        return ids

@@ -58,7 +58,7 @@ def token_pieces(
 
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     layout = f"id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
-    return map_slices(texts, cut, layout, slice_bytes=4 << 20).withColumnRenamed("id", id_column)
+    return map_slices(texts, cut, layout, slice_bytes=2 << 20).withColumnRenamed("id", id_column)
 
 
 class _Encoder:
@@ -68,23 +68,23 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = b"".join(self._encode([f" {word}" for word in _SPACING_SAMPLE.split()]))
-        (whole,) = self._encode([_SPACING_SAMPLE])
-        self._cache = TokenCache(self._encode) if by_word == whole else None
+        words = [f" {word}" for word in _SPACING_SAMPLE.split()]
+        whole, *by_word = self._encode([_SPACING_SAMPLE, *words]).to_pylist()
+        self._cache = TokenCache(self._encode) if b"".join(by_word) == whole else None
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the texts' bounds in them."""
         if self._cache is None:
-            data, bounds = bytes_of(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
+            data, bounds = bytes_of(self._encode(texts.to_pylist()))
             return data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
         words = Words.of(texts)
         spaced, blanks = words.single_spaced()
         ids, bounds = self._cache.ids(np.frombuffer(spaced, np.uint8), blanks)
         return ids, bounds[words.bounds]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(each)}I", *each.ids) for each in encodings]
+        return pa.array([struct.pack(f"<{len(each)}I", *each.ids) for each in encodings])
 
 
 @lru_cache(maxsize=1)

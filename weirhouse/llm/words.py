@@ -39,6 +39,22 @@ def not_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span of ``data``."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    hashes, unfinished = lengths.astype(np.uint64) * np.uint64(_BASE), slice(None)
+    for done in range(0, _SHORT_WORD, 8):
+        wanted = _LOW_BYTES[np.minimum(lengths[unfinished] - done, 8)]
+        hashes[unfinished] ^= eights[starts[unfinished] + done] & wanted
+        hashes[unfinished] = mixed(hashes[unfinished])
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for span in unfinished:
+        hashes[span] = xxhash.xxh3_64_intdigest(padded[starts[span] : ends[span]])
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """Words ``bounds[t] .. bounds[t + 1] - 1`` are those of text ``t``.
@@ -71,18 +87,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes, unfinished = lengths.astype(np.uint64) * np.uint64(_BASE), slice(None)
-        for done in range(0, _SHORT_WORD, 8):
-            wanted = _LOW_BYTES[np.minimum(lengths[unfinished] - done, 8)]
-            hashes[unfinished] ^= eights[self.starts[unfinished] + done] & wanted
-            hashes[unfinished] = mixed(hashes[unfinished])
-            unfinished = np.flatnonzero(lengths > done + 8)
-        for word in unfinished:
-            hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
-        return hashes
+        return span_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every ``width`` consecutive words, and each text's bounds in those."""
