@@ -81,10 +81,9 @@ def sentence_piece_ids(
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = SentencePieces(spark, model_path or tokenizer_file(PIECE_MODEL))
     docs = read_corpus_table(spark, data_dir, "documents")
-    encoded = with_fields(docs, F.struct(model.encode("text").alias("ids")))
-    round_trip = model.decode("ids") == text_of("text")
+    encoded = with_fields(docs, model.encode_checked("text"))
     n_ids = F.size("ids").cast("bigint")
-    return encoded.select("doc_id", "ids", n_ids.alias("n_ids"), round_trip.alias("round_trip"))
+    return encoded.select("doc_id", "ids", n_ids.alias("n_ids"), "round_trip")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

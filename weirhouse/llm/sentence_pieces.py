@@ -20,11 +20,12 @@ from sentencepiece import SentencePieceProcessor
 from weirhouse.llm.arrays import bounds_of
 from weirhouse.llm.columns import text_of
 from weirhouse.llm.piece_lattice import UNKNOWN, MergeLattice, PieceLattice
-from weirhouse.llm.tasks import arrow_column
+from weirhouse.llm.tasks import arrow_column, struct_array
 from weirhouse.llm.token_cache import TOKEN_ID, TokenCache
 from weirhouse.llm.words import binary_array, bytes_of
 
 _BLANK_SIGN = "▁"
+_IDS = "array<int>"
 
 
 class SentencePieces:
@@ -39,12 +40,20 @@ class SentencePieces:
     def encode(self, text: Column | str) -> Column:
         """The ids that the model's own encoder gives; none for a null or empty text."""
         model = self._model
-        return arrow_column(
-            lambda texts: _codec(model.value).encode(texts),
-            "array<int>",
-            text_of(text),
-            slice_bytes=4 << 20,
-        )
+        return arrow_column(lambda texts: _codec(model.value).encode(texts), _IDS, text_of(text))
+
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of the ``ids``, and as ``round_trip`` whether they decode to the text.
+
+        Both happen in one worker, so the ids need not be sent to a second one.
+        """
+        model = self._model
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = _codec(model.value).encode(texts)
+            return struct_array(ids=ids, same=pc.equal(_codec(model.value).decode(ids), texts))
+
+        return arrow_column(both_ways, f"ids {_IDS}, round_trip boolean", text_of(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some ids; empty for null.
