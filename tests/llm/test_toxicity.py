@@ -63,6 +63,12 @@ def test_the_end_of_a_long_text_counts(model):
     assert predictions(model, [calm, calm + " turnip" * 9000]) == [0, 1]
 
 
+def test_a_toxic_part_is_not_drowned_by_ordinary_text(model):
+    random = Random(4)
+    parts = [sprinkled(random, "turnip", "wet blanket"), *prose(random, 240, 300)]
+    assert predictions(model, [" ".join(parts)]) == [1]
+
+
 def test_odd_and_repeated_rows_get_scores(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2), "score")
     scored = model.score(docs)

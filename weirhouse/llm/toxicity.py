@@ -51,6 +51,7 @@ class ToxicityModel:
     other_tokens: float
     prior_log_odds: float
     usual_length: float
+    toxic_share: float = 1.0
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Every row with ``log_ratio``, ``score`` and ``predicted``, from its whole text alone.
@@ -71,7 +72,7 @@ class ToxicityModel:
         backed_off = looked_up(*self.backoffs, previous, 0.0)
         backed_off += looked_up(*self.tokens, tokens, self.other_tokens)
         ratios = looked_up(*self.bigrams, previous << 32 | tokens, backed_off)
-        lengths = np.diff(bounds)
+        ratios, lengths = np.log1p(self.toxic_share * np.expm1(ratios)), np.diff(bounds)
         means = np.bincount(owners_of(bounds), ratios, len(texts)) / np.maximum(lengths, 1)
         log_odds = self.prior_log_odds + means * np.minimum(lengths, self.usual_length)
         scores = np.exp(-np.logaddexp(0, -log_odds))
@@ -88,20 +89,22 @@ def fit_toxicity(
     max_entries: int = 250_000,
     min_evidence: float = 15.0,
     discount: float = 0.75,
+    toxic_share: float = 0.25,
 ) -> ToxicityModel:
     """Fit both models to the documents whose id has a ``toxic`` label of 1 or 0 in ``labels``.
 
     Of each class, the ``max_examples`` ids with the smallest hashes are used. That bound lets
     them be broadcast, so no text is shuffled. Tokens whose G statistic reaches ``min_evidence``
     keep counts of their own; bigrams, being many more, need twice that. Of each, the model holds
-    the strongest ``max_entries``.
+    the strongest ``max_entries``. The toxic model is interpolated with the ordinary one at
+    ``toxic_share``, so that a text is still caught if only about that share of it is toxic.
 
     Labels with a null id or value are ignored, and an id with both labels is toxic. Without
     examples of both classes nothing tells them apart, and every text gets the prior, which is
     1/3 if there are no examples at all.
     """
-    if not 0 < discount < 1:
-        raise ValueError("discount must lie between 0 and 1")
+    if not (0 < discount < 1 and 0 < toxic_share <= 1):
+        raise ValueError("discount and toxic_share must lie between 0 and 1")
     with temporary_scratch(docs.sparkSession):
         examples = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
         examples = examples.join(F.broadcast(_chosen(labels, id_column, max_examples)), "id")
@@ -111,7 +114,7 @@ def fit_toxicity(
             rows.orderBy(F.desc("evidence"), "key").limit(max_entries).toArrow().sort_by("key")
             for rows in _telling(counts, totals, min_evidence)
         )
-    return _smoothed(tokens, bigrams, totals, discount)
+    return replace(_smoothed(tokens, bigrams, totals, discount), toxic_share=toxic_share)
 
 
 def _chosen(labels: DataFrame, id_column: str, max_examples: int) -> DataFrame:
