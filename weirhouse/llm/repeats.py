@@ -36,7 +36,7 @@ _AUTOMATON_TEXT_BYTES = 128 << 10
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, text_column: str = "text", shard_stretches: int = 2048
+    docs: DataFrame, window: int = 35, text_column: str = "text", shard_stretches: int = 512
 ) -> DataFrame:
     """Cut out each word that lies in ``window`` consecutive words which also occur elsewhere.
 
