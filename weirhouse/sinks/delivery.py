@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +19,7 @@ from weirhouse.workspace import Folder, staged
 
 _BY_CALL = Partitioning("delivery", "call_id")
 _LOADED = "loaded"
+_PARALLEL_CALLS = 16
 
 
 def with_delivery_status(exports: DataFrame, environments: Sequence[str]) -> DataFrame:
@@ -59,8 +61,8 @@ class ExportDelivery:
     """One run, whose ``plan`` in ``folder`` names each export's table, environment and location.
 
     All exports to one lake are written by a single job, into a hidden folder of that lake, and
-    then renamed into place one by one. What they replace is kept in that hidden folder. A run
-    that is started again keeps to its plan and goes on where it stopped.
+    then renamed into place. What they replace is kept in that hidden folder. A run that
+    is started again keeps to its plan and goes on where it stopped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lake: Lake):
@@ -79,13 +81,7 @@ class ExportDelivery:
             work = top.child(self.plan.notes()["work_folder"])
             if not work.exists(_LOADED):
                 _load(selected_rows(deliveries, source, date_columns), source, deliveries, work)
-            load = work.child(work.read_text(_LOADED))
-            waiting = _BY_CALL.subfolders(load)
-            for call_id, location in _listed(deliveries):
-                if call_id in waiting:
-                    if top.exists(location):
-                        top.child(location).move_to(work.child(f"superseded/{call_id}"))
-                    load.child(waiting[call_id]).move_to(top.child(location))
+            _put_in_place(deliveries, work, top)
 
     def exports(self) -> DataFrame:
         """One row per call of the plan, which has one for each object that bears a table's name."""
@@ -113,6 +109,13 @@ def _listed(deliveries: DataFrame) -> Iterator[Row]:
     return deliveries.selectExpr("string(call_id)", "location").distinct().toLocalIterator()
 
 
+def _for_each(deliveries: DataFrame, action: Callable[[str, str], None]) -> None:
+    """Call the file system for each ``(call_id, location)``, several calls at a time."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        for call in [pool.submit(action, *delivery) for delivery in _listed(deliveries)]:
+            call.result()
+
+
 def _load(rows: DataFrame, source: DataFrame, deliveries: DataFrame, work: Folder) -> None:
     """Write a subfolder per delivery. One without rows gets a file that holds just the columns."""
     with work.new_child("load", keep=True) as path:
@@ -122,7 +125,24 @@ def _load(rows: DataFrame, source: DataFrame, deliveries: DataFrame, work: Folde
         empty(work.spark, source.schema).write.parquet(blank.path)
         (name,) = (name for name in blank.names() if name.endswith(".parquet"))
         content = blank.read_bytes(name)
-        for call_id, _ in _listed(deliveries):
+
+        def fill_if_empty(call_id: str, _: str) -> None:
             if call_id not in written:
                 load.child(f"{_BY_CALL.name}={call_id}").publish_bytes(name, content)
+
+        _for_each(deliveries, fill_if_empty)
     work.publish_text(_LOADED, path.rpartition("/")[2])
+
+
+def _put_in_place(deliveries: DataFrame, work: Folder, top: Folder) -> None:
+    """Move the subfolders that are still waiting in the load to their locations below ``top``."""
+    load = work.child(work.read_text(_LOADED))
+    waiting = _BY_CALL.subfolders(load)
+
+    def deliver(call_id: str, location: str) -> None:
+        if call_id in waiting:
+            if top.exists(location):
+                top.child(location).move_to(work.child(f"superseded/{call_id}"))
+            load.child(waiting[call_id]).move_to(top.child(location))
+
+    _for_each(deliveries, deliver)
