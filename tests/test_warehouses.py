@@ -261,6 +261,22 @@ def test_table_names_are_resolved_as_sql_does(named):
     assert {query: named.read_query(query).first()[0] for query in wanted} == wanted
 
 
+def test_a_column_may_start_with_its_schema_and_database(named):
+    wanted = {
+        "SELECT other.moves.sku FROM other.moves": 2,
+        "SELECT core.moves.* FROM moves WHERE moves.sku = 1": 1,
+        "SELECT sum(dwh.[Other].[Moves].[sku]) FROM other.moves GROUP BY other.moves.sku": 2,
+        "SELECT core.moves.sku * 10 + other.moves.sku FROM core.moves JOIN other.moves"
+        " ON core.moves.sku < other.moves.sku ORDER BY other.moves.sku": 12,
+        "SELECT sku FROM other.moves"
+        " WHERE EXISTS (SELECT 1 FROM moves m WHERE m.sku < other.moves.sku)": 2,
+        "WITH w AS (SELECT other.moves.sku FROM other.moves) SELECT sku FROM w": 2,
+        "SELECT a.b.sku FROM (SELECT struct(sku) AS b FROM moves) a": 1,
+        "SELECT 'core.moves.sku' FROM moves": "core.moves.sku",
+    }
+    assert {query: named.read_query(query).first()[0] for query in wanted} == wanted
+
+
 def test_a_query_reaches_neither_session_views_nor_files(spark, named):
     spark.range(1).createOrReplaceTempView("outsider")
     (folder,) = named.table("moves").folders()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,12 @@ from weirhouse.warehouses.base import (
     as_subquery,
     replaced_where,
 )
-from weirhouse.warehouses.query_text import parameter_count, table_mentions, with_backticks
+from weirhouse.warehouses.query_text import (
+    long_column_mentions,
+    parameter_count,
+    table_mentions,
+    with_backticks,
+)
 from weirhouse.warehouses.slices import Slices
 from weirhouse.workspace import Folder, staged, temporary_scratch
 
@@ -85,21 +90,52 @@ class ParquetWarehouse(AtomicWarehouse):
         def literal(text: str) -> str:
             return text.replace("{", "{{").replace("}", "}}")
 
-        text, done, slots = "", 0, {}
-        for start, end, parts, aliased in table_mentions(self.spark, query):
-            slot = slots.setdefault(self._own_name(parts), f"table_{len(slots)}")
-            alias = "" if aliased else f" AS {quoted(parts[-1])}"
-            text, done = f"{text}{literal(query[done:start])} {{{slot}}}{alias} ", end
+        tables = {each: self._own_name(each.parts) for each in table_mentions(self.spark, query)}
+        unaliased = {name for mention, name in tables.items() if not mention.aliased}
+        edits, aliases, slots = [], {}, {}
+        for start, end, name, column in self._columns_with_schema(query, unaliased):
+            table = name.partition(".")[2]
+            namesakes = [other for other in unaliased if other.endswith(f".{table}")]
+            aliases[name] = table if len(namesakes) == 1 else name
+            edits.append((start, end, literal(f"{quoted(aliases[name])}.{column}")))
+        for (start, end, parts, aliased), name in tables.items():
+            slot = slots.setdefault(name, f"table_{len(slots)}")
+            alias = "" if aliased else f" AS {quoted(aliases.get(name, parts[-1]))}"
+            edits.append((start, end, f" {{{slot}}}{alias} "))
+
+        text, done = "", 0
+        for start, end, replacement in sorted(edits):
+            text, done = text + literal(query[done:start]) + replacement, end
         frames = {slot: self.read_table(name) for name, slot in slots.items()}
         return (text + literal(query[done:]) if slots else query), frames
 
+    def _columns_with_schema(
+        self, query: str, tables: set[str]
+    ) -> Iterator[tuple[int, int, str, str]]:
+        """``(start, end, table, column)`` wherever a column starts with a table's full name."""
+        spellings = {
+            (*database, *name.split(".")): name
+            for name in tables
+            for database in ([], [self._database.lower()])
+        }
+        for start, end, parts in long_column_mentions(self.spark, query):
+            for length in range(2, len(parts)):
+                if name := spellings.get(tuple(part.lower() for part in parts[:length])):
+                    column = ("*" if part is None else quoted(part) for part in parts[length:])
+                    yield start, end, name, ".".join(column)
+                    break
+
+    @property
+    def _database(self) -> str:
+        return self.root.rstrip("/").rpartition("/")[2]
+
     def _own_name(self, parts: Sequence[str]) -> str:
-        """``table`` or ``schema.table``, for a name that may also start with the database."""
-        database = self.root.rstrip("/").rpartition("/")[2]
+        """``schema.table``, for a name that may lack the schema or start with the database."""
+        database = self._database
         inner = parts[1:] if len(parts) == 3 and parts[0].lower() == database.lower() else parts
         if len(inner) > 2 or not all(re.fullmatch(r"\w+", part) for part in inner):
             raise TableNotFound(f"{'.'.join(parts)} is no table of database {database}")
-        return ".".join(inner).lower()
+        return ".".join([self.schema, *inner][-2:]).lower()
 
     def _entries(self, path: str) -> dict[str, str]:
         return {name.lower(): name for name in Folder(self.spark, path).names()}

@@ -19,6 +19,7 @@ _MARKS = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
+_TWO_DOTS = re.compile(r"\.\s*(\w+|`[^`]*`)\s*\.")
 _ALIASES = ("SubqueryAlias", "UnresolvedSubqueryColumnAliases")
 # The sources of rows that read nothing but the query text.
 _CONSTANT_SOURCES = (
@@ -39,6 +40,14 @@ class TableMention(NamedTuple):
     aliased: bool
 
 
+class ColumnMention(NamedTuple):
+    """A name in its ``parts``, at ``query[start:end]``. The last part of a star is ``None``."""
+
+    start: int
+    end: int
+    parts: tuple[str | None, ...]
+
+
 def parameter_count(query: str) -> int:
     """How many ``?`` markers a query has."""
     return sum(1 for mark in _MARKS.finditer(query) if mark["marker"])
@@ -60,9 +69,9 @@ def table_mentions(spark: SparkSession, query: str) -> list[TableMention]:
     def below(node: JavaObject, defined: frozenset[str], aliased: bool) -> Iterator[TableMention]:
         kind, children = node.nodeName(), _listed(node.children())
         if kind == "UnresolvedRelation":
-            parts, origin = tuple(_listed(node.multipartIdentifier())), node.origin()
+            parts = tuple(_listed(node.multipartIdentifier()))
             if len(parts) > 1 or parts[0].lower() not in defined:
-                start, end = origin.startIndex().get(), origin.stopIndex().get() + 1
+                start, end = _span(node)
                 whole = re.search(r"(?i)\bTABLE[\s(]*\Z", query[:start]) is not None
                 yield TableMention(start, end, parts, aliased or whole)
         elif not children and kind not in _CONSTANT_SOURCES:
@@ -75,8 +84,40 @@ def table_mentions(spark: SparkSession, query: str) -> list[TableMention]:
         for child in children:
             yield from below(child, defined, kind in _ALIASES)
 
-    plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
-    return sorted(set(below(plan, frozenset(), False)))
+    return sorted(set(below(_parsed(spark, query), frozenset(), False)))
+
+
+def long_column_mentions(spark: SparkSession, query: str) -> set[ColumnMention]:
+    """The columns and stars of three or more parts, which may start with a schema."""
+
+    def in_plan(plan: JavaObject) -> Iterator[ColumnMention]:
+        for expression in _listed(plan.expressions()):
+            yield from in_expression(expression)
+        for child in _listed(plan.children()) + _listed(plan.innerChildren()):
+            yield from in_plan(child)
+
+    def in_expression(node: JavaObject) -> Iterator[ColumnMention]:
+        kind, parts = node.nodeName(), ()
+        if kind == "UnresolvedAttribute":
+            parts = tuple(_listed(node.nameParts()))
+        elif kind == "UnresolvedStar" and node.target().isDefined():
+            parts = (*_listed(node.target().get()), None)
+        if len(parts) > 2:
+            yield ColumnMention(*_span(node), parts)
+        for child in _listed(node.children()):
+            yield from in_expression(child)
+
+    # Every node costs several calls into the JVM, and most queries have no such name.
+    return set(in_plan(_parsed(spark, query))) if _TWO_DOTS.search(query) else set()
+
+
+def _parsed(spark: SparkSession, query: str) -> JavaObject:
+    return spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+
+
+def _span(node: JavaObject) -> tuple[int, int]:
+    origin = node.origin()
+    return origin.startIndex().get(), origin.stopIndex().get() + 1
 
 
 def _listed(sequence: JavaObject) -> list:
