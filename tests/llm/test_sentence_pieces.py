@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,6 +16,14 @@ from weirhouse.llm.queries import PIECE_MODEL, sentence_piece_ids
 from weirhouse.llm.sentence_pieces import SentencePieces
 from weirhouse.llm.token_cache import tokenizer_file
 
+# Protocol buffer fields that change a model's settings, or add a piece to it.
+AS_UNIGRAM = b"\x12\x02\x18\x01"
+UNSUPPORTED = {
+    "word model": b"\x12\x02\x18\x03",
+    "blank as suffix": b"\x12\x03\xc0\x01\x01",
+    "user-defined symbol": b"\x0a\x0a\x0a\x06<mask>\x18\x04",
+}
+
 
 @pytest.fixture(scope="module")
 def library() -> SentencePieceProcessor:
@@ -65,6 +75,36 @@ def test_nothing_to_encode(spark, model, texts):
     assert documents(spark, texts).select(model.encode("text")).collect() == [([],)] * len(texts)
 
 
+def altered_model(folder: Path, fields: bytes) -> Path:
+    """A copy of the model with more fields, made up for the test. Later settings win.
+
+    Blanks get a usual score for their -1e9, beside which single precision loses all others.
+    """
+    content, path = Path(tokenizer_file(PIECE_MODEL)).read_bytes(), folder / "altered.model"
+    path.write_bytes(content.replace(struct.pack("<f", -1e9), struct.pack("<f", -3e4)) + fields)
+    return path
+
+
+def test_a_unigram_model_is_encoded_as_the_library_does(spark, small_dir, tmp_path, library):
+    path = altered_model(tmp_path, AS_UNIGRAM)
+    lines = set("\n".join(row["text"] for row in stored_rows(small_dir, "documents")).split("\n"))
+    # The library sums scores in single precision, which is exact for short texts only.
+    texts = sorted(" ".join(line.split()) for line in lines if len(line) < 1000) + ["a𝔘 𝔘𝔘b"]
+    wanted = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert wanted != library.encode(texts)
+    encoded = SentencePieces(spark, path).encode_checked("text")
+    found = sorted(documents(spark, texts).select("doc_id", encoded).collect())
+    assert found == [(no, (ids, True)) for no, ids in enumerate(wanted)]
+
+
+@pytest.mark.parametrize("fields", UNSUPPORTED.values(), ids=UNSUPPORTED)
+def test_a_model_that_would_be_encoded_wrongly_is_refused(spark, tmp_path, fields):
+    path = altered_model(tmp_path, fields)
+    assert SentencePieceProcessor(model_file=str(path)).encode("word")
+    with pytest.raises(ValueError, match="not supported"):
+        SentencePieces(spark, path)
+
+
 def made_up_vocabulary(random: Random) -> tuple[list[str], list[str]]:
     """Pieces over three letters, and words that hold a fourth as well."""
     pieces = {"".join(random.choices("abc", k=random.randrange(2, 5))) for _ in range(40)}

@@ -20,22 +20,26 @@ from sentencepiece import SentencePieceProcessor
 from weirhouse.llm.arrays import bounds_of
 from weirhouse.llm.columns import text_of
 from weirhouse.llm.piece_lattice import UNKNOWN, MergeLattice, PieceLattice
+from weirhouse.llm.piece_model import model_kind
 from weirhouse.llm.tasks import arrow_column, struct_array
 from weirhouse.llm.token_cache import TOKEN_ID, TokenCache
 from weirhouse.llm.words import binary_array, bytes_of
 
 _BLANK_SIGN = "▁"
 _IDS = "array<int>"
+_LATTICES = {"unigram": PieceLattice, "bpe": MergeLattice}
 
 
 class SentencePieces:
-    """A BPE or unigram model file without user-defined symbols, as functions on columns.
+    """A BPE or unigram model file, as functions on columns.
 
-    Each row is handled alone and whole, so repeated rows agree and nothing is shuffled.
+    Each row is handled alone and whole, so repeated rows agree and nothing is shuffled. A model
+    of another kind, or with user-defined symbols, raises ``ValueError`` before any job runs.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | PathLike):
-        self._model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
+        content = Path(model_path).read_bytes()
+        self._model = spark.sparkContext.broadcast((content, model_kind(content)))
 
     def encode(self, text: Column | str) -> Column:
         """The ids that the model's own encoder gives; none for a null or empty text."""
@@ -70,7 +74,8 @@ class SentencePieces:
 class _Codec:
     """One model in one worker. Blanks are kept as blanks here, in texts and in pieces alike."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, kind: str):
+        self._kind = kind
         self._model = model = SentencePieceProcessor(model_proto=model)
         everything = range(model.vocab_size())
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
@@ -124,9 +129,7 @@ class _Codec:
     @cached_property
     def _lattice(self) -> PieceLattice:
         """A BPE model's scores are ranks, a unigram model's are logarithms of probabilities."""
-        scores = self._model.get_score(self._ids.tolist())
-        kind = MergeLattice if all(score.is_integer() for score in scores) else PieceLattice
-        return kind(self._pieces, scores)
+        return _LATTICES[self._kind](self._pieces, self._model.get_score(self._ids.tolist()))
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -158,5 +161,5 @@ def _with_runs_merged(
 
 
 @lru_cache(maxsize=1)
-def _codec(model: bytes) -> _Codec:
-    return _Codec(model)
+def _codec(model: tuple[bytes, str]) -> _Codec:
+    return _Codec(*model)
