@@ -115,7 +115,13 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     assert sequence_count(packed, 10) == 3 and pack(pieces.limit(0), 10).pieces.isEmpty()
 
 
-@pytest.mark.parametrize("length", [None, 0, 11])
+@pytest.mark.parametrize("length", [None, 0])
+def test_a_row_without_tokens_gets_no_place(spark, length):
+    packed = pack(frame(spark, "length int", [(length,), (3,)]), 10).pieces
+    assert bag(packed) == bag([(length, None, None), (3, 0, 0)])
+
+
+@pytest.mark.parametrize("length", [-1, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces have no length"):
         pack(frame(spark, "length int", [(length,), (3,)]), 10)

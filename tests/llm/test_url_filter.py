@@ -78,7 +78,15 @@ def test_without_rules_the_default_holds(spark):
     assert judged.select("rule", "verdict").collect() == [(None, "block")]
 
 
-@pytest.mark.parametrize("rule", [(None, "/", "block"), ("a", "b", "block"), ("a", None, None)])
+@BOTH_WAYS
+def test_nulls_in_rules(spark, max_index_bytes):
+    rules = frame(spark, RULES, [(None, "/", "block"), ("a", None, None), ("b", None, "block")])
+    pages = frame(spark, "url string", zip(["x:///", "x://a/", "x://b/c"]))
+    judged = UrlFilter(rules, max_index_bytes).judge(pages).select("host", "rule", "verdict")
+    assert bag(judged) == bag([("", None, "allow"), ("a", None, "allow"), ("b", "b", "block")])
+
+
+@pytest.mark.parametrize("rule", [("", "/", "block"), ("a", "b", "block"), ("a", None, "maybe")])
 def test_a_faulty_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="needs a host"):
         UrlFilter(frame(spark, RULES, [rule]))

@@ -46,15 +46,17 @@ def pack(
     """Give every row a ``sequence_id`` and its ``offset`` there, without gaps and without cutting.
 
     Repeated rows are separate pieces, and pieces of equal length are placed in their stored
-    order. A length that is null, not positive or above ``capacity`` raises ``ValueError``.
+    order. A row whose length is null or 0 has nothing to place, and both its results are null.
+    A length that is negative or above ``capacity`` raises ``ValueError``.
     """
     key, length = unused_name("_piece", pieces), F.col(length_column).cast("bigint")
     stored = staged(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")
-    total, fitting = stored.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
+    filled = stored.where(length != 0)
+    total, fitting = filled.agg(F.count("*"), F.count_if(length.between(0, capacity))).first()
     if fitting < total:
-        raise ValueError(f"{total - fitting} pieces have no length between 1 and {capacity}")
+        raise ValueError(f"{total - fitting} pieces have no length between 0 and {capacity}")
     part = F.pmod(F.xxhash64(key), F.lit(max(1, math.ceil(total / partition_pieces))))
-    items = stored.select(F.col(key).alias("key"), length.alias("length"), part.alias("part"))
+    items = filled.select(F.col(key).alias("key"), length.alias("length"), part.alias("part"))
     placed = staged_result(pieces.sparkSession, lambda: _placed(items, capacity), "places")
     places = placed.selectExpr("key", "shiftleft(part, 32) + bin AS sequence_id", "offset")
     packed = with_lookup(stored, F.col(key), places, lambda found: found.dropFields("key"))

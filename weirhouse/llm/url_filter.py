@@ -39,8 +39,8 @@ class UrlFilter:
 
     A rule fits its host and all subdomains, where the URL's path starts with its own. The
     longest rule wins, then the one with the longer host; a rule listed with both verdicts blocks.
-    A null path fits all paths. A rule without a host or a known verdict, or whose path does not
-    start with a slash, raises ``ValueError``.
+    A null path fits all paths, and a row with a null host or verdict is no rule. An empty host,
+    an unknown verdict, or a path that does not start with a slash raises ``ValueError``.
 
     An index of more than ``max_index_bytes`` is not sent to the executors. The rules are then
     joined to the URLs, with the same result.
@@ -134,7 +134,8 @@ def _lower_ascii(text: Column) -> Column:
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     host, path, verdict = _lower_ascii(text_of("host")), text_of("path"), text_of("verdict")
     valid = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & verdict.isin(*VERDICTS)
-    return rules.groupBy(F.concat(host, path).alias("rule")).agg(
+    complete = rules.dropna(subset=["host", "verdict"])
+    return complete.groupBy(F.concat(host, path).alias("rule")).agg(
         F.bool_or(verdict == "block").alias("blocks"),
         F.bool_and(valid).alias("valid"),
         F.max(F.regexp_count(host, F.lit(r"\.")) + 1).alias("depth"),
