@@ -67,6 +67,26 @@ def test_names_are_explained_by_the_dictionary_the_surroundings_or_the_corpus(sp
     assert not any(found for _, found in scanned(spark, texts, *identifiers))
 
 
+def test_keys_of_one_case_and_dotted_tokens_are_novel(spark):
+    random = Random(1)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, "0123456789ABCDEF"]
+    keys = ["".join(random.choices(signs, k=size)) for signs in alphabets for size in (48, 1000)]
+    keys.append(".".join("".join(random.choices(string.ascii_letters, k=k)) for k in (2, 22, 43)))
+    texts = [CODE.format(f'header("Bearer {key}")') for key in keys]
+    assert [found for _, found in scanned(spark, texts)] == [[(NOVEL, key)] for key in keys]
+
+
+def test_calls_and_paths_of_short_names_are_left_alone(spark):
+    lines = [
+        "send(credentials, quokkaJuxtapozedFjord(1))",
+        "send(credentials, quokkaJuxtapozedFjord[1])",
+        "send(credentials, base64.b64encode)",
+        "send(credentials, OpenSSL.SSL.Error)",
+    ]
+    texts = list(map(CODE.format, lines))
+    assert scanned(spark, texts) == [(text, []) for text in texts]
+
+
 def test_clashing_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2), "secrets")
     assert_columns_pass(redact_secrets(docs, common_identifiers(docs)), docs, "secrets")

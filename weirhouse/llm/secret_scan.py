@@ -56,10 +56,13 @@ _SENSITIVE = re.compile(
 _FORMS = [(kind, re.compile(pattern, re.ASCII), least) for kind, pattern, least in KNOWN_FORMS]
 _ANY_SIGN = "|".join([_SENSITIVE.pattern, *(pattern for _, pattern, _ in KNOWN_FORMS)])
 _CANDIDATE = re.compile(r"[\w+/~-]+(?:\.[\w+/~-]+)*={0,2}", re.ASCII)
-_UNLIKE_PROSE = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]", re.ASCII)
+# Letters beside digits, a capital inside a word, or five consonants in a row.
+_UNLIKE_PROSE = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]|(?i:[^\W\d_aeiouy]{5})", re.ASCII)
 _SHORTEST_CANDIDATE = 16
 _SENSITIVE_REACH = 48
 _SURROUNDINGS = 512
+# Longer strings are measured in parts, or a hex key would shrink for its small alphabet alone.
+_MEASURED_AT_ONCE = 256
 _SPAN = pa.struct({"kind": "string", "start": "int64", "end": "int64", "novelty": "float64"})
 
 
@@ -129,20 +132,31 @@ def _candidates(text: str, known: list[Span], dictionary: bytes) -> Iterator[Spa
     hidden = np.zeros(len(text), bool)
     for span in known:
         hidden[span.start : span.end] = True
-    compress = _compressor(dictionary).compress
     for match in _CANDIDATE.finditer(text):
         (start, end), candidate = match.span(), match[0]
         if (
             len(candidate) >= _SHORTEST_CANDIDATE
             and _SENSITIVE.search(text, max(0, start - _SENSITIVE_REACH), start)
             and _UNLIKE_PROSE.search(candidate)
+            and not _is_code(candidate, text[end : end + 1])
             and not hidden[start:end].all()
         ):
             around = text[max(0, start - _SURROUNDINGS) : end + _SURROUNDINGS]
             # A key that is written twice must not explain itself.
             primer = around.replace(candidate, "").encode()
-            extra = len(compress(primer + candidate.encode())) - len(compress(primer))
-            yield Span(NOVEL, start, end, extra / len(candidate))
+            yield Span(NOVEL, start, end, _novelty(candidate.encode(), primer, dictionary))
+
+
+def _novelty(candidate: bytes, primer: bytes, dictionary: bytes) -> float:
+    compress = _compressor(dictionary).compress
+    starts, before = range(0, len(candidate), _MEASURED_AT_ONCE), len(compress(primer))
+    parts = (candidate[start : start + _MEASURED_AT_ONCE] for start in starts)
+    return sum(len(compress(primer + part)) - before for part in parts) / len(candidate)
+
+
+def _is_code(candidate: str, following: str) -> bool:
+    """Whether a string is called, indexed, or a dotted path of short names."""
+    return following in ("(", "[") or max(map(len, candidate.split("."))) < _SHORTEST_CANDIDATE
 
 
 @lru_cache(maxsize=1)
