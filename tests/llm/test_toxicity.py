@@ -78,6 +78,15 @@ def test_odd_and_repeated_rows_get_scores(spark, model):
     assert scores[:3] == pytest.approx([421 / 823] * 3)
 
 
+@pytest.mark.parametrize("max_examples", [5, 30, 1000])
+def test_the_bound_on_examples_does_not_move_the_threshold(spark, max_examples):
+    docs = documents(spark, ["turnip " * 10] * 10 + ["a calm day"] * 90)
+    labels = [(no, int(no < 10)) for no in range(100)] * 2 + [(0, 0), (None, 1), (10**6, 1)]
+    fitted = fit_toxicity(docs, frame(spark, LABELS, labels), max_examples=max_examples)
+    assert fitted.prior_log_odds == pytest.approx(np.log(11 / 92))
+    assert fitted.usual_length == pytest.approx(0.1 * 20 + 0.9 * 3)
+
+
 @pytest.mark.parametrize("labels", [[], [(no, 0) for no in range(7)]])
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_nothing_to_learn_from(spark, texts, labels):

@@ -59,7 +59,7 @@ class ToxicityModel:
         ``log_ratio`` is the toxic less the ordinary log-likelihood, per token. ``score`` is the
         probability of toxic given that ratio, which no text can support with more tokens than
         the usual length; ``predicted`` is 1 from 0.5 on. A text without tokens, null included,
-        scores the share of toxic examples. Equal texts score alike. Nothing is shuffled.
+        scores the share of toxic labels. Equal texts score alike. Nothing is shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         layout = "log_ratio double, score double, predicted int"
@@ -99,6 +99,9 @@ def fit_toxicity(
     the strongest ``max_entries``. The toxic model is interpolated with the ordinary one at
     ``toxic_share``, so that a text is still caught if only about that share of it is toxic.
 
+    The bound changes the mix of the classes. The prior and the usual length therefore take that
+    mix from all labelled ids that ``docs`` holds, and not from the examples.
+
     Labels with a null id or value are ignored, and an id with both labels is toxic. Without
     examples of both classes nothing tells them apart, and every text gets the prior, which is
     1/3 if there are no examples at all.
@@ -107,24 +110,38 @@ def fit_toxicity(
         raise ValueError("discount and toxic_share must lie between 0 and 1")
     with temporary_scratch(docs.sparkSession):
         examples = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-        examples = examples.join(F.broadcast(_chosen(labels, id_column, max_examples)), "id")
+        known = _known(labels, id_column)
+        sizes = _class_sizes(known, examples)
+        examples = examples.join(F.broadcast(_chosen(known, max_examples)), "id")
         counts = staged(_counts(examples.drop("id")), "counts")
         totals = _totals(counts)
         tokens, bigrams = (
             rows.orderBy(F.desc("evidence"), "key").limit(max_entries).toArrow().sort_by("key")
             for rows in _telling(counts, totals, min_evidence)
         )
-    return replace(_smoothed(tokens, bigrams, totals, discount), toxic_share=toxic_share)
+    return replace(_smoothed(tokens, bigrams, totals, sizes, discount), toxic_share=toxic_share)
 
 
-def _chosen(labels: DataFrame, id_column: str, max_examples: int) -> DataFrame:
-    """``(id, toxic)`` for a bounded sample of each class."""
-    known = (
+def _known(labels: DataFrame, id_column: str) -> DataFrame:
+    """``(id, toxic)``, once for each id with a usable label."""
+    return (
         labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int"))
         .where("id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
     )
+
+
+def _class_sizes(known: DataFrame, docs: DataFrame) -> Row:
+    """How many ids of each class have a document."""
+    present = known.join(docs.select("id").distinct(), "id")
+    return present.selectExpr(
+        "count_if(toxic = 1) AS toxic", "count_if(toxic = 0) AS ordinary"
+    ).first()
+
+
+def _chosen(known: DataFrame, max_examples: int) -> DataFrame:
+    """``(id, toxic)`` for a bounded sample of each class."""
     return union(
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(max_examples)
         for label in (0, 1)
@@ -208,9 +225,9 @@ def _counts(examples: DataFrame) -> DataFrame:
 
 
 def _totals(counts: DataFrame) -> Row:
-    """The number of tokens, and each class's texts and continuations, the latter plus one."""
+    """Each class's tokens, texts and continuations, the latter plus one."""
     return counts.selectExpr(
-        "nvl(sum(toxic_occurrences + ordinary_occurrences), 0) AS tokens",
+        *[f"nvl(sum({name}_occurrences), 0) AS {name}_tokens" for name in _CLASSES],
         *[f"1 + nvl(sum({name}_continuations), 0) AS {name}" for name in _CLASSES],
         *[
             f"nvl(sum({name}_occurrences) FILTER (WHERE key = {_START_OF_TEXT}), 0) AS {name}_texts"
@@ -259,7 +276,15 @@ def _g_statistic(measure: str, expected_odds: Column) -> Column:
     return 2 * (term(toxic, expected_ordinary * expected_odds) + term(ordinary, expected_ordinary))
 
 
-def _smoothed(tokens: pa.Table, bigrams: pa.Table, totals: Row, discount: float) -> ToxicityModel:
+def _usual_length(totals: Row, sizes: Row) -> float:
+    """The mean number of tokens in a text, with each class weighted by its full size."""
+    means = (totals[f"{name}_tokens"] / max(totals[f"{name}_texts"], 1) for name in _CLASSES)
+    return sum(mean * sizes[name] for mean, name in zip(means, _CLASSES)) / max(sum(sizes), 1)
+
+
+def _smoothed(
+    tokens: pa.Table, bigrams: pa.Table, totals: Row, sizes: Row, discount: float
+) -> ToxicityModel:
     """Interpolate the kept counts. Arrays have one row per class."""
 
     def per_class(rows: pa.Table, measure: str) -> np.ndarray:
@@ -288,6 +313,6 @@ def _smoothed(tokens: pa.Table, bigrams: pa.Table, totals: Row, discount: float)
         backoffs=(bigram_keys[contexts[:-1]] >> 32, log_ratio(rest)),
         tokens=(token_keys, log_ratio(lower_order(token_keys, tokens))),
         other_tokens=log_ratio(handed_down / total).item(),
-        prior_log_odds=np.log((totals.toxic_texts + 1) / (totals.ordinary_texts + 2)),
-        usual_length=totals.tokens / max(totals.toxic_texts + totals.ordinary_texts, 1),
+        prior_log_odds=np.log((sizes.toxic + 1) / (sizes.ordinary + 2)),
+        usual_length=_usual_length(totals, sizes),
     )
