@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
+from base64 import b64encode
 from random import Random
 
+import pytest
+
 from tests.llm.support import ODD_TEXTS, assert_columns_pass, documents, with_clashing_columns
 from weirhouse.llm.secret_scan import NOVEL, common_identifiers, redact_secrets
 
@@ -24,6 +27,10 @@ def scanned(spark, texts, *identifiers):
     ]
 
 
+def wrapped(key: str, width: int = 64) -> list[str]:
+    return [key[start : start + width] for start in range(0, len(key), width)]
+
+
 def test_known_forms(spark):
     digits, access = "0123456789abcdef01234567", "AKIA" + "MADEUP00" * 2
     cases = {
@@ -76,6 +83,39 @@ def test_keys_of_one_case_and_dotted_tokens_are_novel(spark):
     assert [found for _, found in scanned(spark, texts)] == [[(NOVEL, key)] for key in keys]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", '\\n"\n    "'])
+def test_every_line_of_a_wrapped_key_is_blacked_out(spark, line_break):
+    # The keys are random bytes, made up for the test, with last lines of every length.
+    random = Random(2)
+    keys = [wrapped(b64encode(random.randbytes(size)).decode()) for size in range(1190, 1238)]
+    keys.append([*keys[0][:3], "A" * 64, *keys[0][3:]])
+    first, last = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    texts = [line_break.join([first, *lines, last]) for lines in keys]
+    for (left, found), lines in zip(scanned(spark, texts), keys):
+        assert found[0][1].endswith(lines[0]) and found[1:] == [(NOVEL, line) for line in lines[1:]]
+        assert left.startswith(first) and left.endswith(f"[REDACTED]{line_break}{last}")
+
+
+def test_a_wrapped_key_without_markers_ends_before_the_next_word(spark):
+    # Made up for the test.
+    key = Random(3).randbytes(196)
+    keys = [wrapped(b64encode(key).decode()), wrapped(key.hex().upper())]
+    texts = ["secret: " + "\n".join([*lines, "Thanks"]) for lines in keys]
+    texts.append("secret: " + "\n".join([*keys[0][:-1], "Thanks"]))
+    wanted = ["secret: " + "[REDACTED]\n" * text.count("\n") + "Thanks" for text in texts]
+    assert [left for left, _ in scanned(spark, texts)] == wanted
+
+
+def test_a_label_on_either_side_reaches_a_whole_list_of_keys(spark):
+    # Made up for the test.
+    random = Random(4)
+    *keys, far = ["".join(random.choices(string.ascii_letters, k=size)) for size in range(40, 50)]
+    listed, aside = ", ".join(keys), " and so on" * 6
+    texts = [f"credentials {listed}{aside} {far}", f"{far}{aside} {listed} are my credentials"]
+    texts.append(f"{listed}: each is an API key")
+    assert [found for _, found in scanned(spark, texts)] == [[(NOVEL, key) for key in keys]] * 3
+
+
 def test_calls_and_paths_of_short_names_are_left_alone(spark):
     lines = [
         "send(credentials, quokkaJuxtapozedFjord(1))",

@@ -4,6 +4,9 @@ A name in code is made of words that occur nearby or in other code, so a compres
 those needs few bytes for it. A generated key repeats nothing. Each long string near a sensitive
 word is therefore appended to its surroundings and compressed with Zstandard, primed with a
 dictionary of identifiers. Its *novelty* is the extra compressed bytes per character.
+
+The word may stand on either side, and a secret that was found counts as such a word for its own
+neighbours. The lines of a wrapped key are judged together, however many there are.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ COMMON_IDENTIFIERS = """
 
 _SENSITIVE = re.compile(
     r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|credential|bearer|authori[sz]ation|signature"
-    r"|cookie|(?:key|auth|salt)[^a-z]|://[^\s/:@]+:)",
+    r"|cookie|(?:key|auth|salt)(?:[^a-z]|$)|://[^\s/:@]+:)",
     re.ASCII,
 )
 _FORMS = [(kind, re.compile(pattern, re.ASCII), least) for kind, pattern, least in KNOWN_FORMS]
@@ -58,6 +61,12 @@ _ANY_SIGN = "|".join([_SENSITIVE.pattern, *(pattern for _, pattern, _ in KNOWN_F
 _CANDIDATE = re.compile(r"[\w+/~-]+(?:\.[\w+/~-]+)*={0,2}", re.ASCII)
 # Letters beside digits, a capital inside a word, or five consonants in a row.
 _UNLIKE_PROSE = re.compile(r"[A-Za-z]\d|\d[A-Za-z]|[a-z][A-Z]|(?i:[^\W\d_aeiouy]{5})", re.ASCII)
+# A line break, real or escaped, with the quotes and indentation that code puts around it.
+_LINE_BREAK = r"""(?:(?:\\r)?(?:\\n)?["']?[ \t]*+[+\\]?\r?\n[ \t]*+["']?|(?:\\r)?\\n)"""
+_NEXT_LINE = re.compile(
+    rf"""{_LINE_BREAK}(?!-----)([\w+/-]++={{0,2}}|==?)(?=["'\\]|[ \t\r]*+(?:\n|\Z))""", re.ASCII
+)
+_END_MARKER = re.compile(f"{_LINE_BREAK}-----END")
 _SHORTEST_CANDIDATE = 16
 _SENSITIVE_REACH = 48
 _SURROUNDINGS = 512
@@ -110,8 +119,7 @@ def _scan(dictionary: bytes, min_novelty: float, texts: pa.Array) -> pa.Array:
     spans, redacted = [[]] * len(texts), []
     for row, text in zip(np.flatnonzero(suspect), texts.filter(suspect).to_pylist()):
         known = list(_known_spans(text))
-        measured = _candidates(text, known, dictionary)
-        novel = [span for span in measured if span.novelty >= min_novelty]
+        novel = list(_novel_spans(text, known, dictionary, min_novelty))
         spans[row] = sorted(known + novel, key=lambda span: span.start)
         redacted.append(_redacted(text, spans[row]))
     return struct_array(
@@ -127,24 +135,76 @@ def _known_spans(text: str) -> Iterator[Span]:
                 yield Span(kind, *match.span(1))
 
 
-def _candidates(text: str, known: list[Span], dictionary: bytes) -> Iterator[Span]:
-    """The strings that follow a sensitive word closely and are no plain words, each measured."""
+def _novel_spans(
+    text: str, known: list[Span], dictionary: bytes, min_novelty: float
+) -> Iterator[Span]:
+    """All lines of each candidate that is in a sensitive place and has a novel line."""
     hidden = np.zeros(len(text), bool)
     for span in known:
         hidden[span.start : span.end] = True
+    waiting = dict(enumerate(_candidates(text)))
+    # Forwards and then backwards, so that a chain of secrets is followed in both directions.
+    for number in [*waiting, *reversed(waiting)]:
+        lines = waiting.get(number)
+        if lines is None or not _is_sensitive(text, hidden, lines[0].start, lines[-1].stop):
+            continue
+        del waiting[number]
+        exposed = [line for line in lines if not hidden[line].all()]
+        enough = (found for found in _novelties(text, lines, dictionary) if found >= min_novelty)
+        if exposed and (novelty := next(enough, None)) is not None:
+            for line in exposed:
+                hidden[line] = True
+                yield Span(NOVEL, line.start, line.stop, novelty)
+
+
+def _candidates(text: str) -> Iterator[list[slice]]:
+    """The long strings that are neither plain words nor code, each as the lines that it fills."""
+    done = 0
     for match in _CANDIDATE.finditer(text):
         (start, end), candidate = match.span(), match[0]
         if (
             len(candidate) >= _SHORTEST_CANDIDATE
-            and _SENSITIVE.search(text, max(0, start - _SENSITIVE_REACH), start)
+            and start >= done
             and _UNLIKE_PROSE.search(candidate)
             and not _is_code(candidate, text[end : end + 1])
-            and not hidden[start:end].all()
         ):
-            around = text[max(0, start - _SURROUNDINGS) : end + _SURROUNDINGS]
-            # A key that is written twice must not explain itself.
-            primer = around.replace(candidate, "").encode()
-            yield Span(NOVEL, start, end, _novelty(candidate.encode(), primer, dictionary))
+            lines = _wrapped_lines(text, start, end)
+            done = lines[-1].stop
+            yield lines
+
+
+def _wrapped_lines(text: str, start: int, end: int) -> list[slice]:
+    """A string, the equally wide lines below it, and a shorter last one that looks like its end."""
+    # The letter of an escaped line break is matched with the string that follows it.
+    lines, width = [slice(start, end)], end - start - text.startswith("\\n", start - 1)
+    while (below := _NEXT_LINE.match(text, lines[-1].stop)) and len(below[1]) == width:
+        lines.append(slice(*below.span(1)))
+    if below and len(rest := below[1]) < width:
+        if len(lines) > 1:
+            belongs = _UNLIKE_PROSE.search(rest) or not rest.isalpha()
+        else:
+            # Nothing shows that one line was wrapped, so what can be measured alone is left to be.
+            belongs = _UNLIKE_PROSE.search(rest) and len(rest) < _SHORTEST_CANDIDATE
+        if belongs or _END_MARKER.match(text, below.end()):
+            lines.append(slice(*below.span(1)))
+    return lines
+
+
+def _is_sensitive(text: str, hidden: np.ndarray, start: int, end: int) -> bool:
+    """Whether a secret or a sensitive word lies within reach of a string, on either side."""
+    first, last = max(0, start - _SENSITIVE_REACH), end + _SENSITIVE_REACH
+    word = _SENSITIVE.search(text, first, start) or _SENSITIVE.search(text, end, last)
+    return bool(word or hidden[first:start].any() or hidden[end:last].any())
+
+
+def _novelties(text: str, lines: list[slice], dictionary: bytes) -> Iterator[float]:
+    """The novelty of each line of a string, given what surrounds the whole string."""
+    start, end = lines[0].start, lines[-1].stop
+    around = text[max(0, start - _SURROUNDINGS) : start] + text[end : end + _SURROUNDINGS]
+    for line in lines:
+        # A key that is written twice must not explain itself.
+        primer = around.replace(text[line], "").encode()
+        yield _novelty(text[line].encode(), primer, dictionary)
 
 
 def _novelty(candidate: bytes, primer: bytes, dictionary: bytes) -> float:
