@@ -50,6 +50,20 @@ def test_a_document_goes_when_it_loses_too_much(spark):
     assert verdicts == [(0, False, True), (1, False, False), (0, True, False), (0, True, False)]
 
 
+def test_a_long_line_is_boilerplate_if_most_of_it_is_notices(spark):
+    random = Random(2)
+
+    def sentence(length: int, phrase: str = "") -> str:
+        return " ".join([*prose(random, length), phrase]).strip() + "."
+
+    banner = " ".join([sentence(40, "uses cookies"), sentence(20), sentence(40, "Privacy Policy")])
+    article = " ".join([sentence(40), sentence(10, "terms of use"), sentence(40)])
+    page, plain = sorted(clean_lines(documents(spark, [f"{article}\n{banner}", article])).collect())
+    assert page.clean_text == plain.clean_text == article
+    assert [(row.n_boilerplate_lines, row.kept) for row in (page, plain)] == [(1, False), (0, True)]
+    assert page.lost_share == 1 - len(article) / len(article + banner)
+
+
 def test_measures_of_odd_and_random_texts(spark):
     random = Random(1)
     texts = ["".join(random.choices("ab#é😀  \n\n\r", k=random.randrange(200))) for _ in range(200)]

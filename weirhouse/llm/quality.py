@@ -45,10 +45,11 @@ _SENTENCE_END = rf"""[.!?…]["')\]”’»]*+(?:[{SPACES}]|\z)|[。！？]"""
 class QualityRules:
     """What makes a line fail, and how much of a document may go with its failed lines.
 
-    A line is boilerplate if it has at most ``boilerplate_chars`` characters and holds one of
-    the phrases. It is navigation if it has several menu separators, one per ``chars_per_mark``
-    characters or more. It fails on punctuation if it ends no sentence, or has runs of symbols
-    (``!!``, ``###``) as densely.
+    A line of at most ``boilerplate_chars`` characters is boilerplate if it holds one of the
+    phrases, and a longer one if ``boilerplate_share`` of its characters lie in sentences that do.
+    It is navigation if it has several menu separators, one per ``chars_per_mark`` characters or
+    more. It fails on punctuation if it ends no sentence, or has runs of symbols (``!!``, ``###``)
+    as densely.
     """
 
     boilerplate: tuple[str, ...] = BOILERPLATE_PHRASES
@@ -57,6 +58,7 @@ class QualityRules:
     max_lost_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
+    boilerplate_share: float = 0.5
 
     def failed_rule(self, line: Column) -> Column:
         """The first of ``LINE_RULES`` that a line fails, or null."""
@@ -68,9 +70,14 @@ class QualityRules:
         def has_phrase(lowered: Column) -> Column:
             return reduce(or_, map(lowered.contains, self.boilerplate), F.lit(False))
 
-        short = F.length(line) <= self.boilerplate_chars
+        def is_boilerplate(lowered: Column) -> Column:
+            sentences = F.split(F.regexp_replace(lowered, _SENTENCE_END, "$0\n"), "\n")
+            in_notices = _characters(F.filter(sentences, has_phrase))
+            mostly = in_notices >= self.boilerplate_share * F.length(lowered)
+            return has_phrase(lowered) & ((F.length(line) <= self.boilerplate_chars) | mostly)
+
         return (
-            F.when(short & F.exists(F.array(F.lower(line)), has_phrase), "boilerplate")
+            F.when(F.exists(F.array(F.lower(line)), is_boilerplate), "boilerplate")
             .when(dense(_MENU_SEPARATOR), "navigation")
             .when(~line.rlike(_SENTENCE_END) | dense(_NOISE), "punctuation")
         )
