@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from importlib import resources
 from random import Random
 
@@ -61,6 +62,30 @@ def test_query_matches_its_sql(spark, corpus_dir, query, sql):
     assert_equals_sql(query(spark, corpus_dir), sql, corpus_dir)
 
 
+def test_secrets_are_listed_as_whole_matches(spark, tmp_path):
+    # The credentials are made up for the test.
+    digits, access = "0123456789abcdef01234567", "AKIA" + "MADEUP00" * 2
+    key = "q7Zx9Kw2Vb5Nm8Jh3Tg6"
+    known = {
+        None: "",
+        "secret=short": "",
+        f'😀 Token = "{digits}"': "assign:2:35,hex:11:35",
+        f"{access} my_passwd:{access}": "access:0:20,assign:24:51,access:31:51",
+    }
+    cases = [
+        *[(text, spans, spans) for text, spans in known.items()],
+        (f"{key} secret=sixsix", "assign:21:34", "novel:0:20,assign:21:34"),
+        (f"{digits}api_key=sixsix", "hex:0:25,assign:24:38", "hex:0:25,novel:0:32,assign:24:38"),
+    ]
+    docs = frame(spark, DOCUMENTS, [(no, text) for no, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    kinds = ("assign", "access", "hex")
+    assert bag(queries.secret_spans(spark, str(tmp_path))) == bag(
+        (no, *map(base.count, kinds), sha256(base.encode()).hexdigest(), spans)
+        for no, (_, base, spans) in enumerate(cases)
+    )
+
+
 def test_each_stage_s_decisions_take_effect(spark, tmp_path):
     random = Random(0)
 

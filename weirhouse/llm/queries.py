@@ -87,21 +87,31 @@ def sentence_piece_ids(
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those of a known form."""
+    """Where each document holds secrets, with counts and a digest of those of a known form.
+
+    Each is listed as its whole match, so an assignment starts at its name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
+    kinds = [kind for kind, _, _ in KNOWN_FORMS]
 
     def count(kind: str) -> Column:
         spans = F.filter("secrets", lambda span: span.kind == kind)
         return F.size(spans).cast("bigint").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*kinds, NOVEL]), span.kind)
+        fields = {"start": span.start - span.lead, "rank": rank, "kind": span.kind, "end": span.end}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def listed(secrets: Column) -> Column:
+        spans = F.sort_array(F.transform(secrets, whole_match))
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
     known = F.filter("secrets", lambda span: span.kind != NOVEL)
     return redact_secrets(docs, common_identifiers(docs)).select(
         "doc_id",
-        *[count(kind) for kind, _, _ in KNOWN_FORMS],
+        *map(count, kinds),
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

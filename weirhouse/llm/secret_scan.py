@@ -72,16 +72,22 @@ _SENSITIVE_REACH = 48
 _SURROUNDINGS = 512
 # Longer strings are measured in parts, or a hex key would shrink for its small alphabet alone.
 _MEASURED_AT_ONCE = 256
-_SPAN = pa.struct({"kind": "string", "start": "int64", "end": "int64", "novelty": "float64"})
+_SPAN = pa.struct(
+    {"kind": "string", "start": "int64", "end": "int64", "novelty": "float64", "lead": "int64"}
+)
 
 
 class Span(NamedTuple):
-    """A secret from code point ``start`` up to ``end``; only a novel one has a ``novelty``."""
+    """A secret from code point ``start`` up to ``end``; only a novel one has a ``novelty``.
+
+    Its match begins ``lead`` code points earlier: that of an assignment includes the name.
+    """
 
     kind: str
     start: int
     end: int
     novelty: float | None = None
+    lead: int = 0
 
 
 def common_identifiers(docs: DataFrame, text_column: str = "text", size: int = 2048) -> list[str]:
@@ -109,7 +115,7 @@ def redact_secrets(
     """
     spellings = [case(word) for case in (str.upper, str.title, str) for word in COMMON_IDENTIFIERS]
     scan = partial(_scan, " ".join([*identifiers, *spellings]).encode(), min_novelty)
-    spans = "array<struct<kind string, start bigint, end bigint, novelty double>>"
+    spans = "array<struct<kind string, start bigint, end bigint, novelty double, lead bigint>>"
     layout = f"`{text_column}` string, secrets {spans}"
     return with_fields(docs, arrow_column(scan, layout, F.make_valid_utf8(text_column)))
 
@@ -132,7 +138,7 @@ def _known_spans(text: str) -> Iterator[Span]:
     for kind, pattern, least in _FORMS:
         for match in pattern.finditer(text):
             if len(match[1]) >= least:
-                yield Span(kind, *match.span(1))
+                yield Span(kind, *match.span(1), lead=match.start(1) - match.start())
 
 
 def _novel_spans(
