@@ -148,7 +148,7 @@ def export_delivery(
     delivery = ExportDelivery(spark, f"{inputs.folder}/export_delivery/{run_name}", lake)
     delivery.run(_decided(inputs, _validated(inputs, _requests(inputs))), moves, DATE_COLUMNS)
     totals = (
-        delivery.read(moves.schema)
+        delivery.read(moves.select("amount").schema)
         .groupBy("call_id")
         .agg(F.count("*").alias("found"), exact_total("amount").alias("amount_total"))
     )

@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 
 from weirhouse.operators.frames import empty, union
 from weirhouse.operators.joins import spread_join
+from weirhouse.sinks import mounted_delivery
 from weirhouse.sinks.export_batch import latest_runnable, selected_rows
 from weirhouse.sinks.stored_table import Partitioning, StoredTable
 from weirhouse.sources.lake import Lake
-from weirhouse.workspace import Folder, staged
+from weirhouse.workspace import Folder, literal_path, staged
 
 _BY_CALL = Partitioning("delivery", "call_id")
 _LOADED = "loaded"
+_PARTS = "parts"
+_SUPERSEDED = "superseded"
 _PARALLEL_CALLS = 16
 
 
@@ -63,6 +66,9 @@ class ExportDelivery:
     All exports to one lake are written by a single job, into a hidden folder of that lake, and
     then renamed into place. What they replace is kept in that hidden folder. A run that
     is started again keeps to its plan and goes on where it stopped.
+
+    In a lake that all nodes mount, the executors also rename and list the folders. In one that
+    only Hadoop reaches, this process does, several at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lake: Lake):
@@ -79,9 +85,8 @@ class ExportDelivery:
         for account, deliveries in self._by_account():
             top = Folder(self.spark, self.lake.address(account, account))
             work = top.child(self.plan.notes()["work_folder"])
-            if not work.exists(_LOADED):
-                _load(selected_rows(deliveries, source, date_columns), source, deliveries, work)
-            _put_in_place(deliveries, work, top)
+            deliver = _deliver_in_tasks if top.mounted_path() else _deliver_through_hadoop
+            deliver(selected_rows(deliveries, source, date_columns), source, deliveries, work, top)
 
     def exports(self) -> DataFrame:
         """One row per call of the plan, which has one for each object that bears a table's name."""
@@ -91,6 +96,9 @@ class ExportDelivery:
         """What the delivered locations hold now, each row with its ``call_id``."""
         found = [empty(self.spark, schema).withColumn("call_id", F.lit(0).cast("bigint"))]
         for account, deliveries in self._by_account():
+            if top := Folder(self.spark, self.lake.address(account, account)).mounted_path():
+                found.append(mounted_delivery.read_delivered(deliveries, top, schema))
+                continue
             locations = [location for _, location in _listed(deliveries)]
             rows = self.lake.read_at(account, account, locations, schema)
             calls = deliveries.selectExpr("location AS folder", "call_id").distinct()
@@ -104,6 +112,31 @@ class ExportDelivery:
             yield account, delivered.where(F.col("target_env") == environment)
 
 
+def _deliver_in_tasks(
+    rows: DataFrame, source: DataFrame, deliveries: DataFrame, work: Folder, top: Folder
+) -> None:
+    if not work.exists(_LOADED):
+        with work.new_child("load", keep=True) as path:
+            folder = Folder(work.spark, path).mounted_path()
+            parts = mounted_delivery.written_parts(rows, source.columns, deliveries, folder)
+            parts.write.parquet(f"{path}/{_PARTS}")
+        work.publish_text(_LOADED, path.rpartition("/")[2])
+    load, aside = work.child(work.read_text(_LOADED)), work.child(_SUPERSEDED)
+    reader = work.spark.read.schema(mounted_delivery.PARTS)
+    parts = reader.parquet(literal_path(load.child(_PARTS).path))
+    mounted_delivery.put_in_place(
+        parts, deliveries, load.mounted_path(), top.mounted_path(), aside.mounted_path()
+    )
+
+
+def _deliver_through_hadoop(
+    rows: DataFrame, source: DataFrame, deliveries: DataFrame, work: Folder, top: Folder
+) -> None:
+    if not work.exists(_LOADED):
+        _load(rows, source, deliveries, work)
+    _put_in_place(deliveries, work, top)
+
+
 def _listed(deliveries: DataFrame) -> Iterator[Row]:
     """The folders to rename, a partition at a time; only names pass through this process."""
     return deliveries.selectExpr("string(call_id)", "location").distinct().toLocalIterator()
@@ -142,7 +175,7 @@ def _put_in_place(deliveries: DataFrame, work: Folder, top: Folder) -> None:
     def deliver(call_id: str, location: str) -> None:
         if call_id in waiting:
             if top.exists(location):
-                top.child(location).move_to(work.child(f"superseded/{call_id}"))
+                top.child(location).move_to(work.child(f"{_SUPERSEDED}/{call_id}"))
             load.child(waiting[call_id]).move_to(top.child(location))
 
     _for_each(deliveries, deliver)
