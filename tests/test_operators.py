@@ -187,3 +187,11 @@ def test_reconciling_names_what_differs(spark):
             (5, "extra_in_copy", None),
         ]
     )
+
+
+def test_reconciling_gives_a_task_no_more_rows_when_the_tables_grow(spark):
+    size = 400_000 * spark.sparkContext.defaultParallelism
+    source, copy = (spark.range(size).selectExpr("id", f"{no} AS value") for no in (1, 2))
+    tasks = reconcile(source, copy, ["id"], ["value"]).selectExpr("spark_partition_id() AS task")
+    shares = [share for _, share in tasks.groupBy("task").count().collect()]
+    assert sum(shares) == size and max(shares) < 260_000

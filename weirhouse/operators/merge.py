@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.frames import partitions_for
+
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``.
@@ -26,13 +28,22 @@ def replace_by_key(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) ->
 
 
 def reconcile(
-    source: DataFrame, copy: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    source: DataFrame,
+    copy: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    partitions: int | None = None,
 ) -> DataFrame:
     """The keys at which a copy departs from its source; both hold each key once.
 
     ``difference`` is ``missing_in_copy``, ``extra_in_copy`` or ``changed``. For the
     last, ``changed_columns`` lists the columns that differ. Null equals null.
+
+    A task sorts its share of both sides, so the number of ``partitions`` must grow with
+    them. Unless it is given, both sides are counted first to find it.
     """
+    partitions = partitions or partitions_for(source, copy)
+    source, copy = (side.repartition(partitions, *keys) for side in (source, copy))
     paired = source.select(*keys, F.struct(*columns).alias("_source")).join(
         copy.select(*keys, F.struct(*columns).alias("_copy")), list(keys), "full"
     )
