@@ -98,6 +98,20 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> list[int]:
+    """How many rows each shuffle that carries ``column`` writes when the query runs."""
+    rows.collect()
+    sizes, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
+        pending += map(node.children().apply, range(node.children().size()))
+    return sizes
+
+
 def files_below(folder: str | Path) -> dict[Path, int]:
     """Every Parquet file below a folder, with the time at which it was last changed."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}

@@ -126,6 +126,25 @@ def test_span_totals(spark):
     )
 
 
+def test_span_totals_per_key_are_the_same_and_either_way_a_start_may_be_open(spark):
+    random = Random(0)
+    points = [(random.choice([1, 1, 2, None]), random.randrange(9), no) for no in range(60)]
+    ends = list(product([None, -1, 0, 4, 5, 20], [-1, 0, 4, 5, 20]))
+    spans = [(no, key, *end) for no, (key, end) in enumerate(product([1, 2, 3, None], ends))]
+    given = (
+        frame(spark, "no int, key int, first int, last int", spans),
+        frame(spark, "key int, position int, value int", [*points, (1, 4, None)]),
+        ["key"],
+        {"total": F.sum("value")},
+    )
+    wanted = [
+        (key, no, sum(n for own, at, n in points if key and own == key and (low or 0) <= at <= top))
+        for no, key, low, top in spans
+    ]
+    assert bag(span_totals(*given, per_key=True)) == bag(wanted)
+    assert bag(span_totals(*given)) == bag(row[1:] for row in wanted)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
 def test_similar_sets_are_exactly_those_above_the_threshold(spark, threshold):
     random = Random(0)

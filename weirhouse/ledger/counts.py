stock_count_variances: shuffle the whole ledger only once

Symptom: stock_count_variances wrote and read 173 MB of shuffle for 47 MB of input.
Evidence: The whole ledger crossed three shuffles (34, 38 and 39 MB) before uncounted articles were dropped, and joining the running totals back to the counts took three more (46 MB).
Fix: Moves of uncounted articles are dropped in the first shuffle, by a join that can split hot keys and is hashed only while a partition's share of the counts is small. The counts then pass through their article's window (span_totals with per_key), so nothing is joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 455 -> 322 s, shuffle 1.91 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 102 MB; at 6 GB of input CPU 1475 -> 748 s, shuffle 11.34 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.48 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 474 -> 311 s, shuffle 1.90 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 102 MB.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.dates import ISO_DATE
 from weirhouse.ledger.summaries import distinct_moves
+from weirhouse.operators.joins import hashed_if_fits, spread_join
 from weirhouse.operators.merge import latest_by_key
-from weirhouse.operators.spans import LOWEST, span_totals
+from weirhouse.operators.spans import span_totals
 from weirhouse.sources.delimited import IS_LOADED, Field, Layout
 from weirhouse.workspace import staged
 
@@ -28,21 +29,25 @@ def count_variances(lines: DataFrame, moves: DataFrame) -> DataFrame:
 
     Of several good lines on one count the last to land decides, so resent files add nothing.
     """
-    counted = ["site_no", "sku", "count_date"]
+    article = ["site_no", "sku"]
     good = COUNT_FILE.judge(lines, "landed_at").where(IS_LOADED).drop("line_text", "status")
-    counts = latest_by_key(good, counted, ["landed_at", "file_path", "line_no"]).select(
-        "site_no",
-        "sku",
-        F.struct(*counted, "quantity", "unit_cost").alias("line"),
-        F.lit(LOWEST).alias("first"),
+    deciding = latest_by_key(good, [*article, "count_date"], ["landed_at", "file_path", "line_no"])
+    counts = deciding.select(
+        *article,
+        F.struct("count_date", "quantity", "unit_cost").alias("line"),
+        F.lit(None).cast("int").alias("first"),
         F.unix_date("count_date").alias("last"),
     )
-    dated = moves.where("move_date IS NOT NULL")
-    booked = distinct_moves(dated, "site_no", "sku", "move_date", "quantity")
+    counts = staged(counts, "counts")
+    # Moves of articles that nobody counted are dropped before any further shuffle carries them.
+    dated = moves.where("move_date IS NOT NULL AND quantity IS NOT NULL")
+    wanted = spread_join(dated, hashed_if_fits(counts.select(*article)), article, "left_semi")
+    booked = distinct_moves(wanted, *article, "move_date", "quantity")
     points = booked.withColumn("position", F.unix_date("move_date").cast("bigint"))
     totals = {"book_quantity": F.sum("quantity")}
-    return span_totals(staged(counts, "counts"), points, ["site_no", "sku"], totals).selectExpr(
-        *[f"line.{name}" for name in counted],
+    return span_totals(counts, points, article, totals, per_key=True).selectExpr(
+        *article,
+        "line.count_date",
         "line.quantity AS counted_quantity",
         "book_quantity",
         "line.quantity - book_quantity AS variance",

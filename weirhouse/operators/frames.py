@@ -51,6 +51,11 @@ def partitions_for(*frames: DataFrame) -> int:
     return max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unused_name(wanted: str, *frames: DataFrame) -> str:
     """A name for a working column that none of the frames has, in any case."""
     taken = {name.lower() for rows in frames for name in rows.columns}

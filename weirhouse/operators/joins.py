@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.frames import inlined, unused_name
+from weirhouse.operators.frames import ROWS_PER_TASK, inlined, shuffle_partitions, unused_name
 
 
 def spread_join(
@@ -36,6 +36,16 @@ def spread_join(
     )
 
 
+def hashed_if_fits(lookup: DataFrame) -> DataFrame:
+    """Have ``lookup`` joined by hash, so that the other side streams past it unsorted.
+
+    A hash join cannot spill. So the rows are counted, and the join is left to Spark if a shuffle
+    partition would get more than ``ROWS_PER_TASK`` of them. ``lookup`` should have no hot key.
+    """
+    fits = lookup.count() <= shuffle_partitions(lookup.sparkSession) * ROWS_PER_TASK
+    return lookup.hint("shuffle_hash") if fits else lookup
+
+
 def linked_through(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose two ends are joined by two steps, once per route.
 

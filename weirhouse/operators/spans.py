@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.operators.frames import union
+from weirhouse.operators.frames import shuffle_partitions, union
 from weirhouse.operators.joins import spread_join
 
 # Positions beyond every day number and every int, for open ends and for rows without a value.
@@ -16,36 +16,55 @@ NOWHERE = LOWEST - 1
 
 
 def span_totals(
-    spans: DataFrame, points: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
+    spans: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    *,
+    per_key: bool = False,
 ) -> DataFrame:
     """Add up the ``points`` of the same key whose ``position`` lies in each span.
 
     A span runs from ``first`` to ``last``, both included, and is empty if reversed. Its
     other columns label it; the result has one row per label, over all spans that bear it.
     ``totals`` names counts and sums of the points, and each is 0 if there are none.
+    A null ``first`` leaves the start open.
 
     Joining spans to points would multiply a busy key's rows by its spans. Instead the
     points are reduced to running totals, and a span is the total at its end less the
     total just before its start. A key's window holds one row per distinct position,
     such as a calendar day, however many points there are.
+
+    With ``per_key`` the result has one row per key and label. The spans then pass through
+    their key's window instead of being joined to it, which takes far fewer shuffles. That
+    suits keys with a bounded number of spans, such as one a day.
     """
     labels = [name for name in spans.columns if name not in (*keys, "first", "last")]
     edges = spans.selectExpr(
         *labels,
         *keys,
         "stack(2, -1, bigint(first) - 1, 1, greatest(bigint(first) - 1, last)) AS (sign, position)",
-    )
-    so_far = Window.partitionBy(*keys).orderBy("position")
-    running = (
-        union([points, edges.selectExpr(*keys, "position", "true AS is_edge")])
-        .groupBy(*keys, "position")
-        .agg(F.max("is_edge").alias("is_edge"), *[totals[name].alias(name) for name in totals])
-        .join(spans.select(*keys).distinct(), list(keys), "left_semi")
-        .withColumns({name: F.sum(name).over(so_far) for name in totals})
-        .where("is_edge")
-    )
-    return (
-        spread_join(edges, running, [*keys, "position"], "left")
-        .groupBy(*labels)
-        .agg(*[F.expr(f"coalesce(sum(sign * {name}), 0) AS {name}") for name in totals])
+    ).where("sign = 1 OR position IS NOT NULL")
+    at_position = [total.alias(name) for name, total in totals.items()]
+    in_order = Window.partitionBy(*keys).orderBy("position")
+    so_far = {name: F.sum(name).over(in_order) for name in totals}
+    if per_key:
+        labels = [*keys, *labels]
+        # A window, unlike a join, would take null keys for equal.
+        steps = points.dropna(subset=list(keys)).groupBy(*keys, "position").agg(*at_position)
+        # One task both sorts and groups these rows, so their partitions are not to be merged.
+        by_key = union([steps, edges]).repartition(shuffle_partitions(spans.sparkSession), *keys)
+        measured = by_key.withColumns(so_far).where("sign IS NOT NULL")
+    else:
+        running = (
+            union([points, edges.selectExpr(*keys, "position", "true AS is_edge")])
+            .groupBy(*keys, "position")
+            .agg(F.max("is_edge").alias("is_edge"), *at_position)
+            .join(spans.select(*keys).distinct(), list(keys), "left_semi")
+            .withColumns(so_far)
+            .where("is_edge")
+        )
+        measured = spread_join(edges, running, [*keys, "position"], "left")
+    return measured.groupBy(*labels).agg(
+        *[F.expr(f"coalesce(sum(sign * {name}), 0) AS {name}") for name in totals]
     )
