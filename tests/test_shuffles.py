@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import bag, configured, frame, plan_of, shuffled_rows, table
+from weirhouse import Catalog, Directory, Settings
+from weirhouse.access.audits import schemas_by_person
 from weirhouse.ledger.counts import count_variances
 from weirhouse.operators import joins
 
@@ -30,6 +32,21 @@ def count_lines(spark, *texts: str | None) -> DataFrame:
     return table(spark, "lake_lines", lines)
 
 
+def directory_of(spark, groups: list[tuple], members: list[tuple]) -> Directory:
+    entries = table(spark, "directory_entries", [(key, "group", name) for key, name in groups])
+    return Directory(entries, table(spark, "group_members", members))
+
+
+def catalog_of(spark, *grants: tuple[str, str | None]) -> Catalog:
+    """Each grant of a schema to a group has a principal and a schema id of its own."""
+    opening = [(3, "SCHEMA", no, 0, no, 1, "SELECT", "GRANT") for no in range(len(grants))]
+    return Catalog(
+        table(spark, "db_permissions", opening),
+        table(spark, "db_principals", enumerate(group for group, _ in grants)),
+        table(spark, "db_schemas", enumerate(schema for _, schema in grants)),
+    )
+
+
 def test_counts_and_the_moves_of_uncounted_articles_are_shuffled_once(spark):
     moves = [(no, 1, f"A{no % 100}", may(1 + no // 100), 2) for no in range(1000)]
     found = count_variances(count_lines(spark, "1;A7;2024-05-03;5;"), frame(spark, MOVES, moves))
@@ -70,3 +87,31 @@ def test_a_lookup_is_hashed_only_while_a_task_s_share_is_small(spark, monkeypatc
     with configured(spark, {"spark.sql.shuffle.partitions": 2}):
         lookup = joins.hashed_if_fits(spark.range(size))
         assert join in plan_of(joins.spread_join(spark.range(99), lookup, "id", "left_semi"))
+
+
+def test_an_access_review_shuffles_people_once_to_join_and_once_to_count(spark):
+    users = [(key, f"u{no}", "user", f"{key}{no}") for key in ("a", "team") for no in range(50)]
+    directory = directory_of(spark, [("a", "APP_A")], [*users, ("a", "team", "group", None)])
+    catalog = catalog_of(spark, ("APP_A", "core"), ("APP_A", "sales"))
+    found = schemas_by_person(directory, catalog, Settings())
+    assert sorted(shuffled_rows(found, "mail")) == [len(users), 2 * len(users)]
+
+
+def test_an_access_review_of_null_repeated_and_missing_rows(spark):
+    groups = [("a", "APP_A"), ("z", "APP_A"), ("b", "APP_B"), ("b", "APP_C"), ("r", "APP_ADMIN")]
+    members = [
+        *[(key, "u1", "user", "ana") for key in ("a", "b", "team", "r", None)],
+        *[("a", child, "group", None) for child in ("a", "team", None)],
+        ("a", "u2", "user", None),
+        ("a", "u3", None, "untyped"),
+        ("z", "u4", "user", "namesake"),
+        ("team", "u5", "user", ""),
+        ("team", "deep", "group", None),
+        ("deep", "u6", "user", "cy"),
+    ]
+    directory = directory_of(spark, [*groups, (None, "APP_B"), ("team", None)] * 2, members * 2)
+    catalog = catalog_of(spark, *[(name, "core") for _, name in groups], ("APP_B", None))
+    assert bag(schemas_by_person(directory, catalog, Settings())) == bag(
+        [("ana", "core", 3, "APP_A"), ("ana", None, 1, "APP_B"), ("", "core", 1, "APP_A")]
+    )
+    assert schemas_by_person(directory_of(spark, groups, []), catalog, Settings()).isEmpty()
