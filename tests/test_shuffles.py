@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,8 +14,12 @@ from weirhouse import Catalog, Directory, Settings
 from weirhouse.access.audits import schemas_by_person
 from weirhouse.ledger.counts import count_variances
 from weirhouse.operators import joins
+from weirhouse.streaming.access import CallDecisions
 
 MOVES = "move_id long, site_no int, sku string, move_date date, quantity int"
+CALLS = "call_id long, session_id long, called_at timestamp_ntz, call_kind string"
+DECISIONS = "session_id long, user_name string, allowed boolean, reason string"
+NOON = datetime(2024, 6, 1, 12)
 
 
 @pytest.fixture(autouse=True)
@@ -28,7 +33,7 @@ def may(day: int) -> date:
 
 
 def count_lines(spark, *texts: str | None) -> DataFrame:
-    lines = [("counts.csv", no, datetime(2024, 6, 1), text) for no, text in enumerate(texts, 1)]
+    lines = [("counts.csv", no, NOON, text) for no, text in enumerate(texts, 1)]
     return table(spark, "lake_lines", lines)
 
 
@@ -115,3 +120,31 @@ def test_an_access_review_of_null_repeated_and_missing_rows(spark):
         [("ana", "core", 3, "APP_A"), ("ana", None, 1, "APP_B"), ("", "core", 1, "APP_A")]
     )
     assert schemas_by_person(directory_of(spark, groups, []), catalog, Settings()).isEmpty()
+
+
+def test_decided_calls_are_not_shuffled_again_before_they_are_stored(spark, tmp_path):
+    job = CallDecisions(spark, str(tmp_path), frame(spark, DECISIONS, [(1, "ana", True, "direct")]))
+    with patch.object(job.audit, "append", wraps=job.audit.append) as append:
+        job.take(frame(spark, CALLS, [(no, 1, NOON, "mount") for no in range(50)] * 2), 0)
+    assert shuffled_rows(append.call_args.args[0], "reason") == [1]
+
+
+def test_decisions_on_null_repeated_and_missing_rows(spark, tmp_path):
+    ana, nobody = ("ana", True, "direct"), (None, False, "not_member")
+    sessions = frame(spark, DECISIONS, [(1, *ana), (2, *ana), (2, *nobody), (None, *ana)] * 2)
+    first = [(1, 1, NOON, "mount"), (2, 2, NOON, None), (3, None, NOON, "")]
+    incomplete = [(5, 1, None, "mount"), (None, 1, NOON, "mount")]
+    job = CallDecisions(spark, str(tmp_path), sessions)
+    for batch_id, calls in enumerate([first + incomplete, [], [*first, (4, 9, NOON, "mount")]]):
+        job.take(frame(spark, CALLS, calls * 2), batch_id)
+    assert bag(job.result()) == bag(
+        [
+            (1, NOON, "mount", *ana),
+            (2, NOON, None, *ana),
+            (2, NOON, None, *nobody),
+            (3, NOON, "", None, False, "no_session"),
+            (4, NOON, "mount", None, False, "no_session"),
+            (5, None, "mount", *ana),
+            (None, NOON, "mount", *ana),
+        ]
+    )

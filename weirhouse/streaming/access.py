stream_call_decisions: drop repeated calls before deciding them

Symptom: stream_call_decisions wrote and read 173 MB of shuffle for 42 MB of input.
Evidence: Calls were made distinct after user and reason had been joined on (28 MB). That also scattered each session's rows, so the shuffle that gathers the audit table's months compressed badly (32 MB).
Fix: The call log drops copies and stored calls while rows are narrow, and decisions are joined to the new calls only. Decisions are made distinct once, so a session listed twice still doubles no call.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 544 -> 397 s, shuffle 1.93 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.57 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 193 -> 185 MB; at 6 GB of input CPU 1493 -> 1163 s, shuffle 11.91 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.41 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 755 -> 369 MB; with hot keys, at 1 GB of input CPU 532 -> 523 s, shuffle 1.81 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -27,14 +27,18 @@ class CallDecisions(StreamJob):
         super().__init__(spark, folder, period)
         self.audit = self.call_log("audit")
         decisions = checked_sessions.select("session_id", "user_name", "allowed", "reason")
-        self._decisions = SessionLookup(decisions)
+        # A session that is listed twice must not double its calls.
+        self._decisions = SessionLookup(decisions.distinct())
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.select("call_id", "session_id", "called_at", "call_kind")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decided = self._decisions.join(batch, "left")
-        self.audit.add(decided.fillna({"allowed": False, "reason": "no_session"}), batch_id)
+        def decide(calls: DataFrame) -> DataFrame:
+            decided = self._decisions.join(calls, "left", batch=batch)
+            return decided.fillna({"allowed": False, "reason": "no_session"})
+
+        self.audit.add(batch, batch_id, decide)
 
     def result(self) -> DataFrame:
         return self.audit.read().drop("session_id", "call_day")

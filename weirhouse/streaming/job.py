@@ -127,13 +127,22 @@ class CallLog(BatchTable):
     and not with the whole history.
     """
 
-    def add(self, calls: DataFrame, batch_id: int) -> DataFrame:
-        """Store the calls that are new, and return them; the same ones if the batch comes again."""
+    def add(
+        self,
+        calls: DataFrame,
+        batch_id: int,
+        enrich: Callable[[DataFrame], DataFrame] = lambda fresh: fresh,
+    ) -> DataFrame:
+        """Store the calls that are new, and return them; the same ones if the batch comes again.
+
+        ``enrich`` adds columns to the new calls, so that copies are found among narrow rows.
+        """
         if not self.has_batch(batch_id):
-            fresh = calls.distinct().withColumn("call_day", F.col("called_at").cast("date"))
+            fresh = calls.distinct()
             if self.exists():
                 known = self.on_days(days_of(calls, "called_at"))
                 fresh = fresh.join(known, "call_id", "left_anti")
+            fresh = enrich(fresh).withColumn("call_day", F.col("called_at").cast("date"))
             self.append_batch(fresh, batch_id)
         return self.read_last_load()
 
@@ -154,9 +163,16 @@ class SessionLookup:
         self._table = StoredTable(spark, run_folder(spark, "sessions"), by_id)
         self._table.overwrite(sessions)
 
-    def join(self, calls: DataFrame, how: str = "inner") -> DataFrame:
-        """The calls with the facts of their session."""
-        return spread_join(calls, self._table.read(self._table.parts_of(calls)), "session_id", how)
+    def join(
+        self, calls: DataFrame, how: str = "inner", *, batch: DataFrame | None = None
+    ) -> DataFrame:
+        """The calls with the facts of their session.
+
+        Given the ``batch`` that the calls were picked from, the blocks are found from that,
+        and the picking is not done twice.
+        """
+        blocks = self._table.parts_of(calls if batch is None else batch)
+        return spread_join(calls, self._table.read(blocks), "session_id", how)
 
 
 def days_of(rows: DataFrame, moment: str) -> list[date]:
