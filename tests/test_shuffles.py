@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.support import bag, configured, frame, plan_of, shuffled_rows, table
 from weirhouse import Catalog, Directory, Settings
 from weirhouse.access.audits import schemas_by_person
+from weirhouse.access.guard import MANY_CHILDREN, check_sessions
 from weirhouse.ledger.counts import count_variances
 from weirhouse.operators import joins
 from weirhouse.streaming.access import CallDecisions
@@ -52,6 +53,11 @@ def catalog_of(spark, *grants: tuple[str, str | None]) -> Catalog:
     )
 
 
+def sessions_of(spark, requests: list[tuple]) -> DataFrame:
+    """A session for each user and group name."""
+    return table(spark, "access_sessions", [(no, NOON, *pair) for no, pair in enumerate(requests)])
+
+
 def test_counts_and_the_moves_of_uncounted_articles_are_shuffled_once(spark):
     moves = [(no, 1, f"A{no % 100}", may(1 + no // 100), 2) for no in range(1000)]
     found = count_variances(count_lines(spark, "1;A7;2024-05-03;5;"), frame(spark, MOVES, moves))
@@ -148,3 +154,40 @@ def test_decisions_on_null_repeated_and_missing_rows(spark, tmp_path):
             (None, NOON, "mount", *ana),
         ]
     )
+
+
+def test_the_guard_shuffles_only_the_routes_that_can_matter(spark):
+    members = [("a", "u0", "user", "user0"), ("other", "team", "group", None)]
+    sessions = sessions_of(spark, [(f"user{no}", "APP_A") for no in range(100)])
+    checked = check_sessions(sessions, directory_of(spark, [("a", "APP_A")], members), Settings())
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert sorted(shuffled_rows(checked, "route")) == [100, 100, 200]
+        assert sorted(shuffled_rows(checked, "mail")) == [100, 100, 100, 100, 200]
+        assert shuffled_rows(checked, "user_name") == []
+
+
+def test_the_guard_on_null_repeated_and_missing_rows(spark):
+    groups = [("a", "APP_A"), ("empty", "APP_EMPTY"), (None, "APP_NO_ID"), ("wide", "APP_WIDE")]
+    members = [
+        ("a", None, "group", None),
+        ("a", "u0", "user", None),
+        ("a", "u1", "user", ""),
+        (None, "u2", "user", "eve"),
+        ("team", "u3", "user", "ben"),
+        (Settings().admin_group_id, "c1", "orgContact", "root"),
+        *[("wide", "team", "group", None)] * MANY_CHILDREN,
+    ]
+    wanted = {
+        **{(user, name): "not_member" for user in (None, "eve") for _, name in groups},
+        **{("root", name): "admin" for _, name in groups},
+        ("", "APP_A"): "direct",
+        ("ben", "APP_WIDE"): "nested",
+        ("ben", None): "no_group",
+        (None, None): "no_group",
+    }
+    sessions, directory = sessions_of(spark, [*wanted]), directory_of(spark, groups, members * 2)
+    checked = check_sessions(sessions.union(sessions), directory, Settings())
+    assert checked.columns == [*sessions.columns[:-1], "reason", "allowed"]
+    assert bag(checked.select("user_name", "group_name", "reason")) == bag(
+        [(*request, reason) for request, reason in wanted.items()] * 2
+    )

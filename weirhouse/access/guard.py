stream_call_decisions: carry less through the guard's joins

Symptom: stream_call_decisions still wrote and read 151 MB of shuffle for 42 MB of input, over half of it to judge sessions.
Evidence: Every request crossed three shuffles as three full routes, needed or not (13, 17 and 7 MB), and sessions carried their user and group names twice (8 MB).
Fix: Routes are spelt out only after child groups are listed, those without a group to go through or without a match are dropped before the next shuffle, and the names travel once. Every job that checks a table of sessions shares this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 544 -> 397 s, shuffle 1.93 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.57 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 193 -> 185 MB; at 6 GB of input CPU 1493 -> 1163 s, shuffle 11.91 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.41 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 755 -> 369 MB; with hot keys, at 1 GB of input CPU 532 -> 523 s, shuffle 1.81 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.56 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -64,13 +64,16 @@ def check_sessions(sessions: DataFrame, directory: Directory, settings: Settings
     request = F.struct("group_name", F.col("user_name").alias("mail"))
     requests = sessions.withColumns(
         {"request": request, "job_type": F.when(service_user, job_type(F.col("context_json")))}
-    ).drop("context_json")
+    ).drop("context_json", "group_name", "user_name")
+    # The names cross the shuffle inside the request, and not a second time beside it.
+    names = {"group_name": F.col("request.group_name"), "user_name": F.col("request.mail")}
     standings = _standings(requests.select("request.*").distinct(), directory, settings)
     return (
         spread_join(requests, standings, "request", "left")
+        .withColumns(names)
         .withColumn("reason", _reason(settings))
         .withColumn("allowed", ~F.col("reason").isin(*REFUSALS))
-        .drop("request", "job_type", "group_found", "route")
+        .select(*sessions.drop("context_json").columns, "reason", "allowed")
     )
 
 
@@ -99,20 +102,27 @@ def _standings(requests: DataFrame, directory: Directory, settings: Settings) ->
     asked = spread_join(requests, groups, "group_name").withColumn("start", start)
     steps = ties.where("ordinary").selectExpr("end AS start", "middle AS child")
 
-    def probe(route: int, end: Column, middle: Column) -> Column:
-        return F.struct(F.lit(route).alias("route"), end.alias("end"), middle.alias("middle"))
-
-    probes = F.array(
-        probe(DIRECT, user, F.col("group_id")),
-        probe(ADMIN, user, F.lit(settings.admin_group_id)),
-        probe(NESTED, F.when(crowded, group).otherwise(user), F.lit(None)),
+    # Until the middles are listed, the direct route's row stands for the admin route too.
+    # The nested route is dropped as soon as it turns out to have no middle.
+    route = F.col("route")
+    nested = route == NESTED
+    routes = asked.withColumn("route", F.explode(F.lit([DIRECT, NESTED])))
+    routes = routes.where(~nested | F.col("count").isNotNull())
+    steps = steps.withColumn("route", F.lit(NESTED))
+    routes = spread_join(routes, steps, ["start", "route"], "left")
+    spelt_out = F.when(nested, F.lit([NESTED])).otherwise(F.lit([DIRECT, ADMIN]))
+    middle = F.when(nested, F.col("child")).when(route == DIRECT, F.col("group_id"))
+    tried = (
+        routes.where(~nested | F.col("child").isNotNull())
+        .withColumn("route", F.explode(spelt_out))
+        .withColumn("end", F.when(nested & crowded, group).otherwise(user))
+        .withColumn("middle", middle.otherwise(settings.admin_group_id))
     )
-    tried = asked.select("group_name", "mail", "start", F.inline(probes))
-    tried = spread_join(tried, steps.withColumn("route", F.lit(NESTED)), ["start", "route"], "left")
-    tried = tried.withColumn("middle", F.coalesce("middle", "child"))
-    holds = F.col("ordinary") | (F.col("ordinary").isNotNull() & (F.col("route") == ADMIN))
+    holds = F.col("ordinary") | (F.col("ordinary").isNotNull() & (route == ADMIN))
     return (
         spread_join(tried, ties, ["end", "middle"], "left")
+        # The direct route stays even if it fails, to show that the group was found.
+        .where(holds | (route == DIRECT))
         .groupBy("group_name", "mail")
         .agg(F.min(F.when(holds, F.col("route"))).alias("route"))
         .selectExpr("struct(group_name, mail) AS request", "true AS group_found", "route")
