@@ -108,6 +108,13 @@ def test_an_access_review_shuffles_people_once_to_join_and_once_to_count(spark):
     assert sorted(shuffled_rows(found, "mail")) == [len(users), 2 * len(users)]
 
 
+def test_an_access_review_gets_more_partitions_with_more_memberships(spark, monkeypatch):
+    monkeypatch.setattr("weirhouse.operators.frames.ROWS_PER_TASK", 10)
+    directory = directory_of(spark, [("a", "APP_A")], [("a", "u1", "user", "ana")] * 300)
+    found = schemas_by_person(directory, catalog_of(spark, ("APP_A", "core")), Settings())
+    assert found.rdd.getNumPartitions() >= 30
+
+
 def test_an_access_review_of_null_repeated_and_missing_rows(spark):
     groups = [("a", "APP_A"), ("z", "APP_A"), ("b", "APP_B"), ("b", "APP_C"), ("r", "APP_ADMIN")]
     members = [
